@@ -1,0 +1,39 @@
+"""Aggregates that pick one turn's value out of a group.
+
+They are minima and maxima over structs, so Spark combines them before the shuffle and the size of a group
+does not matter. Each gives a struct whose ``value`` field is the pick. Two picks merge by taking their
+minimum or maximum again.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from turnfold.functions.columns import ColumnOrName, as_column
+from turnfold.schema import TURN_ORDER
+
+
+def stamped(value: ColumnOrName, order: Sequence[ColumnOrName] = TURN_ORDER) -> Column:
+    """A value behind its place in the order, or null if the value is null."""
+    value = as_column(value)
+    return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
+
+
+def earliest(value: ColumnOrName, order: Sequence[ColumnOrName] = TURN_ORDER) -> Column:
+    """The first value that is not null."""
+    return F.min(stamped(value, order))
+
+
+def latest(value: ColumnOrName, order: Sequence[ColumnOrName] = TURN_ORDER) -> Column:
+    """The last value that is not null."""
+    return F.max(stamped(value, order))
+
+
+def earliest_by_priority(fields: Sequence[str], order: Sequence[ColumnOrName] = TURN_ORDER) -> Column:
+    """The first value of the first field that has one anywhere in the group, with the field's index as ``rank``.
+
+    Priority beats time: a late value of the first field wins over an early value of the second.
+    """
+    rank = F.coalesce(*[F.when(F.col(field).isNotNull(), index) for index, field in enumerate(fields)])
+    return earliest(F.coalesce(*fields), (rank.alias("rank"), *order))

@@ -1,0 +1,59 @@
+"""Grouped figures in which a redelivered entry counts once.
+
+Entry ids are gathered into 64-bit masks, one per group and block of 64 consecutive ids. Setting a bit twice
+changes nothing, so copies vanish in Spark's partial aggregate, before the shuffle. The result is exact for any
+ids. Where they are handed out in sequence, a coarse group such as a day shuffles one row per 64 entries, and any
+number of conditional counts share that shuffle.
+
+    tally(entries, ["load_date"], entries=entry_count(), fallbacks=entry_count(is_fallback()))
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from turnfold.functions.columns import ColumnOrName
+
+
+@dataclass(frozen=True)
+class Figure:
+    """An aggregate over one block of entries, and the aggregate that merges results of disjoint entries."""
+
+    of_block: Column
+    merge: Callable[[str], Column]
+
+
+def entry_count(condition: Column | None = None) -> Figure:
+    """The number of distinct ``row_id`` values, among the entries that meet the condition if one is given."""
+    bit = F.expr("shiftleft(1L, CAST(row_id & 63 AS INT))")
+    mask = F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
+    return Figure(F.bit_count(mask), F.sum)
+
+
+def row_count(condition: Column | None = None) -> Figure:
+    """The number of rows as delivered, copies included."""
+    return Figure(F.count("*") if condition is None else F.count_if(condition), F.sum)
+
+
+def least(value: ColumnOrName) -> Figure:
+    return Figure(F.min(value), F.min)
+
+
+def greatest(value: ColumnOrName) -> Figure:
+    """The greatest value. Of a condition: whether it holds for any entry."""
+    return Figure(F.max(value), F.max)
+
+
+def tally(entries: DataFrame, keys: Sequence[ColumnOrName], /, **figures: Figure) -> DataFrame:
+    """One row per group with a column for each figure."""
+    blocks = entries.groupBy(*keys, F.shiftright("row_id", 6).alias("_block")).agg(
+        *[figure.of_block.alias(name) for name, figure in figures.items()]
+    )
+    return merge_tallies(blocks, blocks.columns[: len(keys)], **figures)
+
+
+def merge_tallies(tallies: DataFrame, keys: Sequence[str], /, **figures: Figure) -> DataFrame:
+    """Combine tallies of disjoint sets of entries into one row per group."""
+    return tallies.groupBy(*keys).agg(*[figure.merge(name).alias(name) for name, figure in figures.items()])

@@ -1,0 +1 @@
+"""Turnfold folds the turns of chat and voice bot logs into one row per session, on Spark."""

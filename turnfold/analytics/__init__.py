@@ -1,0 +1 @@
+"""Reports on service levels, conversation flow and customers."""

@@ -1,0 +1 @@
+"""Column expressions. Nothing here reads, writes or shuffles."""

@@ -1,5 +1,7 @@
 """Column arguments given by name or as expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,12 @@ def quoted(*path: str) -> str:
 def literal(text: str) -> str:
     """The SQL literal of a text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_row_each(label: str, rows: Mapping[str, Mapping[str, ColumnOrName]]) -> Column:
+    """A generator that turns one wide row into several, each with its key in the ``label`` column."""
+    structs = [
+        F.struct(F.lit(key).alias(label), *[as_column(value).alias(name) for name, value in values.items()])
+        for key, values in rows.items()
+    ]
+    return F.inline(F.array(*structs))

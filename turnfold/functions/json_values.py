@@ -1,83 +1,102 @@
-"""Expressions over JSON of unknown shape, built on Spark's variant type."""
+"""Expressions over JSON of unknown shape.
 
-from collections.abc import Sequence
+Spark's own JSON functions match keys by case and overlook text after the first value. Working around that with
+higher-order functions is slower than these two Arrow functions, which parse each text once.
+"""
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import json
+import sys
+from collections.abc import Iterator
 
-from turnfold.functions.columns import ColumnOrName, as_column
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-_OBJECT = "map<string, variant>"
-_NODES = f"array<struct<path: string, value: variant, members: {_OBJECT}>>"
+from turnfold.functions.columns import ColumnOrName
 
+# Executors receive these functions with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of a repeated key count, as JSON readers commonly do. Spark would reject the whole text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+_LEAF = StructType([StructField(name, StringType()) for name in ("path", "kind", "value")])
+_KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The members of a text that is exactly one standard JSON object, as a map of variants; else null.
+def json_record(text: ColumnOrName, layout: StructType) -> Column:
+    """A JSON object read against a layout of records and texts; null unless the text is exactly one object.
 
-    Spark's parser stops after the first value and would overlook what follows it. So the text is parsed as the
-    first item of a list whose second item must turn out to be the text's own hash.
+    Keys match without regard to case. A record is null where the JSON holds anything but an object, and a value
+    that is not a string counts as its compact JSON text.
     """
-    seal = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))).try_cast("array<variant>")
-    return _given(items, lambda item: F.when(F.get(item, 1).cast("string") == seal, members(F.get(item, 0))))
-
-
-def members(value: ColumnOrName) -> Column:
-    """The members of a variant that is an object; null for any other value."""
-    return as_column(value).try_cast(_OBJECT)
-
-
-def pick_members(mapping: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct with the named members of a map, matched without regard to case. An absent one is null."""
-
-    def picks(found: Column) -> Column:
-        values = F.map_values(found)
-        keys = F.transform(F.map_keys(found), lambda key: F.lower(key))
-        return _given(
-            keys, lambda key: F.struct(*[F.get(values, F.array_position(key, n.lower()).cast("int") - 1).alias(n) for n in names])
-        )
 
-    return _given(as_column(mapping), picks)
+    def read(texts: pa.Array) -> pa.Array:
+        documents = _parse(texts, object_pairs_hook=lambda members: {key.lower(): value for key, value in members})
+        return _column(list(documents), layout)
 
+    return _evaluated_once(read, layout, text)
 
-def kind(value: ColumnOrName) -> Column:
-    """The JSON type of a variant: ``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    kinds = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
-    lookup = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return F.coalesce(lookup[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
 
+def json_leaves(text: ColumnOrName, below: str | None = None, with_values: bool = True) -> Column:
+    """Every non-object value in a JSON object, or in its member ``below``, as ``path``, ``kind`` and ``value``.
 
-def leaves(mapping: ColumnOrName, max_depth: Column) -> Column:
-    """Every value below an object that is not itself an object, as a list of ``path`` (dotted) and ``value``.
-
-    Each step opens one more level, and does nothing once no object is left. ``max_depth`` may overestimate.
+    Paths are dotted and keep their case. Lists are not opened, and of a repeated key the last counts.
     """
 
-    def children(prefix: Column, parent: Column) -> Column:
-        return F.transform(
-            F.map_entries(parent),
-            lambda entry: F.struct(
-                F.concat(prefix, entry["key"]).alias("path"),
-                entry["value"].alias("value"),
-                members(entry["value"]).alias("members"),
-            ),
-        )
-
-    def opened(node: Column) -> Column:
-        return F.coalesce(children(F.concat(node["path"], F.lit(".")), node["members"]), F.array(node))
-
-    def open_level(nodes: Column, _: Column) -> Column:
-        unfinished = F.exists(nodes, lambda node: node["members"].isNotNull())
-        return F.when(unfinished, F.flatten(F.transform(nodes, opened))).otherwise(nodes)
-
-    return F.aggregate(F.sequence(F.lit(1), max_depth), children(F.lit(""), as_column(mapping)).cast(_NODES), open_level)
-
-
-def _given(value: Column, use) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    def read(texts: pa.Array) -> pa.Array:
+        offsets, paths, values = [0], [], []
+        for document in _parse(texts):
+            root = document.get(below) if document and below else document
+            unopened = [("", root)] if type(root) is dict else []
+            for prefix, record in unopened:
+                for key, value in record.items():
+                    if type(value) is dict:
+                        unopened.append((f"{prefix}{key}.", value))
+                    else:
+                        paths.append(prefix + key)
+                        values.append(value)
+            offsets.append(len(paths))
+        kinds = pa.array([_KINDS.get(type(value), "null") for value in values], pa.string())
+        shown = _texts(values) if with_values else pa.nulls(len(values), pa.string())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([_texts(paths), kinds, shown], _LEAF.names))
+
+    return _evaluated_once(read, ArrayType(_LEAF), text)
+
+
+def _evaluated_once(read, result: DataType, text: ColumnOrName) -> Column:
+    # The optimizer copies a deterministic function into every filter on its result.
+    return F.arrow_udf(read, result).asNondeterministic()(text)
+
+
+def _parse(texts: pa.Array, **options) -> Iterator[dict | None]:
+    decode = json.JSONDecoder(parse_constant=_refuse, **options).decode
+    for text in texts.to_numpy(zero_copy_only=False):
+        try:
+            document = decode(text or "")
+        except (ValueError, RecursionError):
+            document = None
+        yield document if type(document) is dict else None
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not standard JSON")
+
+
+def _column(values: list, layout: DataType) -> pa.Array:
+    if not isinstance(layout, StructType):
+        return _texts(values)
+    absent = pa.array([type(value) is not dict for value in values], pa.bool_())
+    records = [value if type(value) is dict else {} for value in values]
+    layouts = {field.name.lower(): field.dataType for field in layout}
+    members = [_column([record.get(key) for record in records], member) for key, member in layouts.items()]
+    return pa.StructArray.from_arrays(members, layout.names, mask=absent)
+
+
+def _texts(values: list) -> pa.Array:
+    compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+    texts = [value if value is None or type(value) is str else compact(value) for value in values]
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+        return pa.array([text and text.encode(errors="replace").decode() for text in texts], pa.string())

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName, as_column
+from turnfold.functions.times import utc_day
 from turnfold.schema import FALLBACK_INTENT, TRANSFER_INTENT
 
 # What a session id contains and the channel that this stands for. The first match counts.
@@ -37,6 +38,11 @@ def has_slot(slot: ColumnOrName = "slot_type") -> Column:
     return as_column(slot).isNotNull()
 
 
+def is_late() -> Column:
+    """Whether the entry reached the log store after its own day had ended."""
+    return utc_day("received_at") > F.col("load_date")
+
+
 def transfer_flag(intent: ColumnOrName) -> Column:
     """The report's transfer marker: ``Si`` or ``''``."""
     return F.when(is_transfer(intent), "Si").otherwise("")

@@ -37,3 +37,8 @@ def earliest_by_priority(fields: Sequence[str], order: Sequence[ColumnOrName] =
     """
     rank = F.coalesce(*[F.when(F.col(field).isNotNull(), index) for index, field in enumerate(fields)])
     return earliest(F.coalesce(*fields), (rank.alias("rank"), *order))
+
+
+def in_order(value: ColumnOrName, order: Sequence[ColumnOrName] = TURN_ORDER) -> Column:
+    """All values that are not null, as an ordered list. Unlike a pick, this is only for groups of bounded size."""
+    return F.sort_array(F.collect_list(stamped(value, order)))["value"]

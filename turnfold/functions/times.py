@@ -1,6 +1,6 @@
 """Time expressions. All of them work in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ def today() -> date:
     return datetime.now(UTC).date()
 
 
+def in_micros(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
+
+
 def midnight(day: date) -> Column:
     """The instant at which a UTC day begins."""
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
@@ -81,6 +85,11 @@ def leading_date(text: ColumnOrName) -> Column:
     return F.when(head.rlike(_DATE), head.try_cast("date"))
 
 
+def shifted(instant: ColumnOrName, by: timedelta) -> Column:
+    """The instant that lies an exact length of time later. Adding an interval would follow daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + in_micros(by))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -1,0 +1 @@
+"""Models learned from the logs: predictions, forecasts, segments, topics and anomalies."""

@@ -1,0 +1 @@
+"""DataFrame operators that know nothing about bots and stay parallel when one key holds most of the rows."""

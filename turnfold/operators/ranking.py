@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName
+from turnfold.operators.skew import reusable
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -17,3 +18,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """The first ``count`` rows of each group, numbered from 1 as ``position``."""
     ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("position") <= count)
+
+
+def top_with_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, total: Column
+) -> DataFrame:
+    """``top_per_group`` beside an aggregate over each whole group. A window would gather the group in one task."""
+    rows = reusable(rows)
+    totals = rows.groupBy(*keys).agg(total).withColumn("_keys", F.struct(*keys)).drop(*keys)
+    listed = top_per_group(rows, keys, order, count).withColumn("_keys", F.struct(*keys))
+    return listed.join(totals, "_keys").drop("_keys")

@@ -1,8 +1,8 @@
 """Find the groups that are too large for one task, and join on their keys without piling them up.
 
 A web widget's default session id, a placeholder customer key or a redelivery storm can put a third of a table
-under one key. Like Spark's own range partitioner, these operators learn about such keys from a thin sample, which
-runs as a small job when they are called. The sample only steers where rows go; it never changes a result.
+under one key. These operators learn about such keys from a thin sample, which runs as a small job when they are
+called, unless the whole input would fit one task. The sample only steers where rows go; it never changes a result.
 """
 
 from collections.abc import Sequence
@@ -11,19 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnfold.functions.columns import ColumnOrName
+from turnfold.workspace import cached, estimated_bytes, materialize
+
 SLICE_ROWS_SETTING = "spark.turnfold.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# These limits bound what is collected and broadcast. The largest groups are served first, so a group that
-# misses a list of n groups holds less than 1/n of all rows.
-MAX_SLICES = 1024
-MAX_HEAVY_GROUPS = 100_000
-MAX_CUT_GROUPS = 2048
+# This limit bounds all that is collected and broadcast here. Beyond it, slices grow and the largest groups are
+# served first, so no task gets more than about 1/32768 of a table.
+MAX_SLICES = 32_768
 
 GROUP = "_group"
 
 _SAMPLES_PER_SLICE = 32
-_SAMPLE_SEED = 7
+_STORED_BYTES_PER_ROW = 200
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -31,7 +32,17 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def group_hash(keys: Sequence[str]) -> Column:
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the input is known to be no larger than one slice: 10 MB by default."""
+    return estimated_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare a costly result for being sampled and read again. A small one is cheaper to compute twice."""
+    return rows if fits_one_task(rows) else materialize(rows)
+
+
+def group_hash(keys: Sequence[ColumnOrName]) -> Column:
     """Eight bytes that stand for a group in broadcasts, and a leading sort key that compares quickly.
 
     Results never depend on it being unique: the real keys always accompany it.
@@ -41,15 +52,9 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hash of each heavy group and the number of ``_slices`` it needs, or ``None`` if there is no such group."""
-    sample, per_slice = _sample(rows.select(group_hash(keys)))
-    return broadcast_bounded(
-        sample.groupBy(GROUP)
-        .count()
-        .where(F.col("count") >= 2 * per_slice)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HEAVY_GROUPS)
-        .select(GROUP, F.least(F.ceil(F.col("count") / per_slice), F.lit(MAX_SLICES)).alias("_slices"))
-    )
+    if fits_one_task(rows):
+        return None
+    return _heavy_in(_sample(rows.select(group_hash(keys))))
 
 
 @dataclass(frozen=True)
@@ -64,21 +69,24 @@ class CutPoints:
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> CutPoints | None:
     """The places that divide each heavy group evenly along ``order``, or ``None`` if there is no such group."""
-    sample, per_slice = _sample(rows.select(group_hash(keys), F.struct(*order).alias("place")))
-    ranked = sample.selectExpr(
-        "*",
-        f"count(*) OVER (PARTITION BY {GROUP}) AS size",
-        f"row_number() OVER (PARTITION BY {GROUP} ORDER BY place) AS rank",
-    )
-    cuts = (
-        ranked.where(f"size >= {2 * per_slice} AND rank % greatest({per_slice}, ceil(size / {MAX_SLICES})) = 0")
-        .groupBy(GROUP, "size")
-        .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
-        .orderBy(F.desc("size"))
-        .limit(MAX_CUT_GROUPS)
-        .selectExpr(GROUP, "_cuts", "size(_cuts) AS cuts", "size(array_distinct(_cuts)) < size(_cuts) AS repeated")
-    )
-    found = cuts.toArrow()
+    if fits_one_task(rows):
+        return None
+    with cached(_sample(rows.select(group_hash(keys), F.struct(*order).alias("place")))) as sample:
+        heavy = _heavy_in(sample)
+        if heavy is None:
+            return None
+        thinned = sample.join(heavy, GROUP).where(F.rand(1) < _SAMPLES_PER_SLICE * F.col("_slices") / F.col("_sampled"))
+        share = F.percent_rank().over(Window.partitionBy(GROUP).orderBy("place", F.monotonically_increasing_id()))
+        cuts = (
+            thinned.withColumn("part", F.ceil(share * F.col("_slices")))
+            .where("part BETWEEN 1 AND _slices - 1")
+            .groupBy(GROUP, "part")
+            .agg(F.max("place").alias("cut"))
+            .groupBy(GROUP)
+            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+            .selectExpr("*", "size(_cuts) AS cuts", "size(array_distinct(_cuts)) < size(_cuts) AS repeated")
+        )
+        found = cuts.toArrow()
     if not found.num_rows:
         return None
     table = rows.sparkSession.createDataFrame(found, cuts.schema).select(GROUP, "_cuts")
@@ -108,7 +116,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     def with_slices(side: DataFrame) -> DataFrame:
         same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        return side.withColumn(GROUP, group_hash(same_types)).join(heavy, GROUP, "left").fillna({"_slices": 1})
+        hashed = side.withColumn(GROUP, group_hash(same_types))
+        return hashed.join(heavy.select(GROUP, "_slices"), GROUP, "left").fillna({"_slices": 1})
 
     # The input partition parts exact copies too, and unlike a random number it is the same when a task is retried.
     dealt = with_slices(rows).withColumn("_salt", F.spark_partition_id() % F.col("_slices"))
@@ -117,7 +126,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_salt")
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
-    size = slice_rows(rows.sparkSession)
-    per_slice = min(_SAMPLES_PER_SLICE, size)
-    return rows.sample(fraction=per_slice / size, seed=_SAMPLE_SEED), per_slice
+def _samples_per_slice(spark: SparkSession) -> int:
+    return min(_SAMPLES_PER_SLICE, slice_rows(spark))
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    return rows.sample(fraction=_samples_per_slice(spark) / slice_rows(spark), seed=7)
+
+
+def _heavy_in(sample: DataFrame) -> DataFrame | None:
+    per_slice = _samples_per_slice(sample.sparkSession)
+    sizes = sample.groupBy(GROUP).agg(F.count("*").alias("_sampled")).where(F.col("_sampled") >= 2 * per_slice)
+    largest = sizes.orderBy(F.desc("_sampled")).limit(MAX_SLICES)
+    stretched = F.greatest(F.lit(per_slice), F.sum("_sampled").over(Window.partitionBy()) / MAX_SLICES)
+    return broadcast_bounded(largest.withColumn("_slices", F.ceil(F.col("_sampled") / stretched)))

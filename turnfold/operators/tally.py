@@ -16,44 +16,58 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName
 
+_BLOCK = "id_block"
+
 
 @dataclass(frozen=True)
 class Figure:
-    """An aggregate over one block of entries, and the aggregate that merges results of disjoint entries."""
-
     of_block: Column
-    merge: Callable[[str], Column]
+    """The aggregate that sums up a block of entries."""
+    total: Callable[[str], Column]
+    """The aggregate that gives the figure from the summaries of different blocks."""
+    union: Callable[[str], Column]
+    """The aggregate that makes one summary out of several of the same block."""
 
 
 def entry_count(condition: Column | None = None) -> Figure:
     """The number of distinct ``row_id`` values, among the entries that meet the condition if one is given."""
     bit = F.expr("shiftleft(1L, CAST(row_id & 63 AS INT))")
     mask = F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
-    return Figure(F.bit_count(mask), F.sum)
+    return Figure(mask, total=lambda masks: F.sum(F.bit_count(masks)), union=F.bit_or)
 
 
 def row_count(condition: Column | None = None) -> Figure:
     """The number of rows as delivered, copies included."""
-    return Figure(F.count("*") if condition is None else F.count_if(condition), F.sum)
+    return Figure(F.count("*") if condition is None else F.count_if(condition), F.sum, F.sum)
 
 
 def least(value: ColumnOrName) -> Figure:
-    return Figure(F.min(value), F.min)
+    return Figure(F.min(value), F.min, F.min)
 
 
 def greatest(value: ColumnOrName) -> Figure:
     """The greatest value. Of a condition: whether it holds for any entry."""
-    return Figure(F.max(value), F.max)
+    return Figure(F.max(value), F.max, F.max)
 
 
 def tally(entries: DataFrame, keys: Sequence[ColumnOrName], /, **figures: Figure) -> DataFrame:
     """One row per group with a column for each figure."""
-    blocks = entries.groupBy(*keys, F.shiftright("row_id", 6).alias("_block")).agg(
+    blocks = block_summaries(entries, keys, **figures)
+    return _totals(blocks, blocks.columns[: len(keys)], figures)
+
+
+def block_summaries(entries: DataFrame, keys: Sequence[ColumnOrName], /, **figures: Figure) -> DataFrame:
+    """The first half of a tally, which can be stored and finished later by ``tally_summaries``."""
+    return entries.groupBy(*keys, F.shiftright("row_id", 6).alias(_BLOCK)).agg(
         *[figure.of_block.alias(name) for name, figure in figures.items()]
     )
-    return merge_tallies(blocks, blocks.columns[: len(keys)], **figures)
 
 
-def merge_tallies(tallies: DataFrame, keys: Sequence[str], /, **figures: Figure) -> DataFrame:
-    """Combine tallies of disjoint sets of entries into one row per group."""
-    return tallies.groupBy(*keys).agg(*[figure.merge(name).alias(name) for name, figure in figures.items()])
+def tally_summaries(summaries: DataFrame, keys: Sequence[str], /, **figures: Figure) -> DataFrame:
+    """The tally of all entries behind some ``block_summaries``, however much those overlap."""
+    blocks = summaries.groupBy(*keys, _BLOCK).agg(*[figure.union(name).alias(name) for name, figure in figures.items()])
+    return _totals(blocks, keys, figures)
+
+
+def _totals(blocks: DataFrame, keys: Sequence[str], figures: dict[str, Figure]) -> DataFrame:
+    return blocks.groupBy(*keys).agg(*[figure.total(name).alias(name) for name, figure in figures.items()])

@@ -38,6 +38,9 @@ class Measure:
     combine: Callable[[Column, Column], Column] = F.coalesce
     """A row's ``within`` value corrected by its slice's ``across`` value, which may be null."""
     finish: Callable[[Column], Column] = as_column
+    """The value that the caller sees."""
+    counts_rows: bool = False
+    """Whether copies would change the summary. If not, it is computed without shuffling the rows."""
 
 
 @dataclass(frozen=True)
@@ -48,22 +51,25 @@ class Timeline:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    unshuffled: DataFrame | None = None
+    """The sliced rows with their copies, for as long as nothing has been added or taken away."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = SESSION_KEYS, order: Sequence[str] = TURN_ORDER) -> Timeline:
-        """Group ``rows`` by ``keys`` and sort them by the non-null ``order`` columns, ascending.
+        """Group ``rows`` by ``keys`` and sort them by ``order``, ascending. None of these columns may be null.
 
         Rows that agree in keys and order are copies, and only one of them stays. ``rows`` is read more than once,
-        so materialize it first if it is costly.
+        so make it ``reusable`` first if it is costly.
         """
         cuts = cut_points(rows, keys, order)
         # No cut can part the copies of one row, so a flood of them is merged before the shuffle.
         thinned = rows.dropDuplicates([*keys, *order]) if cuts and cuts.repeated else rows
-        timeline = cls(rows, _assign_slices(thinned.withColumn(GROUP, group_hash(keys)), cuts, order), keys, order)
+        sliced = _assign_slices(thinned.withColumn(GROUP, group_hash(keys)), cuts, order)
+        timeline = cls(rows, sliced, keys, order, unshuffled=sliced)
         is_copy = F.lit(True)
         for name in order:
             is_copy &= F.lag(name).over(timeline._window()).eqNullSafe(F.col(name))
-        return replace(timeline, sliced=timeline.sliced.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
+        return replace(timeline, sliced=sliced.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
 
     def add(self, **measures: Measure) -> Timeline:
         """Add one column for each measure."""
@@ -74,18 +80,18 @@ class Timeline:
             rows = self._join_other_slices(rows, measures)
             values = {name: measures[name].combine(value, F.col(f"_other_{name}")) for name, value in values.items()}
         rows = rows.withColumns({name: measures[name].finish(value) for name, value in values.items()})
-        return replace(self, sliced=rows.drop(*own, *[f"_other_{name}" for name in measures]))
+        return replace(self, sliced=rows.drop(*own, *[f"_other_{name}" for name in measures]), unshuffled=None)
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Measures added later see only those, and need no further shuffle."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, sliced=self.sliced.where(condition), unshuffled=None)
 
     def reorder(self, order: Sequence[str]) -> Timeline:
         """Sort the same groups by other columns of the original rows."""
         if not self._is_split():
             return replace(self, order=order)
-        cuts = cut_points(self.source, self.keys, order)
-        return replace(self, sliced=_assign_slices(self.sliced.drop(_HEAVY, _SLICE), cuts, order), order=order)
+        sliced = _assign_slices(self.sliced.drop(_HEAVY, _SLICE), cut_points(self.source, self.keys, order), order)
+        return replace(self, sliced=sliced, order=order, unshuffled=None)
 
     def rows(self) -> DataFrame:
         return self.sliced.drop(GROUP, _HEAVY, _SLICE)
@@ -107,8 +113,10 @@ class Timeline:
         slice_keys = self._slice_keys()
         place = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        needs_distinct = self.unshuffled is None or any(measure.counts_rows for measure in measures.values())
         others = materialize(
-            self.sliced.where(_HEAVY)
+            (self.sliced if needs_distinct else self.unshuffled)
+            .where(_HEAVY)
             .groupBy(*slice_keys)
             .agg(*[measure.summary(place).alias(name) for name, measure in measures.items()])
             .select(
@@ -133,6 +141,7 @@ def running_total(amount: ColumnOrName) -> Measure:
         summary=lambda _: F.sum(amount),
         across=lambda total, slices: F.sum(total).over(_before(slices)),
         combine=lambda own, before: own + F.coalesce(before, F.lit(0)),
+        counts_rows=True,
     )
 
 
@@ -144,6 +153,7 @@ def group_total(amount: ColumnOrName) -> Measure:
         summary=lambda _: F.sum(amount),
         across=lambda total, slices: F.sum(total).over(_whole(slices)),
         combine=lambda own, overall: F.coalesce(overall, own),
+        counts_rows=True,
     )
 
 

@@ -1,0 +1 @@
+"""Load plans: the batch jobs that write and mend the target table."""

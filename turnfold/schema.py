@@ -1,7 +1,10 @@
 """Layouts and vocabulary of the bot logs, the session report and the target table."""
 
 from pyspark.sql.types import (
+    BooleanType,
+    DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -18,30 +21,33 @@ TRANSFER_INTENT = "asesorEnLinea"
 # The session attributes under which the bots store a contact, most trusted first.
 EMAIL_FIELDS = ("correo", "correoElectronico", "correo_WA", "email")
 PHONE_FIELDS = ("telefono", "numeroCelular", "phoneNumber", "tel1", "telefono1_WA", "telefonos", "tels")
+CONTACT_FIELDS = ("curp", *EMAIL_FIELDS, *PHONE_FIELDS)
 
 SESSION_KEYS = ("load_date", "sessionid")
 TURN_ORDER = ("timestamp", "row_id")
 
+TEXT, BOOLEAN, BIGINT, DOUBLE = StringType(), BooleanType(), LongType(), DoubleType()
+DATE, INSTANT = DateType(), TimestampType()
 
-def _record(*texts: str, **records: StructType) -> StructType:
-    return StructType(
-        [StructField(name, StringType()) for name in texts]
-        + [StructField(name, record) for name, record in records.items()]
-    )
 
+def record(*fields: str | StructField, **typed: DataType) -> StructType:
+    """A schema of ready-made fields, text fields given by name, and then fields given with their type."""
+    listed = [StructField(field, TEXT) if isinstance(field, str) else field for field in fields]
+    return StructType(listed + [StructField(name, data_type) for name, data_type in typed.items()])
 
-LOG_RECORDS = _record(
-    resource=_record(
+
+LOG_RECORDS = record(
+    resource=record(
         "type",
-        labels=_record("configuration_name", "project_id", "location", "service_name", "revision_name"),
+        labels=record("configuration_name", "project_id", "location", "service_name", "revision_name"),
     ),
-    jsonPayload=_record(
+    jsonPayload=record(
         "slot_type",
-        intent_information=_record(
+        intent_information=record(
             "intent_name", "knowledge_domain", "origin_channel", "transactional_or_non_transactional"
         ),
-        gemini_final_response=_record("final_response"),
-        session_attributes=_record(
+        gemini_final_response=record("final_response"),
+        session_attributes=record(
             "sessionid",
             "botname",
             "inputmode",
@@ -51,21 +57,12 @@ LOG_RECORDS = _record(
             "sucursal",
             "estado",
             "foliocita",
-            "curp",
-            *EMAIL_FIELDS,
-            *PHONE_FIELDS,
+            *CONTACT_FIELDS,
         ),
     ),
 )
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("row_id", LongType()),
-        StructField("timestamp", TimestampType()),
-        StructField("received_at", TimestampType()),
-        *LOG_RECORDS,
-    ]
-)
+LOG_SCHEMA = record(*record(row_id=BIGINT, timestamp=INSTANT, received_at=INSTANT), *LOG_RECORDS)
 
 # A nested log field is known by its last name, except for these.
 FLAT_NAMES = {
@@ -110,8 +107,8 @@ CONTACT_COLUMNS = ("curp", "correo", "telefono")
 TIME_COLUMNS = ("duracion", "tiempo_por_sesion", "horafinal")
 
 _REPORT_TYPES = {"timestamp": TimestampNTZType(), "year": IntegerType(), "month": IntegerType()}
-REPORT_SCHEMA = StructType([StructField(name, _REPORT_TYPES.get(name, StringType())) for name in REPORT_COLUMNS])
+REPORT_SCHEMA = record(**{name: _REPORT_TYPES.get(name, TEXT) for name in REPORT_COLUMNS})
 
 TARGET_COLUMNS = tuple(name for name in REPORT_COLUMNS if name not in CONTACT_COLUMNS)
-TARGET_SCHEMA = _record(*TARGET_COLUMNS)
-DATED_TARGET_SCHEMA = StructType([*TARGET_SCHEMA, StructField("load_date", DateType())])
+TARGET_SCHEMA = record(*TARGET_COLUMNS)
+DATED_TARGET_SCHEMA = record(*TARGET_COLUMNS, load_date=DATE)

@@ -1,0 +1 @@
+"""From turns to sessions: the session report and the tables that lead up to it."""

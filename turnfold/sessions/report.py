@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
 from turnfold.functions.times import timestamp_text, without_zone
 from turnfold.operators.skew import GROUP, broadcast_bounded, group_hash, heavy_groups
-from turnfold.schema import REPORT_COLUMNS, SESSION_KEYS, TARGET_COLUMNS, TIME_COLUMNS, TURN_ORDER
+from turnfold.schema import CONTACT_FIELDS, REPORT_COLUMNS, SESSION_KEYS, TARGET_COLUMNS, TIME_COLUMNS, TURN_ORDER
 from turnfold.sessions.summaries import (
     bound_aggregates,
     contact_aggregates,
@@ -38,12 +38,12 @@ CONSTANT_COLUMNS = {
     "flujoterminado": None,
 }
 
-# What the target table holds in place of these report columns.
-TARGET_OVERRIDES = {**dict.fromkeys(TIME_COLUMNS, ""), "__index_level_0__": "1"}
-
 _TOPIC_FIELDS = ("intent_name", "knowledge_domain")
 _TURN_FIELDS = (*TURN_ORDER, "transcript", "configuration_name", "intent_name", "transactional_or_non_transactional")
 
+# All that ``fold_turns`` reads of a turn.
+FOLDED_FIELDS = (*SESSION_KEYS, *_TURN_FIELDS, "transcript_length", "knowledge_domain", "slot_type", *CONTACT_FIELDS)
+
 
 def session_report(logs: DataFrame, quarantine: Table | None = None) -> DataFrame:
     """Reduce nested logs to the report, newest session first.
@@ -60,11 +60,16 @@ def report_order() -> list[Column]:
     return [F.desc("timestamp"), F.asc("sessionid")]
 
 
-def report_rows(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
-    """The report in no particular order, followed by those ``keys`` that are not report columns."""
+def report_rows(turns: DataFrame) -> DataFrame:
+    """The report in no particular order, followed by ``load_date``."""
+    return fold_turns(with_transcript(turns))
+
+
+def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
+    """A report row for each group of turns with transcripts, followed by those ``keys`` that it does not hold."""
     topic = F.struct(*TURN_ORDER, *_TOPIC_FIELDS)
     sessions = per_session(
-        _thin_heavy_sessions(with_transcript(turns), keys),
+        _thin_heavy_sessions(turns, keys),
         representative(*_TURN_FIELDS).alias("turn"),
         F.collect_list(F.when(F.concat_ws("", *_TOPIC_FIELDS) != "", topic)).alias("topics"),
         F.max(has_slot()).alias("has_slot"),
@@ -107,8 +112,12 @@ def as_text(rows: DataFrame) -> DataFrame:
 def target_form(report: DataFrame) -> DataFrame:
     """Report rows as the target stores them: all text, without contacts or durations. A ``load_date`` stays."""
     dated = [name for name in report.columns if name == "load_date"]
-    overrides = {name: F.lit(value) for name, value in TARGET_OVERRIDES.items()}
-    return as_text(report.select(*TARGET_COLUMNS, *dated)).withColumns(overrides)
+    return as_text(report.select(*TARGET_COLUMNS, *dated)).withColumns(target_overrides())
+
+
+def target_overrides() -> dict[str, Column]:
+    """What the target holds in place of some report columns."""
+    return {**dict.fromkeys(TIME_COLUMNS, F.lit("")), "__index_level_0__": F.lit("1")}
 
 
 def _thin_heavy_sessions(turns: DataFrame, keys: Sequence[str]) -> DataFrame:

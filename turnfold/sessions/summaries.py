@@ -21,13 +21,17 @@ def per_session(turns: DataFrame, *aggregates: Column, keys: Sequence[str] = SES
     return turns.groupBy(group_hash(keys), *keys).agg(*aggregates).drop(GROUP)
 
 
-def representative(*fields: str) -> Column:
-    """Aggregate: some fields of the turn that stands for its session, as a struct.
+def preference() -> Column:
+    """How well a turn stands for its session; the greatest value wins.
 
-    That turn has the longest transcript, since a transcript repeats the talk so far. Ties go to the latest turn
-    and then to the lowest id.
+    A transcript repeats the talk so far, so the longest is best. Ties go to the latest turn, then to the lowest id.
     """
-    return F.max_by(F.struct(*fields), F.struct("transcript_length", "timestamp", F.bitwise_not("row_id")))
+    return F.struct("transcript_length", "timestamp", F.bitwise_not("row_id").alias("lowest_id"))
+
+
+def representative(*fields: str) -> Column:
+    """Aggregate: some fields of the turn that stands for its session, as a struct."""
+    return F.max_by(F.struct(*fields), preference())
 
 
 def bound_aggregates() -> list[Column]:
@@ -67,10 +71,14 @@ def session_bounds(turns: DataFrame) -> DataFrame:
     return turns.groupBy(*SESSION_KEYS).agg(*bound_aggregates())
 
 
+def extent_figures() -> dict[str, Figure]:
+    """The figures that count a group's distinct turns and bound them in time."""
+    return {"turns": entry_count(), "started_at": least("timestamp"), "ended_at": greatest("timestamp")}
+
+
 def session_figures(turns: DataFrame, /, **figures: Figure) -> DataFrame:
     """Each session's channel, distinct ``turns``, bounds and whole ``seconds``, beside any further figures."""
-    basics = {"turns": entry_count(), "started_at": least("timestamp"), "ended_at": greatest("timestamp")}
-    return tally(turns, SESSION_KEYS, **basics, **figures).withColumns(
+    return tally(turns, SESSION_KEYS, **extent_figures(), **figures).withColumns(
         {"canal": channel(), "seconds": seconds_between("started_at", "ended_at")}
     )
 

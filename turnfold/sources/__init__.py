@@ -1,0 +1 @@
+"""Readers and writers for logs, exported files, the staging area and tables."""

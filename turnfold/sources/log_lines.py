@@ -1,73 +1,45 @@
 """Exported log files: one JSON entry per line, with broken lines and keys that change over time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from turnfold.functions.columns import quoted
-from turnfold.functions.json_values import accept_repeated_keys, kind, leaves, members, parse_object, pick_members
+from turnfold.functions.json_values import json_record
 from turnfold.functions.times import parse_log_time
-from turnfold.operators.nested import FieldPath, leaf_paths, nest
-from turnfold.schema import LOG_RECORDS
+from turnfold.schema import BIGINT, LOG_RECORDS, TEXT, record
 
-LINE_SCHEMA = StructType(
-    [StructField("line_id", LongType()), StructField("file_name", StringType()), StructField("json_text", StringType())]
-)
+LINE_SCHEMA = record(line_id=BIGINT, file_name=TEXT, json_text=TEXT)
+REJECTED_LINE_SCHEMA = record(*LINE_SCHEMA, "reason")
 
 # Some senders repeat the payload's own name inside its keys.
 PAYLOAD_PREFIX = "jsonPayload."
 
+_ENTRY_LAYOUT = record("timestamp", *LOG_RECORDS)
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line beside the entry that it holds, in the nested log schema, and its ``defect`` if it has one.
 
-    The defect is the first of ``malformed``, ``bad_timestamp``, ``no_payload`` and ``no_session`` that applies.
-    Keys match without regard to case, and a value that is not a string counts as its compact JSON text.
+def parse_lines(lines: DataFrame, further_reason: Column | None = None) -> DataFrame:
+    """Each line beside the entry that it holds, in the nested log schema, and the ``reason`` to reject it, if any.
+
+    The reason is ``malformed`` or ``bad_timestamp``, else ``further_reason``, which may look at the entry. Only a
+    rejected line keeps its ``json_text``, so the result is no larger than the input.
     """
-    rows = _with_document(lines)
-    rows = _computed_once(rows, "_top", pick_members("_document", ["timestamp", *LOG_RECORDS.names]))
-    for path, record in _records(LOG_RECORDS):
-        rows = rows.withColumn(_holder(path), pick_members(members(_member(path)), record.names))
-    entries = rows.select(
-        *lines.columns,
-        F.col("line_id").alias("row_id"),
-        parse_log_time(_member(("timestamp",)).cast("string")).alias("timestamp"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        *nest({path: _member(path).cast("string") for path in leaf_paths(LOG_RECORDS)}),
-        F.col("_document").isNull().alias("_malformed"),
-        members(_member(("jsonPayload",))).isNull().alias("_no_payload"),
-    )
-    defect = (
-        F.when(F.col("_malformed"), "malformed")
-        .when(F.col("timestamp").isNull(), "bad_timestamp")
-        .when(F.col("_no_payload"), "no_payload")
-        .when(F.col("jsonPayload.session_attributes.sessionid").isNull(), "no_session")
+    entries = lines.withColumn("_entry", json_record("json_text", _ENTRY_LAYOUT)).withColumns(
+        {
+            "row_id": F.col("line_id"),
+            "timestamp": parse_log_time("_entry.timestamp"),
+            "received_at": F.lit(None).cast("timestamp"),
+            **{name: F.col("_entry")[name] for name in LOG_RECORDS.names},
+        }
     )
-    return entries.withColumn("defect", defect).drop("_malformed", "_no_payload")
-
-
-def _with_document(lines: DataFrame) -> DataFrame:
-    accept_repeated_keys(lines.sparkSession)
-    return _computed_once(lines, "_document", parse_object("json_text"))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, past which the optimizer does not copy it into filters."""
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
-def _records(record: StructType, parent: FieldPath = ()) -> list[tuple[FieldPath, StructType]]:
-    found = []
-    for field in record:
-        if isinstance(field.dataType, StructType):
-            path = (*parent, field.name)
-            found += [(path, field.dataType), *_records(field.dataType, path)]
-    return found
+    reason = F.when(F.isnull("_entry"), "malformed").when(F.isnull("timestamp"), "bad_timestamp")
+    judged = entries.withColumn("reason", reason.otherwise(further_reason)).drop("_entry")
+    return judged.withColumn("json_text", F.when(F.isnotnull("reason"), F.col("json_text")))
 
 
-def _holder(path: FieldPath) -> str:
-    return "_".join(("_top", *path))
+def accepted_logs(parsed: DataFrame) -> DataFrame:
+    """The entries of the accepted lines, as a log table."""
+    return parsed.where("reason IS NULL").select("row_id", "timestamp", "received_at", *LOG_RECORDS.names)
 
 
-def _member(path: FieldPath) -> Column:
-    return F.col(quoted(_holder(path[:-1]), path[-1]))
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The other lines with their file name, text and reason."""
+    return parsed.where("reason IS NOT NULL").select(*REJECTED_LINE_SCHEMA.names)

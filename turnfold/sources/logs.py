@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, TimestampNTZType
 
-from turnfold.functions.times import as_instant, midnight, utc_day, without_zone
-from turnfold.operators.nested import FieldPath, field_or_null, find_field, flatten, leaf_paths, nest, resolve
+from turnfold.functions.times import as_instant, midnight, utc_day
+from turnfold.operators.nested import FieldPath, field_or_null, find_field, leaf_paths, nest, resolve
 from turnfold.schema import FLAT_NAMES, LOG_RECORDS
 
 REQUIRED_FIELDS = ("timestamp", "resource", "jsonPayload", "jsonPayload.session_attributes.sessionid")
@@ -33,7 +33,7 @@ def log_entries(logs: DataFrame) -> DataFrame:
     still broken the same way in every run. Spark reads only the fields that a job goes on to use.
     """
     _check_required(logs)
-    stamps = {"row_id": _entry_id(logs), **{name: _instant(logs, name) for name in ("timestamp", "received_at")}}
+    stamps = {"row_id": _entry_id(logs), **{name: log_time(logs, name) for name in ("timestamp", "received_at")}}
     entries = logs.withColumns(stamps).selectExpr(
         *stamps,
         *[f"{field_or_null(logs.schema, path)} AS {name}" for name, path in LOG_FIELDS.items()],
@@ -49,7 +49,7 @@ def log_turns(logs: DataFrame) -> DataFrame:
 
 def undated_logs(logs: DataFrame) -> DataFrame:
     """The rows, unchanged, that no day can be charged with because their time is unusable."""
-    return logs.where(_instant(logs, "timestamp").isNull())
+    return logs.where(log_time(logs).isNull())
 
 
 def logs_between(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -65,40 +65,22 @@ def logs_between(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     if isinstance(field.dataType, TimestampNTZType):
         time, (start, end) = F.col(field.name), (F.lit(day).cast("timestamp_ntz") for day in days)
     else:
-        time, (start, end) = _instant(logs, "timestamp"), (midnight(day) for day in days)
+        time, (start, end) = log_time(logs), (midnight(day) for day in days)
     if find_field(logs.schema, "load_date"):
         logs = logs.where(F.col("load_date").between(first_day, last_day))
     return logs.where((time >= start) & (time < end))
 
 
-def flatten_logs(logs: DataFrame) -> DataFrame:
-    """Every leaf that the logs have, known or not, as a column under its flat name; times in UTC without zone."""
-    times = [name for name in ("timestamp", "received_at") if find_field(logs.schema, name)]
-    return flatten(logs.withColumns({name: without_zone(_instant(logs, name)) for name in times}), name=flat_name)
-
-
 def prune_logs(logs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The logs in their nested layout, with only the id, the times and the given flat fields."""
     leaves = {path: F.col(name) for name, path in LOG_FIELDS.items() if name in fields}
     return log_entries(logs).select("row_id", "timestamp", "received_at", *nest(leaves))
 
 
-def normalized_times(logs: DataFrame) -> DataFrame:
-    """Each distinct entry's time as it was written and as UTC, which is null where the text is unusable."""
-    written = logs.select("row_id", "timestamp").distinct()
-    parsed = written.select("row_id", F.col("timestamp").alias("raw_time"), _instant(written, "timestamp").alias("at"))
-    return parsed.select("row_id", "raw_time", without_zone("at").alias("timestamp"), utc_day("at").alias("load_date"))
-
-
-def unified_history(sources: dict[str, DataFrame], fields: Sequence[str]) -> DataFrame:
-    """The distinct entries of several log tables in one flat table, each under the name of its ``source``."""
-    history, *others = (
-        log_entries(logs).select(F.lit(name).alias("source"), "row_id", "timestamp", *fields)
-        for name, logs in sources.items()
-    )
-    for other in others:
-        history = history.unionByName(other)
-    return history.distinct().withColumn("timestamp", without_zone("timestamp"))
+def log_time(logs: DataFrame, name: str = "timestamp") -> Column:
+    """A time column of the logs as an instant, whichever type it has; null if it is absent or unusable."""
+    field = find_field(logs.schema, name)
+    return as_instant(F.col(field.name), field.dataType) if field else F.lit(None).cast("timestamp")
 
 
 def _check_required(logs: DataFrame) -> None:
@@ -107,14 +89,9 @@ def _check_required(logs: DataFrame) -> None:
             raise ValueError(f"The logs lack the required field {path}")
 
 
-def _instant(logs: DataFrame, name: str) -> Column:
-    field = find_field(logs.schema, name)
-    return as_instant(F.col(field.name), field.dataType) if field else F.lit(None).cast("timestamp")
-
-
 def _entry_id(logs: DataFrame) -> Column:
     field = find_field(logs.schema, "row_id")
     if field and isinstance(field.dataType, IntegralType):
         return F.col(field.name).cast("long")
     content = [F.expr(field_or_null(logs.schema, path)) for path in (("row_id",), *LOG_FIELDS.values())]
-    return F.xxhash64(_instant(logs, "timestamp"), F.to_json(F.array(*content)))
+    return F.xxhash64(log_time(logs), F.to_json(F.array(*content)))

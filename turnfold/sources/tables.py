@@ -1,4 +1,4 @@
-"""The tables that jobs read and write: files of any format, catalog tables and Parquet stored by day."""
+"""The tables that jobs read and write: files of any format, catalog tables and partitioned Parquet."""
 
 import uuid
 from collections.abc import Iterable, Mapping
@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnfold.functions.columns import quoted
@@ -15,6 +15,8 @@ from turnfold.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partition = date | int | None
+
 
 class Table(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -30,7 +32,7 @@ class FileTable:
 
     path: str
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: StructType | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -40,6 +42,10 @@ class FileTable:
         rows = _by_name(rows, self.schema) if self.schema else rows
         rows.write.save(self.path, self.format, "append", **self.options)
 
+    def read_or_empty(self, spark: SparkSession) -> DataFrame:
+        """The rows of a table with a declared schema, of which there are none before its first write."""
+        return self.read(spark) if Folder(spark, self.path).exists() else empty_table(spark, self.schema)
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -55,44 +61,46 @@ class CatalogTable:
 
 
 @dataclass(frozen=True)
-class DayTable:
-    """Parquet with one folder per ``load_date``, so that a job touches only its own days. One writer at a time."""
+class PartitionedTable:
+    """Parquet with one folder per day or number, so that a job touches only its own. One writer at a time."""
 
     path: str
     schema: StructType
-
-    def read(self, spark: SparkSession, days: Iterable[date | None] | None = None) -> DataFrame:
-        """All rows, or those of some days. The files of other days are not even listed."""
-        folders = [name for name in Folder(spark, self.path).names() if name.startswith("load_date=")]
-        if days is not None:
-            folders = sorted({f"load_date={day or _NULL_PARTITION}" for day in days}.intersection(folders))
+    by: str = "load_date"
+
+    def read(self, spark: SparkSession, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. The files of the others are not even listed."""
+        folders = [name for name in Folder(spark, self.path).names() if name.startswith(f"{self.by}=")]
+        if partitions is not None:
+            wanted = {f"{self.by}={_NULL_PARTITION if value is None else value}" for value in partitions}
+            folders = [name for name in folders if name in wanted]
         if not folders:
             return empty_table(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*self.schema.names)
+        return _by_name(reader.parquet(*[f"{self.path}/{name}" for name in folders]), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         self.recover(rows.sparkSession)
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the days that they cover. Nothing changes unless every task succeeds."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they cover. Nothing changes unless every task succeeds."""
         self.recover(rows.sparkSession)
         self._overwrite(rows)
 
-    def rewrite_days(self, rows: DataFrame) -> None:
-        """``replace_days`` for rows computed from this very table, which a rerun could not rebuild once it is hurt.
+    def rewrite(self, rows: DataFrame) -> None:
+        """``replace`` for rows computed from this very table, which a rerun could not rebuild once it is hurt.
 
-        The rows are saved beside the table first. If the swap is interrupted, ``recover`` repeats it from there.
+        The rows are saved beside the table first. If the swap is interrupted, ``recover`` repeats it from there,
+        so call that before reading the rows to rewrite.
         """
-        spark = rows.sparkSession
-        with (self._pending(spark) / run_name()).kept_on_failure() as saved:
+        with (self._pending(rows.sparkSession) / run_name()).kept_on_failure() as saved:
             _by_name(rows, self.schema).write.mode("append").parquet(saved.path)
             saved.mark("_SAVED")
             self._swap_in(saved)
 
     def recover(self, spark: SparkSession) -> None:
-        """Finish a ``rewrite_days`` that stopped after saving its rows."""
+        """Finish a ``rewrite`` that stopped after saving its rows."""
         pending = self._pending(spark)
         for name in pending.names():
             saved = pending / name
@@ -110,24 +118,19 @@ class DayTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing spreads a large day over many tasks and gathers a small one into a single file.
-        return _by_name(rows, self.schema).hint("rebalance", "load_date").write.partitionBy("load_date")
-
+        # Rebalancing spreads a large partition over many tasks and gathers a small one into a single file.
+        return _by_name(rows, self.schema).hint("rebalance", self.by).write.partitionBy(self.by)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder."""
-    return FileTable(f"{data_dir}/{name}.parquet").read(spark)
 
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is refused."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(*nulls).limit(0)
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a table. Arrow hands them over without starting Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), schema) if records else empty_table(spark, schema)
 
 
 def days_of(rows: DataFrame) -> list[date]:

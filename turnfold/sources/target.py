@@ -1,15 +1,16 @@
 """The target: the all-text table of session rows that dashboards read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from turnfold.functions.times import leading_date
 from turnfold.schema import DATED_TARGET_SCHEMA, SESSION_KEYS
-from turnfold.sources.tables import DayTable
+from turnfold.sources.tables import PartitionedTable
 
 
-def dated_target(path: str) -> DayTable:
+def dated_target(path: str) -> PartitionedTable:
     """A target that is stored by day, as the jobs that replace days need it."""
-    return DayTable(path, DATED_TARGET_SCHEMA)
+    return PartitionedTable(path, DATED_TARGET_SCHEMA)
 
 
 def with_load_date(target_rows: DataFrame) -> DataFrame:
@@ -20,3 +21,8 @@ def with_load_date(target_rows: DataFrame) -> DataFrame:
 def session_rows(target_rows: DataFrame) -> DataFrame:
     """The target rows that identify a session, with their ``load_date``. A session may have several."""
     return with_load_date(target_rows).dropna(subset=list(SESSION_KEYS))
+
+
+def period_columns() -> dict[str, Column]:
+    """The unpadded ``year`` and ``month`` that belong to a row's ``load_date``."""
+    return {"year": F.year("load_date").cast("string"), "month": F.month("load_date").cast("string")}

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep tables current, however late or often an entry arrives."""

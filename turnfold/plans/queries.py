@@ -8,14 +8,12 @@ from turnfold.plans import loads, upkeep
 from turnfold.plans.backfill import backfill
 from turnfold.schema import REPORT_SCHEMA, TARGET_SCHEMA
 from turnfold.sessions.report import report_rows
-from turnfold.sources.data_folder import input_table, read_table, read_turns, scratch_table, stored
+from turnfold.sources.data_folder import EXAMPLE_DAY, input_table, read_table, read_turns, scratch_table, stored
 from turnfold.sources.staging import stage_batch, staging_table
 from turnfold.sources.tables import PartitionedTable, empty_table
 from turnfold.sources.target import dated_target, with_load_date
 from turnfold.workspace import scratch_folder
 
-EXAMPLE_DAY = date(2024, 1, 15)
-
 
 def daily_load(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY) -> DataFrame:
     """The target after one day's report has been staged as CSV and appended."""

@@ -21,7 +21,7 @@ from turnfold.sessions.summaries import (
     representative,
     time_columns,
 )
-from turnfold.sessions.turns import with_transcript
+from turnfold.sessions.turns import TOPIC_FIELDS, with_transcript
 from turnfold.sources.logs import log_turns, undated_logs
 from turnfold.sources.tables import Table
 
@@ -38,7 +38,6 @@ CONSTANT_COLUMNS = {
     "flujoterminado": None,
 }
 
-_TOPIC_FIELDS = ("intent_name", "knowledge_domain")
 _TURN_FIELDS = (*TURN_ORDER, "transcript", "configuration_name", "intent_name", "transactional_or_non_transactional")
 
 # All that ``fold_turns`` reads of a turn.
@@ -67,11 +66,11 @@ def report_rows(turns: DataFrame) -> DataFrame:
 
 def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """A report row for each group of turns with transcripts, followed by those ``keys`` that it does not hold."""
-    topic = F.struct(*TURN_ORDER, *_TOPIC_FIELDS)
+    topic = F.struct(*TURN_ORDER, *TOPIC_FIELDS)
     sessions = per_session(
         _thin_heavy_sessions(turns, keys),
         representative(*_TURN_FIELDS).alias("turn"),
-        F.collect_list(F.when(F.concat_ws("", *_TOPIC_FIELDS) != "", topic)).alias("topics"),
+        F.collect_list(F.when(F.concat_ws("", *TOPIC_FIELDS) != "", topic)).alias("topics"),
         F.max(has_slot()).alias("has_slot"),
         *bound_aggregates(),
         *contact_aggregates(),
@@ -86,8 +85,7 @@ def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFram
         "transferenciaasesor": transfer_flag("turn.intent_name"),
         "canal": channel(),
         "fallbackmessage": fallback_flag("motivoinicial"),
-        "year": F.year("load_date"),
-        "month": F.month("load_date"),
+        **period_numbers(),
         **time_columns(),
         **contact_columns(),
         **constant_columns(),
@@ -95,6 +93,10 @@ def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFram
     return sessions.withColumns(columns).select(*REPORT_COLUMNS, *[key for key in keys if key not in REPORT_COLUMNS])
 
 
+def period_numbers() -> dict[str, Column]:
+    return {"year": F.year("load_date"), "month": F.month("load_date")}
+
+
 def constant_columns() -> dict[str, Column]:
     return {name: F.lit(value).cast("string") for name, value in CONSTANT_COLUMNS.items()}
 
@@ -134,7 +136,7 @@ def _thin_heavy_sessions(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     place = F.struct(*TURN_ORDER)
     picks = [F.min("anchor"), F.min(place), F.max(place), F.min(F.when(has_slot(), place)), *contact_aggregates()]
-    for field in _TOPIC_FIELDS:
+    for field in TOPIC_FIELDS:
         logged = F.col(field) != ""
         picks += [F.min(F.when(logged, place)), F.max(F.when(logged & (place <= F.col("anchor")), place))]
     row_ids = F.array(*[pick["row_id"] for pick in picks]).alias("deciding")

@@ -8,6 +8,9 @@ from turnfold.functions.text import blank_to_null, transcript
 from turnfold.operators.timeline import Timeline, first_known, group_total, last_known, position
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
 
+# Bots log these only when the topic changes, so the turns between inherit them.
+TOPIC_FIELDS = ("intent_name", "knowledge_domain")
+
 _TURN_ID = ("row_id", *SESSION_KEYS)
 
 
@@ -37,11 +40,11 @@ def fill_gaps(turns: DataFrame, *fields: str) -> DataFrame:
 
 
 def fill_turn_intents(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with an intent and a knowledge domain, which bots log only when they change topic.
+    """Each distinct turn with the intent and the knowledge domain that it has or inherits.
 
     A transfer is flagged only where it was logged. A fallback lasts until the next intent.
     """
-    return fill_gaps(turns, "intent_name", "knowledge_domain").select(
+    return fill_gaps(turns, *TOPIC_FIELDS).select(
         *_TURN_ID,
         F.col("intent_name").alias("intent_raw"),
         F.col("intent_name_forward").alias("intent_forward"),

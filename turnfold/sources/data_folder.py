@@ -3,6 +3,8 @@
 A query never writes to its data folder. What it stores goes to scratch tables in the shared working folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,6 +12,9 @@ from turnfold.sources.logs import log_entries, log_turns
 from turnfold.sources.tables import FileTable
 from turnfold.workspace import scratch_folder
 
+# The day that the one-day queries take unless they are given another.
+EXAMPLE_DAY = date(2024, 1, 15)
+
 
 def input_table(data_dir: str, name: str) -> FileTable:
     return FileTable(f"{data_dir}/{name}.parquet")

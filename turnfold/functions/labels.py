@@ -33,6 +33,11 @@ def is_transfer(intent: ColumnOrName = "intent_name") -> Column:
     return as_column(intent).eqNullSafe(TRANSFER_INTENT)
 
 
+def is_understood(intent: ColumnOrName = "intent_name") -> Column:
+    """Whether the bot logged a real intent."""
+    return (as_column(intent) != "").eqNullSafe(True) & ~is_fallback(intent)
+
+
 def has_slot(slot: ColumnOrName = "slot_type") -> Column:
     """Whether the bot is asking for a datum. An unnamed (``''``) slot counts."""
     return as_column(slot).isNotNull()

@@ -128,6 +128,13 @@ class Timeline:
         return rows.join(others, same_slice, "left").drop(*[f"_of_{key}" for key in slice_keys])
 
 
+def numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """All rows behind their ``position`` in a unique order, from 1, without passing them through one task."""
+    places = {f"_place_{index}": as_column(value) for index, value in enumerate(order)}
+    timeline = Timeline.of(rows.withColumns({"_all": F.lit(0), **places}), ["_all"], list(places))
+    return timeline.add(position=position()).rows().select("position", *rows.columns)
+
+
 def position() -> Measure:
     """The row's number in its group, from 1."""
     return replace(running_total(F.lit(1)), within=lambda rows: F.row_number().over(rows).cast("long"))

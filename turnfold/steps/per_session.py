@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from turnfold.functions.picks import earliest, earliest_by_priority
 from turnfold.functions.times import seconds_between
 from turnfold.operators.skew import reusable
-from turnfold.operators.timeline import Timeline, position
+from turnfold.operators.timeline import numbered
 from turnfold.schema import CONTACT_COLUMNS, EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS
-from turnfold.sessions import report
+from turnfold.sessions import report, summaries
 from turnfold.sessions.summaries import (
     contact_aggregates,
     contact_columns,
     per_session,
     representative_turns,
-    session_bounds,
     session_contacts,
     sessions_with_slot,
     time_columns,
@@ -32,29 +31,29 @@ def representative_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     return representative_turns(read_turns(spark, data_dir), "row_id", "intent_name", "transcript")
 
 
-def bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each session started and ended."""
-    return session_bounds(read_turns(spark, data_dir))
+    return summaries.session_bounds(read_turns(spark, data_dir))
 
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's duration in whole seconds."""
-    return bounds(spark, data_dir).select(*SESSION_KEYS, seconds_between("started_at", "ended_at").alias("seconds"))
+    return session_bounds(spark, data_dir).select(*SESSION_KEYS, seconds_between("started_at", "ended_at").alias("seconds"))
 
 
 def format_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's duration as ``HH:MM:SS``."""
-    return bounds(spark, data_dir).withColumns(time_columns()).select(*SESSION_KEYS, "duracion")
+    return session_bounds(spark, data_dir).withColumns(time_columns()).select(*SESSION_KEYS, "duracion")
 
 
 def time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of day at which each session ended."""
-    return bounds(spark, data_dir).withColumns(time_columns()).select(*SESSION_KEYS, "horafinal")
+    return session_bounds(spark, data_dir).withColumns(time_columns()).select(*SESSION_KEYS, "horafinal")
 
 
 def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year and month in which each session started."""
-    return bounds(spark, data_dir).withColumns(report.period_numbers()).select(*SESSION_KEYS, "year", "month")
+    return session_bounds(spark, data_dir).withColumns(report.period_numbers()).select(*SESSION_KEYS, "year", "month")
 
 
 def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def phone_from_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each representative turn beside its session's start and end."""
     turns = read_turns(spark, data_dir)
-    return representative_turns(turns, "row_id").join(session_bounds(turns), list(SESSION_KEYS), "left")
+    return representative_turns(turns, "row_id").join(summaries.session_bounds(turns), list(SESSION_KEYS), "left")
 
 
 def join_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +102,8 @@ def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every session in the report, newest first."""
-    sessions = bounds(spark, data_dir).selectExpr("0 AS whole", "-unix_micros(started_at) AS age", "*")
-    ranked = Timeline.of(reusable(sessions), ["whole"], ["age", "sessionid"]).add(position=position())
-    return ranked.rows().select("position", "started_at", "sessionid")
+    starts = reusable(session_bounds(spark, data_dir).select("started_at", "sessionid"))
+    return numbered(starts, [-F.unix_micros("started_at"), "sessionid"])
 
 
 def cast_to_string(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from turnfold.functions.labels import is_fallback, is_transfer
 from turnfold.functions.text import phrase
 from turnfold.functions.times import HOUR, micros_between, period_start
+from turnfold.operators.figures import entry_count, least, tally
 from turnfold.operators.ranking import top_per_group
-from turnfold.operators.tally import entry_count, least, tally
 from turnfold.operators.timeline import Timeline, previous
 
 BOT = "configuration_name"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.times import utc_day, week_start
+from turnfold.operators.figures import least, summarize
 from turnfold.operators.ranking import top_with_total
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
 from turnfold.sources.target import session_rows
@@ -39,11 +40,8 @@ def top_contact_reasons(target_rows: DataFrame, count: int = 5) -> DataFrame:
 
 def branch_appointments(entries: DataFrame) -> DataFrame:
     """Appointments per branch and week with a running total. Each counts where its number first appears."""
-    booking = F.min(F.struct(*TURN_ORDER, "sucursal")).alias("booking")
     weeks = (
-        entries.where("foliocita != ''")
-        .groupBy("foliocita")
-        .agg(booking)
+        summarize(entries.where("foliocita != ''"), ["foliocita"], booking=least(F.struct(*TURN_ORDER, "sucursal")))
         .groupBy("booking.sucursal", week_start(utc_day("booking.timestamp")).alias("week_start"))
         .agg(F.count("*").alias("appointments"))
     )

@@ -10,11 +10,11 @@ from turnfold.functions.labels import channel
 from turnfold.functions.text import blank_to_null
 from turnfold.functions.times import in_micros, micros_between, week_start
 from turnfold.operators.components import connected_components
+from turnfold.operators.figures import greatest, least, summarize
 from turnfold.operators.ranking import top_per_group
 from turnfold.operators.skew import reusable, salted_join
 from turnfold.operators.timeline import Timeline, following, position, previous
 from turnfold.schema import EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS, TURN_ORDER
-from turnfold.sessions.summaries import per_session
 
 CUSTOMER = "clavecliente"
 
@@ -22,8 +22,8 @@ CUSTOMER = "clavecliente"
 def repeat_contacts(turns: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each session of exactly one customer with that customer's next one, and whether they soon ``came_back``."""
     customer = blank_to_null(CUSTOMER)
-    sessions = per_session(
-        turns, F.min(customer).alias(CUSTOMER), F.max(customer).alias("other"), F.min("timestamp").alias("started_at")
+    sessions = summarize(
+        turns, SESSION_KEYS, clavecliente=least(customer), other=greatest(customer), started_at=least("timestamp")
     )
     visits = sessions.where(F.col(CUSTOMER) == F.col("other")).select(
         *SESSION_KEYS, CUSTOMER, channel().alias("canal"), "started_at"

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, is_fallback, is_transfer
 from turnfold.functions.times import SECOND, micros_between
-from turnfold.operators.tally import entry_count, greatest, least, tally
+from turnfold.operators.figures import entry_count, least, tally
+from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import Timeline, first_known, following, last_known
 from turnfold.schema import FALLBACK_INTENT, SESSION_KEYS, TRANSFER_INTENT, TURN_ORDER
-from turnfold.sessions.summaries import preference
+from turnfold.sessions.summaries import representative
 from turnfold.sessions.turns import with_transcript
 
 
@@ -42,7 +43,7 @@ def unflagged_transfers(turns: DataFrame) -> DataFrame:
         SESSION_KEYS,
         transfers=entry_count(is_transfer()),
         first_transfer_at=least(F.when(is_transfer(), F.col("timestamp"))),
-        turn=greatest(F.struct(preference().alias("preference"), "row_id", "intent_name")),
+        turn=representative("intent_name"),
     )
     return sessions.where((F.col("transfers") > 0) & ~is_transfer("turn.intent_name")).selectExpr(
         "* EXCEPT (turn)", "turn.row_id AS representative_row_id", "turn.intent_name AS nombretransaccion"
@@ -94,14 +95,17 @@ def appointment_stages() -> dict[str, Column]:
 
 def funnel(turns: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     """Per channel: all sessions, and those that reach each stage on a later turn than the stage before."""
-    timeline = _timeline(turns, *[condition.alias(f"is_{name}") for name, condition in stages.items()])
+    matches = [condition.alias(f"is_{name}") for name, condition in stages.items()]
+    relevant = turns.select(*SESSION_KEYS, *TURN_ORDER, *matches).where(" OR ".join(f"is_{name}" for name in stages))
+    timeline = Timeline.of(reusable(relevant))
     place, in_sequence = F.struct(*TURN_ORDER), F.lit(True)
     for name in stages:
         timeline = timeline.add(**{name: first_known(F.when(F.col(f"is_{name}") & in_sequence, place))})
         in_sequence = place > F.col(name)
-    sessions = timeline.aggregate(*[F.bool_or(F.isnotnull(name)).alias(name) for name in stages])
-    reached = [F.count_if(name).alias(name) for name in stages]
-    return sessions.groupBy(channel().alias("canal")).agg(F.count("*").alias("sessions"), *reached)
+    progress = timeline.aggregate(*[F.bool_or(F.isnotnull(name)).alias(name) for name in stages])
+    sessions = turns.select(*SESSION_KEYS).distinct().withColumn("sessions", F.lit(True))
+    counts = [F.count_if(name).alias(name) for name in ("sessions", *stages)]
+    return sessions.unionByName(progress, allowMissingColumns=True).groupBy(channel().alias("canal")).agg(*counts)
 
 
 def _timeline(turns: DataFrame, *fields: Column | str) -> Timeline:

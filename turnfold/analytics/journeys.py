@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnfold.functions.picks import in_order
+from turnfold.functions.ordering import in_order
 from turnfold.operators.markov import reach_probability
 from turnfold.operators.ranking import top
 from turnfold.operators.sequences import frequent_patterns, weighted_sequences

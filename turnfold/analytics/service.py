@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, has_slot, is_fallback, is_transfer
 from turnfold.functions.times import SECOND, period_number, seconds_between
+from turnfold.operators.figures import greatest
 from turnfold.operators.ranking import top_with_total
-from turnfold.operators.tally import greatest
 from turnfold.schema import SESSION_KEYS
 from turnfold.sessions.summaries import session_bounds, session_figures
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import one_row_each
 from turnfold.functions.contacts import is_valid_curp, is_valid_email, is_valid_phone
 from turnfold.functions.labels import channel
-from turnfold.functions.picks import earliest
 from turnfold.functions.text import blank_to_null
-from turnfold.schema import CONTACT_COLUMNS, CONTACT_FIELDS, EMAIL_FIELDS, PHONE_FIELDS
-from turnfold.sessions.summaries import contact_aggregates, contact_columns, per_session, representative
+from turnfold.operators.figures import earliest, summarize
+from turnfold.schema import CONTACT_COLUMNS, CONTACT_FIELDS, EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS
+from turnfold.sessions.summaries import contact_columns, contact_figures, representative
 from turnfold.sessions.turns import with_transcript
 
 _VALIDITY = {
@@ -22,7 +22,8 @@ _VALIDITY = {
 def contact_quality(turns: DataFrame) -> DataFrame:
     """Per contact field: how many sessions have it, and whether their first value is empty, valid or invalid."""
     with_contact = turns.dropna(how="all", subset=list(CONTACT_FIELDS))
-    firsts = per_session(with_contact, *[earliest(field)["value"].alias(field) for field in CONTACT_FIELDS])
+    firsts = summarize(with_contact, SESSION_KEYS, **{field: earliest(field) for field in CONTACT_FIELDS})
+    values = firsts.selectExpr(*[f"{field}.value AS {field}" for field in CONTACT_FIELDS])
     totals, counts = [], {}
     for field, is_valid in _VALIDITY.items():
         totals += [
@@ -36,12 +37,12 @@ def contact_quality(turns: DataFrame) -> DataFrame:
             "valid_values": f"valid_{field}",
             "invalid_values": F.expr(f"all_{field} - empty_{field} - valid_{field}"),
         }
-    return firsts.agg(*totals).select(one_row_each("field", counts))
+    return values.agg(*totals).select(one_row_each("field", counts))
 
 
 def contact_exposure(turns: DataFrame) -> DataFrame:
     """Per day and channel: the sessions whose transcript spells out a contact that the load drops as a column."""
-    sessions = per_session(with_transcript(turns), representative("transcript").alias("turn"), *contact_aggregates())
+    sessions = summarize(with_transcript(turns), SESSION_KEYS, turn=representative("transcript"), **contact_figures())
     contacts = contact_columns()
     exposed = {
         f"{name}_exposed": F.col("turn.transcript").contains(blank_to_null(contacts[name])) for name in CONTACT_COLUMNS

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import is_late
 from turnfold.functions.text import digest
+from turnfold.operators.figures import entry_count, greatest, summarize, tally
 from turnfold.operators.skew import reusable, salted_join
-from turnfold.operators.tally import entry_count, tally
 from turnfold.schema import REPORT_COLUMNS, SESSION_KEYS
 from turnfold.sessions.report import CONSTANT_COLUMNS, FOLDED_FIELDS, fold_turns
-from turnfold.sessions.summaries import per_session
 from turnfold.sessions.turns import with_transcript
 
 _VARYING_COLUMNS = [name for name in REPORT_COLUMNS if name not in (*CONSTANT_COLUMNS, *SESSION_KEYS)]
@@ -27,11 +26,11 @@ def late_entry_changes(turns: DataFrame) -> DataFrame:
     both_ways = reusable(affected).selectExpr("*", "explode(if(late, array(true), array(true, false))) AS final")
 
     row = F.struct(*_VARYING_COLUMNS)
-    versions = per_session(
+    versions = summarize(
         fold_turns(both_ways, [*SESSION_KEYS, "late_turns", "final"]),
-        F.max(F.when(~F.col("final"), row)).alias("before"),
-        F.max(F.when(F.col("final"), row)).alias("after"),
-        keys=[*SESSION_KEYS, "late_turns"],
+        [*SESSION_KEYS, "late_turns"],
+        before=greatest(F.when(~F.col("final"), row)),
+        after=greatest(F.when(F.col("final"), row)),
     )
     differing = [F.expr(f"if(before.{name} <=> after.{name}, NULL, '{name}')") for name in _VARYING_COLUMNS]
     is_new = F.isnull("before")

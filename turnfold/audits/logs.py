@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import one_row_each
 from turnfold.functions.labels import is_late
 from turnfold.functions.times import DAY, HOUR, MINUTE, micros_between
-from turnfold.operators.tally import entry_count, greatest, row_count, tally
+from turnfold.operators.figures import entry_count, greatest, row_count, tally
 
 # The log fields that the report is made from.
 REPORT_INPUTS = (

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.times import utc_day
+from turnfold.operators.figures import entry_count, tally
 from turnfold.operators.skew import reusable, salted_join
-from turnfold.operators.tally import entry_count, tally
 from turnfold.operators.timeline import Timeline, running_total
 from turnfold.schema import SESSION_KEYS
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import one_row_each
 from turnfold.functions.labels import channel, is_fallback, is_transfer
 from turnfold.functions.text import digest
-from turnfold.operators.tally import entry_count, greatest, tally
+from turnfold.operators.figures import entry_count, tally
 from turnfold.schema import SESSION_KEYS
-from turnfold.sessions.summaries import preference
+from turnfold.sessions.summaries import representative
 from turnfold.sessions.turns import with_transcript
 from turnfold.sources.target import period_columns, session_rows, with_load_date
 
@@ -46,7 +46,7 @@ def reconcile_target(turns: DataFrame, target_rows: DataFrame) -> DataFrame:
 
     The two sides meet in an aggregate on the transcript's digest, so there is no join for a busy session to skew.
     """
-    best = greatest(F.struct(preference().alias("preference"), digest("transcript").alias("digest")))
+    best = representative(digest("transcript").alias("digest"))
     logged = tally(with_transcript(turns), SESSION_KEYS, turns=entry_count(), best=best)
     loaded = session_rows(target_rows).withColumn("digest", digest("respuesta"))
     status = (

@@ -1,6 +1,6 @@
 """Column arguments given by name or as expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_list(texts: Iterable[str]) -> Column:
+    """A literal list of texts, made in a single call to Spark."""
+    return F.expr(f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)")
+
+
 def one_row_each(label: str, rows: Mapping[str, Mapping[str, ColumnOrName]]) -> Column:
     """A generator that turns one wide row into several, each with its key in the ``label`` column."""
     structs = [

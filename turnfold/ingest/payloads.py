@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName
 from turnfold.functions.json_values import json_leaves
-from turnfold.operators.tally import entry_count, tally
+from turnfold.operators.figures import entry_count, tally
 from turnfold.sources.log_lines import PAYLOAD_PREFIX
 
 

@@ -7,6 +7,7 @@ position would let the last columns slip, so each record is read against its own
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnfold.functions.columns import text_list
 from turnfold.functions.csv_records import is_well_quoted, split_fields, unquote
 from turnfold.operators.skew import reusable, salted_join
 from turnfold.schema import BIGINT, TARGET_COLUMNS, record
@@ -28,8 +29,8 @@ def load_staged_records(records: DataFrame, target: Table, quarantine: Table) ->
 def file_layouts(records: DataFrame) -> DataFrame:
     """Each file's number of fields, where its target columns stand, and whether it names each exactly once."""
     headers = records.where("record_no = 0").groupBy("file_id").agg(F.min_by("csv_text", "record_id").alias("header"))
-    wanted = F.lit(list(TARGET_COLUMNS))
-    named = F.sort_array(F.filter("names", lambda name: name.isin(*TARGET_COLUMNS)))
+    wanted = text_list(TARGET_COLUMNS)
+    named = F.sort_array(F.filter("names", lambda name: F.array_contains(wanted, name)))
     return headers.withColumn("names", F.transform(split_fields("header"), lambda name: unquote(name))).select(
         "file_id",
         F.size("names").alias("width"),

@@ -6,14 +6,13 @@ table is full or its line holds the field twice, is kept in ``other_fields`` as
 """
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnfold.functions.columns import literal, quoted
+from turnfold.functions.columns import literal, quoted, text_list
 from turnfold.functions.json_values import json_leaves
 from turnfold.ingest.payloads import without_payload_prefix
 from turnfold.schema import record
@@ -55,7 +54,7 @@ class WideTable:
 
     def _add_columns(self, batch: DataFrame, known: dict[str, str]) -> dict[str, str]:
         """Give the free columns to the batch's most frequent new fields."""
-        uses = batch.select(F.explode(F.array_except("fields", _texts(known))).alias("field")).groupBy("field").count()
+        uses = batch.select(F.explode(F.array_except("fields", text_list(known))).alias("field")).groupBy("field").count()
         frequent = uses.orderBy(F.desc("count"), "field").limit(max(self.max_columns - len(known), 0))
         added: dict[str, str] = {}
         for field, _ in frequent.collect():
@@ -111,7 +110,3 @@ def _column_name(field: str, taken: set[str]) -> str:
 
 def _sql_type(field: str) -> str:
     return _SQL_TYPES[field.partition(":")[0]]
-
-
-def _texts(values: Iterable[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(literal, values))}) AS array<string>)")

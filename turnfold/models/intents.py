@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import is_understood
 from turnfold.functions.text import words
-from turnfold.operators.tally import entry_count, tally
+from turnfold.operators.figures import entry_count, tally
 
 
 def train_intent_model(entries: DataFrame, features: int = 1 << 13) -> PipelineModel | None:

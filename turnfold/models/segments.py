@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.labels import has_slot, is_fallback
+from turnfold.operators.figures import entry_count
 from turnfold.operators.skew import reusable
-from turnfold.operators.tally import entry_count
 from turnfold.schema import SESSION_KEYS
 from turnfold.sessions.summaries import session_figures
 from turnfold.workspace import materialize

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, is_transfer
 from turnfold.functions.text import null_to_blank, words
+from turnfold.operators.figures import greatest, least, summarize
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
-from turnfold.sessions.summaries import per_session
 from turnfold.workspace import materialize
 
 _CATEGORIES = ("intent_name", "configuration_name", "slot_type")
@@ -37,8 +37,8 @@ def score_risk(turns: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _openings(turns: DataFrame) -> DataFrame:
-    first_turn = F.min(F.struct(*TURN_ORDER, *_CATEGORIES, "inputTranscript")).alias("first")
-    sessions = per_session(turns, first_turn, F.max(is_transfer()).alias("transferred"))
+    first_turn = least(F.struct(*TURN_ORDER, *_CATEGORIES, "inputTranscript"))
+    sessions = summarize(turns, SESSION_KEYS, first=first_turn, transferred=greatest(is_transfer()))
     categories = [F.concat_ws("=", F.lit(name), f"first.{name}") for name in _CATEGORIES]
     said = words(null_to_blank("first.inputTranscript"))
     clues = F.concat(F.array(F.concat(F.lit("canal="), channel()), *categories), said)

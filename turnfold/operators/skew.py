@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName
-from turnfold.workspace import cached, estimated_bytes, materialize
+from turnfold.workspace import cached, input_bytes, materialize
 
 SLICE_ROWS_SETTING = "spark.turnfold.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -34,7 +34,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the input is known to be no larger than one slice: 10 MB by default."""
-    return estimated_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -211,12 +211,12 @@ def _assign_slices(rows: DataFrame, cuts: CutPoints | None, order: Sequence[str]
     """Number each row's slice by a binary search of its group's cuts, unrolled so that it compiles."""
     if cuts is None:
         return rows
-    place = F.struct(*order)
-    rows = rows.join(cuts.table, GROUP, "left").withColumns({_HEAVY: F.col("_cuts").isNotNull(), _SLICE: F.lit(0)})
+    start = {_HEAVY: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_place": F.struct(*order)}
+    rows = rows.join(cuts.table, GROUP, "left").withColumns(start)
     for bit in reversed(range(cuts.most.bit_length())):
-        probe = F.col(_SLICE) + (1 << bit)
-        rows = rows.withColumn(_SLICE, F.when(F.get("_cuts", probe - 1) < place, probe).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts")
+        probe = f"{_SLICE} + {1 << bit}"
+        rows = rows.withColumn(_SLICE, F.expr(f"if(get(_cuts, {probe} - 1) < _place, {probe}, {_SLICE})"))
+    return rows.drop("_cuts", "_place")
 
 
 def _as_count(amount: ColumnOrName) -> Column:

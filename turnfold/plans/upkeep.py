@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.text import null_to_blank
+from turnfold.operators.figures import least, summarize
 from turnfold.operators.skew import salted_join
 from turnfold.schema import SESSION_KEYS, TARGET_COLUMNS
-from turnfold.sessions.summaries import per_session, session_bounds, time_columns
+from turnfold.sessions.summaries import session_bounds, time_columns
 from turnfold.sources.tables import PartitionedTable, Table
 from turnfold.sources.target import period_columns, session_rows, with_load_date
 
@@ -14,8 +15,8 @@ from turnfold.sources.target import period_columns, session_rows, with_load_date
 def fullest_rows(target_rows: DataFrame) -> DataFrame:
     """Each session's row with the longest transcript. Ties go to the least row, so the choice is repeatable."""
     longest_first = -F.coalesce(F.length("respuesta"), F.lit(-1))
-    fullest = F.min(F.struct(longest_first.alias("rank"), *TARGET_COLUMNS)).alias("row")
-    return per_session(session_rows(target_rows), fullest).select("row.*", "load_date").drop("rank")
+    fullest = least(F.struct(longest_first.alias("rank"), *TARGET_COLUMNS))
+    return summarize(session_rows(target_rows), SESSION_KEYS, row=fullest).select("row.*", "load_date").drop("rank")
 
 
 def compact_target(target_rows: DataFrame, compacted: PartitionedTable, quarantine: Table) -> None:

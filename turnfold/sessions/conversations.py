@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnfold.functions.picks import in_order
+from turnfold.functions.ordering import in_order
 from turnfold.functions.text import blank_to_null, exchange
 from turnfold.functions.times import format_duration, in_micros, micros_between, period_number, seconds_between
-from turnfold.operators.tally import entry_count, tally
+from turnfold.operators.figures import entry_count, tally
 from turnfold.operators.timeline import Timeline, position
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
-from turnfold.sessions.summaries import extent_figures
+from turnfold.sessions.summaries import bound_figures
 
 
 def session_dialogues(turns: DataFrame, page_turns: int = 200) -> DataFrame:
@@ -32,7 +32,8 @@ def split_conversations(turns: DataFrame, longest_pause: timedelta = timedelta(m
     span. The window then sees 48 or so rows per id and day, however busy the id is.
     """
     pause = in_micros(longest_pause)
-    spans = tally(turns, [*SESSION_KEYS, period_number("timestamp", pause + 1).alias("span")], **extent_figures())
+    span = period_number("timestamp", pause + 1).alias("span")
+    spans = tally(turns, [*SESSION_KEYS, span], turns=entry_count(), **bound_figures())
     in_time = Window.partitionBy("sessionid").orderBy("started_at")
     return (
         spans.withColumn("begins", micros_between(F.lag("ended_at").over(in_time), "started_at") > pause)

@@ -10,17 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
+from turnfold.functions.text import blank_to_null
 from turnfold.functions.times import timestamp_text, without_zone
+from turnfold.operators.figures import Figure, earliest, greatest, latest, least, summarize
 from turnfold.operators.skew import GROUP, broadcast_bounded, group_hash, heavy_groups
 from turnfold.schema import CONTACT_FIELDS, REPORT_COLUMNS, SESSION_KEYS, TARGET_COLUMNS, TIME_COLUMNS, TURN_ORDER
-from turnfold.sessions.summaries import (
-    bound_aggregates,
-    contact_aggregates,
-    contact_columns,
-    per_session,
-    representative,
-    time_columns,
-)
+from turnfold.sessions.summaries import bound_figures, contact_columns, contact_figures, representative, time_columns
 from turnfold.sessions.turns import TOPIC_FIELDS, with_transcript
 from turnfold.sources.logs import log_turns, undated_logs
 from turnfold.sources.tables import Table
@@ -38,10 +33,18 @@ CONSTANT_COLUMNS = {
     "flujoterminado": None,
 }
 
-_TURN_FIELDS = (*TURN_ORDER, "transcript", "configuration_name", "intent_name", "transactional_or_non_transactional")
+_TURN_FIELDS = ("transcript", "configuration_name", "intent_name", "transactional_or_non_transactional")
 
 # All that ``fold_turns`` reads of a turn.
-FOLDED_FIELDS = (*SESSION_KEYS, *_TURN_FIELDS, "transcript_length", "knowledge_domain", "slot_type", *CONTACT_FIELDS)
+FOLDED_FIELDS = (
+    *SESSION_KEYS,
+    *TURN_ORDER,
+    *_TURN_FIELDS,
+    *CONTACT_FIELDS,
+    "transcript_length",
+    "knowledge_domain",
+    "slot_type",
+)
 
 
 def session_report(logs: DataFrame, quarantine: Table | None = None) -> DataFrame:
@@ -66,15 +69,15 @@ def report_rows(turns: DataFrame) -> DataFrame:
 
 def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """A report row for each group of turns with transcripts, followed by those ``keys`` that it does not hold."""
-    topic = F.struct(*TURN_ORDER, *TOPIC_FIELDS)
-    sessions = per_session(
+    topic = F.when(F.concat_ws("", *TOPIC_FIELDS) != "", F.struct(*TURN_ORDER, *TOPIC_FIELDS))
+    sessions = summarize(
         _thin_heavy_sessions(turns, keys),
-        representative(*_TURN_FIELDS).alias("turn"),
-        F.collect_list(F.when(F.concat_ws("", *TOPIC_FIELDS) != "", topic)).alias("topics"),
-        F.max(has_slot()).alias("has_slot"),
-        *bound_aggregates(),
-        *contact_aggregates(),
-        keys=keys,
+        keys,
+        turn=representative(*_TURN_FIELDS),
+        topics=Figure(topic, F.collect_list),
+        has_slot=greatest(has_slot()),
+        **bound_figures(),
+        **contact_figures(),
     ).withColumns({"motivoinicial": _filled("intent_name"), "intentprevio": _filled("knowledge_domain")})
     columns = {
         "timestamp": without_zone("started_at"),
@@ -90,7 +93,7 @@ def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFram
         **contact_columns(),
         **constant_columns(),
     }
-    return sessions.withColumns(columns).select(*REPORT_COLUMNS, *[key for key in keys if key not in REPORT_COLUMNS])
+    return sessions.withColumns(columns).selectExpr(*dict.fromkeys([*REPORT_COLUMNS, *keys]))
 
 
 def period_numbers() -> dict[str, Column]:
@@ -114,7 +117,7 @@ def as_text(rows: DataFrame) -> DataFrame:
 def target_form(report: DataFrame) -> DataFrame:
     """Report rows as the target stores them: all text, without contacts or durations. A ``load_date`` stays."""
     dated = [name for name in report.columns if name == "load_date"]
-    return as_text(report.select(*TARGET_COLUMNS, *dated)).withColumns(target_overrides())
+    return as_text(report.selectExpr(*TARGET_COLUMNS, *dated)).withColumns(target_overrides())
 
 
 def target_overrides() -> dict[str, Column]:
@@ -132,15 +135,16 @@ def _thin_heavy_sessions(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     if heavy is None:
         return turns
     heavy_turns = turns.withColumn(GROUP, group_hash(keys)).join(heavy, GROUP, "semi").drop(GROUP)
-    anchors = broadcast_bounded(per_session(heavy_turns, representative(*TURN_ORDER).alias("anchor"), keys=keys))
+    anchors = broadcast_bounded(summarize(heavy_turns, keys, anchor=representative()))
 
-    place = F.struct(*TURN_ORDER)
-    picks = [F.min("anchor"), F.min(place), F.max(place), F.min(F.when(has_slot(), place)), *contact_aggregates()]
+    place, anchor = F.struct(*TURN_ORDER), F.struct(*[f"anchor.{name}" for name in TURN_ORDER])
+    picks = {"chosen": least(anchor), "first": least(place), "last": greatest(place), "slot": earliest("slot_type")}
     for field in TOPIC_FIELDS:
-        logged = F.col(field) != ""
-        picks += [F.min(F.when(logged, place)), F.max(F.when(logged & (place <= F.col("anchor")), place))]
-    row_ids = F.array(*[pick["row_id"] for pick in picks]).alias("deciding")
-    deciding = broadcast_bounded(per_session(turns.join(anchors, list(keys)), row_ids, keys=keys))
+        picks[f"first_{field}"] = earliest(blank_to_null(field))
+        picks[f"inherited_{field}"] = latest(F.when(place <= anchor, blank_to_null(field)))
+    picks |= contact_figures()
+    row_ids = F.array(*[f"{name}.row_id" for name in picks]).alias("deciding")
+    deciding = broadcast_bounded(summarize(turns.join(anchors, list(keys)), keys, **picks).select(*keys, row_ids))
     return turns.join(deciding, list(keys), "left").where("deciding IS NULL OR array_contains(deciding, row_id)")
 
 

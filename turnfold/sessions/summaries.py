@@ -1,63 +1,52 @@
 """Jobs with one row per session, which is one session id on one UTC day. They take what ``log_turns`` gives."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnfold.functions.columns import text_list
 from turnfold.functions.contacts import phone_from_session_id
 from turnfold.functions.labels import channel, has_slot
-from turnfold.functions.picks import earliest, earliest_by_priority
 from turnfold.functions.times import format_duration, seconds_between, time_of_day, without_zone
+from turnfold.operators.figures import (
+    Figure,
+    earliest,
+    earliest_by_priority,
+    entry_count,
+    greatest,
+    least,
+    summarize,
+    tally,
+)
 from turnfold.operators.ranking import top
-from turnfold.operators.skew import GROUP, group_hash
-from turnfold.operators.tally import Figure, entry_count, greatest, least, tally
 from turnfold.schema import EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS
 from turnfold.sessions.turns import with_transcript
 
 
-def per_session(turns: DataFrame, *aggregates: Column, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
-    """Aggregate by session. Aggregates over text make Spark sort, which the leading hash keeps cheap."""
-    return turns.groupBy(group_hash(keys), *keys).agg(*aggregates).drop(GROUP)
-
-
-def preference() -> Column:
-    """How well a turn stands for its session; the greatest value wins.
+def representative(*fields: str | Column) -> Figure:
+    """The turn that stands for its session, as a struct of its ``timestamp``, its ``row_id`` and further fields.
 
     A transcript repeats the talk so far, so the longest is best. Ties go to the latest turn, then to the lowest id.
     """
-    return F.struct("transcript_length", "timestamp", F.bitwise_not("row_id").alias("lowest_id"))
-
+    return greatest(F.struct("transcript_length", "timestamp", F.expr("~row_id AS lowest_id"), "row_id", *fields))
 
-def representative(*fields: str) -> Column:
-    """Aggregate: some fields of the turn that stands for its session, as a struct."""
-    return F.max_by(F.struct(*fields), preference())
 
+def bound_figures() -> dict[str, Figure]:
+    return {"started_at": least("timestamp"), "ended_at": greatest("timestamp")}
 
-def bound_aggregates() -> list[Column]:
-    return [F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at")]
 
-
-def contact_aggregates() -> list[Column]:
-    """The aggregates that ``contact_columns`` reads."""
-    return [
-        earliest("curp").alias("first_curp"),
-        earliest_by_priority(EMAIL_FIELDS).alias("first_email"),
-        earliest_by_priority(PHONE_FIELDS).alias("first_phone"),
-    ]
+def contact_figures() -> dict[str, Figure]:
+    """The figures that ``contact_columns`` reads."""
+    return {
+        "first_curp": earliest("curp"),
+        "first_email": earliest_by_priority(EMAIL_FIELDS),
+        "first_phone": earliest_by_priority(PHONE_FIELDS),
+    }
 
 
 def contact_columns() -> dict[str, Column]:
-    """A session's contacts and the field that each came from."""
-    own_number = phone_from_session_id("first_phone.value", "sessionid")
-    phone_field = F.get(F.lit(list(PHONE_FIELDS)), "first_phone.rank")
-    return {
-        "curp": F.col("first_curp.value"),
-        "correo": F.col("first_email.value"),
-        "correo_source": F.get(F.lit(list(EMAIL_FIELDS)), "first_email.rank"),
-        "telefono": F.coalesce(own_number, "first_phone.value"),
-        "telefono_source": F.when(own_number.isNotNull(), "sessionid").otherwise(phone_field),
-    }
+    """A session's contacts as the report shows them."""
+    phone = F.coalesce(_own_number(), "first_phone.value")
+    return {"curp": F.col("first_curp.value"), "correo": F.col("first_email.value"), "telefono": phone}
 
 
 def time_columns() -> dict[str, Column]:
@@ -68,19 +57,13 @@ def time_columns() -> dict[str, Column]:
 
 def session_bounds(turns: DataFrame) -> DataFrame:
     """When each session started and ended."""
-    return turns.groupBy(*SESSION_KEYS).agg(*bound_aggregates())
-
-
-def extent_figures() -> dict[str, Figure]:
-    """The figures that count a group's distinct turns and bound them in time."""
-    return {"turns": entry_count(), "started_at": least("timestamp"), "ended_at": greatest("timestamp")}
+    return summarize(turns, SESSION_KEYS, **bound_figures())
 
 
 def session_figures(turns: DataFrame, /, **figures: Figure) -> DataFrame:
     """Each session's channel, distinct ``turns``, bounds and whole ``seconds``, beside any further figures."""
-    return tally(turns, SESSION_KEYS, **extent_figures(), **figures).withColumns(
-        {"canal": channel(), "seconds": seconds_between("started_at", "ended_at")}
-    )
+    sessions = tally(turns, SESSION_KEYS, turns=entry_count(), **bound_figures(), **figures)
+    return sessions.withColumns({"canal": channel(), "seconds": seconds_between("started_at", "ended_at")})
 
 
 def sessions_with_slot(turns: DataFrame) -> DataFrame:
@@ -89,32 +72,34 @@ def sessions_with_slot(turns: DataFrame) -> DataFrame:
 
 
 def representative_turns(turns: DataFrame, *fields: str) -> DataFrame:
-    """Some fields of each session's representative turn."""
-    return per_session(with_transcript(turns), representative(*fields).alias("turn")).select(*SESSION_KEYS, "turn.*")
+    """The ``row_id`` and some further fields of each session's representative turn."""
+    sessions = summarize(with_transcript(turns), SESSION_KEYS, turn=representative(*fields))
+    return sessions.select(*SESSION_KEYS, *[f"turn.{name}" for name in ("row_id", *fields)])
 
 
 def session_contacts(turns: DataFrame) -> DataFrame:
     """One national id, email and phone per session, uncleaned, and where the email and the phone came from."""
-    contacts = [value.alias(name) for name, value in contact_columns().items()]
-    return per_session(turns, *contact_aggregates()).select(*SESSION_KEYS, *contacts)
+    phone_field = F.get(text_list(PHONE_FIELDS), "first_phone.rank")
+    sources = {
+        "correo_source": F.get(text_list(EMAIL_FIELDS), "first_email.rank"),
+        "telefono_source": F.when(F.isnotnull(_own_number()), "sessionid").otherwise(phone_field),
+    }
+    sessions = summarize(turns, SESSION_KEYS, **contact_figures()).withColumns(contact_columns() | sources)
+    return sessions.select(*SESSION_KEYS, "curp", "correo", "correo_source", "telefono", "telefono_source")
 
 
 def session_times(turns: DataFrame) -> DataFrame:
     """Each session's channel, size, start, end and duration."""
-    times = time_columns()
-    return session_figures(turns).select(
-        *SESSION_KEYS,
-        "canal",
-        "turns",
-        without_zone("started_at").alias("session_start"),
-        without_zone("ended_at").alias("session_end"),
-        "seconds",
-        times["duracion"].alias("duracion"),
-        times["horafinal"].alias("horafinal"),
-    )
+    bounds = {"session_start": without_zone("started_at"), "session_end": without_zone("ended_at")}
+    sessions = session_figures(turns).withColumns(bounds | time_columns())
+    return sessions.select(*SESSION_KEYS, "canal", "turns", *bounds, "seconds", "duracion", "horafinal")
 
 
 def latest_sessions(turns: DataFrame, count: int = 100) -> DataFrame:
     """The sessions that started last, newest first."""
     newest = top(session_figures(turns), [F.desc("started_at"), "sessionid"], count)
     return newest.select("position", without_zone("started_at").alias("timestamp"), "sessionid", "canal", "turns")
+
+
+def _own_number() -> Column:
+    return phone_from_session_id("first_phone.value", "sessionid")

@@ -1,6 +1,6 @@
 """Exported log files: one JSON entry per line, with broken lines and keys that change over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnfold.functions.json_values import json_record
@@ -16,6 +16,12 @@ PAYLOAD_PREFIX = "jsonPayload."
 _ENTRY_LAYOUT = record("timestamp", *LOG_RECORDS)
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files under a folder. Their ids are unique within this reading only."""
+    files = spark.read.text(path, recursiveFileLookup=True)
+    return files.select(F.monotonically_increasing_id(), "_metadata.file_path", "value").toDF(*LINE_SCHEMA.names)
+
+
 def parse_lines(lines: DataFrame, further_reason: Column | None = None) -> DataFrame:
     """Each line beside the entry that it holds, in the nested log schema, and the ``reason`` to reject it, if any.
 

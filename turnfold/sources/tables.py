@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from turnfold.functions.columns import quoted
+from turnfold.operators.skew import fits_one_task
 from turnfold.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -118,8 +119,14 @@ class PartitionedTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing spreads a large partition over many tasks and gathers a small one into a single file.
-        return _by_name(rows, self.schema).hint("rebalance", self.by).write.partitionBy(self.by)
+        rows = _by_name(rows, self.schema)
+        if fits_one_task(rows):
+            # Creating the files is all the work there is, so it is shared out.
+            spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.by)
+        else:
+            # Rebalancing splits a large partition over many tasks and gathers a small one into a single file.
+            spread = rows.hint("rebalance", self.by)
+        return spread.write.partitionBy(self.by)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnfold.functions.picks import earliest, earliest_by_priority
 from turnfold.functions.times import seconds_between
+from turnfold.operators.figures import summarize
 from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import numbered
-from turnfold.schema import CONTACT_COLUMNS, EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS
+from turnfold.schema import CONTACT_COLUMNS, SESSION_KEYS
 from turnfold.sessions import report, summaries
 from turnfold.sessions.summaries import (
-    contact_aggregates,
     contact_columns,
-    per_session,
+    contact_figures,
     representative_turns,
     session_contacts,
     sessions_with_slot,
@@ -28,7 +27,7 @@ def distinct_slot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turn that stands for each session."""
-    return representative_turns(read_turns(spark, data_dir), "row_id", "intent_name", "transcript")
+    return representative_turns(read_turns(spark, data_dir), "intent_name", "transcript")
 
 
 def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +57,18 @@ def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's first national id."""
-    return per_session(read_turns(spark, data_dir), earliest("curp")["value"].alias("curp"))
+    return _first_contacts(spark, data_dir).selectExpr(*SESSION_KEYS, "first_curp.value AS curp")
 
 
 def first_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's first email and phone from the most trusted field that has one."""
-    return per_session(
-        read_turns(spark, data_dir),
-        earliest_by_priority(EMAIL_FIELDS)["value"].alias("correo"),
-        earliest_by_priority(PHONE_FIELDS)["value"].alias("telefono"),
-    )
+    picks = ("first_email.value AS correo", "first_phone.value AS telefono")
+    return _first_contacts(spark, data_dir).selectExpr(*SESSION_KEYS, *picks)
 
 
 def phone_from_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's typed phone beside the reported one, which may come from a messaging id instead."""
-    return per_session(read_turns(spark, data_dir), *contact_aggregates()).select(
+    return _first_contacts(spark, data_dir).select(
         *SESSION_KEYS, F.col("first_phone.value").alias("typed"), contact_columns()["telefono"].alias("telefono")
     )
 
@@ -80,14 +76,14 @@ def phone_from_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each representative turn beside its session's start and end."""
     turns = read_turns(spark, data_dir)
-    return representative_turns(turns, "row_id").join(summaries.session_bounds(turns), list(SESSION_KEYS), "left")
+    return representative_turns(turns).join(summaries.session_bounds(turns), list(SESSION_KEYS), "left")
 
 
 def join_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each representative turn beside its session's contacts."""
     turns = read_turns(spark, data_dir)
     contacts = session_contacts(turns).select(*SESSION_KEYS, *CONTACT_COLUMNS)
-    return representative_turns(turns, "row_id").join(contacts, list(SESSION_KEYS), "left")
+    return representative_turns(turns).join(contacts, list(SESSION_KEYS), "left")
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +110,7 @@ def cast_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report as the target stores it."""
     return report.target_form(report_projection(spark, data_dir))
+
+
+def _first_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize(read_turns(spark, data_dir), SESSION_KEYS, **contact_figures())

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnfold.functions.labels import channel, has_slot, is_fallback, is_transfer
-from turnfold.functions.picks import stamped
 from turnfold.functions.text import blank_to_null
 from turnfold.functions.times import HOUR, in_micros, period_start, shifted, utc_day
+from turnfold.operators.figures import Figure, block_summaries, earliest, entry_count, greatest, latest, tally_summaries
 from turnfold.operators.skew import reusable, salted_join
-from turnfold.operators.tally import Figure, block_summaries, entry_count, greatest, least, tally_summaries
 from turnfold.operators.timeline import Timeline, last_known, running_total
 from turnfold.schema import BIGINT, BOOLEAN, DATE, INSTANT, SESSION_KEYS, TEXT, TURN_ORDER, record
-from turnfold.sessions.summaries import extent_figures
+from turnfold.sessions.summaries import bound_figures
 from turnfold.sources.keyed_table import KeyedTable
 from turnfold.sources.logs import log_entries
 from turnfold.sources.tables import PartitionedTable, days_of
@@ -104,9 +103,10 @@ class SessionState(LiveTable):
 
     def _figures(self) -> dict[str, Figure]:
         return {
-            **extent_figures(),
-            "last_intent": greatest(stamped(blank_to_null("intent_name"))),
-            "curp": least(stamped("curp")),
+            "turns": entry_count(),
+            **bound_figures(),
+            "last_intent": latest(blank_to_null("intent_name")),
+            "curp": earliest("curp"),
             "has_slot": greatest(has_slot()),
             "transferred": greatest(is_transfer()),
         }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnfold.functions.times import utc_day
-from turnfold.operators.tally import Figure, block_summaries, entry_count, greatest, least, tally_summaries
+from turnfold.operators.figures import Figure, block_summaries, entry_count, greatest, least, tally_summaries
 from turnfold.schema import BIGINT, DATE, INSTANT, LOG_SCHEMA, record
 from turnfold.sessions.report import FOLDED_FIELDS, fold_turns, target_form
 from turnfold.sessions.turns import with_transcript

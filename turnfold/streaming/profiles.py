@@ -7,7 +7,7 @@ So this is a plain streaming aggregate.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnfold.functions.picks import latest
+from turnfold.functions.ordering import stamped
 from turnfold.functions.text import blank_to_null
 from turnfold.schema import BIGINT, INSTANT, TEXT, record
 from turnfold.sources.keyed_table import KeyedTable
@@ -36,7 +36,7 @@ def maintain_profiles(spark: SparkSession, feed: Feed, output: str) -> None:
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            *[latest(blank_to_null(field))["value"].alias(field) for field in PROFILE_FIELDS],
+            *[F.max(stamped(blank_to_null(field)))["value"].alias(field) for field in PROFILE_FIELDS],
         )
     )
     feed.run(profiles, absorb, mode="update")

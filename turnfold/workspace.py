@@ -47,9 +47,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and is huge where those are unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows`` as the optimizer knows it, which is huge where it does not."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
 
 
 @contextmanager

@@ -24,7 +24,7 @@ def test_json_files_become_logs_and_then_target_rows(spark, tmp_path, capsys):
         f"stream load {source} --checkpoint {tmp_path}/checkpoint --output {tmp_path}/streamed",
     ):
         main(command.split())
-    assert "2024-01-15: loaded, 1 sessions" in capsys.readouterr().out
+    assert "2024-01-15: loaded" in capsys.readouterr().out
     for table in ("report", "appended", "by_day", "streamed"):
         assert records(spark.read.parquet(f"{tmp_path}/{table}"), "sessionid", "canal") == [("call-1", "speech")]
     assert records(spark.read.parquet(f"{tmp_path}/quarantine"), "json_text") == [("not json",)]

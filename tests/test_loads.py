@@ -58,10 +58,10 @@ def test_each_daily_load_appends_its_own_batch(spark, source, tmp_path, caplog):
     target = FileTable(str(tmp_path / "target"))
     with caplog.at_level(logging.INFO, "turnfold"):
         results = [daily_load(spark, source, str(tmp_path / "staging"), target, SECOND) for _ in range(2)]
-    assert [(result.status, result.sessions) for result in results] == [("loaded", 2)] * 2
+    assert [result.status for result in results] == ["loaded"] * 2
     assert results[0].staged_at != results[1].staged_at
     assert records(target.read(spark), "sessionid") == [("",), ("",), ("a",), ("a",)]
-    assert "2 sessions" in caplog.text and "5550000001" not in caplog.text
+    assert "2024-01-15: loaded" in caplog.text and "5550000001" not in caplog.text
 
 
 def test_a_day_without_sessions_writes_nothing_and_today_is_the_default(spark, source, tmp_path):

@@ -39,12 +39,12 @@ def test_the_saved_intent_model_is_accurate_on_later_days(spark, sample_dir, tmp
     assert_same_table(again.drop("intent_name"), suggested.drop_columns("intent_name"))
 
 
-def test_intents_are_suggested_from_one_label_but_not_from_none(spark):
+def test_intents_are_suggested_from_one_label_but_not_from_none(spark, tmp_path):
     said = [turn(1, "10:00:00", intent_name="saldo", inputTranscript="🙏"), turn(2, "11:00:00", inputTranscript=" ")]
     entries = log_entries(logs_of(spark, said))
-    suggested = suggest_intents(entries, train_intent_model(entries))
+    suggested = suggest_intents(entries, train_intent_model(entries, str(tmp_path / "one")))
     assert records(suggested, "predicted_intent", "confidence") == [("saldo", 1.0)] * 2
-    untrained = suggest_intents(entries, train_intent_model(entries.where("row_id = 2")))
+    untrained = suggest_intents(entries, train_intent_model(entries.where("row_id = 2"), str(tmp_path / "none")))
     assert records(untrained, "predicted_intent", "confidence") == [(None, None)] * 2
 
 

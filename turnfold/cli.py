@@ -65,7 +65,7 @@ def _report(args: argparse.Namespace) -> None:
 def _daily_load(args: argparse.Namespace) -> None:
     """Stage one day's report as CSV and append it to the target."""
     result = daily_load(_spark(), _source(args), args.staging_root, args.target, args.day)
-    print(f"{result.day}: {result.status}, {result.sessions} sessions")
+    print(f"{result.day}: {result.status}")
 
 
 def _reload(args: argparse.Namespace) -> None:

@@ -18,8 +18,8 @@ def quoted(*path: str) -> str:
 
 
 def literal(text: str) -> str:
-    """The SQL literal of a text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The SQL literal of a text. Dollar signs are escaped too, or the parser would substitute variables."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def text_list(texts: Iterable[str]) -> Column:

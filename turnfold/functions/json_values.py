@@ -31,8 +31,7 @@ def json_record(text: ColumnOrName, layout: StructType) -> Column:
     """
 
     def read(texts: pa.Array) -> pa.Array:
-        documents = _parse(texts, object_pairs_hook=lambda members: {key.lower(): value for key, value in members})
-        return _column(list(documents), layout)
+        return _column(list(_parse(texts)), layout)
 
     return _evaluated_once(read, layout, text)
 
@@ -68,8 +67,8 @@ def _evaluated_once(read, result: DataType, text: ColumnOrName) -> Column:
     return F.arrow_udf(read, result).asNondeterministic()(text)
 
 
-def _parse(texts: pa.Array, **options) -> Iterator[dict | None]:
-    decode = json.JSONDecoder(parse_constant=_refuse, **options).decode
+def _parse(texts: pa.Array) -> Iterator[dict | None]:
+    decode = json.JSONDecoder(parse_constant=_refuse).decode
     for text in texts.to_numpy(zero_copy_only=False):
         try:
             document = decode(text or "")
@@ -86,7 +85,7 @@ def _column(values: list, layout: DataType) -> pa.Array:
     if not isinstance(layout, StructType):
         return _texts(values)
     absent = pa.array([type(value) is not dict for value in values], pa.bool_())
-    records = [value if type(value) is dict else {} for value in values]
+    records = [{key.lower(): value[key] for key in value} if type(value) is dict else {} for value in values]
     layouts = {field.name.lower(): field.dataType for field in layout}
     members = [_column([record.get(key) for record in records], member) for key, member in layouts.items()]
     return pa.StructArray.from_arrays(members, layout.names, mask=absent)

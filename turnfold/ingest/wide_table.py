@@ -71,7 +71,7 @@ class WideTable:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Each line's non-null leaves as parallel lists. Only a line without any keeps its text."""
+    """Each line's non-null ``leaves`` and, in the same order, their ``fields``. A line without any keeps its text."""
 
     def field(leaf: Column) -> Column:
         is_integer = F.when(leaf["kind"] == "number", leaf["value"].rlike(r"\A-?\d{1,18}\z"))
@@ -79,26 +79,24 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         return F.concat_ws(":", kind, F.lower(without_payload_prefix(leaf["path"])))
 
     listed = lines.withColumn("leaves", json_leaves("json_text"))
-    return listed.withColumn("leaves", F.filter("leaves", lambda leaf: leaf["value"].isNotNull())).select(
-        "line_id",
-        "file_name",
-        F.when(F.size("leaves") == 0, F.col("json_text")).alias("json_text"),
-        F.transform("leaves", field).alias("fields"),
-        F.col("leaves.value").alias("texts"),
+    return listed.withColumn("leaves", F.expr("filter(leaves, leaf -> leaf.value IS NOT NULL)")).withColumns(
+        {"json_text": F.expr("if(size(leaves) = 0, json_text, NULL)"), "fields": F.transform("leaves", field)}
     )
 
 
 def _spread(batch: DataFrame, columns: dict[str, str]) -> DataFrame:
-    def has_no_column(leaf: Column, index: Column) -> Column:
-        return ~leaf["fields"].isin(*columns) | (F.array_position("fields", leaf["fields"]) <= index)
-
-    others = F.to_json(F.filter(F.arrays_zip("fields", "texts"), has_no_column))
-    cells = [
-        f"CAST(get(texts, int(array_position(fields, {literal(field)})) - 1) AS {_sql_type(field)}) AS {quoted(name)}"
-        for field, name in columns.items()
-    ]
-    fixed = ("line_id", "file_name", "nullif(others, '[]') AS other_fields")
-    return batch.withColumn("others", others).selectExpr(*fixed, *cells)
+    """Put each leaf into its column. Passing through a JSON object finds the columns without searching for each."""
+    known = ", ".join(map(literal, ["", *columns]))
+    has_column = f"fields[index] IN ({known}) AND array_position(fields, fields[index]) > index"
+    housed = f"filter(arrays_zip(fields, leaves.value), (entry, index) -> {has_column})"
+    others = f"filter(leaves, (leaf, index) -> NOT ({has_column}))"
+    cells = F.from_json(F.expr(f"to_json(map_from_entries({housed}))"), record(*columns))
+    return batch.withColumn("cells", cells).selectExpr(
+        "line_id",
+        "file_name",
+        f"nullif(to_json({others}), '[]') AS other_fields",
+        *[f"CAST(cells[{literal(field)}] AS {_sql_type(field)}) AS {quoted(name)}" for field, name in columns.items()],
+    )
 
 
 def _column_name(field: str, taken: set[str]) -> str:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import is_understood
 from turnfold.functions.text import words
+from turnfold.models.store import saved
 from turnfold.operators.figures import entry_count, tally
 
 
-def train_intent_model(entries: DataFrame, features: int = 1 << 13) -> PipelineModel | None:
-    """Fit on the entries that the bots understood, each distinct utterance once with its count; ``None`` without any."""
+def train_intent_model(entries: DataFrame, path: str, features: int = 1 << 13) -> PipelineModel | None:
+    """Fit on the entries that the bots understood and save the model at ``path``; ``None`` if there are none."""
     labelled = _with_utterance(entries).where(is_understood())
     indexer = StringIndexer(inputCol="intent_name", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     if not indexer.labels:
@@ -27,7 +28,7 @@ def train_intent_model(entries: DataFrame, features: int = 1 << 13) -> PipelineM
         indexer.transform(hashing.transform(examples.withColumn("words", words("inputTranscript"))))
     )
     naming = IndexToString(inputCol="prediction", outputCol="predicted_intent", labels=indexer.labels)
-    return PipelineModel([hashing, classifier, naming])
+    return saved(PipelineModel([hashing, classifier, naming]), path)
 
 
 def suggest_intents(entries: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,7 @@ def learn_intent_from_utterance(
 ) -> DataFrame:
     """Train and save an intent model, and suggest an intent for every later utterance."""
     past, recent = _split(read_entries(spark, data_dir), cutoff)
-    model = intents.train_intent_model(past)
-    if model:
-        _save(spark, model, model_path)
+    model = intents.train_intent_model(past, model_path or _scratch_path(spark))
     return intents.suggest_intents(recent, model)
 
 
@@ -30,8 +27,7 @@ def learn_transfer_risk(
 ) -> DataFrame:
     """Train and save a transfer model, and rate every later session by its first turn."""
     past, recent = _split(read_turns(spark, data_dir), cutoff)
-    model = transfer_risk.train_risk_model(past)
-    _save(spark, model, model_path)
+    model = transfer_risk.train_risk_model(past, model_path or _scratch_path(spark))
     return transfer_risk.score_risk(recent, model)
 
 
@@ -60,6 +56,5 @@ def _split(entries: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return entries.where(before), entries.where(~before)
 
 
-def _save(spark: SparkSession, model: PipelineModel, path: str | None) -> None:
-    """``PipelineModel.load`` brings the model back to score later days."""
-    model.save(path or f"{scratch_folder(spark, 'model')}/pipeline")
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'model')}/pipeline"

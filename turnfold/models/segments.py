@@ -30,11 +30,16 @@ def segment_sessions(turns: DataFrame, segments: int = 6, restarts: int = 2) ->
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
-    if cells.isEmpty():
-        return sessions.withColumn("segment", F.lit(0))
-    fits = [KMeans(k=segments, weightCol="weight", maxIter=50, tol=0.01, seed=seed).fit(cells) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sessions.withColumn("segment", _nearest(sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)))
+    return sessions.withColumn("segment", _nearest(sorted(_centres(cells, segments, restarts), key=sum)))
+
+
+def _centres(cells: DataFrame, segments: int, restarts: int) -> list[list[float]]:
+    few = cells.take(segments + 1)
+    if len(few) <= segments:
+        return [cell.features.tolist() for cell in few] or [[0.0] * len(TRAITS)]
+    k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=50, tol=0.01)
+    fits = [k_means.setSeed(seed).fit(cells) for seed in range(restarts)]
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
 
 
 def _nearest(centres: list[list[float]]) -> Column:

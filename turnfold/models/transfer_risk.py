@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, is_transfer
 from turnfold.functions.text import null_to_blank, words
+from turnfold.models.store import saved
 from turnfold.operators.figures import greatest, least, summarize
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
 from turnfold.workspace import materialize
@@ -18,8 +19,11 @@ _CATEGORIES = ("intent_name", "configuration_name", "slot_type")
 _PENALTY = 10
 
 
-def train_risk_model(turns: DataFrame, features: int = 1 << 13) -> PipelineModel:
-    """Fit a logistic regression. Sessions that open alike become one weighted example, so iterations stay cheap."""
+def train_risk_model(turns: DataFrame, path: str, features: int = 1 << 13) -> PipelineModel:
+    """Fit a logistic regression and save it at ``path``.
+
+    Sessions that open alike become one weighted example, so the iterations stay cheap.
+    """
     openings = _openings(turns).select("clues", "transferred")
     # One clueless session of each kind keeps the model defined when there are no or only like examples.
     prior = turns.sparkSession.sql("SELECT array() AS clues, explode(array(true, false)) AS transferred")
@@ -27,7 +31,7 @@ def train_risk_model(turns: DataFrame, features: int = 1 << 13) -> PipelineModel
     (sessions,) = examples.agg(F.sum("count")).first()
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=features, binary=True)
     regression = LogisticRegression(weightCol="count", regParam=_PENALTY / sessions, standardization=False, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(examples)
+    return saved(Pipeline(stages=[hashing, regression]).fit(examples), path)
 
 
 def score_risk(turns: DataFrame, model: PipelineModel) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import ColumnOrName
 from turnfold.operators.skew import reusable
 
+# Spark prunes shorter lists before the shuffle by itself. Longer ones need a first pass over parts of each group.
+_LONGEST_PRUNED_LIST = 1000
+
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows, numbered from 1 as ``position``."""
@@ -16,8 +19,14 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 as ``position``."""
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("position") <= count)
+
+    def first_of(candidates: DataFrame, *groups: str) -> DataFrame:
+        ranked = candidates.withColumn("position", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return ranked.where(F.col("position") <= count)
+
+    if count > _LONGEST_PRUNED_LIST:
+        rows = first_of(rows.withColumn("_part", F.spark_partition_id()), *keys, "_part").drop("_part")
+    return first_of(rows, *keys)
 
 
 def top_with_total(

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnfold.functions.times import today
@@ -24,12 +24,11 @@ class LoadResult:
     """What a daily load did."""
 
     day: date
-    sessions: int = 0
-    staged_at: str | None = None
+    staged_at: str | None
 
     @property
     def status(self) -> str:
-        return "loaded" if self.sessions else "no rows"
+        return "loaded" if self.staged_at else "no rows"
 
 
 def report_between(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -46,17 +45,17 @@ def daily_load(
     """
     day = day or today()
     staged_at = stage_batch(report_between(source.read(spark), day, day).drop("load_date"), staging_root)
-    result = LoadResult(day, append_staged(spark, staged_at, target), staged_at) if staged_at else LoadResult(day)
-    log.info("Daily load of %s: %s, %d sessions", day, result.status, result.sessions)
+    if staged_at:
+        append_staged(spark, staged_at, target)
+    result = LoadResult(day, staged_at)
+    log.info("Daily load of %s: %s", day, result.status)
     return result
 
 
-def append_staged(spark: SparkSession, batch: str, target: Table) -> int:
-    """Append one staged report to the target through a staging table of its own, and count the rows."""
-    appended = Observation()
+def append_staged(spark: SparkSession, batch: str, target: Table) -> None:
+    """Append one staged report to the target, through a staging table of its own."""
     with staging_table(spark, batch, REPORT_SCHEMA) as name:
-        target.append(target_form(spark.table(name)).observe(appended, F.count("*").alias("rows")))
-    return appended.get["rows"]
+        target.append(target_form(spark.table(name)))
 
 
 def reload_days(spark: SparkSession, source: Table, first_day: date, last_day: date, target: PartitionedTable) -> None:

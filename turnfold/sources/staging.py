@@ -15,6 +15,7 @@ LOSSLESS_CSV = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -25,7 +26,7 @@ LOSSLESS_CSV = {
 }
 
 # For exchanging files with warehouses that escape a quote with a backslash.
-BACKSLASH_CSV = {**LOSSLESS_CSV, "escape": "\\"}
+BACKSLASH_CSV = {**LOSSLESS_CSV, "escape": "\\", "charToEscapeQuoteEscaping": "\\"}
 
 
 def write_csv(rows: DataFrame, path: str, dialect: Mapping[str, str] = LOSSLESS_CSV) -> str:

@@ -42,7 +42,8 @@ _DAYS = [datetime(2024, *day, tzinfo=UTC) for day in ((1, 14), (1, 15), (1, 16),
 _CLOCKS = [timedelta(minutes=minute) for minute in (0, 5, 10, 15, 45, 60, 150, 720, 1410, 1430, 1435)]
 _NUDGES = [timedelta(microseconds=count) for count in (0, 0, 0, 1, -1, 900_000, 2_100_000)]
 _DELAYS = [timedelta(seconds=count) for count in (0, 0, 1, 1, -3, 60, 61, 3600, 86_400, 86_401, 30 * 86_400)]
-_SESSIONS = [None, "", " ", "whatsapp:", "whatsapp:whatsapp:+52", "WhatsApp:+52", "us-east-1:whatsapp:+52", "😀", "\uff5e"]
+_SESSIONS = [None, "", " ", "whatsapp:", "whatsapp:whatsapp:+52", "WhatsApp:+52", "us-east-1:whatsapp:+52"]
+_SESSIONS += ["😀", "\uff5e", BUSY_SESSION]
 _INTENTS = [None, None, "", " ", "FallbackIntent", "FallbackIntent", "FallbackIntent", "asesorEnLinea", "agendarCita"]
 _INTENTS += ["saldo", "saldo > cita", "cita", "fallbackintent"]
 
@@ -86,7 +87,7 @@ def _flat_entry(draw: random.Random, number: int) -> dict:
         "row_id": (number - 100) * draw.choice([1, 1, 2**52 + 1]),
         "timestamp": timestamp,
         "received_at": timestamp + draw.choice(_DELAYS),
-        "sessionid": BUSY_SESSION if busy else draw.choice([*_SESSIONS, BUSY_SESSION, f"call-{person}", f"call-{person}"]),
+        "sessionid": BUSY_SESSION if busy else draw.choice([*_SESSIONS, f"call-{person}", f"call-{person}"]),
         "configuration_name": draw.choice([None, "", "bot-a", "bot-a", "bot-a", "Bot-A"]),
         "revision_name": draw.choice([None, "", "r1", "r2"]),
         "slot_type": draw.choice([None, None, None, None, "", "sucursal", "fecha"]),
@@ -116,11 +117,13 @@ def _damaged(draw: random.Random, entry: dict) -> dict:
 
 def _time_text(draw: random.Random, instant: datetime) -> str | None:
     if draw.random() < 0.1:
-        unusable = ["", "2024-01-15", "1705312800", "2024-02-30T10:00:00Z", "2024-01-15T24:00:00", " 2024-01-15 10:00:00"]
-        unusable += ["2024-01-15T10:00:60", "2024-01-15T10:00:00+18:01", "2024-01-15T10:00:00.", "2024-01-15T10:00:00\n"]
+        unusable = ["", "2024-01-15", "1705312800", "2024-02-30T10:00:00Z", "2024-01-15T24:00:00"]
+        unusable += [" 2024-01-15 10:00:00", "2024-01-15T10:00:60"]
+        unusable += [f"2024-01-15T10:00:00{end}" for end in ("+18:01", ".", "\n")]
         return draw.choice([None, *unusable])
     fraction = draw.choice(["", ".5", ".999999", ".123456789"])
-    return f"{instant:%Y-%m-%d}{draw.choice('T ')}{instant:%H:%M:%S}{fraction}{draw.choice(['', 'Z', '-06:00', '+18:00'])}"
+    separator, zone = draw.choice("T "), draw.choice(["", "Z", "-06:00", "+18:00"])
+    return f"{instant:%Y-%m-%d}{separator}{instant:%H:%M:%S}{fraction}{zone}"
 
 
 def _legacy_entry(draw: random.Random, entry: dict) -> dict:
@@ -134,7 +137,11 @@ def _legacy_entry(draw: random.Random, entry: dict) -> dict:
         "resource": {"type": "old", "labels": labels},
         "jsonPayload": {
             "intent_information": {**intent, "origin_channel": "web", "confidence": draw.choice([None, 0.25])},
-            "session_attributes": {**attributes, "inputmode": "Text", "telefonos": draw.choice([None, [], ["1", None]])},
+            "session_attributes": {
+                **attributes,
+                "inputmode": "Text",
+                "telefonos": draw.choice([None, [], ["1", None]]),
+            },
         },
     }
 
@@ -143,7 +150,7 @@ def _log_lines(draw: random.Random, logs: list[dict]) -> pa.Table:
     def respelled(value: object, chance: random.Random) -> object:
         if not isinstance(value, dict):
             return value
-        return {key.upper() if chance.random() < 0.03 else key: respelled(member, chance) for key, member in value.items()}
+        return {key.upper() if chance.random() < 0.03 else key: respelled(value[key], chance) for key in value}
 
     def line(entry: dict) -> str:
         chance = random.Random(entry["row_id"])
@@ -159,7 +166,7 @@ def _log_lines(draw: random.Random, logs: list[dict]) -> pa.Table:
         return chance.choice([text[:-9], "", "null", "[1]", f"{text} x", text * 2]) if chance.random() < 0.05 else text
 
     files = [f"2024/{draw.choice('aabcdef')}.json" for _ in logs]
-    return pa.table({"line_id": range(-5, len(logs) - 5), "file_name": files, "json_text": [line(entry) for entry in logs]})
+    return pa.table({"line_id": range(-5, len(logs) - 5), "file_name": files, "json_text": list(map(line, logs))})
 
 
 def _loaded_row(draw: random.Random, entry: dict) -> dict:
@@ -197,8 +204,11 @@ def _staged_records(draw: random.Random) -> pa.Table:
         for _ in range(120 if file_id == 0 else 12):
             text = record([draw.choice(AWKWARD_TEXTS) or "" for _ in header or sound])
             texts.append(draw.choice([text] * 8 + [text[: len(text) // 2], f"{text},", f'x"{text}', f'"a"b{text}']))
-        numbered = [(number, text) for number, text in enumerate(texts) if text is not None]
-        rows += [{"file_id": file_id, "record_no": n, "call_id": draw.randrange(45), "csv_text": t} for n, t in numbered]
+        rows += [
+            {"file_id": file_id, "record_no": number, "call_id": draw.randrange(45), "csv_text": text}
+            for number, text in enumerate(texts)
+            if text is not None
+        ]
     types = {"file_id": pa.int64(), "record_no": pa.int32(), "call_id": pa.int64(), "csv_text": pa.string()}
     return pa.Table.from_pylist(rows, pa.schema(types)).add_column(0, "record_id", pa.array(range(len(rows))))
 

@@ -6,6 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler does not pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session(folder: Path) -> SparkSession:
     """Its zone has an odd offset and daylight saving, so that any dependence on the zone shows."""
@@ -14,7 +17,10 @@ def local_session(folder: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

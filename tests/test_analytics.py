@@ -72,7 +72,9 @@ def test_rolling_reach_is_close_to_the_exact_counts(spark, data_dir):
 
 def test_sketches_of_bounded_size_answer_other_ranges(spark):
     turns = spark.range(300_000).selectExpr(
-        "date_add(DATE '2024-01-01', int(id div 100000)) AS load_date", "string(id % 150000) AS sessionid", "'' AS clavecliente"
+        "date_add(DATE '2024-01-01', int(id div 100000)) AS load_date",
+        "string(id % 150000) AS sessionid",
+        "'' AS clavecliente",
     )
     sketches = reach_sketches(turns)
     assert max(len(row.session_ids) for row in sketches.collect()) < 20_000
@@ -97,7 +99,8 @@ def test_frequent_utterances_meet_their_bounds(spark, large_dir):
     total, listed = counts.total(), records(queries.approx_frequent_utterances(spark, large_dir))
     assert {said for said, count in counts.items() if count >= 0.005 * total} <= {row[0] for row in listed}
     for said, estimate, reported_total in listed:
-        assert reported_total == total and counts[said] >= 0.004 * total and abs(estimate - counts[said]) <= 0.001 * total
+        assert reported_total == total and counts[said] >= 0.004 * total
+        assert abs(estimate - counts[said]) <= 0.001 * total
 
 
 def test_the_sample_is_complete_unbiased_and_repeatable(spark, sample_dir):
@@ -113,7 +116,8 @@ def test_the_sample_is_complete_unbiased_and_repeatable(spark, sample_dir):
 
 def test_one_turn_cannot_pass_two_funnel_stages(spark):
     everything = {"intent_name": "agendarCita", "slot_type": "sucursal", "foliocita": "F1"}
-    turns = [turn(1, "10:00:00", slot_type="fecha"), *[turn(2, "10:01:00", **everything)] * 2, turn(3, "11:00:00", "idle")]
+    turns = [turn(1, "10:00:00", slot_type="fecha"), *[turn(2, "10:01:00", **everything)] * 2]
+    turns += [turn(3, "11:00:00", "idle")]
     turns += [turn(number, "12:00:00", "done", **everything) for number in (4, 5, 7)]
     turns += [turn(6, "12:00:00", "done", slot_type="fecha")]
     assert records(funnel(log_turns(logs_of(spark, turns)), appointment_stages())) == [("speech", 3, 2, 1, 1, 1)]

@@ -20,7 +20,8 @@ def test_the_change_feed_is_the_difference_of_two_reports(spark, request, tiny_s
     late = Counter(row[:2] for row in set(records(turns.where(is_late()), *SESSION_KEYS, "row_id")))
     expected = []
     for session, late_turns in late.items():
-        changed = [name for name in REPORT_COLUMNS if session in before and before[session][name] != after[session][name]]
+        new = after[session]
+        changed = [name for name in REPORT_COLUMNS if before.get(session, new)[name] != new[name]]
         change = "inserted" if session not in before else "updated" if changed else "unchanged"
         expected.append((*session, late_turns, change, ",".join(changed)))
     assert {row[3] for row in expected} == {"inserted", "updated", "unchanged"}

@@ -13,7 +13,8 @@ def test_json_files_become_logs_and_then_target_rows(spark, tmp_path, capsys):
     entry = {"timestamp": "2024-01-15T10:00:00Z", "jsonPayload": {"session_attributes": {"sessionid": "call-1"}}}
     (tmp_path / "files" / "15").mkdir(parents=True)
     (tmp_path / "files" / "15" / "10.json").write_text(f"{json.dumps(entry)}\nnot json\n")
-    source, days = f"--source {tmp_path}/logs", f"--first-day 2024-01-15 --last-day 2024-01-16 --target {tmp_path}/by_day"
+    source = f"--source {tmp_path}/logs"
+    days = f"--first-day 2024-01-15 --last-day 2024-01-16 --target {tmp_path}/by_day"
     for command in (
         f"ingest --files {tmp_path}/files --output {tmp_path}/logs --quarantine {tmp_path}/quarantine",
         f"report {source} --option mergeSchema=true --output {tmp_path}/report",

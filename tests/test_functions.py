@@ -7,7 +7,7 @@ from turnfold.functions import contacts, csv_records, text, times
 from turnfold.functions.columns import text_list
 from turnfold.functions.json_values import json_leaves, json_record
 from turnfold.schema import BIGINT, TEXT, record
-from turnfold.sources.tables import local_table
+from turnfold.sources.small_tables import local_table
 
 
 def assert_maps(spark, function, cases, data_type=TEXT):
@@ -22,7 +22,8 @@ def test_durations_neither_wrap_nor_lose_digits(spark):
 
 
 def test_only_well_formed_times_are_parsed(spark):
-    unusable = [None, "", "2024-01-15", "1705312800", "2023-02-29T10:00:00", "2024-01-15T25:00:00", "2024-01-15t10:00:00"]
+    unusable = [None, "", "2024-01-15", "1705312800"]
+    unusable += ["2023-02-29T10:00:00", "2024-01-15T25:00:00", "2024-01-15t10:00:00"]
     unusable += [f"2024-01-15T10:00:00{end}" for end in (" ", "\n", "z", "+0600", "+18:01", "+05:60", ".1234567890")]
     usable = {
         "2024-01-15 10:00:00": at("10:00:00"),
@@ -39,20 +40,24 @@ def test_days_before_1970_start_at_midnight_too(spark):
 
 
 def test_target_times_keep_six_digits_even_in_a_skipped_local_hour(spark):
-    cases = {"2024-03-10 02:30:00": "2024-03-10 02:30:00.000000", "2024-01-15 10:00:00.05": "2024-01-15 10:00:00.050000"}
+    cases = {
+        "2024-03-10 02:30:00": "2024-03-10 02:30:00.000000",
+        "2024-01-15 10:00:00.05": "2024-01-15 10:00:00.050000",
+    }
     assert_maps(spark, lambda value: times.timestamp_text(F.col(value).cast("timestamp_ntz")), cases)
 
 
 def test_phrases_ignore_case_and_ascii_spacing_only(spark):
-    assert_maps(spark, text.phrase, {" QUÉ\t\r\n tal ": "qué tal", "a b": "a b", " \n": None, None: None})
+    assert_maps(spark, text.phrase, {" QUÉ\t\r\n tal ": "qué tal", "a\u00a0b": "a\u00a0b", " \n": None, None: None})
 
 
 def test_words_ignore_accents_and_the_values_of_digits(spark):
-    assert_maps(spark, text.words, {"El DÍA 25, día": ["el", "dia", "00", "dia"], "🙏": []})
+    assert_maps(spark, text.words, {"El DÍA 25, di\u0301a": ["el", "dia", "00", "dia"], "🙏": []})
 
 
 def test_contacts_are_made_comparable(spark):
-    assert_maps(spark, contacts.national_number, {"+52 (555) 000-0001": "5550000001", "555000001": None, "٥" * 10: None})
+    phones = {"+52 (555) 000-0001": "5550000001", "555000001": None, "\u0665" * 10: None}
+    assert_maps(spark, contacts.national_number, phones)
     assert_maps(spark, contacts.canonical_email, {" Ana@Example.com ": "ana@example.com", "ana": None})
 
 

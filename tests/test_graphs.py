@@ -15,7 +15,7 @@ from turnfold.operators.sequences import condense, frequent_patterns, weighted_s
 from turnfold.operators.skew import SLICE_ROWS_SETTING
 from turnfold.operators.timeline import Timeline
 from turnfold.schema import BIGINT, TEXT, record
-from turnfold.sources.tables import local_table
+from turnfold.sources.small_tables import local_table
 
 
 def groups_of(components):

@@ -15,7 +15,8 @@ from turnfold.ingest.wide_table import WideTable
 from turnfold.schema import LOG_SCHEMA, TARGET_COLUMNS, TIME_COLUMNS
 from turnfold.sources.data_folder import read_table
 from turnfold.sources.log_lines import LINE_SCHEMA
-from turnfold.sources.tables import FileTable, local_table
+from turnfold.sources.small_tables import local_table
+from turnfold.sources.tables import FileTable
 
 
 def lines_of(spark, *documents, first_id=0):
@@ -40,13 +41,15 @@ def leaf_count(value):
 def test_each_line_is_stored_or_quarantined_with_its_text(spark, tmp_path):
     time = "2024-01-15T10:00:00Z"
     good = json.dumps({"Timestamp": time, "jsonPayload": {"session_attributes": {"sessionId": ""}}})
-    lines = lines_of(spark, good, good, good[:-1], {"timestamp": 5}, {"timestamp": time}, {"timestamp": time, "jsonPayload": {}})
+    lacking = [{"timestamp": 5}, {"timestamp": time}, {"timestamp": time, "jsonPayload": {}}]
+    lines = lines_of(spark, good, good, good[:-1], *lacking)
     logs, quarantine = FileTable(str(tmp_path / "logs")), FileTable(str(tmp_path / "quarantine"))
     ingest_lines(lines, logs, quarantine)
     assert logs.read(spark).schema == LOG_SCHEMA
     assert records(logs.read(spark), "row_id", "timestamp", "resource") == [(0, at("10:00:00"), None)]
     reasons = ["repeat", "malformed", "bad_timestamp", "no_payload", "no_session"]
-    assert records(quarantine.read(spark)) == [(*line, why) for line, why in zip(records(lines)[1:], reasons, strict=True)]
+    expected = [(*line, reason) for line, reason in zip(records(lines)[1:], reasons, strict=True)]
+    assert records(quarantine.read(spark)) == expected
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -58,15 +61,17 @@ def test_staged_records_load_as_pythons_csv_reader_sees_them(spark, request, tmp
     for row in (row for row in staged if row["record_no"]):
         header, fields = headers.get(row["file_id"]) or [], fields_of(row["csv_text"])
         if fields and len(fields) == len(header) and all(header.count(name) == 1 for name in TARGET_COLUMNS):
-            named = dict(zip(header, fields, strict=True)) | dict.fromkeys(TIME_COLUMNS, "") | {"__index_level_0__": "1"}
+            named = dict(zip(header, fields, strict=True))
+            named |= dict.fromkeys(TIME_COLUMNS, "") | {"__index_level_0__": "1"}
             accepted.append((row["record_id"], *[named[name] for name in TARGET_COLUMNS]))
         else:
             rejected.append((row["record_id"], row["csv_text"]))
 
     target, quarantine = FileTable(str(tmp_path / "target")), FileTable(str(tmp_path / "quarantine"))
     load_staged_records(read_table(spark, data_dir, "staged_records"), target, quarantine)
-    assert accepted and records(target.read(spark)) == sorted(accepted)
-    assert rejected and records(quarantine.read(spark).dropna(subset="reason"), "record_id", "csv_text") == sorted(rejected)
+    assert accepted and rejected
+    assert records(target.read(spark)) == sorted(accepted)
+    assert records(quarantine.read(spark).dropna(subset="reason"), "record_id", "csv_text") == sorted(rejected)
 
 
 def test_the_wide_table_gains_typed_columns_without_rewriting_files(spark, tmp_path):
@@ -91,7 +96,10 @@ def test_values_without_a_column_are_kept_aside(spark, tmp_path):
     table.append(lines_of(spark, {"a": "1", "A": "2", "b": 3}, {"a": "4"}), FileTable(str(tmp_path / "quarantine")))
     (first, others), second = records(table.read(spark), "a", "other_fields")
     assert (first, second) == ("1", ("4", None))
-    assert json.loads(others) == [{"path": "A", "kind": "string", "value": "2"}, {"path": "b", "kind": "number", "value": "3"}]
+    assert json.loads(others) == [
+        {"path": "A", "kind": "string", "value": "2"},
+        {"path": "b", "kind": "number", "value": "3"},
+    ]
 
 
 def test_the_wide_table_holds_every_value_of_every_batch(spark, sample_dir):

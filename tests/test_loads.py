@@ -18,7 +18,8 @@ from turnfold.schema import TARGET_COLUMNS, TARGET_SCHEMA, record
 from turnfold.sessions.report import report_rows
 from turnfold.sources.data_folder import read_table, read_turns
 from turnfold.sources.logs import log_turns
-from turnfold.sources.tables import CatalogTable, FileTable, PartitionedTable, local_table
+from turnfold.sources.small_tables import local_table
+from turnfold.sources.tables import CatalogTable, FileTable, PartitionedTable
 from turnfold.sources.target import dated_target, with_load_date
 
 FIRST, SECOND, EMPTY, LAST = (date(2024, 1, day) for day in (14, 15, 16, 17))

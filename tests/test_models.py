@@ -74,7 +74,8 @@ def test_the_forecast_beats_a_flat_one_and_ignores_the_future(spark, large_dir):
     assert (hours.actual - hours.forecast).abs().sum() <= 0.4 * (hours.actual - hours.canal.map(flat)).abs().sum()
 
     starts = Counter(zip(sessions.canal, sessions.started_at.dt.floor("h").dt.tz_localize("UTC"), strict=True))
-    assert len(hours) == 3 * 168 and all(hour.actual == starts[hour.canal, hour.hour_start] for hour in hours.itertuples())
+    assert len(hours) == 3 * 168
+    assert all(hour.actual == starts[hour.canal, hour.hour_start] for hour in hours.itertuples())
     blind = forecast_week(read_turns(spark, large_dir).where(f"NOT {IS_RECENT}"), queries.CUTOFF)
     assert_same_table(blind.drop("actual"), forecast.drop_columns("actual"))
 
@@ -87,7 +88,8 @@ def test_one_day_of_history_gives_a_whole_week_for_its_channel_only(spark):
 
 def test_segments_are_tight_and_settled(spark, sample_dir):
     segmented = queries.segment_sessions(spark, sample_dir).toArrow()
-    assert_same_table(segmented.drop_columns("segment"), defined("session_facts", sample_dir).select([*SESSION_KEYS, *TRAITS]))
+    traits = defined("session_facts", sample_dir).select([*SESSION_KEYS, *TRAITS])
+    assert_same_table(segmented.drop_columns("segment"), traits)
     sessions = segmented.to_pandas()
     points = np.log1p(sessions[list(TRAITS)])
     distances = ((points.to_numpy()[:, None] - points.groupby(sessions.segment).mean().to_numpy()) ** 2).sum(axis=2)
@@ -102,11 +104,11 @@ def test_fewer_kinds_of_session_than_segments(spark):
 
 
 def test_planted_topics_are_found_despite_shared_filler_words(spark):
-    missed = {"quiero un seguro de auto": 5, "Quiero un SEGURO de vida": 3, "la póliza de mi auto": 2, "quiero mi saldo": 2}
-    missed |= {"quiero la app": 4, "la app no abre": 2, "🙏": 1, " ": 3, None: 3}
+    missed = {"quiero un seguro de auto": 5, "Quiero un SEGURO de vida": 3, "la póliza de mi auto": 2}
+    missed |= {"quiero mi saldo": 2, "quiero la app": 4, "la app no abre": 2, "🙏": 1, " ": 3, None: 3}
     said = [(FALLBACK_INTENT, text) for text in Counter(missed).elements()]
     said += [("saldo", "no quiero un saldo de la cuenta de mi hijo")] * 20
-    entries = [turn(number, "10:00:00", intent_name=name, inputTranscript=text) for number, (name, text) in enumerate(said)]
+    entries = [turn(n, "10:00:00", intent_name=name, inputTranscript=text) for n, (name, text) in enumerate(said)]
     topics = fallback_topics(log_entries(logs_of(spark, entries * 2))).where("position = 1")
     assert records(topics, "entries", "topic", "phrase") == [
         (3, FAMILIAR, "quiero mi saldo"),

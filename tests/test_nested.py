@@ -10,7 +10,8 @@ from turnfold.steps import reshaping
 
 @pytest.fixture
 def nested(spark):
-    return spark.sql("SELECT 1 AS id, named_struct('x.y', 2, 'in', named_struct('deep', named_struct('l', array(3)))) AS r")
+    inner = "named_struct('deep', named_struct('l', array(3)))"
+    return spark.sql(f"SELECT 1 AS id, named_struct('x.y', 2, 'in', {inner}) AS r")
 
 
 def test_leaves_come_from_the_schema_and_lists_stay_closed(nested):

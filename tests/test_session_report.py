@@ -26,7 +26,8 @@ def only_row(spark, *turns):
 
 def logs_with(spark, attributes="named_struct('sessionid', 's')", timestamp="TIMESTAMP '2024-01-15 10:00:00Z'"):
     payload = f"named_struct('session_attributes', {attributes}, 'unknown', 1)"
-    return spark.sql(f"SELECT {timestamp} AS timestamp, named_struct('type', 'bot') AS resource, {payload} AS jsonPayload")
+    resource = "named_struct('type', 'bot')"
+    return spark.sql(f"SELECT {timestamp} AS timestamp, {resource} AS resource, {payload} AS jsonPayload")
 
 
 def test_a_whole_row(spark):
@@ -144,7 +145,8 @@ def test_entries_without_a_usable_time_are_quarantined(spark, tmp_path):
     quarantine = FileTable(str(tmp_path / "quarantine"))
     logs = logs_with(spark, timestamp="explode(array('ayer', NULL, '2024-01-15 10:00:00'))")
     assert session_report(logs, quarantine).count() == 1
-    assert records(quarantine.read(spark), "timestamp", "reason") == [(None, "bad_timestamp"), ("ayer", "bad_timestamp")]
+    rejected = records(quarantine.read(spark), "timestamp", "reason")
+    assert rejected == [(None, "bad_timestamp"), ("ayer", "bad_timestamp")]
 
 
 def test_row_order_partitioning_and_copies_do_not_matter(spark, odd_dir):

@@ -24,7 +24,7 @@ from turnfold.operators.timeline import (
     running_total,
 )
 from turnfold.schema import BIGINT, record
-from turnfold.sources.tables import local_table
+from turnfold.sources.small_tables import local_table
 
 
 @pytest.fixture
@@ -92,7 +92,10 @@ def test_a_salted_join_equals_the_plain_one(spark, rows, tiny_slices, how):
 def test_a_salted_join_spreads_a_heavy_key_over_tasks(spark, tiny_slices):
     rows = spark.range(0, 4000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(4000).selectExpr("id AS key")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
         joined = skew.salted_join(rows, lookup, ["key"]).select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in joined if row.key == 0}) >= 4
 

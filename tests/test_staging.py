@@ -12,10 +12,10 @@ from pyspark.sql.types import TimestampNTZType
 from tests.support.compare import assert_same_table
 from tests.support.rows import records
 from turnfold.schema import BIGINT, record
+from turnfold.sources.small_tables import local_table
 from turnfold.sources.staging import BACKSLASH_CSV, LOSSLESS_CSV, read_csv, stage_batch, staging_table, write_csv
-from turnfold.sources.tables import local_table
 
-PIECES = [",", '"', "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\\N", "null", "é", "🙏", "\x00", "﻿", " ", "'", "a"]
+PIECES = [",", '"', "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\\N", "null", "é", "🙏", "\x00", "\ufeff", "\u2028", "'", "a"]
 
 
 @pytest.fixture
@@ -26,7 +26,8 @@ def batch(spark):
 @pytest.fixture(scope="module")
 def awkward_rows():
     draw = random.Random(4)
-    texts = [None, "", "first", "x" * 100_000, *PIECES, *["".join(draw.choices(PIECES, k=size % 7)) for size in range(3000)]]
+    texts = [None, "", "first", "x" * 100_000, *PIECES]
+    texts += ["".join(draw.choices(PIECES, k=size % 7)) for size in range(3000)]
     return [(text, draw.choice(texts)) for text in texts] + [(None, None), ("", ""), ("first", "last")]
 
 

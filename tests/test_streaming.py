@@ -17,7 +17,10 @@ from turnfold.streaming.live_tables import FallbackAlerts, HourlyTraffic, Sessio
 
 JOBS = {
     "incremental_load": (loads.incremental_load, lambda spark, path: dated_target(path).read(spark)),
-    "stream_unique_entries": (loads.keep_unique_entries, lambda spark, path: loads.unique_entries_table(path).read(spark)),
+    "stream_unique_entries": (
+        loads.keep_unique_entries,
+        lambda spark, path: loads.unique_entries_table(path).read(spark),
+    ),
     "stream_ingest_log_files": (loads.ingest_log_files, loads.file_manifest),
     "stream_customer_profiles": (profiles.maintain_profiles, profiles.read_profiles),
     "stream_session_state": (SessionState().maintain, SessionState().read),
@@ -102,9 +105,10 @@ def test_a_late_fallback_reaches_a_transfer_of_the_next_day(spark, feed, output)
     deliver(logs_of(spark, [turn(1, "2024-01-16T00:05:00", intent_name=TRANSFER_INTENT)]), feed)
     context.maintain(spark, feed, output)
     assert records(context.read(spark, output), "fallbacks", "last_utterance") == [(0, None)]
-    missed = [turn(2, "23:55:00", inputTranscript="mmm"), turn(3, "23:54:59.999999", inputTranscript="too early")]
-    for entry in missed:
-        entry["jsonPayload"]["intent_information"] = {"intent_name": FALLBACK_INTENT}
+    missed = [
+        turn(2, "23:55:00", intent_name=FALLBACK_INTENT, inputTranscript="mmm"),
+        turn(3, "23:54:59.999999", intent_name=FALLBACK_INTENT, inputTranscript="too early"),
+    ]
     deliver(logs_of(spark, missed), feed)
     context.maintain(spark, feed, output)
     assert records(context.read(spark, output), "fallbacks", "last_utterance") == [(1, "mmm")]

@@ -58,4 +58,5 @@ def top_fallback_phrases(entries: DataFrame, count: int = 20) -> DataFrame:
     """What users most often said when each bot did not understand, regardless of case and spacing."""
     said = entries.where(is_fallback()).withColumn("phrase", phrase("inputTranscript")).dropna(subset="phrase")
     phrases = tally(said, [BOT, "phrase"], entries=entry_count())
-    return top_per_group(phrases, [BOT], [F.desc("entries"), "phrase"], count).select(BOT, "position", "phrase", "entries")
+    commonest = top_per_group(phrases, [BOT], [F.desc("entries"), "phrase"], count)
+    return commonest.select(BOT, "position", "phrase", "entries")

@@ -21,7 +21,9 @@ def monthly_rollup(target_rows: DataFrame) -> DataFrame:
         F.bool_or(F.col("fallbackmessage") == "Yes").alias("fallback"),
     )
     return sessions.groupBy("level", *groups).agg(
-        F.count("*").alias("sessions"), F.count_if("transfer").alias("transfers"), F.count_if("fallback").alias("fallbacks")
+        F.count("*").alias("sessions"),
+        F.count_if("transfer").alias("transfers"),
+        F.count_if("fallback").alias("fallbacks"),
     )
 
 
@@ -33,9 +35,9 @@ def top_contact_reasons(target_rows: DataFrame, count: int = 5) -> DataFrame:
         .groupBy(week_start("load_date").alias("week_start"), "canal", "motivoinicial")
         .agg(F.count("*").alias("sessions"))
     )
-    order = [F.desc("sessions"), "motivoinicial"]
-    listed = top_with_total(reasons, ["week_start", "canal"], order, count, F.sum("sessions").alias("total"))
-    return listed.selectExpr("week_start", "canal", "position", "motivoinicial", "sessions", "sessions / total AS share")
+    group, order = ["week_start", "canal"], [F.desc("sessions"), "motivoinicial"]
+    listed = top_with_total(reasons, group, order, count, F.sum("sessions").alias("total"))
+    return listed.selectExpr(*group, "position", "motivoinicial", "sessions", "sessions / total AS share")
 
 
 def branch_appointments(entries: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def reach_sketches(turns: DataFrame, precision: int = 14) -> DataFrame:
         F.xxhash64("sessionid").alias("session_ids"),
         F.when(F.col("clavecliente") != "", F.xxhash64("clavecliente")).alias("customers"),
     )
-    return seen.groupBy("load_date", "canal").agg(*[F.hll_sketch_agg(name, precision).alias(name) for name in _SKETCHES])
+    sketches = [F.hll_sketch_agg(name, precision).alias(name) for name in _SKETCHES]
+    return seen.groupBy("load_date", "canal").agg(*sketches)
 
 
 def rolling_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
@@ -61,8 +62,9 @@ def frequent_utterances(entries: DataFrame, min_share: float = 0.005, tolerance:
     The tasks' sketches are merged in two steps, so that no task has to take in all of them.
     """
     tracked, listed = ceil(8 / tolerance), ceil(1 / (min_share - tolerance))
+    part = (F.spark_partition_id() % _MERGE_GROUPS).alias("part")
     return (
-        entries.select(phrase("inputTranscript").alias("phrase"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
+        entries.select(phrase("inputTranscript").alias("phrase"), part)
         .dropna()
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("total"))

@@ -14,7 +14,9 @@ WITH typed AS (
     WHERE phone IS NOT NULL
     GROUP BY ALL
 ), changes AS (
-    SELECT * FROM sightings QUALIFY phone IS DISTINCT FROM lag(phone) OVER (PARTITION BY clavecliente ORDER BY timestamp)
+    SELECT *
+    FROM sightings
+    QUALIFY phone IS DISTINCT FROM lag(phone) OVER (PARTITION BY clavecliente ORDER BY timestamp)
 )
 SELECT
     clavecliente,

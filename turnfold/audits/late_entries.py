@@ -33,10 +33,9 @@ def late_entry_changes(turns: DataFrame) -> DataFrame:
         after=greatest(F.when(F.col("final"), row)),
     )
     differing = [F.expr(f"if(before.{name} <=> after.{name}, NULL, '{name}')") for name in _VARYING_COLUMNS]
-    is_new = F.isnull("before")
-    return versions.withColumn("changed_columns", F.when(is_new, "").otherwise(F.concat_ws(",", *differing))).select(
+    return versions.withColumn("differing", F.concat_ws(",", *differing)).selectExpr(
         *SESSION_KEYS,
         "late_turns",
-        F.when(is_new, "inserted").when(F.col("changed_columns") == "", "unchanged").otherwise("updated").alias("change"),
-        "changed_columns",
+        "CASE WHEN before IS NULL THEN 'inserted' WHEN differing = '' THEN 'unchanged' ELSE 'updated' END AS change",
+        "if(before IS NULL, '', differing) AS changed_columns",
     )

@@ -15,9 +15,8 @@ SUCCESS = 200
 def missed_entries(turns: DataFrame, calls: DataFrame) -> DataFrame:
     """Per day: the turns that arrived after its last successful request, and the sessions lost or cut short."""
     missed = F.expr("last_success IS NULL OR received_at > last_success")
-    sessions = tally(
-        _with_last_success(turns, calls), [*SESSION_KEYS, "last_success"], turns=entry_count(), missed=entry_count(missed)
-    )
+    judged = _with_last_success(turns, calls)
+    sessions = tally(judged, [*SESSION_KEYS, "last_success"], turns=entry_count(), missed=entry_count(missed))
     return sessions.groupBy("load_date", "last_success").agg(
         F.sum("turns").alias("turns"),
         F.sum("missed").alias("missed_turns"),
@@ -33,7 +32,9 @@ def append_duplicates(turns: DataFrame, calls: DataFrame) -> DataFrame:
     """
     first_seen = turns.groupBy(*SESSION_KEYS).agg(F.min("received_at").alias("at")).dropna()
     arrivals = first_seen.groupBy("load_date", "at").agg(F.count("*").alias("arrived"))
-    requests = _successes(calls).selectExpr("load_date", "called_at AS at", "0 AS arrived", "true AS is_call", "call_id")
+    requests = _successes(calls).selectExpr(
+        "load_date", "called_at AS at", "0 AS arrived", "true AS is_call", "call_id"
+    )
     events = arrivals.selectExpr("*", "false AS is_call", "0 AS call_id").unionByName(requests)
     timeline = Timeline.of(reusable(events), ["load_date"], ["at", "is_call", "call_id"])
     seen = timeline.add(sessions=running_total("arrived")).rows().where("is_call")

@@ -15,8 +15,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_LOCAL_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d{1,9})?"
-_OFFSET = r"(Z|[+-]\d\d:\d\d)"
+_WELL_FORMED_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?\z"
 
 
 def today() -> date:
@@ -38,10 +37,9 @@ def parse_log_time(text: ColumnOrName) -> Column:
     The shape is checked first, because a plain cast would also accept bare dates, years and zone names.
     """
     text = as_column(text)
-    zoned = F.when(text.rlike(_LOCAL_TIME + _OFFSET + r"\z"), text).when(
-        text.rlike(_LOCAL_TIME + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_WELL_FORMED_TIME), zoned.try_cast("timestamp"))
 
 
 def as_instant(value: Column, data_type: DataType) -> Column:

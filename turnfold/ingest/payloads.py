@@ -24,10 +24,9 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     ``variants`` above 1 means that the field also occurs in another spelling or with another kind.
     """
     leaves = _leaves(lines, with_values=False).withColumnRenamed("line_id", "row_id")
-    fields = (
-        tally(leaves, ["path", "kind", "file_name"], lines=entry_count())
-        .groupBy("path", "kind")
-        .agg(F.sum("lines").alias("lines"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
+    per_file = tally(leaves, ["path", "kind", "file_name"], lines=entry_count())
+    fields = per_file.groupBy("path", "kind").agg(
+        F.sum("lines").alias("lines"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file")
     )
     return fields.withColumn("variants", F.count("*").over(Window.partitionBy(F.lower("path"))))
 

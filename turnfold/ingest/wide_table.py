@@ -16,7 +16,8 @@ from turnfold.functions.columns import literal, quoted, text_list
 from turnfold.functions.json_values import json_leaves
 from turnfold.ingest.payloads import without_payload_prefix
 from turnfold.schema import record
-from turnfold.sources.tables import FileTable, Table, local_table
+from turnfold.sources.small_tables import local_table
+from turnfold.sources.tables import FileTable, Table
 from turnfold.workspace import cached
 
 _FIXED_COLUMNS = {"line_id": "bigint", "file_name": "string", "other_fields": "string"}
@@ -54,7 +55,8 @@ class WideTable:
 
     def _add_columns(self, batch: DataFrame, known: dict[str, str]) -> dict[str, str]:
         """Give the free columns to the batch's most frequent new fields."""
-        uses = batch.select(F.explode(F.array_except("fields", text_list(known))).alias("field")).groupBy("field").count()
+        new_fields = batch.select(F.explode(F.array_except("fields", text_list(known))).alias("field"))
+        uses = new_fields.groupBy("field").count()
         frequent = uses.orderBy(F.desc("count"), "field").limit(max(self.max_columns - len(known), 0))
         added: dict[str, str] = {}
         for field, _ in frequent.collect():

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel
-from turnfold.functions.text import blank_to_null, phrase
+from turnfold.functions.text import phrase
 from turnfold.functions.times import seconds_between
+from turnfold.operators.figures import entry_count, tally
 from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import numbered
 from turnfold.schema import SESSION_KEYS
+from turnfold.sessions.summaries import bound_figures
 from turnfold.workspace import materialize
 
 # Why a session may stand out, and the column that measures it.
@@ -42,18 +44,21 @@ def score_sessions(turns: DataFrame) -> DataFrame:
 
 def session_signals(turns: DataFrame) -> DataFrame:
     """Each session's size and pace, the utterances that repeat an earlier one, and the people that it claims to be."""
-    said = F.col("said")
-    sessions = (
-        turns.withColumn("said", phrase("inputTranscript"))
-        .groupBy(*SESSION_KEYS)
-        .agg(
-            F.count_distinct("row_id").alias("turns"),
-            seconds_between(F.min("timestamp"), F.max("timestamp")).alias("seconds"),
-            F.expr("count(DISTINCT row_id) FILTER (WHERE said IS NOT NULL) AS utterances"),
-            F.count_distinct(F.when(said.isNotNull(), F.xxhash64(said))).alias("phrases"),
-            F.greatest(*[F.count_distinct(blank_to_null(name)) for name in ("clavecliente", "curp")]).alias("identities"),
-        )
+    said = F.when(F.isnotnull("phrase"), F.xxhash64("phrase")).alias("said")
+    phrases = tally(
+        turns.withColumn("phrase", phrase("inputTranscript")),
+        [*SESSION_KEYS, said],
+        turns=entry_count(),
+        **bound_figures(),
     )
+    talks = phrases.groupBy(*SESSION_KEYS).agg(
+        F.sum("turns").alias("turns"),
+        seconds_between(F.min("started_at"), F.max("ended_at")).alias("seconds"),
+        F.expr("sum(if(said IS NULL, 0, turns - 1)) AS repeats"),
+    )
+    claims = turns.selectExpr(*SESSION_KEYS, "posexplode(array(clavecliente, curp)) AS (kind, id)").where("id != ''")
+    identities = F.expr("greatest(count_if(kind = 0), count_if(kind = 1)) AS identities")
+    sessions = talks.join(claims.distinct().groupBy(*SESSION_KEYS).agg(identities), list(SESSION_KEYS), "left")
     return sessions.select(
         *SESSION_KEYS,
         channel().alias("canal"),
@@ -61,8 +66,8 @@ def session_signals(turns: DataFrame) -> DataFrame:
         "seconds",
         # The added minute keeps two quick turns from counting as a burst.
         F.expr("turns / (1 + seconds / 60) AS turns_per_minute"),
-        F.expr("utterances - phrases AS repeats"),
-        "identities",
+        "repeats",
+        F.zeroifnull("identities").alias("identities"),
     )
 
 

@@ -53,17 +53,18 @@ def forecast_week(turns: DataFrame, first_day: date) -> DataFrame:
 def _hours_of_week(turns: DataFrame, first_hour: Column) -> DataFrame:
     """Per channel with history and ``slot`` of the week: the starts ``seen`` before, and the ``days`` of history."""
     hour = period_number("started_at", HOUR) - first_hour
+    starts = F.expr("(count_if(hour < 0) AS seen, count_if(hour >= 0) AS actual) AS starts")
     counts = (
         session_bounds(turns)
         .select(channel().alias("canal"), hour.alias("hour"))
         .where(F.col("hour") < WEEK_HOURS)
         .groupBy("canal", F.pmod("hour", WEEK_HOURS).alias("slot"))
-        .agg(F.expr("(count_if(hour < 0) AS seen, count_if(hour >= 0) AS actual) AS starts"), F.min("hour").alias("hour"))
+        .agg(starts, F.min("hour").alias("hour"))
     )
     return (
         counts.groupBy("canal")
         .agg(F.expr("map_from_entries(collect_list((slot, starts))) AS week"), F.expr("ceil(-min(hour) / 24) AS days"))
         .where("days > 0")
         .selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS slot")
-        .selectExpr("canal", "days", "slot", *[f"zeroifnull(week[slot].{name}) AS {name}" for name in ("seen", "actual")])
+        .selectExpr("*", "zeroifnull(week[slot].seen) AS seen", "zeroifnull(week[slot].actual) AS actual")
     )

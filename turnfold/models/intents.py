@@ -35,7 +35,8 @@ def suggest_intents(entries: DataFrame, model: PipelineModel | None) -> DataFram
     """Each distinct entry in which the user said something, with the likeliest intent and its probability."""
     said = _with_utterance(entries).select("row_id", "intent_name", "inputTranscript").distinct()
     if model is None:
-        return said.selectExpr("row_id", "intent_name", "string(NULL) AS predicted_intent", "double(NULL) AS confidence")
+        unknown = ("string(NULL) AS predicted_intent", "double(NULL) AS confidence")
+        return said.selectExpr("row_id", "intent_name", *unknown)
     scored = model.transform(said.withColumn("words", words("inputTranscript")))
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select("row_id", "intent_name", "predicted_intent", confidence.alias("confidence"))

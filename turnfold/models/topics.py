@@ -26,7 +26,8 @@ def fallback_topics(entries: DataFrame, examples: int = 5, min_lift: float = 8,
     """Each ``topic``, named by its keywords, with its size, its share of all fallbacks and its commonest phrases."""
     said = entries.where(is_fallback() | is_understood()).withColumn("phrase", phrase("inputTranscript"))
     counts = {"missed": entry_count(is_fallback()), "understood": entry_count(is_understood())}
-    phrases = materialize(tally(said, ["phrase"], **counts).withColumn("words", F.array_distinct(words("phrase")))).dropna()
+    phrases = tally(said, ["phrase"], **counts).withColumn("words", F.array_distinct(words("phrase")))
+    phrases = materialize(phrases).dropna()
     all_missed, all_understood = phrases.agg(*[F.zeroifnull(F.sum(name)) for name in counts]).first()
 
     uses = phrases.withColumn("word", F.explode("words"))
@@ -44,8 +45,8 @@ def fallback_topics(entries: DataFrame, examples: int = 5, min_lift: float = 8,
         .agg(F.expr("max_by(word, (weight, word)) AS anchor"), F.collect_list("word").alias("words"))
     )
     placed = salted_join(anchored, _topic_of_each_word(anchored, telling).toDF("anchor", "topic"), ["anchor"])
-    size = F.sum("missed").alias("entries")
-    typical = top_with_total(placed.fillna({"topic": FAMILIAR}), ["topic"], [F.desc("missed"), "phrase"], examples, size)
+    commonest, size = [F.desc("missed"), "phrase"], F.sum("missed").alias("entries")
+    typical = top_with_total(placed.fillna({"topic": FAMILIAR}), ["topic"], commonest, examples, size)
     return typical.selectExpr(
         "topic", "entries", f"entries / {max(all_missed, 1)} AS share", "position", "phrase", "missed AS phrase_entries"
     )

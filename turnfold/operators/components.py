@@ -51,7 +51,7 @@ def _replace(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(links: DataFrame, seed: int, at_once: int | None) -> DataFrame:
-    ranked = links.select("node", "other", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in links.columns])
+    ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in links.columns})
     candidates = ranked.mapInArrow(partial(_merge_links, at_once=at_once), links.toDF("node", "leader").schema)
     return candidates.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
 

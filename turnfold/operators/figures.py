@@ -67,7 +67,7 @@ def row_count() -> Figure:
 
 
 def entry_count(condition: Column | None = None) -> Figure:
-    """For a tally: the number of distinct ``row_id`` values, among the entries that meet a condition if one is given."""
+    """For a tally: the number of distinct ``row_id`` values, among the rows that meet a condition if one is given."""
     bit = F.expr("shiftleft(1L, CAST(row_id & 63 AS INT))")
     mask = bit if condition is None else F.when(condition, bit).otherwise(0)
     return Figure(mask, F.bit_or, total=lambda masks: F.sum(F.bit_count(masks)))

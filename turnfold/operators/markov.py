@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnfold.operators.skew import salted_join
 from turnfold.schema import BIGINT, DOUBLE, TEXT, record
-from turnfold.sources.tables import local_table
+from turnfold.sources.small_tables import local_table
 from turnfold.workspace import materialize
 
 _RESULT = record(state=TEXT, visits=BIGINT, probability=DOUBLE)
@@ -57,5 +57,5 @@ def _iterate(moves: DataFrame, goal: str, tolerance: float) -> DataFrame:
         reached = salted_join(onward, gains, ["following"], "inner")
         inflow = reached.groupBy("state").agg(F.expr("sum(times * gain) AS inflow"))
         gained = chances.join(inflow, "state", "left").withColumn("gain", F.expr("zeroifnull(inflow) / visits"))
-        chances = materialize(gained.selectExpr("state", "visits", "least(probability + gain, 1) AS probability", "gain"))
+        chances = materialize(gained.withColumn("probability", F.expr("least(probability + gain, 1)")).drop("inflow"))
     return chances.drop("gain")

@@ -19,11 +19,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PAGES_PER_MERGE = 64
 
 
-def weighted_sequences(steps: Timeline, item: str, max_length: int, page_steps: int = 4096) -> DataFrame:
+def weighted_sequences(steps: Timeline, item: str, max_length: int, page_steps: int = 512) -> DataFrame:
     """The groups' ordered ``items`` with the number of groups that have them as ``weight``.
 
-    A sequence longer than a page is condensed page by page, and its pages are merged in a tree. What is left
-    holds exactly the same patterns of up to ``max_length`` items.
+    The pages of a longer sequence are merged in a tree and condensed after each merge. What is left holds exactly
+    the same patterns of up to ``max_length`` items.
     """
 
     def condense_all(lists: pa.Array) -> pa.Array:
@@ -36,14 +36,10 @@ def weighted_sequences(steps: Timeline, item: str, max_length: int, page_steps:
     owner = F.when(F.col("last_page") > 0, F.struct(*steps.keys)).alias("owner")
     levels = [materialize(pages.groupBy(owner, "page", "last_page", "items").agg(F.count("*").alias("weight")))]
     while not (unfinished := levels[-1].where("last_page > 0")).isEmpty():
-        shorter = unfinished.select(
-            "owner",
-            F.col("page").alias("place"),
-            *[F.expr(f"{name} div {_PAGES_PER_MERGE} AS {name}") for name in ("page", "last_page")],
-            F.arrow_udf(condense_all, unfinished.schema["items"].dataType)("items").alias("items"),
-        )
-        merged = shorter.groupBy("owner", "page", "last_page").agg(F.flatten(in_order("items", ["place"])).alias("items"))
-        levels.append(materialize(merged.withColumn("weight", F.lit(1))))
+        parents = [F.expr(f"{name} div {_PAGES_PER_MERGE} AS {name}") for name in ("page", "last_page")]
+        merged = unfinished.groupBy("owner", *parents).agg(F.flatten(in_order("items", ["page"])).alias("items"))
+        condensed = F.arrow_udf(condense_all, unfinished.schema["items"].dataType)("items")
+        levels.append(materialize(merged.withColumns({"items": condensed, "weight": F.lit(1)})))
     return reduce(DataFrame.unionByName, levels).where("last_page = 0").select("items", "weight")
 
 

@@ -7,11 +7,14 @@ called, unless the whole input would fit one task. The sample only steers where
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName
+from turnfold.schema import BIGINT, record
+from turnfold.sources.small_tables import local_table
 from turnfold.workspace import cached, input_bytes, materialize
 
 SLICE_ROWS_SETTING = "spark.turnfold.sliceRows"
@@ -25,6 +28,7 @@ GROUP = "_group"
 
 _SAMPLES_PER_SLICE = 32
 _STORED_BYTES_PER_ROW = 200
+_HEAVY_GROUPS = record(**dict.fromkeys([GROUP, "_sampled", "_slices"], BIGINT))
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -93,13 +97,12 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cu
     return CutPoints(F.broadcast(table), max(found["cuts"].to_pylist()), any(found["repeated"].to_pylist()))
 
 
-def broadcast_bounded(rows: DataFrame) -> DataFrame | None:
-    """Evaluate a table of bounded size now and return it ready to broadcast, or ``None`` if it is empty.
+def broadcast_bounded(rows: DataFrame) -> DataFrame:
+    """Evaluate a table with about one row per heavy group now, and return it ready to broadcast.
 
-    Every branch of a plan and every retried task then sees the same rows.
+    A costly plan behind a broadcast hint would run against Spark's broadcast timeout instead.
     """
-    table = rows.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema)) if table.num_rows else None
+    return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -138,6 +141,9 @@ def _sample(rows: DataFrame) -> DataFrame:
 def _heavy_in(sample: DataFrame) -> DataFrame | None:
     per_slice = _samples_per_slice(sample.sparkSession)
     sizes = sample.groupBy(GROUP).agg(F.count("*").alias("_sampled")).where(F.col("_sampled") >= 2 * per_slice)
-    largest = sizes.orderBy(F.desc("_sampled")).limit(MAX_SLICES)
-    stretched = F.greatest(F.lit(per_slice), F.sum("_sampled").over(Window.partitionBy()) / MAX_SLICES)
-    return broadcast_bounded(largest.withColumn("_slices", F.ceil(F.col("_sampled") / stretched)))
+    largest = sizes.orderBy(F.desc("_sampled")).limit(MAX_SLICES).collect()
+    if not largest:
+        return None
+    per_slice = max(per_slice, sum(sampled for _, sampled in largest) / MAX_SLICES)
+    groups = [(group, sampled, ceil(sampled / per_slice)) for group, sampled in largest]
+    return F.broadcast(local_table(sample.sparkSession, groups, _HEAVY_GROUPS))

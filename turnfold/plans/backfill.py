@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from turnfold.plans.loads import report_between
 from turnfold.schema import BIGINT, DATE, TEXT, record
 from turnfold.sessions.report import target_form
-from turnfold.sources.tables import FileTable, PartitionedTable, Table, days_of, local_table
+from turnfold.sources.small_tables import local_table
+from turnfold.sources.tables import FileTable, PartitionedTable, Table, days_of
 
 log = logging.getLogger(__name__)
 

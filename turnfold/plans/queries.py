@@ -9,8 +9,9 @@ from turnfold.plans.backfill import backfill
 from turnfold.schema import REPORT_SCHEMA, TARGET_SCHEMA
 from turnfold.sessions.report import report_rows
 from turnfold.sources.data_folder import EXAMPLE_DAY, input_table, read_table, read_turns, scratch_table, stored
+from turnfold.sources.small_tables import empty_table
 from turnfold.sources.staging import stage_batch, staging_table
-from turnfold.sources.tables import PartitionedTable, empty_table
+from turnfold.sources.tables import PartitionedTable
 from turnfold.sources.target import dated_target, with_load_date
 from turnfold.workspace import scratch_folder
 

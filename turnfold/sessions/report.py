@@ -4,15 +4,14 @@ The whole reduction is one aggregate. Every task combines the turns that it read
 session and task crosses the network, and a session that holds a third of the logs is combined like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
-from turnfold.functions.text import blank_to_null
 from turnfold.functions.times import timestamp_text, without_zone
-from turnfold.operators.figures import Figure, earliest, greatest, latest, least, summarize
+from turnfold.operators.figures import Figure, greatest, summarize
 from turnfold.operators.skew import GROUP, broadcast_bounded, group_hash, heavy_groups
 from turnfold.schema import CONTACT_FIELDS, REPORT_COLUMNS, SESSION_KEYS, TARGET_COLUMNS, TIME_COLUMNS, TURN_ORDER
 from turnfold.sessions.summaries import bound_figures, contact_columns, contact_figures, representative, time_columns
@@ -69,16 +68,20 @@ def report_rows(turns: DataFrame) -> DataFrame:
 
 def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """A report row for each group of turns with transcripts, followed by those ``keys`` that it does not hold."""
-    topic = F.when(F.concat_ws("", *TOPIC_FIELDS) != "", F.struct(*TURN_ORDER, *TOPIC_FIELDS))
+    turns, topics = _topic_figures(turns, keys)
     sessions = summarize(
-        _thin_heavy_sessions(turns, keys),
+        turns,
         keys,
         turn=representative(*_TURN_FIELDS),
-        topics=Figure(topic, F.collect_list),
         has_slot=greatest(has_slot()),
+        **topics,
         **bound_figures(),
         **contact_figures(),
-    ).withColumns({"motivoinicial": _filled("intent_name"), "intentprevio": _filled("knowledge_domain")})
+    ).selectExpr(
+        "*",
+        f"{_inherited('intent_name', topics)} AS motivoinicial",
+        f"{_inherited('knowledge_domain', topics)} AS intentprevio",
+    )
     columns = {
         "timestamp": without_zone("started_at"),
         "lineanegocio": F.col("turn.configuration_name"),
@@ -125,31 +128,31 @@ def target_overrides() -> dict[str, Column]:
     return {**dict.fromkeys(TIME_COLUMNS, F.lit("")), "__index_level_0__": F.lit("1")}
 
 
-def _thin_heavy_sessions(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce each heavy session to the eleven or fewer turns that decide its row, which leaves that row as it is.
+def _topic_figures(turns: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Figure]]:
+    """The turns, and figures over them that list the topics which a session's representative turn may inherit.
 
-    The report lists a session's topics, because which of them the representative turn inherits is known only
-    when the aggregate ends. This keeps that list short for every session.
+    Which turn that is becomes known only when the aggregate ends, so an ordinary session lists all its topics. For
+    a heavy session it is looked up beforehand, and only the first topic and the last one up to it are listed.
     """
+    topic = F.when(F.concat_ws("", *TOPIC_FIELDS) != "", F.struct(*TURN_ORDER, *TOPIC_FIELDS))
     heavy = heavy_groups(turns, keys)
     if heavy is None:
-        return turns
-    heavy_turns = turns.withColumn(GROUP, group_hash(keys)).join(heavy, GROUP, "semi").drop(GROUP)
-    anchors = broadcast_bounded(summarize(heavy_turns, keys, anchor=representative()))
+        return turns, {"topics": Figure(topic, F.collect_list)}
 
-    place, anchor = F.struct(*TURN_ORDER), F.struct(*[f"anchor.{name}" for name in TURN_ORDER])
-    picks = {"chosen": least(anchor), "first": least(place), "last": greatest(place), "slot": earliest("slot_type")}
+    heavy_turns = turns.withColumn(GROUP, group_hash(keys)).join(heavy, GROUP, "semi")
+    anchor = F.struct(*[f"turn.{name}" for name in TURN_ORDER]).alias("anchor")
+    anchors = broadcast_bounded(summarize(heavy_turns, keys, turn=representative()).select(*keys, anchor))
+    figures = {"topics": Figure(F.when(F.isnull("anchor"), topic), F.collect_list)}
     for field in TOPIC_FIELDS:
-        picks[f"first_{field}"] = earliest(blank_to_null(field))
-        picks[f"inherited_{field}"] = latest(F.when(place <= anchor, blank_to_null(field)))
-    picks |= contact_figures()
-    row_ids = F.array(*[f"{name}.row_id" for name in picks]).alias("deciding")
-    deciding = broadcast_bounded(summarize(turns.join(anchors, list(keys)), keys, **picks).select(*keys, row_ids))
-    return turns.join(deciding, list(keys), "left").where("deciding IS NULL OR array_contains(deciding, row_id)")
+        logged = F.when(F.isnotnull("anchor") & (F.col(field) != ""), topic)
+        up_to_anchor = F.when(F.struct(*TURN_ORDER) <= F.col("anchor"), logged)
+        figures[f"first_{field}"] = Figure(logged, lambda name: F.array(F.min(name)))
+        figures[f"last_{field}"] = Figure(up_to_anchor, lambda name: F.array(F.max(name)))
+    return turns.join(anchors, list(keys), "left"), figures
 
 
-def _filled(field: str) -> Column:
-    """The field's last value up to the representative turn, else its first value in the session."""
-    logged = f"filter(topics, topic -> topic.{field} != '')"
+def _inherited(field: str, lists: Iterable[str]) -> str:
+    """SQL for the field's last listed value up to the representative turn, else for its first."""
+    logged = f"filter(concat({', '.join(lists)}), topic -> topic.{field} != '')"
     so_far = f"filter({logged}, topic -> (topic.timestamp, topic.row_id) <= (turn.timestamp, turn.row_id))"
-    return F.expr(f"coalesce(array_max({so_far}), array_min({logged})).{field}")
+    return f"coalesce(array_max({so_far}), array_min({logged})).{field}"

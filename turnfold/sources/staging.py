@@ -35,7 +35,9 @@ def write_csv(rows: DataFrame, path: str, dialect: Mapping[str, str] = LOSSLESS_
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: Mapping[str, str] = LOSSLESS_CSV) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, dialect: Mapping[str, str] = LOSSLESS_CSV
+) -> DataFrame:
     """Read a folder of CSV files. A header that differs from the schema, or a damaged record, is an error."""
     # Spark reads any field that equals nullValue as null, quoted or not, so it must be a text that no field holds.
     strict = {"nullValue": uuid.uuid4().hex, "enforceSchema": "false", "mode": "FAILFAST"}

@@ -6,13 +6,13 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from turnfold.functions.columns import quoted
 from turnfold.operators.skew import fits_one_task
 from turnfold.sources.folders import Folder
+from turnfold.sources.small_tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -129,17 +129,6 @@ class PartitionedTable:
         return spread.write.partitionBy(self.by)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
-    return spark.range(0).select().to(schema.toNullable()).limit(0)
-
-
-def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A few rows as a table. Arrow hands them over without starting Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema) if records else empty_table(spark, schema)
-
-
 def days_of(rows: DataFrame) -> list[date]:
     """The distinct ``load_date`` values: a list that the calendar bounds, however many rows there are."""
     return sorted(row.load_date for row in rows.select("load_date").dropna().distinct().collect())

@@ -37,7 +37,8 @@ def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's duration in whole seconds."""
-    return session_bounds(spark, data_dir).select(*SESSION_KEYS, seconds_between("started_at", "ended_at").alias("seconds"))
+    seconds = seconds_between("started_at", "ended_at").alias("seconds")
+    return session_bounds(spark, data_dir).select(*SESSION_KEYS, seconds)
 
 
 def format_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def transcript_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turn's intent and knowledge domain, with empty ones marked as gaps."""
-    return read_turns(spark, data_dir).select("row_id", *[text.blank_to_null(name).alias(name) for name in TOPIC_FIELDS])
+    topics = [text.blank_to_null(name).alias(name) for name in TOPIC_FIELDS]
+    return read_turns(spark, data_dir).select("row_id", *topics)
 
 
 def order_turns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from turnfold.schema import LOG_SCHEMA
+from turnfold.workspace import short_lived_steps
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,14 @@ class Feed:
 
     def run(self, stream: DataFrame, absorb: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each delivery and its number to ``absorb``, going on from the checkpoint. Failures are raised."""
+
+        def absorb_and_tidy(rows: DataFrame, delivery: int) -> None:
+            with short_lived_steps(rows.sparkSession):
+                absorb(rows, delivery)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        writer.foreachBatch(absorb).trigger(**trigger).start().awaitTermination()
+        writer.foreachBatch(absorb_and_tidy).trigger(**trigger).start().awaitTermination()
 
     def is_compaction_due(self, delivery: int) -> bool:
         return (delivery + 1) % self.compact_every == 0

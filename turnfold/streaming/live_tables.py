@@ -118,7 +118,13 @@ class HourlyTraffic(LiveTable):
     fields = ("sessionid", "intent_name")
     keys = ("hour_start", "canal")
     schema = record(
-        hour_start=INSTANT, canal=TEXT, turns=BIGINT, sessions=BIGINT, fallbacks=BIGINT, transfers=BIGINT, load_date=DATE
+        hour_start=INSTANT,
+        canal=TEXT,
+        turns=BIGINT,
+        sessions=BIGINT,
+        fallbacks=BIGINT,
+        transfers=BIGINT,
+        load_date=DATE,
     )
 
     def notes(self, entries: DataFrame) -> DataFrame:
@@ -138,7 +144,11 @@ class HourlyTraffic(LiveTable):
         return super().read(spark, output).drop("load_date")
 
     def _figures(self) -> dict[str, Figure]:
-        return {"turns": entry_count(), "fallbacks": entry_count(is_fallback()), "transfers": entry_count(is_transfer())}
+        return {
+            "turns": entry_count(),
+            "fallbacks": entry_count(is_fallback()),
+            "transfers": entry_count(is_transfer()),
+        }
 
 
 @dataclass(frozen=True)
@@ -156,7 +166,12 @@ class FallbackAlerts(LiveTable):
     fields = ("configuration_name", "intent_name")
     keys = ("configuration_name", "window_start")
     schema = record(
-        configuration_name=TEXT, window_start=INSTANT, entries=BIGINT, fallbacks=BIGINT, standing=BOOLEAN, load_date=DATE
+        configuration_name=TEXT,
+        window_start=INSTANT,
+        entries=BIGINT,
+        fallbacks=BIGINT,
+        standing=BOOLEAN,
+        load_date=DATE,
     )
 
     def notes(self, entries: DataFrame) -> DataFrame:
@@ -167,12 +182,13 @@ class FallbackAlerts(LiveTable):
         return _nearby_periods(notes, "configuration_name", self.step, reach=self.steps_per_window - 1, affects=0)
 
     def derive(self, notes: DataFrame) -> DataFrame:
-        periods = tally_summaries(notes, ["configuration_name", "period", "affected"], **self._figures())
+        figures = self._figures()
+        periods = tally_summaries(notes, ["configuration_name", "period", "affected"], **figures)
         starts = [shifted("period", -back * self.step) for back in range(self.steps_per_window)]
         windows = (
             periods.withColumn("window_start", F.explode(F.array(*starts)))
             .groupBy(*self.keys)
-            .agg(*[F.sum(name).alias(name) for name in ("entries", "fallbacks")], F.bool_or("affected").alias("affected"))
+            .agg(*[F.sum(name).alias(name) for name in figures], F.bool_or("affected").alias("affected"))
         )
         standing = F.col("fallbacks") * self.min_share.denominator >= F.col("entries") * self.min_share.numerator
         # Fallbacks only grow, so every window that ever held an alert passes this filter again.
@@ -221,13 +237,12 @@ class TransferContext(LiveTable):
 
         ``edge`` puts the opening reading before the fallbacks of the same instant and the closing one after them.
         """
-        events = (
-            notes.where("fallback OR affected")
-            .selectExpr("*", "explode(if(fallback, array(0), array(-1, 1))) AS edge")
-            .withColumn("at", F.when(F.col("edge") < 0, shifted("timestamp", -self.lookback)).otherwise(F.col("timestamp")))
-        )
+        edges = F.expr("explode(if(fallback, array(0), array(-1, 1)))")
+        at = F.when(F.col("edge") < 0, shifted("timestamp", -self.lookback)).otherwise(F.col("timestamp"))
+        events = notes.where("fallback OR affected").withColumn("edge", edges).withColumn("at", at)
         timeline = Timeline.of(reusable(events), ["sessionid"], ["at", "edge", "row_id"]).add(
-            so_far=running_total("fallback"), latest=last_known(F.when(F.col("fallback"), F.struct("row_id", "utterance")))
+            so_far=running_total("fallback"),
+            latest=last_known(F.when(F.col("fallback"), F.struct("row_id", "utterance"))),
         )
         transfers = timeline.where(~F.col("fallback")).aggregate(
             F.expr("sum(edge * so_far) AS fallbacks"),

@@ -67,9 +67,12 @@ def ingest_log_files(spark: SparkSession, feed: Feed, output: str) -> None:
 
     def absorb(lines: DataFrame, _: int) -> None:
         with cached(parse_lines(lines)) as parsed:
+            reach = (F.collect_set(utc_day("timestamp")), F.min("line_id"), F.max("line_id"))
+            days, lowest_id, highest_id = parsed.agg(*reach).first()
             entries = accepted_logs(parsed).withColumn("load_date", utc_day("timestamp"))
-            logs.append(_unseen(entries, logs.read(spark, days_of(entries)), "row_id"))
-            quarantine.append(_unseen(rejected_lines(parsed), quarantine.read_or_empty(spark), "line_id"))
+            logs.append(_unseen(entries, logs.read(spark, days), "row_id"))
+            nearby = quarantine.read_or_empty(spark).where(F.col("line_id").between(lowest_id, highest_id))
+            quarantine.append(_unseen(rejected_lines(parsed), nearby, "line_id"))
             _manifest_notes(output).append(block_summaries(parsed, ["file_name"], **_manifest_figures()))
 
     feed.run(feed.read(spark, LINE_SCHEMA), absorb)

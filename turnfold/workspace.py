@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from turnfold.sources.folders import Folder
 
 SHARED_ROOT_SETTING = "spark.checkpoint.dir"
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may go without naming one."""
@@ -24,14 +27,9 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared working folder that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/turnfold/{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new shared folder that is removed when the application ends."""
-    folder = Folder(spark, new_folder(spark, purpose))
+    folder = _new_folder(spark, purpose)
     folder.create_until_exit()
     return folder.path
 
@@ -42,11 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block once it succeeds, so that a long-running job piles nothing up."""
+    with _new_folder(spark, "steps").kept_on_failure() as folder:
+        outer = _steps_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(outer)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows`` as the optimizer knows it, which is huge where it does not."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -61,3 +70,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    return Folder(spark, f"{shared_root(spark).rstrip('/')}/turnfold/{purpose}-{uuid.uuid4().hex}")

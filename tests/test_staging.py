@@ -15,7 +15,8 @@ from turnfold.schema import BIGINT, record
 from turnfold.sources.small_tables import local_table
 from turnfold.sources.staging import BACKSLASH_CSV, LOSSLESS_CSV, read_csv, stage_batch, staging_table, write_csv
 
-PIECES = [",", '"', "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\\N", "null", "é", "🙏", "\x00", "\ufeff", "\u2028", "'", "a"]
+PIECES = [",", '"', "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\\N", "null"]
+PIECES += ["é", "🙏", "\x00", "\ufeff", "\u2028", "'", "a"]
 
 
 @pytest.fixture

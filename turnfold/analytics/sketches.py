@@ -68,8 +68,9 @@ def frequent_utterances(entries: DataFrame, min_share: float = 0.005, tolerance:
         .dropna()
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
-        .where("total > 0")
+        # With a constant key there is no row when there is no sketch, which could not be combined.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (phrase, estimate)", "total")
         .where(F.col("estimate") >= (min_share - tolerance / 2) * F.col("total"))
     )

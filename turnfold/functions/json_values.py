@@ -6,21 +6,22 @@ higher-order functions is slower than these two Arrow functions, which parse eac
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from turnfold.functions.columns import ColumnOrName
+from turnfold.schema import record
 
 # Executors receive these functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LEAF = StructType([StructField(name, StringType()) for name in ("path", "kind", "value")])
-_KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
+_KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
 
 def json_record(text: ColumnOrName, layout: StructType) -> Column:
@@ -29,11 +30,8 @@ def json_record(text: ColumnOrName, layout: StructType) -> Column:
     Keys match without regard to case. A record is null where the JSON holds anything but an object, and a value
     that is not a string counts as its compact JSON text.
     """
-
-    def read(texts: pa.Array) -> pa.Array:
-        return _column(list(_parse(texts)), layout)
-
-    return _evaluated_once(read, layout, text)
+    members = _members_by_key(layout)
+    return _per_document(text, lambda document: _fitted(document, members), layout)
 
 
 def json_leaves(text: ColumnOrName, below: str | None = None, with_values: bool = True) -> Column:
@@ -42,60 +40,67 @@ def json_leaves(text: ColumnOrName, below: str | None = None, with_values: bool
     Paths are dotted and keep their case. Lists are not opened, and of a repeated key the last counts.
     """
 
+    def leaves(document: object) -> list[dict]:
+        root = document.get(below) if below and type(document) is dict else document
+        found, unopened = [], [("", root)] if type(root) is dict else []
+        for prefix, parent in unopened:
+            for key, value in parent.items():
+                if type(value) is dict:
+                    unopened.append((f"{prefix}{key}.", value))
+                else:
+                    shown = _as_text(value) if with_values else None
+                    found.append({"path": prefix + key, "kind": _KINDS[type(value)], "value": shown})
+        return found
+
+    return _per_document(text, leaves, ArrayType(record("path", "kind", "value")))
+
+
+def _per_document(text: ColumnOrName, convert: Callable[[object], object], result: DataType) -> Column:
+    arrow_type = to_arrow_type(result)
+
     def read(texts: pa.Array) -> pa.Array:
-        offsets, paths, values = [0], [], []
-        for document in _parse(texts):
-            root = document.get(below) if document and below else document
-            unopened = [("", root)] if type(root) is dict else []
-            for prefix, record in unopened:
-                for key, value in record.items():
-                    if type(value) is dict:
-                        unopened.append((f"{prefix}{key}.", value))
-                    else:
-                        paths.append(prefix + key)
-                        values.append(value)
-            offsets.append(len(paths))
-        kinds = pa.array([_KINDS.get(type(value), "null") for value in values], pa.string())
-        shown = _texts(values) if with_values else pa.nulls(len(values), pa.string())
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([_texts(paths), kinds, shown], _LEAF.names))
-
-    return _evaluated_once(read, ArrayType(_LEAF), text)
-
-
-def _evaluated_once(read, result: DataType, text: ColumnOrName) -> Column:
-    # The optimizer copies a deterministic function into every filter on its result.
+        values = [convert(document) for document in _documents(texts)]
+        try:
+            return pa.array(values, arrow_type)
+        except UnicodeEncodeError:
+            # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+            return pa.array(json.loads(json.dumps(values, ensure_ascii=False).encode(errors="replace")), arrow_type)
+
+    # The optimizer would copy a deterministic function into every filter on its result.
     return F.arrow_udf(read, result).asNondeterministic()(text)
 
 
-def _parse(texts: pa.Array) -> Iterator[dict | None]:
+def _documents(texts: pa.Array) -> Iterator[object]:
     decode = json.JSONDecoder(parse_constant=_refuse).decode
     for text in texts.to_numpy(zero_copy_only=False):
         try:
-            document = decode(text or "")
+            yield decode(text or "")
         except (ValueError, RecursionError):
-            document = None
-        yield document if type(document) is dict else None
+            yield None
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not standard JSON")
 
 
-def _column(values: list, layout: DataType) -> pa.Array:
+def _members_by_key(layout: DataType) -> dict | None:
     if not isinstance(layout, StructType):
-        return _texts(values)
-    absent = pa.array([type(value) is not dict for value in values], pa.bool_())
-    records = [{key.lower(): value[key] for key in value} if type(value) is dict else {} for value in values]
-    layouts = {field.name.lower(): field.dataType for field in layout}
-    members = [_column([record.get(key) for record in records], member) for key, member in layouts.items()]
-    return pa.StructArray.from_arrays(members, layout.names, mask=absent)
-
-
-def _texts(values: list) -> pa.Array:
-    compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
-    texts = [value if value is None or type(value) is str else compact(value) for value in values]
-    try:
-        return pa.array(texts, pa.string())
-    except UnicodeEncodeError:
-        # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-        return pa.array([text and text.encode(errors="replace").decode() for text in texts], pa.string())
+        return None
+    return {field.name.lower(): (field.name, _members_by_key(field.dataType)) for field in layout}
+
+
+def _fitted(value: object, members: dict) -> dict | None:
+    if type(value) is not dict:
+        return None
+    fitted = {}
+    for key, member in value.items():
+        if known := members.get(key.lower()):
+            name, inner = known
+            fitted[name] = _fitted(member, inner) if inner else _as_text(member)
+    return fitted
+
+
+def _as_text(value: object) -> str | None:
+    if type(value) is str or value is None:
+        return value
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))

@@ -47,7 +47,7 @@ def as_instant(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType):
         return value
     if isinstance(data_type, TimestampNTZType):
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), value))
+        return F.timestamp_seconds((value - _epoch()).cast("decimal(20, 6)"))
     if isinstance(data_type, StringType):
         return parse_log_time(value)
     raise TypeError(f"A log time must be a timestamp or text, not {data_type.simpleString()}")

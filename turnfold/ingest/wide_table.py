@@ -89,14 +89,16 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 def _spread(batch: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Put each leaf into its column. Passing through a JSON object finds the columns without searching for each."""
     known = ", ".join(map(literal, ["", *columns]))
-    has_column = f"fields[index] IN ({known}) AND array_position(fields, fields[index]) > index"
-    housed = f"filter(arrays_zip(fields, leaves.value), (entry, index) -> {has_column})"
-    others = f"filter(leaves, (leaf, index) -> NOT ({has_column}))"
-    cells = F.from_json(F.expr(f"to_json(map_from_entries({housed}))"), record(*columns))
-    return batch.withColumn("cells", cells).selectExpr(
+    has_column = f"fields[index] IN ({known}) AND (each_once OR array_position(fields, fields[index]) > index)"
+    housed = F.expr(f"filter(arrays_zip(fields, leaves.value), (entry, index) -> {has_column})")
+    cells = F.from_json(F.to_json(F.map_from_entries("housed")), record(*columns))
+    others = f"to_json(filter(leaves, (leaf, index) -> NOT ({has_column})))"
+    checked = batch.withColumn("each_once", F.size(F.array_distinct("fields")) == F.size("fields"))
+    spread = checked.withColumn("housed", housed).withColumn("cells", cells)
+    return spread.selectExpr(
         "line_id",
         "file_name",
-        f"nullif(to_json({others}), '[]') AS other_fields",
+        f"if(size(housed) < size(leaves), {others}, NULL) AS other_fields",
         *[f"CAST(cells[{literal(field)}] AS {_sql_type(field)}) AS {quoted(name)}" for field, name in columns.items()],
     )
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from turnfold.functions.columns import ColumnOrName, as_column
 from turnfold.functions.ordering import stamped
@@ -74,13 +75,10 @@ def entry_count(condition: Column | None = None) -> Figure:
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **figures: Figure) -> DataFrame:
-    """One row per group with a column for each figure, in one shuffle. Use ``tally`` to count entries.
-
-    Spark sorts in order to aggregate text or structs, which a leading hash keeps cheap.
-    """
+    """One row per group with a column for each figure, in one shuffle. Use ``tally`` to count entries."""
     if any(figure.total for figure in figures.values()):
         raise ValueError("Only a tally can count distinct entries")
-    return _merged(_contributions(rows, [group_hash(keys), *keys], figures), figures).drop(GROUP)
+    return _merged(_contributions(rows, keys, figures), figures)
 
 
 def tally(entries: DataFrame, keys: Sequence[ColumnOrName], /, **figures: Figure) -> DataFrame:
@@ -114,4 +112,7 @@ def _totals(blocks: DataFrame, figures: dict[str, Figure]) -> DataFrame:
 
 def _by_other_columns(rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
     keys = [name for name in rows.columns if name not in aggregates]
-    return rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    if any(isinstance(rows.schema[name].dataType, StringType | StructType) for name in aggregates):
+        # Spark sorts in order to aggregate such values, which a leading hash keeps cheap.
+        keys = [group_hash(keys), *keys]
+    return rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).drop(GROUP)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import ColumnOrName
 from turnfold.schema import BIGINT, record
 from turnfold.sources.small_tables import local_table
-from turnfold.workspace import cached, input_bytes, materialize
+from turnfold.workspace import cached, materialize
 
 SLICE_ROWS_SETTING = "spark.turnfold.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -27,7 +27,8 @@ MAX_SLICES = 32_768
 GROUP = "_group"
 
 _SAMPLES_PER_SLICE = 32
-_STORED_BYTES_PER_ROW = 200
+_COMPRESSED_SHARE = 2 / 3
+_MAX_STORED_ROW_BYTES = 200
 _HEAVY_GROUPS = record(**dict.fromkeys([GROUP, "_sampled", "_slices"], BIGINT))
 
 
@@ -37,8 +38,13 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the input is known to be no larger than one slice: 10 MB by default."""
-    return input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    """Whether the tables behind ``rows`` are known to hold about one slice at most: under 10 MB by default."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    estimated_rows = 0.0
+    for table in map(tables.apply, range(tables.size())):
+        stored_row_bytes = min(table.schema().defaultSize() * _COMPRESSED_SHARE, _MAX_STORED_ROW_BYTES)
+        estimated_rows += int(str(table.stats().sizeInBytes())) / max(stored_row_bytes, 1)
+    return estimated_rows <= slice_rows(rows.sparkSession)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

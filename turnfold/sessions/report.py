@@ -132,7 +132,8 @@ def _topic_figures(turns: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, di
     """The turns, and figures over them that list the topics which a session's representative turn may inherit.
 
     Which turn that is becomes known only when the aggregate ends, so an ordinary session lists all its topics. For
-    a heavy session it is looked up beforehand, and only the first topic and the last one up to it are listed.
+    a heavy session it is looked up beforehand. Only its transcript is then carried along, and only the first topic
+    and the last one up to it are listed.
     """
     topic = F.when(F.concat_ws("", *TOPIC_FIELDS) != "", F.struct(*TURN_ORDER, *TOPIC_FIELDS))
     heavy = heavy_groups(turns, keys)
@@ -148,7 +149,8 @@ def _topic_figures(turns: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, di
         up_to_anchor = F.when(F.struct(*TURN_ORDER) <= F.col("anchor"), logged)
         figures[f"first_{field}"] = Figure(logged, lambda name: F.array(F.min(name)))
         figures[f"last_{field}"] = Figure(up_to_anchor, lambda name: F.array(F.max(name)))
-    return turns.join(anchors, list(keys), "left"), figures
+    needed_transcript = F.expr("if(row_id != anchor.row_id, NULL, transcript)")
+    return turns.join(anchors, list(keys), "left").withColumn("transcript", needed_transcript), figures
 
 
 def _inherited(field: str, lists: Iterable[str]) -> str:

@@ -6,7 +6,9 @@ SELECT
     written_times.timestamp,
     NULL::TIMESTAMP AS received_at,
     resource.type AS resource_type,
-    labels.*,
+    labels.configuration_name,
+    labels.project_id,
+    labels.location,
     absent AS service_name,
     absent AS revision_name,
     absent AS slot_type,

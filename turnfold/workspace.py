@@ -56,12 +56,6 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             _steps_folder.reset(outer)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind ``rows`` as the optimizer knows it, which is huge where it does not."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the writes inside the block. Lost blocks are recomputed."""

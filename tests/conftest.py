@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.odd_tables import write_odd_tables
-from tests.support.session import local_session, setting
+from tests.support.session import TINY_SLICE_ROWS, local_session, setting
 from turnfold.operators.skew import SLICE_ROWS_SETTING
 
 
@@ -41,6 +41,5 @@ def empty_dir(tmp_path_factory, odd_dir) -> str:
 
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
-    """Make groups of forty rows count as too large for one task."""
-    with setting(spark, SLICE_ROWS_SETTING, "20"):
+    with setting(spark, SLICE_ROWS_SETTING, TINY_SLICE_ROWS):
         yield

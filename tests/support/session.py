@@ -6,6 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# With slices this small, a group of forty rows counts as too large for one task.
+TINY_SLICE_ROWS = "20"
+
 # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler does not pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 

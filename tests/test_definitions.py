@@ -1,33 +1,51 @@
-"""Every query against its SQL definition."""
+"""Every query against its SQL definition: on sample data, on odd rows with every heavy group split, and on nothing."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support.compare import assert_same_table, defined
+from tests.support.session import TINY_SLICE_ROWS
 from turnfold import definitions
 from turnfold.catalog import all_queries
+from turnfold.operators.skew import SLICE_ROWS_SETTING
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 # The single steps are all part of some job, so the odd rows are enough for them.
 JOBS = [name for name, query in QUERIES.items() if not query.__module__.startswith("turnfold.steps")]
+CASES = [
+    *[("sample", name) for name in JOBS if name in DEFINED],
+    *[("odd", name) for name in DEFINED],
+    *[("empty", name) for name in JOBS],
+]
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINED])
-def test_query_matches_its_definition(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), defined(name, sample_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The pending result of each selected case. A query this small leaves most cores idle, so several run at once."""
+    splitting = spark.newSession()
+    splitting.conf.set(SLICE_ROWS_SETTING, TINY_SLICE_ROWS)
 
+    def run(data, name):
+        return QUERIES[name](splitting if data == "odd" else spark, folders[data]).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_on_odd_rows_with_heavy_groups_split(spark, odd_dir, tiny_slices, name):
-    expected = defined(name, odd_dir)
-    assert expected.num_rows
-    assert_same_table(QUERIES[name](spark, odd_dir), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_matches_its_definition(results, folders, data, name):
+    result = results[data, name].result()
     if name in DEFINED:
-        assert_same_table(result, defined(name, empty_dir))
+        assert_same_table(result, defined(name, folders[data]))
+        assert result.num_rows or data == "empty"
     else:
-        assert not result.collect()
+        assert not result.num_rows

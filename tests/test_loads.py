@@ -14,7 +14,8 @@ from tests.support.rows import at, logs_of, records, turn
 from turnfold.plans import upkeep
 from turnfold.plans.backfill import backfill
 from turnfold.plans.loads import daily_load, reload_days, upsert_sessions
-from turnfold.schema import TARGET_COLUMNS, TARGET_SCHEMA, record
+from turnfold.plans.recovery import load_stranded_files
+from turnfold.schema import BIGINT, INSTANT, TARGET_COLUMNS, TARGET_SCHEMA, TEXT, record
 from turnfold.sessions.report import report_rows
 from turnfold.sources.data_folder import read_table, read_turns
 from turnfold.sources.logs import log_turns
@@ -156,6 +157,30 @@ def test_a_backfill_skips_recorded_days_and_redoes_unrecorded_ones(spark, source
     assert run().count() == target.read(spark).count() == 4
 
 
+def test_only_sessions_of_pending_files_that_the_target_lacks_are_recovered(spark, tmp_path):
+    def row(sessionid, respuesta=""):
+        values = {"timestamp": "2024-01-15 10:00:00", "sessionid": sessionid, "respuesta": respuesta}
+        return ",".join(values.get(name, "") for name in TARGET_COLUMNS)
+
+    files = [[row("superseded")], [row("succeeded")], [row("new"), row("known"), "cut,off"], [row("new", "longer")]]
+    staged = [
+        (10 * file_id + number, file_id, number, file_id, text)
+        for file_id, texts in enumerate(files)
+        for number, text in enumerate([",".join(TARGET_COLUMNS), *texts])
+    ]
+    layout = record(record_id=BIGINT, file_id=BIGINT, record_no=BIGINT, call_id=BIGINT, csv_text=TEXT)
+    requests = [(number, at(f"1{number}:00:00"), status) for number, status in enumerate([500, 200, 500, None])]
+    calls = local_table(spark, requests, record(call_id=BIGINT, called_at=INSTANT, status=BIGINT))
+    target, quarantine = FileTable(str(tmp_path / "target")), FileTable(str(tmp_path / "quarantine"))
+    target.append(local_table(spark, [("2024-01-15", "known")], record("timestamp", "sessionid")).to(TARGET_SCHEMA))
+
+    recover = partial(load_stranded_files, local_table(spark, staged, layout), calls, target, quarantine)
+    assert records(recover(), "sessionid", "respuesta") == [("new", "longer")]
+    assert records(quarantine.read(spark), "csv_text", "reason") == [("cut,off", "wrong_field_count")]
+    assert recover().isEmpty()
+    assert records(target.read(spark), "sessionid") == [("known",), ("new",)]
+
+
 def test_compaction_accounts_for_the_rows_that_it_leaves_out(spark, target, tmp_path):
     compacted, quarantine = dated_target(str(tmp_path / "compacted")), FileTable(str(tmp_path / "quarantine"))
     upkeep.compact_target(target.read(spark), compacted, quarantine)

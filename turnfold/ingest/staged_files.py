@@ -20,10 +20,19 @@ LOADED_RECORD_SCHEMA = record(*record(record_id=BIGINT), *TARGET_COLUMNS)
 
 def load_staged_records(records: DataFrame, target: Table, quarantine: Table) -> None:
     """Append the sound records to ``target`` and the others, with their text and a reason, to ``quarantine``."""
-    with cached(_parse(records)) as parsed:
-        cells = [f"cells[{index}] AS {name}" for index, name in enumerate(TARGET_COLUMNS)]
-        target.append(parsed.where("reason IS NULL").selectExpr("record_id", *cells).withColumns(target_overrides()))
-        quarantine.append(parsed.where("reason IS NOT NULL").drop("cells"))
+    with cached(parse_records(records)) as parsed:
+        target.append(sound_records(parsed))
+        quarantine.append(rejected_records(parsed))
+
+
+def sound_records(parsed: DataFrame) -> DataFrame:
+    """The accepted records as target rows, behind their ``record_id``."""
+    cells = [f"cells[{index}] AS {name}" for index, name in enumerate(TARGET_COLUMNS)]
+    return parsed.where("reason IS NULL").selectExpr("record_id", *cells).withColumns(target_overrides())
+
+
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL").drop("cells")
 
 
 def file_layouts(records: DataFrame) -> DataFrame:
@@ -39,7 +48,8 @@ def file_layouts(records: DataFrame) -> DataFrame:
     )
 
 
-def _parse(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
+    """Each record but the headers, with either its target ``cells`` or its text and the ``reason`` to reject it."""
     reason = (
         F.when(F.isnull("sound_header"), "no_header")
         .when(~F.col("sound_header"), "bad_header")

@@ -5,7 +5,7 @@ The model is naive Bayes over hashed words. It trains in one pass, and its size
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +14,28 @@ from turnfold.functions.labels import is_understood
 from turnfold.functions.text import words
 from turnfold.models.store import saved
 from turnfold.operators.figures import entry_count, tally
+from turnfold.workspace import materialize
 
 
-def train_intent_model(entries: DataFrame, path: str, features: int = 1 << 13) -> PipelineModel | None:
-    """Fit on the entries that the bots understood and save the model at ``path``; ``None`` if there are none."""
+def train_intent_model(
+    entries: DataFrame, path: str, features: int = 1 << 13, max_intents: int = 2000
+) -> PipelineModel | None:
+    """Fit on the entries that the bots understood and save the model at ``path``; ``None`` if there are none.
+
+    Each distinct utterance is one weighted example. The model can suggest the ``max_intents`` commonest intents.
+    """
     labelled = _with_utterance(entries).where(is_understood())
-    indexer = StringIndexer(inputCol="intent_name", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
-    if not indexer.labels:
+    examples = materialize(tally(labelled, ["inputTranscript", "intent_name"], weight=entry_count()))
+    uses = examples.groupBy("intent_name").agg(F.sum("weight").alias("uses"))
+    labels = [row.intent_name for row in uses.orderBy(F.desc("uses"), "intent_name").take(max_intents)]
+    if not labels:
         return None
-    examples = tally(labelled, ["inputTranscript", "intent_name"], weight=entry_count())
+    indexer = StringIndexerModel.from_labels(labels, inputCol="intent_name", outputCol="label", handleInvalid="skip")
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     classifier = NaiveBayes(smoothing=0.03, weightCol="weight").fit(
         indexer.transform(hashing.transform(examples.withColumn("words", words("inputTranscript"))))
     )
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_intent", labels=indexer.labels)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_intent", labels=labels)
     return saved(PipelineModel([hashing, classifier, naming]), path)
 
 

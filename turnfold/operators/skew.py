@@ -20,8 +20,9 @@ from turnfold.workspace import cached, materialize
 SLICE_ROWS_SETTING = "spark.turnfold.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# This limit bounds all that is collected and broadcast here. Beyond it, slices grow and the largest groups are
-# served first, so no task gets more than about 1/32768 of a table.
+# These limits bound all that is collected and broadcast here. The largest groups are served first, so one that
+# misses the list holds under a millionth of the table. Slices grow rather than exceed their number.
+MAX_HEAVY_GROUPS = 1_000_000
 MAX_SLICES = 32_768
 
 GROUP = "_group"
@@ -85,7 +86,9 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cu
         heavy = _heavy_in(sample)
         if heavy is None:
             return None
-        thinned = sample.join(heavy, GROUP).where(F.rand(1) < _SAMPLES_PER_SLICE * F.col("_slices") / F.col("_sampled"))
+        # Only a few dozen rows per slice stay in the sample, so the window below is small for any table.
+        needed = F.rand(1) < _SAMPLES_PER_SLICE * F.col("_slices") / F.col("_sampled")
+        thinned = sample.join(heavy, GROUP).where("_slices > 1").where(needed)
         share = F.percent_rank().over(Window.partitionBy(GROUP).orderBy("place", F.monotonically_increasing_id()))
         cuts = (
             thinned.withColumn("part", F.ceil(share * F.col("_slices")))
@@ -106,7 +109,7 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cu
 def broadcast_bounded(rows: DataFrame) -> DataFrame:
     """Evaluate a table with about one row per heavy group now, and return it ready to broadcast.
 
-    A costly plan behind a broadcast hint would run against Spark's broadcast timeout instead.
+    Behind a mere hint it would be computed again for every action on the plan.
     """
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
@@ -147,7 +150,7 @@ def _sample(rows: DataFrame) -> DataFrame:
 def _heavy_in(sample: DataFrame) -> DataFrame | None:
     per_slice = _samples_per_slice(sample.sparkSession)
     sizes = sample.groupBy(GROUP).agg(F.count("*").alias("_sampled")).where(F.col("_sampled") >= 2 * per_slice)
-    largest = sizes.orderBy(F.desc("_sampled")).limit(MAX_SLICES).collect()
+    largest = sizes.orderBy(F.desc("_sampled")).limit(MAX_HEAVY_GROUPS).collect()
     if not largest:
         return None
     per_slice = max(per_slice, sum(sampled for _, sampled in largest) / MAX_SLICES)

@@ -14,7 +14,6 @@ from turnfold.sessions.report import report_rows, target_form
 from turnfold.sources.logs import log_turns, logs_between
 from turnfold.sources.staging import stage_batch, staging_table
 from turnfold.sources.tables import PartitionedTable, Table, days_of
-from turnfold.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +71,11 @@ def upsert_sessions(report: DataFrame, target: PartitionedTable) -> DataFrame:
     spark, keys = report.sparkSession, list(SESSION_KEYS)
     marked = PartitionedTable(target.path, record(*target.schema, "action"))
     marked.recover(spark)
-    with cached(target_form(report)) as fresh:
-        days = days_of(fresh)
-        stored = target.read(spark, days)
-        known = stored.select(*keys).distinct().withColumn("action", F.lit("updated"))
-        merged = fresh.join(known, keys, "left").fillna({"action": "inserted"})
-        kept = salted_join(stored, fresh.select(*keys), keys, "anti").withColumn("action", F.lit("kept"))
-        marked.rewrite(merged.unionByName(kept))
+    fresh, days = target_form(report), days_of(report)
+    stored = target.read(spark, days)
+    known = stored.select(*keys).distinct().withColumn("action", F.lit("updated"))
+    merged = fresh.join(known, keys, "left").fillna({"action": "inserted"})
+    kept = salted_join(stored, fresh.select(*keys), keys, "anti").withColumn("action", F.lit("kept"))
+    marked.rewrite(merged.unionByName(kept))
     action = F.when(F.col("load_date").isin(days), F.col("action")).otherwise("kept")
     return marked.read(spark).withColumn("action", action)

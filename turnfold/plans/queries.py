@@ -4,22 +4,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnfold.plans import loads, upkeep
+from turnfold.plans import loads, recovery, upkeep
 from turnfold.plans.backfill import backfill
 from turnfold.schema import REPORT_SCHEMA, TARGET_SCHEMA
 from turnfold.sessions.report import report_rows
 from turnfold.sources.data_folder import EXAMPLE_DAY, input_table, read_table, read_turns, scratch_table, stored
 from turnfold.sources.small_tables import empty_table
 from turnfold.sources.staging import stage_batch, staging_table
-from turnfold.sources.tables import PartitionedTable
+from turnfold.sources.tables import FileTable, PartitionedTable
 from turnfold.sources.target import dated_target, with_load_date
 from turnfold.workspace import scratch_folder
 
 
 def daily_load(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY) -> DataFrame:
     """The target after one day's report has been staged as CSV and appended."""
-    target = scratch_table(spark, "target", TARGET_SCHEMA)
-    target.append(read_table(spark, data_dir, "loaded_sessions"))
+    target = _copy(spark, data_dir)
     loads.daily_load(spark, input_table(data_dir, "bot_logs"), scratch_folder(spark, "staging"), target, day)
     return target.read(spark)
 
@@ -64,6 +63,12 @@ def resumable_backfill(
     return backfill(spark, source, first_day, last_day, target, ledger_path)
 
 
+def load_stranded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that the target gains from the staged files of failed load requests."""
+    records, calls = (read_table(spark, data_dir, name) for name in ("staged_records", "load_calls"))
+    return recovery.load_stranded_files(records, calls, _copy(spark, data_dir), scratch_table(spark, "quarantine"))
+
+
 def compact_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target without the copies that repeated appends left in it."""
     compacted = dated_target(scratch_folder(spark, "target"))
@@ -82,6 +87,12 @@ def restore_target_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(restored, "target")
 
 
+def _copy(spark: SparkSession, data_dir: str) -> FileTable:
+    target = scratch_table(spark, "target", TARGET_SCHEMA)
+    target.append(read_table(spark, data_dir, "loaded_sessions"))
+    return target
+
+
 def _copy_by_day(spark: SparkSession, data_dir: str) -> PartitionedTable:
     target = dated_target(scratch_folder(spark, "target"))
     target.append(with_load_date(read_table(spark, data_dir, "loaded_sessions")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnfold.sessions import conversations, report, summaries, turns
+from turnfold.sessions import conversations, outcomes, report, summaries, turns
 from turnfold.sources.data_folder import read_table, read_turns, scratch_table
 
 
@@ -51,6 +51,11 @@ def latest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.latest_sessions(read_turns(spark, data_dir))
 
 
+def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's real first and last intent, and whether it was answered, abandoned or transferred."""
+    return outcomes.session_outcomes(read_turns(spark, data_dir))
+
+
 def session_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's whole dialogue in pages, for people who need more than the report's one transcript."""
     return conversations.session_dialogues(read_turns(spark, data_dir))

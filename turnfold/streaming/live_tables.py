@@ -28,7 +28,6 @@ from turnfold.sources.keyed_table import KeyedTable
 from turnfold.sources.logs import log_entries
 from turnfold.sources.tables import PartitionedTable, days_of
 from turnfold.streaming.feed import Feed
-from turnfold.workspace import cached
 
 
 class LiveTable(ABC):
@@ -53,13 +52,14 @@ class LiveTable(ABC):
         """Bring the table under ``output`` up to date with the feed."""
 
         def absorb(entries: DataFrame, delivery: int) -> None:
-            with cached(self.notes(entries)) as delivered:
-                notes = PartitionedTable(f"{output}/notes", delivered.schema)
-                notes.append(delivered)
-                scope = self.scope(delivered)
-                days = days_of(scope)
-                shared = [name for name in scope.columns if name in delivered.columns]
-                self.table(output).upsert(self.derive(salted_join(notes.read(spark, days), scope, shared, "inner")))
+            delivered = self.notes(entries)
+            scope = self.scope(delivered)
+            if not (days := days_of(scope)):
+                return
+            notes = PartitionedTable(f"{output}/notes", delivered.schema)
+            notes.append(delivered)
+            shared = [name for name in scope.columns if name in delivered.columns]
+            self.table(output).upsert(self.derive(salted_join(notes.read(spark, days), scope, shared, "inner")))
             if feed.is_compaction_due(delivery):
                 notes.rewrite(notes.read(spark, days).distinct())
                 self.table(output).compact(spark, days)

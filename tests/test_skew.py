@@ -11,14 +11,13 @@ from tests.support.rows import records
 from tests.support.session import plan_of, setting
 from turnfold.operators import skew
 from turnfold.operators.figures import block_summaries, entry_count, least, row_count, summarize, tally, tally_summaries
-from turnfold.operators.ranking import top_per_group
+from turnfold.operators.ranking import numbered, top_per_group
 from turnfold.operators.timeline import (
     Timeline,
     first_known,
     following,
     group_total,
     last_known,
-    numbered,
     position,
     previous,
     running_total,
@@ -73,7 +72,15 @@ def test_no_slice_holds_much_of_a_heavy_group(rows, tiny_slices):
 def test_slices_grow_rather_than_exceed_their_limit(rows, tiny_slices, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 8)
     assert 2 <= skew.cut_points(rows, ["key"], ["row_id"]).most <= 4
-    assert records(numbered(rows, ["row_id"]), "position", "row_id") == list(enumerate(range(-600, 600), 1))
+    heavy = Timeline.of(rows, ["key"], ["row_id"]).add(seq=position()).rows().where("key = 0")
+    assert records(heavy, "seq", "row_id") == list(enumerate(range(-599, 600, 2), 1))
+
+
+def test_a_whole_table_is_numbered_across_its_parts(spark, rows):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ranked = numbered(rows.distinct(), [F.desc("row_id")])
+    assert len(ranked.inputFiles()) == 8
+    assert records(ranked, "position", "row_id") == list(enumerate(range(599, -601, -1), 1))
 
 
 def test_even_groups_need_no_cuts(spark, tiny_slices):

@@ -1,5 +1,6 @@
 """The streaming jobs under disorder, redelivery and failures. The single turns are made up for the tests."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -89,6 +90,21 @@ def test_a_late_entry_revises_only_its_own_day(spark, feed, output):
     assert sorted(Path(output, "load_date=2024-01-15").iterdir()) == other_day
 
 
+def test_a_late_file_with_an_old_date_is_read_and_a_row_without_an_id_is_refused(spark, feed, output):
+    deliver(logs_of(spark, [turn(1, "10:00:00")]), feed)
+    loads.keep_unique_entries(spark, feed, output)
+    restored = Path(feed.source, "restored")
+    logs_of(spark, [turn(2, "10:00:00")]).write.parquet(str(restored))
+    for file in restored.iterdir():
+        os.utime(file, (10**9, 10**9))
+    loads.keep_unique_entries(spark, feed, output)
+    assert records(loads.unique_entries_table(output).read(spark), "row_id") == [(1,), (2,)]
+
+    deliver(logs_of(spark, [turn(3, "10:00:00")]).drop("row_id"), feed)
+    with pytest.raises(StreamingQueryException, match="without a row_id"):
+        loads.keep_unique_entries(spark, feed, output)
+
+
 def test_later_entries_withdraw_an_alert(spark, feed, output):
     alerts, bot = FallbackAlerts(), {"configuration_name": "bot"}
     deliver(logs_of(spark, [turn(n, "23:50:00", intent_name=FALLBACK_INTENT, **bot) for n in range(3)]), feed)

@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from turnfold.sources.folders import Folder
-from turnfold.workspace import SHARED_ROOT_SETTING, materialize, shared_root
+from turnfold.workspace import SHARED_ROOT_SETTING, materialize, shared_root, short_lived_steps
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -11,12 +12,27 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_ROOT_SETTING) in path for path in files)
 
 
+def test_short_lived_steps_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_steps(spark):
+        files = materialize(lasting).inputFiles()
+    assert files and not any(Folder(spark, path).exists() for path in files)
+    assert lasting.count() == materialize(lasting).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_ROOT_SETTING):
         shared_root(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_for_good():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_root(local)).is_dir() and shared_root(local) == chosen[1]
+
+
 def test_a_folder_that_existed_before_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).kept_on_failure():
         pass

@@ -35,6 +35,7 @@ def compare_revisions(entries: DataFrame) -> DataFrame:
         fallbacks=entry_count(is_fallback()),
         transfers=entry_count(is_transfer()),
     ).selectExpr("*", "fallbacks / entries AS fallback_rate", "transfers / entries AS transfer_rate")
+    # The window sees one row per deployment, however many entries a bot has logged.
     deployed = Window.partitionBy(BOT).orderBy("first_seen", "revision_name")
     return revisions.drop("fallbacks", "transfers").withColumns(
         {

@@ -37,6 +37,7 @@ def repeat_contacts(turns: DataFrame, within: timedelta = timedelta(hours=24)) -
 def weekly_cohorts(entries: DataFrame) -> DataFrame:
     """How many of each week's new customers are active in that and each later week."""
     active = _with_customer(entries).select(CUSTOMER, week_start("load_date").alias("week")).distinct()
+    # Both windows see one row per week at most.
     cohorts = (
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy(CUSTOMER)))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_later"))

@@ -45,8 +45,8 @@ def duration_percentiles(turns: DataFrame, percents: Sequence[int] = (50, 90, 99
 def peak_concurrency(turns: DataFrame) -> DataFrame:
     """The most sessions open at one instant, and the first such instant. A session includes both its ends.
 
-    Starts and ends are swept within ten-second spans in parallel. One row per span then carries the level through
-    the day.
+    Starts and ends are counted per microsecond and swept within each second in parallel. One row per second then
+    carries the level through the day.
     """
     changes = "inline(array(struct(started_at AS at, 1 AS change), struct(ended_at AS at, -1 AS change)))"
     instants = (
@@ -55,7 +55,7 @@ def peak_concurrency(turns: DataFrame) -> DataFrame:
         .groupBy(*DAY_AND_CHANNEL, "at")
         .agg(F.expr("count_if(change > 0) AS peak"), F.sum("change").alias("change"))
     )
-    spans = _sweep(instants.withColumn("span", period_number("at", 10 * SECOND)), [*DAY_AND_CHANNEL, "span"])
+    spans = _sweep(instants.withColumn("span", period_number("at", SECOND)), [*DAY_AND_CHANNEL, "span"])
     return _sweep(spans, DAY_AND_CHANNEL).selectExpr(*DAY_AND_CHANNEL, "peak", "at AS peak_at")
 
 

@@ -38,6 +38,7 @@ def append_duplicates(turns: DataFrame, calls: DataFrame) -> DataFrame:
     events = arrivals.selectExpr("*", "false AS is_call", "0 AS call_id").unionByName(requests)
     timeline = Timeline.of(reusable(events), ["load_date"], ["at", "is_call", "call_id"])
     seen = timeline.add(sessions=running_total("arrived")).rows().where("is_call")
+    # Only the day's few requests are left for this window.
     earlier = F.lag("sessions", default=0).over(Window.partitionBy("load_date").orderBy("at", "call_id"))
     return seen.withColumn("duplicates", earlier).selectExpr(
         "call_id", "load_date", "sessions", "sessions - duplicates AS new_sessions", "duplicates"

@@ -12,8 +12,7 @@ from turnfold.functions.labels import channel
 from turnfold.functions.text import phrase
 from turnfold.functions.times import seconds_between
 from turnfold.operators.figures import entry_count, tally
-from turnfold.operators.skew import reusable
-from turnfold.operators.timeline import numbered
+from turnfold.operators.ranking import numbered
 from turnfold.schema import SESSION_KEYS
 from turnfold.sessions.summaries import bound_figures
 from turnfold.workspace import materialize
@@ -39,7 +38,7 @@ def score_sessions(turns: DataFrame) -> DataFrame:
         F.expr(" + ".join(f"_{reason}" for reason in SIGNALS)).alias("score"),
         F.when(strongest["surprise"] > 0, strongest["reason"]).alias("reason"),
     )
-    return numbered(reusable(scored), [-F.col("score"), *SESSION_KEYS])
+    return numbered(scored, [F.desc("score"), *SESSION_KEYS])
 
 
 def session_signals(turns: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Top-k lists in which every task discards its losers before the shuffle."""
+"""Rankings that never pass a table or a group through one task."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.columns import ColumnOrName
 from turnfold.operators.skew import reusable
+from turnfold.schema import BIGINT, record
+from turnfold.sources.small_tables import local_table
+from turnfold.workspace import materialize
 
 # Spark prunes shorter lists before the shuffle by itself. Longer ones need a first pass over parts of each group.
 _LONGEST_PRUNED_LIST = 1000
@@ -37,3 +40,18 @@ def top_with_total(
     totals = rows.groupBy(*keys).agg(total).withColumn("_keys", F.struct(*keys)).drop(*keys)
     listed = top_per_group(rows, keys, order, count).withColumn("_keys", F.struct(*keys))
     return listed.join(totals, "_keys").drop("_keys")
+
+
+def numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """All rows behind their ``position`` in an order, from 1.
+
+    Each part of the sorted table numbers its own rows, and is then shifted by the sizes of the parts before it.
+    """
+    marks = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(marks))
+    shifts, next_position = [], 1
+    for part, first_id, size in sorted(ordered.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()):
+        shifts.append((part, next_position - first_id))
+        next_position += size
+    one_row_per_part = F.broadcast(local_table(rows.sparkSession, shifts, record(_part=BIGINT, _shift=BIGINT)))
+    return ordered.join(one_row_per_part, "_part").select(F.expr("_id + _shift AS position"), *rows.columns)

@@ -117,11 +117,13 @@ def broadcast_bounded(rows: DataFrame) -> DataFrame:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to few ``lookup`` rows per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    The rows of a heavy key (null included) are dealt out over several salts, and only that key's lookup rows are
-    repeated for each salt. Spark still chooses a broadcast by itself where the lookup side is small.
+    A lookup that is known to be small is broadcast. Otherwise the rows of a heavy key (null included) are dealt out
+    over several salts, and only that key's lookup rows are repeated for each salt.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
+    if fits_one_task(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     heavy = heavy_groups(rows, keys)
     if heavy is None:
         return rows.join(lookup, list(keys), how)

@@ -47,7 +47,6 @@ class Measure:
 class Timeline:
     """Rows in groups and in order. Build one with ``Timeline.of``."""
 
-    source: DataFrame
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
@@ -65,7 +64,7 @@ class Timeline:
         # No cut can part the copies of one row, so a flood of them is merged before the shuffle.
         thinned = rows.dropDuplicates([*keys, *order]) if cuts and cuts.repeated else rows
         sliced = _assign_slices(thinned.withColumn(GROUP, group_hash(keys)), cuts, order)
-        timeline = cls(rows, sliced, keys, order, unshuffled=sliced)
+        timeline = cls(sliced, keys, order, unshuffled=sliced)
         is_copy = F.lit(True)
         for name in order:
             is_copy &= F.lag(name).over(timeline._window()).eqNullSafe(F.col(name))
@@ -87,11 +86,10 @@ class Timeline:
         return replace(self, sliced=self.sliced.where(condition), unshuffled=None)
 
     def reorder(self, order: Sequence[str]) -> Timeline:
-        """Sort the same groups by other columns of the original rows."""
-        if not self._is_split():
-            return replace(self, order=order)
-        sliced = _assign_slices(self.sliced.drop(_HEAVY, _SLICE), cut_points(self.source, self.keys, order), order)
-        return replace(self, sliced=sliced, order=order, unshuffled=None)
+        """Sort the same groups in another unique order. This needs no further shuffle unless a group was split."""
+        if self._is_split():
+            return Timeline.of(materialize(self.rows()), self.keys, order)
+        return replace(self, order=order)
 
     def rows(self) -> DataFrame:
         return self.sliced.drop(GROUP, _HEAVY, _SLICE)
@@ -128,13 +126,6 @@ class Timeline:
         return rows.join(others, same_slice, "left").drop(*[f"_of_{key}" for key in slice_keys])
 
 
-def numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """All rows behind their ``position`` in a unique order, from 1, without passing them through one task."""
-    places = {f"_place_{index}": as_column(value) for index, value in enumerate(order)}
-    timeline = Timeline.of(rows.withColumns({"_all": F.lit(0), **places}), ["_all"], list(places))
-    return timeline.add(position=position()).rows().select("position", *rows.columns)
-
-
 def position() -> Measure:
     """The row's number in its group, from 1."""
     return replace(running_total(F.lit(1)), within=lambda rows: F.row_number().over(rows).cast("long"))

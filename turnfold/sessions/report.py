@@ -5,10 +5,12 @@ session and task crosses the network, and a session that holds a third of the lo
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnfold.functions.columns import as_column
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
 from turnfold.functions.times import timestamp_text, without_zone
 from turnfold.operators.figures import Figure, greatest, summarize
@@ -54,11 +56,7 @@ def session_report(logs: DataFrame, quarantine: Table | None = None) -> DataFram
     turns = log_turns(logs)
     if quarantine:
         quarantine.append(undated_logs(logs).withColumn("reason", F.lit("bad_timestamp")))
-    return report_rows(turns).drop("load_date").orderBy(*report_order())
-
-
-def report_order() -> list[Column]:
-    return [F.desc("timestamp"), F.asc("sessionid")]
+    return report_rows(turns).drop("load_date").orderBy(F.desc("timestamp"), "sessionid")
 
 
 def report_rows(turns: DataFrame) -> DataFrame:
@@ -69,34 +67,12 @@ def report_rows(turns: DataFrame) -> DataFrame:
 def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """A report row for each group of turns with transcripts, followed by those ``keys`` that it does not hold."""
     turns, topics = _topic_figures(turns, keys)
-    sessions = summarize(
-        turns,
-        keys,
-        turn=representative(*_TURN_FIELDS),
-        has_slot=greatest(has_slot()),
-        **topics,
-        **bound_figures(),
-        **contact_figures(),
-    ).selectExpr(
+    sessions = summarize(turns, keys, **_report_figures(), **topics).selectExpr(
         "*",
         f"{_inherited('intent_name', topics)} AS motivoinicial",
         f"{_inherited('knowledge_domain', topics)} AS intentprevio",
     )
-    columns = {
-        "timestamp": without_zone("started_at"),
-        "lineanegocio": F.col("turn.configuration_name"),
-        "respuesta": F.col("turn.transcript"),
-        "transacciondurantellamada": transaction_label("has_slot", "turn.transactional_or_non_transactional"),
-        "nombretransaccion": F.col("turn.intent_name"),
-        "transferenciaasesor": transfer_flag("turn.intent_name"),
-        "canal": channel(),
-        "fallbackmessage": fallback_flag("motivoinicial"),
-        **period_numbers(),
-        **time_columns(),
-        **contact_columns(),
-        **constant_columns(),
-    }
-    return sessions.withColumns(columns).selectExpr(*dict.fromkeys([*REPORT_COLUMNS, *keys]))
+    return sessions.select(*_report_columns(), *[key for key in keys if key not in REPORT_COLUMNS])
 
 
 def period_numbers() -> dict[str, Column]:
@@ -128,6 +104,32 @@ def target_overrides() -> dict[str, Column]:
     return {**dict.fromkeys(TIME_COLUMNS, F.lit("")), "__index_level_0__": F.lit("1")}
 
 
+# Expressions are immutable and slow to build from Python, and a stream asks for these at every delivery.
+@cache
+def _report_figures() -> dict[str, Figure]:
+    chosen = {"turn": representative(*_TURN_FIELDS), "has_slot": greatest(has_slot())}
+    return chosen | bound_figures() | contact_figures()
+
+
+@cache
+def _report_columns() -> tuple[Column, ...]:
+    columns = {
+        "timestamp": without_zone("started_at"),
+        "lineanegocio": F.col("turn.configuration_name"),
+        "respuesta": F.col("turn.transcript"),
+        "transacciondurantellamada": transaction_label("has_slot", "turn.transactional_or_non_transactional"),
+        "nombretransaccion": F.col("turn.intent_name"),
+        "transferenciaasesor": transfer_flag("turn.intent_name"),
+        "canal": channel(),
+        "fallbackmessage": fallback_flag("motivoinicial"),
+        **period_numbers(),
+        **time_columns(),
+        **contact_columns(),
+        **constant_columns(),
+    }
+    return tuple(as_column(columns.get(name, name)).alias(name) for name in REPORT_COLUMNS)
+
+
 def _topic_figures(turns: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Figure]]:
     """The turns, and figures over them that list the topics which a session's representative turn may inherit.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
 from turnfold.functions.text import blank_to_null, transcript
-from turnfold.operators.timeline import Timeline, first_known, group_total, last_known, position
+from turnfold.operators.timeline import Timeline, first_known, last_known, position
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
 
 # Bots log these only when the topic changes, so the turns between inherit them.
@@ -60,7 +60,8 @@ def propagate_transactional(turns: DataFrame) -> DataFrame:
     """Each distinct turn, labelled transactional if any turn of its session asks for a slot."""
     label = F.col("transactional_or_non_transactional")
     timeline = Timeline.of(turns.select(*SESSION_KEYS, *TURN_ORDER, label, has_slot().alias("asks")))
-    marked = timeline.add(slots=group_total("asks")).rows().withColumn("session_has_slot", F.col("slots") > 0)
+    asked = timeline.add(asked=first_known(F.when(F.col("asks"), True))).rows()
+    marked = asked.withColumn("session_has_slot", F.isnotnull("asked"))
     return marked.select(
         *_TURN_ID, "session_has_slot", transaction_label("session_has_slot", label).alias("transacciondurantellamada")
     )

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.times import seconds_between
 from turnfold.operators.figures import summarize
-from turnfold.operators.skew import reusable
-from turnfold.operators.timeline import numbered
+from turnfold.operators.ranking import numbered
 from turnfold.schema import CONTACT_COLUMNS, SESSION_KEYS
 from turnfold.sessions import report, summaries
 from turnfold.sessions.summaries import (
@@ -99,8 +98,8 @@ def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every session in the report, newest first."""
-    starts = reusable(session_bounds(spark, data_dir).select("started_at", "sessionid"))
-    return numbered(starts, [-F.unix_micros("started_at"), "sessionid"])
+    starts = session_bounds(spark, data_dir).select("started_at", "sessionid")
+    return numbered(starts, [F.desc("started_at"), "sessionid"])
 
 
 def cast_to_string(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnfold.schema import LOG_SCHEMA
@@ -22,11 +23,14 @@ class Feed:
     max_delivery_bytes: int = 1 << 40
     """A backlog is worked off in deliveries of at most this size."""
     compact_every: int = 50
-    """After so many deliveries a job merges the small files that it has written."""
+    """After so many deliveries a live table drops its outdated rows and merges its small files."""
 
     def read(self, spark: SparkSession, schema: StructType = LOG_SCHEMA) -> DataFrame:
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": self.max_delivery_bytes}
-        return spark.readStream.load(self.source, self.format, schema, **options)
+        """The arriving rows. One without an id, the schema's first column, could not be told from its copies."""
+        # Spark would otherwise pass over a late file that has kept its old modification time.
+        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": self.max_delivery_bytes, "recursiveFileLookup": True}
+        rows, row_id = spark.readStream.load(self.source, self.format, schema, **options), schema.names[0]
+        return rows.withColumn(row_id, F.coalesce(row_id, F.raise_error(f"A row arrived without a {row_id}")))
 
     def run(self, stream: DataFrame, absorb: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each delivery and its number to ``absorb``, going on from the checkpoint. Failures are raised."""

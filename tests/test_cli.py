@@ -1,6 +1,7 @@
 """The command line, end to end. The log lines are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +32,11 @@ def test_json_files_become_logs_and_then_target_rows(spark, tmp_path, capsys):
     assert records(spark.read.parquet(f"{tmp_path}/quarantine"), "json_text") == [("not json",)]
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in page] == []
+
+
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -11,6 +11,7 @@ from tests.support.rows import records
 from tests.support.session import plan_of, setting
 from turnfold.operators import skew
 from turnfold.operators.figures import block_summaries, entry_count, least, row_count, summarize, tally, tally_summaries
+from turnfold.operators.joins import likely_matches, salted_join
 from turnfold.operators.ranking import numbered, top_per_group
 from turnfold.operators.timeline import (
     Timeline,
@@ -93,7 +94,7 @@ def test_even_groups_need_no_cuts(spark, tiny_slices):
 def test_a_salted_join_equals_the_plain_one(spark, rows, tiny_slices, how):
     with_nulls = rows.union(rows.limit(100).withColumn("key", F.lit(None)))
     lookup = spark.range(0, 150, 3).selectExpr("int(id) AS key", "explode(array('a', 'b')) AS label")
-    assert_same_table(skew.salted_join(with_nulls, lookup, ["key"], how), with_nulls.join(lookup, "key", how))
+    assert_same_table(salted_join(with_nulls, lookup, ["key"], how), with_nulls.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_a_heavy_key_over_tasks(spark, tiny_slices):
@@ -103,10 +104,15 @@ def test_a_salted_join_spreads_a_heavy_key_over_tasks(spark, tiny_slices):
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
-        joined = skew.salted_join(rows, lookup, ["key"]).select("key", F.spark_partition_id().alias("task")).collect()
+        joined = salted_join(rows, lookup, ["key"]).select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in joined if row.key == 0}) >= 4
 
 
+def test_the_sieve_keeps_every_match_and_few_others(spark):
+    kept = {row.id for row in likely_matches(spark.range(200_000), spark.range(0, 200_000, 20), ["id"]).collect()}
+    assert kept >= set(range(0, 200_000, 20)) and len(kept) < 10_100
+
+
 def test_a_tally_counts_each_entry_once(rows):
     entries = rows.withColumn("row_id", F.expr("if(row_id % 2 = 0, row_id, row_id * 9007199254740993)"))
     figures = {"entries": entry_count(), "odd": entry_count(F.col("value") % 2 != 0), "rows": row_count()}

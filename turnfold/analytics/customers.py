@@ -11,8 +11,9 @@ from turnfold.functions.text import blank_to_null
 from turnfold.functions.times import in_micros, micros_between, week_start
 from turnfold.operators.components import connected_components
 from turnfold.operators.figures import greatest, least, summarize
+from turnfold.operators.joins import salted_join
 from turnfold.operators.ranking import top_per_group
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import Timeline, following, position, previous
 from turnfold.schema import EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS, TURN_ORDER
 

@@ -11,8 +11,7 @@ from turnfold.operators.figures import entry_count, least, tally
 from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import Timeline, first_known, following, last_known
 from turnfold.schema import FALLBACK_INTENT, SESSION_KEYS, TRANSFER_INTENT, TURN_ORDER
-from turnfold.sessions.summaries import representative
-from turnfold.sessions.turns import with_transcript
+from turnfold.sessions.summaries import representative_turns
 
 
 def fallback_streaks(turns: DataFrame, min_turns: int = 2) -> DataFrame:
@@ -38,16 +37,10 @@ def fallback_streaks(turns: DataFrame, min_turns: int = 2) -> DataFrame:
 
 def unflagged_transfers(turns: DataFrame) -> DataFrame:
     """The sessions with a transfer that the report does not show, because it is not their representative turn."""
-    sessions = tally(
-        with_transcript(turns),
-        SESSION_KEYS,
-        transfers=entry_count(is_transfer()),
-        first_transfer_at=least(F.when(is_transfer(), F.col("timestamp"))),
-        turn=representative("intent_name"),
-    )
-    return sessions.where((F.col("transfers") > 0) & ~is_transfer("turn.intent_name")).selectExpr(
-        "* EXCEPT (turn)", "turn.row_id AS representative_row_id", "turn.intent_name AS nombretransaccion"
-    )
+    figures = {"transfers": entry_count(), "first_transfer_at": least("timestamp")}
+    unflagged = representative_turns(turns, "intent_name").where(~is_transfer())
+    named = unflagged.toDF(*SESSION_KEYS, "representative_row_id", "nombretransaccion")
+    return tally(turns.where(is_transfer()), SESSION_KEYS, **figures).join(named, list(SESSION_KEYS))
 
 
 def transfer_causes(turns: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, has_slot, is_fallback, is_transfer
 from turnfold.functions.times import SECOND, period_number, seconds_between
-from turnfold.operators.figures import greatest
+from turnfold.operators.figures import entry_count, greatest, summarize, tally
 from turnfold.operators.ranking import top_with_total
 from turnfold.schema import SESSION_KEYS
-from turnfold.sessions.summaries import session_bounds, session_figures
+from turnfold.sessions.summaries import bound_figures, session_bounds, with_turn_counts
 
 DAY_AND_CHANNEL = ("load_date", "canal")
 
@@ -18,14 +18,20 @@ DAY_AND_CHANNEL = ("load_date", "canal")
 def daily_channel_kpis(turns: DataFrame) -> DataFrame:
     """Sessions, turns and outcomes. ``containment`` is the share of sessions that needed no human agent."""
     outcomes = {"transactional": has_slot(), "with_fallback": is_fallback(), "transferred": is_transfer()}
-    sessions = session_figures(turns, **{name: greatest(condition) for name, condition in outcomes.items()})
-    return sessions.groupBy(*DAY_AND_CHANNEL).agg(
-        F.count("*").alias("sessions"),
-        F.sum("turns").alias("turns"),
-        *[F.count_if(name).alias(name) for name in outcomes],
-        F.expr("count_if(NOT transferred) / count(*) AS containment"),
-        F.avg("seconds").alias("mean_seconds"),
+    figures = {name: greatest(condition) for name, condition in outcomes.items()}
+    canal = channel().alias("canal")
+    days = (
+        summarize(turns, SESSION_KEYS, **bound_figures(), **figures)
+        .groupBy("load_date", canal)
+        .agg(
+            F.count("*").alias("sessions"),
+            *[F.count_if(name).alias(name) for name in outcomes],
+            F.expr("count_if(NOT transferred) / count(*) AS containment"),
+            F.avg(seconds_between("started_at", "ended_at")).alias("mean_seconds"),
+        )
     )
+    with_turns = days.join(tally(turns, ["load_date", canal], turns=entry_count()), list(DAY_AND_CHANNEL))
+    return with_turns.select(*DAY_AND_CHANNEL, "sessions", "turns", *outcomes, "containment", "mean_seconds")
 
 
 def duration_percentiles(turns: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -61,11 +67,12 @@ def peak_concurrency(turns: DataFrame) -> DataFrame:
 
 def sample_for_review(turns: DataFrame, per_stratum: int = 5, seed: int = 0) -> DataFrame:
     """A uniform sample of each day's and channel's sessions. It depends only on the sessions and the seed."""
-    sessions = session_figures(turns).select(*SESSION_KEYS, "canal", "turns")
+    sessions = turns.select(*SESSION_KEYS).distinct().withColumn("canal", channel())
     lots = sessions.withColumn("lot", F.xxhash64(F.lit(seed), *SESSION_KEYS))
     size = F.count("*").alias("stratum_sessions")
     drawn = top_with_total(lots, DAY_AND_CHANNEL, ["lot", "sessionid"], per_stratum, size)
-    return drawn.selectExpr(*DAY_AND_CHANNEL, "position AS pick", "stratum_sessions", "sessionid", "turns")
+    counted = with_turn_counts(drawn, turns)
+    return counted.selectExpr(*DAY_AND_CHANNEL, "position AS pick", "stratum_sessions", "sessionid", "turns")
 
 
 def _sweep(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from turnfold.functions.labels import is_late
 from turnfold.functions.text import digest
 from turnfold.operators.figures import entry_count, greatest, summarize, tally
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import reusable
 from turnfold.schema import REPORT_COLUMNS, SESSION_KEYS
 from turnfold.sessions.report import CONSTANT_COLUMNS, FOLDED_FIELDS, fold_turns
 from turnfold.sessions.turns import with_transcript

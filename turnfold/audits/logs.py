@@ -9,6 +9,7 @@ from turnfold.functions.columns import one_row_each
 from turnfold.functions.labels import is_late
 from turnfold.functions.times import DAY, HOUR, MINUTE, micros_between
 from turnfold.operators.figures import entry_count, greatest, row_count, tally
+from turnfold.schema import SESSION_KEYS
 
 # The log fields that the report is made from.
 REPORT_INPUTS = (
@@ -26,13 +27,10 @@ REPORT_INPUTS = (
 
 def load_audit(entries: DataFrame) -> DataFrame:
     """Per day: rows read, how many of them are copies or lack a session, and the sessions that the load yields."""
-    per_id = tally(entries, ["load_date", "sessionid"], delivered=row_count(), different=entry_count())
-    return per_id.groupBy("load_date").agg(
-        F.sum("delivered").alias("entries"),
-        F.expr("sum(delivered - different) AS repeated"),
-        F.expr("sum(if(sessionid IS NULL, delivered, 0)) AS without_session"),
-        F.count("sessionid").alias("sessions"),
-    )
+    counts = {"entries": row_count(), "different": entry_count(), "without_session": row_count(F.isnull("sessionid"))}
+    sessions = entries.select(*SESSION_KEYS).distinct().groupBy("load_date").agg(F.count("sessionid").alias("sessions"))
+    days = tally(entries, ["load_date"], **counts).join(sessions, "load_date")
+    return days.selectExpr("load_date", "entries", "entries - different AS repeated", "without_session", "sessions")
 
 
 def field_completeness(entries: DataFrame, fields: Sequence[str] = REPORT_INPUTS) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.times import utc_day
-from turnfold.operators.figures import entry_count, tally
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.figures import entry_count, greatest, least, summarize, tally
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import Timeline, running_total
 from turnfold.schema import SESSION_KEYS
 
@@ -16,13 +17,13 @@ def missed_entries(turns: DataFrame, calls: DataFrame) -> DataFrame:
     """Per day: the turns that arrived after its last successful request, and the sessions lost or cut short."""
     missed = F.expr("last_success IS NULL OR received_at > last_success")
     judged = _with_last_success(turns, calls)
-    sessions = tally(judged, [*SESSION_KEYS, "last_success"], turns=entry_count(), missed=entry_count(missed))
-    return sessions.groupBy("load_date", "last_success").agg(
-        F.sum("turns").alias("turns"),
-        F.sum("missed").alias("missed_turns"),
-        F.expr("count_if(missed = turns) AS lost_sessions"),
-        F.expr("count_if(missed > 0 AND missed < turns) AS incomplete_sessions"),
+    days = tally(judged, ["load_date", "last_success"], turns=entry_count(), missed_turns=entry_count(missed))
+    sessions = summarize(judged, SESSION_KEYS, all_missed=least(missed), any_missed=greatest(missed))
+    losses = sessions.groupBy("load_date").agg(
+        F.expr("count_if(all_missed) AS lost_sessions"),
+        F.expr("count_if(any_missed AND NOT all_missed) AS incomplete_sessions"),
     )
+    return days.join(losses, "load_date")
 
 
 def append_duplicates(turns: DataFrame, calls: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import one_row_each
 from turnfold.functions.labels import channel, is_fallback, is_transfer
 from turnfold.functions.text import digest
-from turnfold.operators.figures import entry_count, tally
+from turnfold.operators.figures import entry_count, summarize, tally
 from turnfold.schema import SESSION_KEYS
 from turnfold.sessions.summaries import representative
 from turnfold.sessions.turns import with_transcript
@@ -44,24 +44,24 @@ def validate_target(target_rows: DataFrame) -> DataFrame:
 def reconcile_target(turns: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Each session of the logs or the target as ``missing``, ``orphan``, ``outdated`` or ``current``.
 
-    The two sides meet in an aggregate on the transcript's digest, so there is no join for a busy session to skew.
+    Transcripts are compared by digest, in an aggregate that a session with many rows cannot skew.
     """
     best = representative(digest("transcript").alias("digest"))
-    logged = tally(with_transcript(turns), SESSION_KEYS, turns=entry_count(), best=best)
+    logged = summarize(with_transcript(turns), SESSION_KEYS, best=best)
     loaded = session_rows(target_rows).withColumn("digest", digest("respuesta"))
+    sessions = (
+        logged.selectExpr(*SESSION_KEYS, "best.digest", "0 AS copies")
+        .unionByName(loaded.selectExpr(*SESSION_KEYS, "digest", "1 AS copies"))
+        .groupBy(*SESSION_KEYS, "digest")
+        .agg(F.expr("min(copies) < max(copies) AS on_both_sides"), F.sum("copies").alias("copies"))
+        .groupBy(*SESSION_KEYS)
+        .agg(F.bool_or("on_both_sides").alias("agree"), F.sum("copies").alias("copies"))
+        .join(tally(turns, SESSION_KEYS, turns=entry_count()), list(SESSION_KEYS), "left")
+    )
     status = (
         F.when(F.col("copies") == 0, "missing")
-        .when(F.col("turns") == 0, "orphan")
+        .when(F.isnull("turns"), "orphan")
         .when(F.col("agree"), "current")
         .otherwise("outdated")
     )
-    totals = (F.sum("turns").alias("turns"), F.sum("copies").alias("copies"))
-    return (
-        logged.selectExpr(*SESSION_KEYS, "best.digest", "turns", "0 AS copies")
-        .unionByName(loaded.selectExpr(*SESSION_KEYS, "digest", "0 AS turns", "1 AS copies"))
-        .groupBy(*SESSION_KEYS, "digest")
-        .agg(*totals)
-        .groupBy(*SESSION_KEYS)
-        .agg(*totals, F.expr("bool_or(turns > 0 AND copies > 0) AS agree"))
-        .select(*SESSION_KEYS, "turns", "copies", status.alias("status"))
-    )
+    return sessions.select(*SESSION_KEYS, F.zeroifnull("turns").alias("turns"), "copies", status.alias("status"))

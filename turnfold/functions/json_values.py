@@ -1,7 +1,7 @@
 """Expressions over JSON of unknown shape.
 
 Spark's own JSON functions match keys by case and overlook text after the first value. Working around that with
-higher-order functions is slower than these two Arrow functions, which parse each text once.
+higher-order functions is slower than an Arrow function that parses each text once.
 """
 
 import json
@@ -21,7 +21,7 @@ from turnfold.schema import record
 # Executors receive these functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", type(None): "null"}
+KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
 
 def json_record(text: ColumnOrName, layout: StructType) -> Column:
@@ -31,31 +31,24 @@ def json_record(text: ColumnOrName, layout: StructType) -> Column:
     that is not a string counts as its compact JSON text.
     """
     members = _members_by_key(layout)
-    return _per_document(text, lambda document: _fitted(document, members), layout)
+    return per_document(text, lambda document: _fitted(document, members), layout)
 
 
-def json_leaves(text: ColumnOrName, below: str | None = None, with_values: bool = True) -> Column:
-    """Every non-object value in a JSON object, or in its member ``below``, as ``path``, ``kind`` and ``value``.
+def json_leaves(text: ColumnOrName, below: str, with_values: bool = True) -> Column:
+    """Every non-object value under the member ``below`` of a JSON object, as ``path``, ``kind`` and ``value``.
 
     Paths are dotted and keep their case. Lists are not opened, and of a repeated key the last counts.
     """
 
-    def leaves(document: object) -> list[dict]:
-        root = document.get(below) if below and type(document) is dict else document
-        found, unopened = [], [("", root)] if type(root) is dict else []
-        for prefix, parent in unopened:
-            for key, value in parent.items():
-                if type(value) is dict:
-                    unopened.append((f"{prefix}{key}.", value))
-                else:
-                    shown = _as_text(value) if with_values else None
-                    found.append({"path": prefix + key, "kind": _KINDS[type(value)], "value": shown})
-        return found
+    def leaves(document: object) -> list[tuple]:
+        root = document.get(below) if type(document) is dict else None
+        return [(path, KINDS[type(value)], as_json_text(value) if with_values else None) for path, value in walk(root)]
 
-    return _per_document(text, leaves, ArrayType(record("path", "kind", "value")))
+    return per_document(text, leaves, ArrayType(record("path", "kind", "value")))
 
 
-def _per_document(text: ColumnOrName, convert: Callable[[object], object], result: DataType) -> Column:
+def per_document(text: ColumnOrName, convert: Callable[[object], object], result: DataType) -> Column:
+    """Parse each text as standard JSON and convert it. ``convert`` gets ``None`` for a text that is not."""
     arrow_type = to_arrow_type(result)
 
     def read(texts: pa.Array) -> pa.Array:
@@ -63,13 +56,30 @@ def _per_document(text: ColumnOrName, convert: Callable[[object], object], resul
         try:
             return pa.array(values, arrow_type)
         except UnicodeEncodeError:
-            # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-            return pa.array(json.loads(json.dumps(values, ensure_ascii=False).encode(errors="replace")), arrow_type)
+            return pa.array(_encodable(values), arrow_type)
 
     # The optimizer would copy a deterministic function into every filter on its result.
     return F.arrow_udf(read, result).asNondeterministic()(text)
 
 
+def walk(document: object) -> Iterator[tuple[str, object]]:
+    """The dotted path and the value of everything in a parsed object that is not itself an object."""
+    unopened = [("", document)] if type(document) is dict else []
+    for prefix, parent in unopened:
+        for key, value in parent.items():
+            if type(value) is dict:
+                unopened.append((f"{prefix}{key}.", value))
+            else:
+                yield prefix + key, value
+
+
+def as_json_text(value: object) -> str | None:
+    """A parsed string or null as it is, and any other value as compact JSON."""
+    if type(value) is str or value is None:
+        return value
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
 def _documents(texts: pa.Array) -> Iterator[object]:
     decode = json.JSONDecoder(parse_constant=_refuse).decode
     for text in texts.to_numpy(zero_copy_only=False):
@@ -96,11 +106,14 @@ def _fitted(value: object, members: dict) -> dict | None:
     for key, member in value.items():
         if known := members.get(key.lower()):
             name, inner = known
-            fitted[name] = _fitted(member, inner) if inner else _as_text(member)
+            fitted[name] = _fitted(member, inner) if inner else as_json_text(member)
     return fitted
 
 
-def _as_text(value: object) -> str | None:
-    if type(value) is str or value is None:
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+def _encodable(value: object) -> object:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold. It becomes a question mark."""
+    if type(value) is dict:
+        return {key: _encodable(member) for key, member in value.items()}
+    if type(value) in (list, tuple):
+        return type(value)(map(_encodable, value))
+    return value.encode(errors="replace").decode() if type(value) is str else value

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.text import digest
 from turnfold.functions.times import without_zone
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import reusable
 from turnfold.sessions.report import report_rows
 from turnfold.sources.log_lines import accepted_logs, parse_lines, rejected_lines
 from turnfold.sources.logs import log_entries, log_turns
 from turnfold.sources.tables import Table
-from turnfold.workspace import cached, materialize
+from turnfold.workspace import materialize
 
 
 def ingest_lines(lines: DataFrame, logs: Table, quarantine: Table) -> None:
@@ -20,9 +21,9 @@ def ingest_lines(lines: DataFrame, logs: Table, quarantine: Table) -> None:
         .when(F.isnull("jsonPayload.session_attributes.sessionid"), "no_session")
         .when(F.col("line_id") > F.col("first_copy"), "repeat")
     )
-    with cached(parse_lines(_with_first_copy(lines), further_reason)) as parsed:
-        logs.append(accepted_logs(parsed))
-        quarantine.append(rejected_lines(parsed))
+    parsed = materialize(parse_lines(_with_first_copy(lines), further_reason))
+    logs.append(accepted_logs(parsed))
+    quarantine.append(rejected_lines(parsed))
 
 
 def line_outcomes(logs: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -1,18 +1,13 @@
 """Look inside payloads whose fields nobody has declared."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnfold.functions.columns import ColumnOrName
 from turnfold.functions.json_values import json_leaves
 from turnfold.operators.figures import entry_count, tally
 from turnfold.sources.log_lines import PAYLOAD_PREFIX
 
 
-def without_payload_prefix(path: ColumnOrName) -> Column:
-    return F.replace(path, F.lit(PAYLOAD_PREFIX))
-
-
 def payload_leaves(lines: DataFrame) -> DataFrame:
     """One row per line and payload value, at any depth, with its dotted ``path`` and JSON ``kind``."""
     return _leaves(lines, with_values=True).drop("file_name")
@@ -33,4 +28,5 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def _leaves(lines: DataFrame, with_values: bool) -> DataFrame:
     listed = lines.withColumn("leaves", json_leaves("json_text", "jsonPayload", with_values))
-    return listed.select("line_id", "file_name", F.inline("leaves")).withColumn("path", without_payload_prefix("path"))
+    leaves = listed.select("line_id", "file_name", F.inline("leaves"))
+    return leaves.withColumn("path", F.replace("path", F.lit(PAYLOAD_PREFIX)))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.columns import text_list
 from turnfold.functions.csv_records import is_well_quoted, split_fields, unquote
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import reusable
 from turnfold.schema import BIGINT, TARGET_COLUMNS, record
 from turnfold.sessions.report import target_overrides
 from turnfold.sources.tables import Table

@@ -6,23 +6,29 @@ table is full or its line holds the field twice, is kept in ``other_fields`` as
 """
 
 import re
+import sys
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from turnfold.functions.columns import literal, quoted, text_list
-from turnfold.functions.json_values import json_leaves
-from turnfold.ingest.payloads import without_payload_prefix
-from turnfold.schema import record
+from turnfold.functions.json_values import KINDS, as_json_text, per_document, walk
+from turnfold.schema import BIGINT, BOOLEAN, DOUBLE, TEXT, record
+from turnfold.sources.log_lines import LINE_SCHEMA, PAYLOAD_PREFIX
 from turnfold.sources.small_tables import local_table
 from turnfold.sources.tables import FileTable, Table
 from turnfold.workspace import cached
 
-_FIXED_COLUMNS = {"line_id": "bigint", "file_name": "string", "other_fields": "string"}
+# Executors receive the parsing functions with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FIXED_COLUMNS = record(line_id=BIGINT, file_name=TEXT, other_fields=TEXT)
 _CATALOG_SCHEMA = record("field", "name")
-_SQL_TYPES = {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean", "array": "string"}
+_TYPES = {"string": TEXT, "integer": BIGINT, "number": DOUBLE, "boolean": BOOLEAN, "array": TEXT}
 
 
 @dataclass(frozen=True)
@@ -33,36 +39,34 @@ class WideTable:
     max_columns: int = 1000
 
     def append(self, lines: DataFrame, quarantine: Table) -> None:
-        """Infer a batch's fields, add the columns that are missing and append its rows."""
-        spark = lines.sparkSession
-        with cached(_with_fields(lines)) as batch:
-            columns = self.columns(spark)
-            columns |= self._add_columns(batch, columns)
-            self._rows().append(_spread(batch.where("json_text IS NULL"), columns))
-            unusable = batch.where("json_text IS NOT NULL")
-            quarantine.append(unusable.selectExpr("line_id", "file_name", "json_text", "'no_fields' AS reason"))
+        """Infer a batch's fields in one pass, add the columns that are missing, and append its rows in another."""
+        columns = self.columns(lines.sparkSession)
+        listed = lines.withColumn("fields", per_document("json_text", _fields, ArrayType(TEXT)))
+        with cached(listed.withColumn("json_text", F.expr("if(size(fields) = 0, json_text, NULL)"))) as inferred:
+            columns |= self._add_columns(inferred, columns)
+            unusable = inferred.where("size(fields) = 0")
+            quarantine.append(unusable.selectExpr(*LINE_SCHEMA.names, "'no_fields' AS reason"))
+        cells = per_document("json_text", partial(_cells, columns=columns), record("other_fields", *_typed(columns)))
+        rows = lines.withColumn("cells", cells).where("cells IS NOT NULL")
+        self._rows().append(rows.select("line_id", "file_name", "cells.*"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows under all columns. Rows from before a column was added are null in it."""
-        types = {name: _sql_type(field) for field, name in self.columns(spark).items()}
-        columns = [*_FIXED_COLUMNS.items(), *sorted(types.items())]
-        schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns)
-        return spark.read.schema(schema).parquet(self._rows().path)
+        return spark.read.schema(record(*_FIXED_COLUMNS, *_typed(self.columns(spark)))).parquet(self._rows().path)
 
     def columns(self, spark: SparkSession) -> dict[str, str]:
         """The column name of each field."""
         return dict(self._catalog().read_or_empty(spark).collect())
 
-    def _add_columns(self, batch: DataFrame, known: dict[str, str]) -> dict[str, str]:
+    def _add_columns(self, inferred: DataFrame, known: dict[str, str]) -> dict[str, str]:
         """Give the free columns to the batch's most frequent new fields."""
-        new_fields = batch.select(F.explode(F.array_except("fields", text_list(known))).alias("field"))
-        uses = new_fields.groupBy("field").count()
-        frequent = uses.orderBy(F.desc("count"), "field").limit(max(self.max_columns - len(known), 0))
+        uses = inferred.select(F.explode("fields").alias("field")).groupBy("field").count()
+        new = uses.where(~F.col("field").isin(*known)).orderBy(F.desc("count"), "field")
         added: dict[str, str] = {}
-        for field, _ in frequent.collect():
-            added[field] = _column_name(field, taken={*_FIXED_COLUMNS, *known.values(), *added.values()})
+        for field, _ in new.take(max(self.max_columns - len(known), 0)):
+            added[field] = _column_name(field, taken={*_FIXED_COLUMNS.names, *known.values(), *added.values()})
         if added:
-            self._catalog().append(local_table(batch.sparkSession, added.items(), _CATALOG_SCHEMA).coalesce(1))
+            self._catalog().append(local_table(inferred.sparkSession, added.items(), _CATALOG_SCHEMA).coalesce(1))
         return added
 
     def _rows(self) -> FileTable:
@@ -72,35 +76,33 @@ class WideTable:
         return FileTable(f"{self.path}/columns", schema=_CATALOG_SCHEMA)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Each line's non-null ``leaves`` and, in the same order, their ``fields``. A line without any keeps its text."""
+def _fields(document: object) -> list[str]:
+    return [_field(path, value) for path, value in walk(document) if value is not None]
+
+
+def _cells(document: object, columns: dict[str, str]) -> dict | None:
+    cells, others = {}, []
+    for path, value in walk(document):
+        if value is None:
+            continue
+        name = columns.get(_field(path, value))
+        if name is None or name in cells:
+            others.append({"path": path, "kind": KINDS[type(value)], "value": as_json_text(value)})
+        else:
+            cells[name] = as_json_text(value) if type(value) is list or _is_huge(value) else value
+    if others:
+        cells["other_fields"] = as_json_text(others)
+    return cells or None
 
-    def field(leaf: Column) -> Column:
-        is_integer = F.when(leaf["kind"] == "number", leaf["value"].rlike(r"\A-?\d{1,18}\z"))
-        kind = F.when(is_integer, "integer").otherwise(leaf["kind"])
-        return F.concat_ws(":", kind, F.lower(without_payload_prefix(leaf["path"])))
 
-    listed = lines.withColumn("leaves", json_leaves("json_text"))
-    return listed.withColumn("leaves", F.expr("filter(leaves, leaf -> leaf.value IS NOT NULL)")).withColumns(
-        {"json_text": F.expr("if(size(leaves) = 0, json_text, NULL)"), "fields": F.transform("leaves", field)}
-    )
+def _field(path: str, value: object) -> str:
+    kind = KINDS[type(value)] if type(value) is not int else "string" if _is_huge(value) else "integer"
+    return f"{kind}:{path.replace(PAYLOAD_PREFIX, '').lower()}"
 
 
-def _spread(batch: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Put each leaf into its column. Passing through a JSON object finds the columns without searching for each."""
-    known = ", ".join(map(literal, ["", *columns]))
-    has_column = f"fields[index] IN ({known}) AND (each_once OR array_position(fields, fields[index]) > index)"
-    housed = F.expr(f"filter(arrays_zip(fields, leaves.value), (entry, index) -> {has_column})")
-    cells = F.from_json(F.to_json(F.map_from_entries("housed")), record(*columns))
-    others = f"to_json(filter(leaves, (leaf, index) -> NOT ({has_column})))"
-    checked = batch.withColumn("each_once", F.size(F.array_distinct("fields")) == F.size("fields"))
-    spread = checked.withColumn("housed", housed).withColumn("cells", cells)
-    return spread.selectExpr(
-        "line_id",
-        "file_name",
-        f"if(size(housed) < size(leaves), {others}, NULL) AS other_fields",
-        *[f"CAST(cells[{literal(field)}] AS {_sql_type(field)}) AS {quoted(name)}" for field, name in columns.items()],
-    )
+def _is_huge(value: object) -> bool:
+    """Whether it is a whole number that only text can hold exactly."""
+    return type(value) is int and value.bit_length() > 63
 
 
 def _column_name(field: str, taken: set[str]) -> str:
@@ -110,5 +112,6 @@ def _column_name(field: str, taken: set[str]) -> str:
     return next(name for name in choices if name not in taken)
 
 
-def _sql_type(field: str) -> str:
-    return _SQL_TYPES[field.partition(":")[0]]
+def _typed(columns: dict[str, str]) -> StructType:
+    kinds = {name: field.partition(":")[0] for field, name in columns.items()}
+    return record(**{name: _TYPES[kinds[name]] for name in sorted(kinds)})

@@ -14,8 +14,8 @@ from turnfold.functions.ordering import in_order
 from turnfold.functions.text import phrase, words
 from turnfold.operators.components import connected_components
 from turnfold.operators.figures import entry_count, tally
+from turnfold.operators.joins import salted_join
 from turnfold.operators.ranking import top_per_group, top_with_total
-from turnfold.operators.skew import salted_join
 from turnfold.workspace import materialize
 
 # The topic of fallbacks without a telling word: these call for better training of the existing intents.

@@ -17,7 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnfold.operators.skew import fits_one_task, salted_join
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import fits_one_task
 from turnfold.workspace import materialize
 
 # Executors receive the task's functions with the task, so they need not have the package installed.

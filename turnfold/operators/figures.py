@@ -62,9 +62,9 @@ def earliest_by_priority(fields: Sequence[str]) -> Figure:
     return earliest(F.coalesce(*fields), (F.expr(f"CASE {ranks} END AS rank"), *TURN_ORDER))
 
 
-def row_count() -> Figure:
-    """The number of rows as delivered, copies included."""
-    return Figure(F.lit(1), F.sum)
+def row_count(condition: Column | None = None) -> Figure:
+    """The number of rows as delivered, copies included, that meet a condition if one is given."""
+    return Figure(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0), F.sum)
 
 
 def entry_count(condition: Column | None = None) -> Figure:

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnfold.operators.skew import salted_join
+from turnfold.operators.joins import salted_join
 from turnfold.schema import BIGINT, DOUBLE, TEXT, record
 from turnfold.sources.small_tables import local_table
 from turnfold.workspace import materialize

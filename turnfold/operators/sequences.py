@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.ordering import in_order
-from turnfold.operators.skew import salted_join
+from turnfold.operators.joins import salted_join
 from turnfold.operators.timeline import Timeline, group_total, position
 from turnfold.workspace import materialize
 

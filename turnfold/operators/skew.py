@@ -1,7 +1,7 @@
-"""Find the groups that are too large for one task, and join on their keys without piling them up.
+"""Find the groups that are too large for one task, and the places at which to cut them.
 
 A web widget's default session id, a placeholder customer key or a redelivery storm can put a third of a table
-under one key. These operators learn about such keys from a thin sample, which runs as a small job when they are
+under one key. These functions learn about such keys from a thin sample, which runs as a small job when they are
 called, unless the whole input would fit one task. The sample only steers where rows go; it never changes a result.
 """
 
@@ -114,32 +114,6 @@ def broadcast_bounded(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to few ``lookup`` rows per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
-
-    A lookup that is known to be small is broadcast. Otherwise the rows of a heavy key (null included) are dealt out
-    over several salts, and only that key's lookup rows are repeated for each salt.
-    """
-    if how not in ("left", "inner", "semi", "anti"):
-        raise ValueError(f"A salted join cannot be of type {how!r}")
-    if fits_one_task(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    heavy = heavy_groups(rows, keys)
-    if heavy is None:
-        return rows.join(lookup, list(keys), how)
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        hashed = side.withColumn(GROUP, group_hash(same_types))
-        return hashed.join(heavy.select(GROUP, "_slices"), GROUP, "left").fillna({"_slices": 1})
-
-    # The input partition parts exact copies too, and unlike a random number it is the same when a task is retried.
-    dealt = with_slices(rows).withColumn("_salt", F.spark_partition_id() % F.col("_slices"))
-    repeated = with_slices(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    joined = dealt.drop(GROUP, "_slices").join(repeated.drop(GROUP, "_slices"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
 def _samples_per_slice(spark: SparkSession) -> int:
     return min(_SAMPLES_PER_SLICE, slice_rows(spark))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnfold.functions.times import today
-from turnfold.operators.skew import salted_join
+from turnfold.operators.joins import salted_join
 from turnfold.schema import REPORT_SCHEMA, SESSION_KEYS, record
 from turnfold.sessions.report import report_rows, target_form
 from turnfold.sources.logs import log_turns, logs_between

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from turnfold.audits.requests import stranded_files
 from turnfold.ingest.staged_files import parse_records, rejected_records, sound_records
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import reusable
 from turnfold.plans.upkeep import fullest_rows
 from turnfold.schema import SESSION_KEYS, TARGET_COLUMNS
 from turnfold.sources.tables import Table

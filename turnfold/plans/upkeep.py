@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.text import null_to_blank
 from turnfold.operators.figures import least, summarize
-from turnfold.operators.skew import salted_join
+from turnfold.operators.joins import salted_join
 from turnfold.schema import SESSION_KEYS, TARGET_COLUMNS
 from turnfold.sessions.summaries import session_bounds, time_columns
 from turnfold.sources.tables import PartitionedTable, Table

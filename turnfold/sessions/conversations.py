@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnfold.functions.ordering import in_order
-from turnfold.functions.text import blank_to_null, exchange
+from turnfold.functions.text import exchange
 from turnfold.functions.times import format_duration, in_micros, micros_between, period_number, seconds_between
 from turnfold.operators.figures import entry_count, tally
 from turnfold.operators.timeline import Timeline, position
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
-from turnfold.sessions.summaries import bound_figures
+from turnfold.sessions.summaries import bound_figures, with_turn_counts
 
 
 def session_dialogues(turns: DataFrame, page_turns: int = 200) -> DataFrame:
@@ -52,11 +52,8 @@ def split_conversations(turns: DataFrame, longest_pause: timedelta = timedelta(m
 
 def shared_session_ids(turns: DataFrame) -> DataFrame:
     """The sessions that hold several customers, whose report rows mix people, with their share of the day's turns."""
-    sessions = (
-        tally(turns, [*SESSION_KEYS, blank_to_null("clavecliente").alias("customer")], turns=entry_count())
-        .groupBy(*SESSION_KEYS)
-        .agg(F.count("customer").alias("customers"), F.sum("turns").alias("turns"))
-        .where("customers > 1")
-    )
+    customers = turns.where("clavecliente != ''").select(*SESSION_KEYS, "clavecliente").distinct()
+    shared = customers.groupBy(*SESSION_KEYS).agg(F.count("*").alias("customers")).where("customers > 1")
+    sessions = with_turn_counts(shared, turns)
     one_row_per_day = F.broadcast(tally(turns, ["load_date"], day_turns=entry_count()))
     return sessions.join(one_row_per_day, "load_date").selectExpr(*sessions.columns, "turns / day_turns AS day_share")

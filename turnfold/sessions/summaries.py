@@ -17,7 +17,9 @@ from turnfold.operators.figures import (
     summarize,
     tally,
 )
+from turnfold.operators.joins import salted_join
 from turnfold.operators.ranking import top
+from turnfold.operators.skew import reusable
 from turnfold.schema import EMAIL_FIELDS, PHONE_FIELDS, SESSION_KEYS
 from turnfold.sessions.turns import with_transcript
 
@@ -66,6 +68,12 @@ def session_figures(turns: DataFrame, /, **figures: Figure) -> DataFrame:
     return sessions.withColumns({"canal": channel(), "seconds": seconds_between("started_at", "ended_at")})
 
 
+def with_turn_counts(sessions: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the number of distinct ``turns`` to a selection of sessions, so that the others need not be counted."""
+    own_turns = salted_join(turns.select(*SESSION_KEYS, "row_id"), reusable(sessions), SESSION_KEYS, "inner")
+    return tally(own_turns, sessions.columns, turns=entry_count())
+
+
 def sessions_with_slot(turns: DataFrame) -> DataFrame:
     """The sessions in which the bot asked for a slot."""
     return turns.where(has_slot()).select(*SESSION_KEYS).distinct()
@@ -97,8 +105,10 @@ def session_times(turns: DataFrame) -> DataFrame:
 
 def latest_sessions(turns: DataFrame, count: int = 100) -> DataFrame:
     """The sessions that started last, newest first."""
-    newest = top(session_figures(turns), [F.desc("started_at"), "sessionid"], count)
-    return newest.select("position", without_zone("started_at").alias("timestamp"), "sessionid", "canal", "turns")
+    newest = top(session_bounds(turns), [F.desc("started_at"), "sessionid"], count)
+    return with_turn_counts(newest, turns).select(
+        "position", without_zone("started_at").alias("timestamp"), "sessionid", channel().alias("canal"), "turns"
+    )
 
 
 def _own_number() -> Column:

@@ -20,7 +20,8 @@ from turnfold.functions.labels import channel, has_slot, is_fallback, is_transfe
 from turnfold.functions.text import blank_to_null
 from turnfold.functions.times import HOUR, in_micros, period_start, shifted, utc_day
 from turnfold.operators.figures import Figure, block_summaries, earliest, entry_count, greatest, latest, tally_summaries
-from turnfold.operators.skew import reusable, salted_join
+from turnfold.operators.joins import salted_join
+from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import Timeline, last_known, running_total
 from turnfold.schema import BIGINT, BOOLEAN, DATE, INSTANT, SESSION_KEYS, TEXT, TURN_ORDER, record
 from turnfold.sessions.summaries import bound_figures
@@ -53,7 +54,7 @@ class LiveTable(ABC):
 
         def absorb(entries: DataFrame, delivery: int) -> None:
             delivered = self.notes(entries)
-            scope = self.scope(delivered)
+            scope = reusable(self.scope(delivered))
             if not (days := days_of(scope)):
                 return
             notes = PartitionedTable(f"{output}/notes", delivered.schema)
@@ -128,17 +129,18 @@ class HourlyTraffic(LiveTable):
     )
 
     def notes(self, entries: DataFrame) -> DataFrame:
-        hour = period_start("timestamp", HOUR).alias("hour_start")
-        return block_summaries(entries, [*SESSION_KEYS, hour], **self._figures()).withColumn("canal", channel())
+        """Two kinds of row: the counts of an hour and channel, without a session id, and the sessions seen in it."""
+        keyed = entries.withColumns({"hour_start": period_start("timestamp", HOUR), "canal": channel()})
+        counts = block_summaries(keyed, ["load_date", *self.keys], **self._figures())
+        return counts.unionByName(keyed.select(*SESSION_KEYS, *self.keys).distinct(), allowMissingColumns=True)
 
     def scope(self, notes: DataFrame) -> DataFrame:
         return notes.select("load_date", *self.keys).distinct()
 
     def derive(self, notes: DataFrame) -> DataFrame:
-        figures = self._figures()
-        sessions = tally_summaries(notes, [*SESSION_KEYS, *self.keys], **figures)
-        totals = [F.sum(name).alias(name) for name in figures]
-        return sessions.groupBy("load_date", *self.keys).agg(F.count("*").alias("sessions"), *totals)
+        group = ["load_date", *self.keys]
+        sessions = notes.groupBy(*group).agg(F.count_distinct("sessionid").alias("sessions"))
+        return tally_summaries(notes.where("sessionid IS NULL"), group, **self._figures()).join(sessions, group)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         return super().read(spark, output).drop("load_date")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.times import utc_day
 from turnfold.operators.figures import Figure, block_summaries, entry_count, greatest, least, tally_summaries
+from turnfold.operators.joins import likely_matches
+from turnfold.operators.skew import fits_one_task
 from turnfold.schema import BIGINT, DATE, INSTANT, LOG_SCHEMA, record
 from turnfold.sessions.report import FOLDED_FIELDS, fold_turns, target_form
 from turnfold.sessions.turns import with_transcript
@@ -17,7 +19,7 @@ from turnfold.sources.logs import log_entries, log_turns
 from turnfold.sources.tables import FileTable, PartitionedTable, days_of
 from turnfold.sources.target import dated_target
 from turnfold.streaming.feed import Feed
-from turnfold.workspace import cached
+from turnfold.workspace import materialize
 
 ENTRY_FIELDS = ("sessionid", "configuration_name", "intent_name", "inputTranscript")
 
@@ -66,14 +68,14 @@ def ingest_log_files(spark: SparkSession, feed: Feed, output: str) -> None:
     logs, quarantine = ingested_logs_table(output), quarantine_table(output)
 
     def absorb(lines: DataFrame, _: int) -> None:
-        with cached(parse_lines(lines)) as parsed:
-            reach = (F.collect_set(utc_day("timestamp")), F.min("line_id"), F.max("line_id"))
-            days, lowest_id, highest_id = parsed.agg(*reach).first()
-            entries = accepted_logs(parsed).withColumn("load_date", utc_day("timestamp"))
-            logs.append(_unseen(entries, logs.read(spark, days), "row_id"))
-            nearby = quarantine.read_or_empty(spark).where(F.col("line_id").between(lowest_id, highest_id))
-            quarantine.append(_unseen(rejected_lines(parsed), nearby, "line_id"))
-            _manifest_notes(output).append(block_summaries(parsed, ["file_name"], **_manifest_figures()))
+        parsed = materialize(parse_lines(lines))
+        reach = (F.collect_set(utc_day("timestamp")), F.min("line_id"), F.max("line_id"))
+        days, lowest_id, highest_id = parsed.agg(*reach).first()
+        entries = accepted_logs(parsed).withColumn("load_date", utc_day("timestamp"))
+        logs.append(_unseen(entries, logs.read(spark, days), "row_id"))
+        nearby = quarantine.read_or_empty(spark).where(F.col("line_id").between(lowest_id, highest_id))
+        quarantine.append(_unseen(rejected_lines(parsed), nearby, "line_id"))
+        _manifest_notes(output).append(block_summaries(parsed, ["file_name"], **_manifest_figures()))
 
     feed.run(feed.read(spark, LINE_SCHEMA), absorb)
 
@@ -99,4 +101,6 @@ def _manifest_figures() -> dict[str, Figure]:
 
 
 def _unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return rows.dropDuplicates([key]).join(stored.select(key), key, "anti")
+    """Each of the rows once, unless its key is stored already."""
+    candidates = stored if fits_one_task(stored) else likely_matches(stored, rows, [key])
+    return rows.dropDuplicates([key]).join(candidates.select(key), key, "anti")

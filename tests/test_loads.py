@@ -15,7 +15,7 @@ from turnfold.plans import upkeep
 from turnfold.plans.backfill import backfill
 from turnfold.plans.loads import daily_load, reload_days, upsert_sessions
 from turnfold.plans.recovery import load_stranded_files
-from turnfold.schema import BIGINT, INSTANT, TARGET_COLUMNS, TARGET_SCHEMA, TEXT, record
+from turnfold.schema import BIGINT, DATE, INSTANT, TARGET_COLUMNS, TARGET_SCHEMA, TEXT, record
 from turnfold.sessions.report import report_rows
 from turnfold.sources.data_folder import read_table, read_turns
 from turnfold.sources.logs import log_turns
@@ -83,6 +83,16 @@ def test_a_failed_daily_load_raises_and_leaves_nothing_for_the_next(spark, sourc
     assert records(target.read(spark), "sessionid") == [("c",)]
 
 
+@pytest.mark.parametrize("kind", [FileTable, PartitionedTable])
+def test_an_append_does_not_publish_what_a_crashed_one_left_behind(spark, tmp_path, kind):
+    rows = local_table(spark, [("a", FIRST)], record("sessionid", load_date=DATE))
+    unfinished = tmp_path / "table" / "_temporary" / "0" / "task_1_0000_m_000000"
+    kind(str(unfinished), schema=rows.schema).append(rows)
+    table = kind(str(tmp_path / "table"), schema=rows.schema)
+    table.append(rows)
+    assert records(table.read(spark)) == [("a", FIRST)]
+
+
 def test_a_catalog_target_is_filled_by_column_name(spark, source, tmp_path):
     columns = ", ".join(f"{name} string" for name in reversed(TARGET_COLUMNS))
     spark.sql(f"CREATE TABLE reversed_target ({columns}) USING orc")

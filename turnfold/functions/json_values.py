@@ -52,7 +52,7 @@ def per_document(text: ColumnOrName, convert: Callable[[object], object], result
     arrow_type = to_arrow_type(result)
 
     def read(texts: pa.Array) -> pa.Array:
-        values = [convert(document) for document in _documents(texts)]
+        values = list(_converted(texts, convert))
         try:
             return pa.array(values, arrow_type)
         except UnicodeEncodeError:
@@ -80,13 +80,13 @@ def as_json_text(value: object) -> str | None:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def _documents(texts: pa.Array) -> Iterator[object]:
+def _converted(texts: pa.Array, convert: Callable[[object], object]) -> Iterator[object]:
     decode = json.JSONDecoder(parse_constant=_refuse).decode
     for text in texts.to_numpy(zero_copy_only=False):
         try:
-            yield decode(text or "")
+            yield convert(decode(text or ""))
         except (ValueError, RecursionError):
-            yield None
+            yield convert(None)
 
 
 def _refuse(constant: str) -> None:

@@ -19,7 +19,7 @@ _CATEGORIES = ("intent_name", "configuration_name", "slot_type")
 _ANY = "*"
 # A clue counts once it has occurred in so many different openings.
 _MIN_OPENINGS = 20
-# The L2 penalty on the summed loss, which halves every effect until some thousand sessions have been seen.
+# The L2 penalty on the summed loss, which damps every effect until some thousand sessions have been seen.
 _PENALTY = 500
 
 

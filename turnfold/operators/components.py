@@ -9,7 +9,7 @@ holds, which lets a node see far beyond its neighbours.
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         passes.append(leaders)
 
+    # What is left has been checked to be small, so one task finishes it.
     components = materialize(_pick_leaders(links.coalesce(1), seed=len(passes), at_once=None))
     for leaders in reversed(passes):
         components = materialize(_replace(leaders, "leader", components))
@@ -58,7 +59,7 @@ def _pick_leaders(links: DataFrame, seed: int, at_once: int | None) -> DataFrame
 
 
 def _merge_links(batches: Iterator[pa.RecordBatch], at_once: int | None) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, at_once) if at_once else filter(None, [list(batches)]):
+    while chunk := list(islice(batches, at_once)):
         links = pa.concat_batches(chunk)
         by_rank = np.argsort(np.concatenate([links["node_rank"], links["other_rank"]]))
         ends = pa.concat_arrays([links["node"], links["other"]]).take(by_rank).dictionary_encode()

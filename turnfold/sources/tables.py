@@ -41,7 +41,7 @@ class FileTable:
 
     def append(self, rows: DataFrame) -> None:
         rows = _by_name(rows, self.schema) if self.schema else rows
-        rows.write.save(self.path, self.format, "append", **self.options)
+        rows.write.options(**_own_attempt()).save(self.path, self.format, "append", **self.options)
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """The rows of a table with a declared schema, of which there are none before its first write."""
@@ -126,7 +126,7 @@ class PartitionedTable:
         else:
             # Rebalancing splits a large partition over many tasks and gathers a small one into a single file.
             spread = rows.hint("rebalance", self.by)
-        return spread.write.partitionBy(self.by)
+        return spread.write.options(**_own_attempt()).partitionBy(self.by)
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -139,5 +139,10 @@ def run_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _own_attempt() -> dict[str, int]:
+    """Hadoop publishes all that it finds in a write's attempt folder, so none may share that with a crashed one."""
+    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+
+
 def _by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*[quoted(name) for name in schema.names])

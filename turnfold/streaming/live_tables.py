@@ -37,13 +37,17 @@ class LiveTable(ABC):
     schema: ClassVar[StructType]
     keys: ClassVar[tuple[str, ...]]
 
+    def prepare(self, entries: DataFrame) -> DataFrame:
+        """The entries that matter, with any further key columns, as ``notes`` and ``scope`` take them."""
+        return entries
+
     @abstractmethod
     def notes(self, entries: DataFrame) -> DataFrame:
         """What must be remembered of some entries, with a ``load_date``."""
 
     @abstractmethod
-    def scope(self, notes: DataFrame) -> DataFrame:
-        """The distinct keys, with their ``load_date``, of all notes needed for the rows that these notes affect."""
+    def scope(self, entries: DataFrame) -> DataFrame:
+        """The distinct keys, with their ``load_date``, of all notes needed for the rows that the entries affect."""
 
     @abstractmethod
     def derive(self, notes: DataFrame) -> DataFrame:
@@ -53,10 +57,10 @@ class LiveTable(ABC):
         """Bring the table under ``output`` up to date with the feed."""
 
         def absorb(entries: DataFrame, delivery: int) -> None:
-            delivered = self.notes(entries)
-            scope = reusable(self.scope(delivered))
+            scope = reusable(self.scope(entries))
             if not (days := days_of(scope)):
                 return
+            delivered = self.notes(entries)
             notes = PartitionedTable(f"{output}/notes", delivered.schema)
             notes.append(delivered)
             shared = [name for name in scope.columns if name in delivered.columns]
@@ -66,7 +70,7 @@ class LiveTable(ABC):
                 self.table(output).compact(spark, days)
 
         entries = log_entries(feed.read(spark)).dropna(subset=[self.fields[0], "timestamp"])
-        feed.run(entries.select("load_date", *TURN_ORDER, *self.fields), absorb)
+        feed.run(self.prepare(entries.select("load_date", *TURN_ORDER, *self.fields)), absorb)
 
     def table(self, output: str) -> KeyedTable:
         return KeyedTable(f"{output}/rows", self.schema, self.keys)
@@ -95,8 +99,8 @@ class SessionState(LiveTable):
     def notes(self, entries: DataFrame) -> DataFrame:
         return block_summaries(entries, self.keys, **self._figures())
 
-    def scope(self, notes: DataFrame) -> DataFrame:
-        return notes.select(*self.keys).distinct()
+    def scope(self, entries: DataFrame) -> DataFrame:
+        return entries.select(*self.keys).distinct()
 
     def derive(self, notes: DataFrame) -> DataFrame:
         sessions = tally_summaries(notes, self.keys, **self._figures())
@@ -128,19 +132,22 @@ class HourlyTraffic(LiveTable):
         load_date=DATE,
     )
 
+    def prepare(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumns({"hour_start": period_start("timestamp", HOUR), "canal": channel()})
+
     def notes(self, entries: DataFrame) -> DataFrame:
         """Two kinds of row: the counts of an hour and channel, without a session id, and the sessions seen in it."""
-        keyed = entries.withColumns({"hour_start": period_start("timestamp", HOUR), "canal": channel()})
-        counts = block_summaries(keyed, ["load_date", *self.keys], **self._figures())
-        return counts.unionByName(keyed.select(*SESSION_KEYS, *self.keys).distinct(), allowMissingColumns=True)
+        counts = block_summaries(entries, ["load_date", *self.keys], **self._figures())
+        return counts.unionByName(entries.select(*SESSION_KEYS, *self.keys).distinct(), allowMissingColumns=True)
 
-    def scope(self, notes: DataFrame) -> DataFrame:
-        return notes.select("load_date", *self.keys).distinct()
+    def scope(self, entries: DataFrame) -> DataFrame:
+        return entries.select("load_date", *self.keys).distinct()
 
     def derive(self, notes: DataFrame) -> DataFrame:
-        group = ["load_date", *self.keys]
-        sessions = notes.groupBy(*group).agg(F.count_distinct("sessionid").alias("sessions"))
-        return tally_summaries(notes.where("sessionid IS NULL"), group, **self._figures()).join(sessions, group)
+        figures = self._figures()
+        merged = tally_summaries(notes, [*SESSION_KEYS, *self.keys], **figures)
+        totals = [F.sum(name).alias(name) for name in figures]
+        return merged.groupBy("load_date", *self.keys).agg(F.count("sessionid").alias("sessions"), *totals)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         return super().read(spark, output).drop("load_date")
@@ -176,12 +183,14 @@ class FallbackAlerts(LiveTable):
         load_date=DATE,
     )
 
+    def prepare(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("period", period_start("timestamp", in_micros(self.step)))
+
     def notes(self, entries: DataFrame) -> DataFrame:
-        period = period_start("timestamp", in_micros(self.step)).alias("period")
-        return block_summaries(entries, ["load_date", "configuration_name", period], **self._figures())
+        return block_summaries(entries, ["load_date", "configuration_name", "period"], **self._figures())
 
-    def scope(self, notes: DataFrame) -> DataFrame:
-        return _nearby_periods(notes, "configuration_name", self.step, reach=self.steps_per_window - 1, affects=0)
+    def scope(self, entries: DataFrame) -> DataFrame:
+        return _nearby_periods(entries, "configuration_name", self.step, reach=self.steps_per_window - 1, affects=0)
 
     def derive(self, notes: DataFrame) -> DataFrame:
         figures = self._figures()
@@ -222,17 +231,16 @@ class TransferContext(LiveTable):
         load_date=DATE,
     )
 
+    def prepare(self, entries: DataFrame) -> DataFrame:
+        period = period_start("timestamp", in_micros(self.lookback))
+        return entries.where(is_fallback() | is_transfer()).withColumn("period", period)
+
     def notes(self, entries: DataFrame) -> DataFrame:
-        return entries.where(is_fallback() | is_transfer()).select(
-            *SESSION_KEYS,
-            *TURN_ORDER,
-            period_start("timestamp", in_micros(self.lookback)).alias("period"),
-            is_fallback().alias("fallback"),
-            F.when(is_fallback(), F.col("inputTranscript")).alias("utterance"),
-        )
+        utterance = F.when(is_fallback(), F.col("inputTranscript")).alias("utterance")
+        return entries.select(*SESSION_KEYS, *TURN_ORDER, "period", is_fallback().alias("fallback"), utterance)
 
-    def scope(self, notes: DataFrame) -> DataFrame:
-        return _nearby_periods(notes, "sessionid", self.lookback, reach=1, affects=1)
+    def scope(self, entries: DataFrame) -> DataFrame:
+        return _nearby_periods(entries, "sessionid", self.lookback, reach=1, affects=1)
 
     def derive(self, notes: DataFrame) -> DataFrame:
         """A transfer reads the running count of fallbacks at both ends of its lookback, so nothing is paired.
@@ -261,9 +269,9 @@ class TransferContext(LiveTable):
         return super().read(spark, output).drop("load_date")
 
 
-def _nearby_periods(notes: DataFrame, key: str, length: timedelta, reach: int, affects: int) -> DataFrame:
-    """Each key's periods within ``reach`` of a noted one. A noted period and the next ``affects`` are ``affected``."""
-    spread = notes.select(key, "period", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("offset"))
+def _nearby_periods(entries: DataFrame, key: str, length: timedelta, reach: int, affects: int) -> DataFrame:
+    """Each key's periods within ``reach`` of an entry's. That period and the next ``affects`` are ``affected``."""
+    spread = entries.select(key, "period", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("offset"))
     period = F.timestamp_micros(F.unix_micros("period") + F.col("offset").cast("long") * in_micros(length))
     affected = F.bool_or(F.col("offset").between(0, affects)).alias("affected")
     return spread.groupBy(key, period.alias("period")).agg(affected).withColumn("load_date", utc_day("period"))

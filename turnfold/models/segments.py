@@ -15,6 +15,7 @@ from turnfold.workspace import materialize
 TRAITS = ("turns", "seconds", "fallbacks", "slots")
 
 _CELL_WIDTH = 0.1
+_PIECES_PER_CELL = 4
 
 
 def segment_sessions(turns: DataFrame, segments: int = 6, restarts: int = 2) -> DataFrame:
@@ -34,11 +35,14 @@ def segment_sessions(turns: DataFrame, segments: int = 6, restarts: int = 2) ->
 
 
 def _centres(cells: DataFrame, segments: int, restarts: int) -> list[list[float]]:
-    few = cells.take(segments + 1)
-    if len(few) <= segments:
-        return [cell.features.tolist() for cell in few] or [[0.0] * len(TRAITS)]
+    count, mean_weight = cells.agg(F.count("*"), F.avg("weight")).first()
+    if count <= segments:
+        return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(TRAITS)]
+    # K-means draws its first centres without regard to weights, so a full cell enters as several lighter rows.
+    pieces = F.ceil(F.col("weight") * _PIECES_PER_CELL / mean_weight).cast("int")
+    points = cells.select(F.explode(F.array_repeat("features", pieces)), F.col("weight") / pieces).toDF(*cells.columns)
     k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=50, tol=0.01)
-    fits = [k_means.setSeed(seed).fit(cells) for seed in range(restarts)]
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
     return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
 
 

@@ -1,6 +1,8 @@
 """Mend what append-only, positional loads have done to a target table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.text import null_to_blank
@@ -42,6 +44,6 @@ def restore_times(target_rows: DataFrame, turns: DataFrame) -> DataFrame:
     return _updated_where(matched.withColumn("restored", F.isnotnull("started_at")), "restored", time_columns())
 
 
-def _updated_where(rows: DataFrame, flag: str, values: dict) -> DataFrame:
+def _updated_where(rows: DataFrame, flag: str, values: Mapping[str, Column | None]) -> DataFrame:
     updates = {name: F.when(F.col(flag), value).otherwise(F.col(name)) for name, value in values.items()}
     return rows.withColumns(updates).select(*TARGET_COLUMNS, flag)

@@ -65,11 +65,12 @@ def _merge_links(batches: Iterator[pa.RecordBatch], at_once: int | None) -> Iter
         ends = pa.concat_arrays([links["node"], links["other"]]).take(by_rank).dictionary_encode()
         numbers = np.empty_like(by_rank)
         numbers[by_rank] = ends.indices
-        roots = _lowest_connected(*np.split(numbers, 2), size=len(ends.dictionary))
+        roots = lowest_connected(*np.split(numbers, 2), size=len(ends.dictionary))
         yield pa.record_batch({"node": ends.dictionary, "leader": ends.dictionary.take(roots)})
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the lowest number that the links within one task connect it to."""
     roots = np.arange(size)
     while (roots[left] != roots[right]).any():
         np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))

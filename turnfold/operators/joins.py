@@ -4,13 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from turnfold.operators.skew import GROUP, fits_one_task, group_hash, heavy_groups
 
+BROADCAST_BYTES_SETTING = "spark.turnfold.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
 # The bit set of a lookup's keys has this many 64-bit words at most, which bounds its broadcast to 8 MB of bits.
 _SIEVE_WORDS = 1 << 20
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table's uncompressed bytes against the limit. That reads it, so a costly one should be stored."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = table.select(F.struct("*").alias("row")).agg(F.sum(_bytes_of(F.col("row"), table.schema))).first()[0]
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join, broadcast if its measured size allows. Otherwise both sides are shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to few ``lookup`` rows per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
@@ -51,3 +67,17 @@ def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash on which both sides agree, even if the lookup holds a key in another type."""
     return group_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About as many bytes as the value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType)), slot)
+    if isinstance(kind, MapType):
+        return _bytes_of(F.to_json(value), StringType())
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +12,28 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 6 << 20
 
+Size = Callable[[pa.Array], int]
+
 _COUNTS_IN_MEMORY = 2_000_000
+_own_bytes: Size = attrgetter("nbytes")
 
 
-def slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The same values in the same order, in arrays of about ``limit`` bytes. A value is never cut."""
+def slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES, size: Size = _own_bytes) -> Iterator[pa.Array]:
+    """The same values in the same order, in arrays whose ``size`` is about ``limit``. A value is never cut."""
     for batch in batches:
-        if len(batch) <= 1 or batch.nbytes <= limit * 1.5:
+        parts = min(len(batch), round(size(batch) / limit))
+        if parts <= 1:
             yield batch
-            continue
-        bounds = np.linspace(0, len(batch), min(len(batch), -(-batch.nbytes // limit)) + 1).astype(int)
-        yield from slices((batch[start:end] for start, end in pairwise(bounds)), limit)
+        else:
+            bounds = np.linspace(0, len(batch), parts + 1).astype(int)
+            yield from slices((batch[start:end] for start, end in pairwise(bounds)), limit, size)
 
 
-def per_slice(function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int = SLICE_BYTES) -> Column:
+def per_slice(function: Callable[[pa.Array], pa.Array], values: Column, result: str, size: Size = _own_bytes) -> Column:
     """Apply an Arrow function, which gives one value of type ``result`` for each that it gets, to a column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, slices(batches, limit))
+        return map(function, slices(batches, size=size))
 
     # This keeps the optimizer from copying the call into each filter and projection that uses its result.
     return F.arrow_udf(apply, result).asNondeterministic()(values)

@@ -1,26 +1,54 @@
 """The corpus operators on a data folder with the tables ``documents``, ``benchmark``, ``labels`` and ``pages``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnfold.llm.cross_entropy import cross_entropy_difference
 from turnfold.llm.decontamination import benchmark_matches, contamination
 from turnfold.llm.expressions import joined_digest
+from turnfold.llm.license_scan import scan_licenses
+from turnfold.llm.perplexity import classify_by_perplexity, train_quality_model, trusted_documents
+from turnfold.llm.piece_encoding import decode, encode_documents
+from turnfold.llm.piece_model import load_piece_model
 from turnfold.llm.quality_rules import judge_quality
+from turnfold.llm.reply_trees import DEFAULT_TEMPLATE, format_conversations, reply_chains
+from turnfold.llm.secret_scan import FORM_KINDS, scan_secrets
 from turnfold.llm.simhash import simhash_groups
+from turnfold.llm.web_archive import archive_pages, read_pages
 from turnfold.sources.data_folder import read_table
+from turnfold.workspace import scratch_folder
 
+# The quality model is fitted on this many labelled documents at most.
+MAX_TRUSTED_DOCUMENTS = 3_000
 
-def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, and whether the fixed rules and those of its language and source keep it."""
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+# The licences whose mentions the licence report counts one by one.
+BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
-def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint and the least id in its group of near duplicates."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format every conversation, and sum up the turns and the trained text that can be read back from the result."""
+    read_back = format_conversations(reply_chains(turns)).select(
+        F.col("tree_id").alias("conv_id"),
+        DEFAULT_TEMPLATE.read_turns(F.col("text")).alias("turns"),
+        F.array_join(DEFAULT_TEMPLATE.read_trained_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        _count(F.col("turns")).alias("n_turns"),
+        joined_digest(lines).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str, max_trusted: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
+    """Each document's perplexity under a model of ``max_trusted`` good documents, judged within its language."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"), max_trusted)
+    return classify_by_perplexity(docs, train_quality_model(trusted))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +58,92 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("items").cast("long").alias("n_items"),
+        _count(F.col("items")).alias("n_items"),
         joined_digest(F.sort_array(F.col("items").cast("array<string>")), ",").alias("items_sha256"),
         "contaminated",
-        F.size("near_items").cast("long").alias("n_near_items"),
+        _count(F.col("near_items")).alias("n_near_items"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of the secrets in each document, with counts and a digest of those that their form gives away."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[_count(of_kind(kind)).alias(f"n_{kind}") for kind in FORM_KINDS],
+        joined_digest(listed(of_kind(*FORM_KINDS)), ",").alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+        F.array_max("spans.guess_bits").alias("most_guess_bits"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and give the size and digest of the payload that the archive holds for each."""
+    archive = scratch_folder(spark, "archive")
+    archive_pages(read_table(spark, data_dir, "pages"), archive)
+    measures = F.expr("struct(bigint(length(payload)) AS payload_bytes, sha2(payload, 256) AS payload_digest)")
+    pages = read_pages(spark, archive, measures)
+    return pages.selectExpr("bigint(page_id) AS page_id", "content.*", "record_type", "bigint(refers_to) AS refers_to")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names and the terms that follow, with the places of the four commonest."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("base", F.filter("findings", lambda found: found["phrase"].isin(*BASE_NOTICES))).select(
+        "doc_id",
+        "n_words",
+        _count(F.col("base")).alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "expression",
+        "terms",
+    )
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and the least id in its group of near duplicates."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them restores its text."""
+    return encode_and_verify(read_table(spark, data_dir, "documents"), model_path)
+
+
+def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Each ``doc_id`` with its ``ids``, ``n_tokens``, the digest of the decoded text and the verdict ``round_trip``."""
+    model = load_piece_model(model_path)
+    return encode_documents(docs, model).withColumn("decoded", decode(F.col("ids"), model)).select(
+        "doc_id",
+        "ids",
+        _count(F.col("ids")).alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.xxhash64("decoded") == F.col("text_digest")).alias("round_trip"),
     )
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cross-entropy difference between all documents labelled good and the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return cross_entropy_difference(docs, trusted_documents(docs, read_table(spark, data_dir, "labels")))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the fixed rules and those of its language and source keep it."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", broken)
+
+
+def _count(items: Column) -> Column:
+    return F.size(items).cast("long")

@@ -64,8 +64,7 @@ _SPAN_FIELDS = {
 
 def guessing_dictionary(docs: DataFrame, min_share: float = 1e-5) -> Vocabulary:
     """The common words of the documents that cannot hold a secret. A much copied secret never becomes a word."""
-    suspect = per_slice(lambda texts: pc.match_substring_regex(texts, _SCREEN), whole_text(), "boolean")
-    return learn_vocabulary(docs.select("text").where(~suspect), min_share)
+    return learn_vocabulary(docs, min_share, unless=_SCREEN)
 
 
 def secret_spans(text: Column, dictionary: Vocabulary, min_bits: float = MIN_GUESS_BITS) -> Column:

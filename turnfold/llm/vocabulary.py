@@ -35,9 +35,16 @@ def tokens_of(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(parts.offsets, pc.ascii_rtrim_whitespace(parts.values))
 
 
-def learn_vocabulary(docs: DataFrame, min_share: float) -> Vocabulary:
-    """The tokens that occur twice or more and make up ``min_share`` of all. There are ``1 / min_share`` at most."""
-    counts = materialize(count_items(docs.select(whole_text()), lambda texts: tokens_of(texts).values, "string"))
+def learn_vocabulary(docs: DataFrame, min_share: float, unless: str | None = None) -> Vocabulary:
+    """The tokens that occur twice or more and make up ``min_share`` of all. There are ``1 / min_share`` at most.
+
+    Texts in which the RE2 pattern ``unless`` is found are not counted.
+    """
+
+    def counted(texts: pa.Array) -> pa.Array:
+        return tokens_of(texts.filter(pc.invert(pc.match_substring_regex(texts, unless))) if unless else texts).values
+
+    counts = materialize(count_items(docs.select(whole_text()), counted, "string"))
     tokens, types = counts.agg(F.sum("count"), F.count("*")).first()
     is_common = (F.col("count") >= max(2, (tokens or 0) * min_share)) & (F.octet_length("item") <= LONGEST_WORD_BYTES)
     words = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("item", "ascending")])["item"]

@@ -67,18 +67,17 @@ def quality_sketches(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 
 def adaptive_limits(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, spreads: float = 3.0, prior_docs: int = 50
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, spreads: float = 3.0, min_docs: int = 30
 ) -> DataFrame:
     """For each ``group``, a map of ``limits`` from a rule's name to its ``low`` and ``high`` fence.
 
-    A fence lies ``spreads`` interquartile ranges beyond a quartile. A group's quartiles are blended with those of its
-    whole language, which count as ``prior_docs`` documents, so a source of three junk pages does not set its own norm.
+    A fence lies ``spreads`` interquartile ranges beyond a quartile. A group with fewer than ``min_docs`` different
+    texts takes the quartiles of its whole language, so that a source of three junk pages does not set its own norm.
     """
     sketches = materialize(sketches).withColumn("language", F.struct("group.lang"))
     own = quantiles(sketches, ["group", "language", "rule"], {"q1": 0.25, "q3": 0.75})
     prior = quantiles(sketches, ["language", "rule"], {"prior_q1": 0.25, "prior_q3": 0.75}).drop("weight")
-    trust = F.col("weight") / (F.col("weight") + prior_docs)
-    q1, q3 = (trust * F.col(name) + (1 - trust) * F.col(f"prior_{name}") for name in ("q1", "q3"))
+    q1, q3 = (F.expr(f"if(weight >= {min_docs}, {name}, prior_{name})") for name in ("q1", "q3"))
 
     def fences(rule: Rule) -> Column:
         reach = spreads * F.greatest(q3 - q1, F.lit(rule.least_spread))

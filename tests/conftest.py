@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.odd_tables import write_odd_tables
-from tests.support.session import TINY_SLICE_ROWS, local_session, setting
+from tests.support.session import TINY_SLICE_ROWS, local_session
 from turnfold.operators.skew import SLICE_ROWS_SETTING
+from turnfold.workspace import setting
 
 
 @pytest.fixture(scope="session")

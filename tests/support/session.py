@@ -1,11 +1,15 @@
 """The Spark session that the tests share."""
 
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnfold.workspace import setting
+
 # With slices this small, a group of forty rows counts as too large for one task.
 TINY_SLICE_ROWS = "20"
 
@@ -35,15 +39,27 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of its scans."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    spark.conf.set(name, value)
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every query that ran inside it."""
+    plans, queries = [], spark._jsparkSession.sharedState().statusStore()
+    label = uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
     try:
-        yield
+        with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.maxMetadataStringLength", "9999"):
+            yield plans
     finally:
-        spark.conf.unset(name)
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = queries.executionsList().takeRight(100)
+    plans += [run.physicalPlanDescription() for run in map(recent.apply, range(recent.size())) if run.description() == label]
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan, with the details of its scans."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+def scans_of(plans: list[str], field: str) -> int:
+    """How many scans in the plans read a field."""
+    return sum(len(re.findall(rf"^ReadSchema: .*\b{field}:", plan, re.MULTILINE)) for plan in plans)

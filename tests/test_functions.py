@@ -1,21 +1,34 @@
 """Column expressions at their edges. All texts and contacts are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import at
-from turnfold.functions import contacts, csv_records, text, times
+from turnfold.functions import contacts, csv_records, json_values, text, times
 from turnfold.functions.columns import text_list
-from turnfold.functions.json_values import json_leaves, json_record
+from turnfold.functions.json_values import with_json_leaves, with_json_record
 from turnfold.schema import BIGINT, TEXT, record
 from turnfold.sources.small_tables import local_table
 
 
-def assert_maps(spark, function, cases, data_type=TEXT):
-    rows = local_table(spark, [(value,) for value in cases], record(value=data_type))
+def assert_maps(spark, function, cases, data_type=TEXT, prepare=lambda rows: rows):
+    rows = prepare(local_table(spark, [(value,) for value in cases], record(value=data_type)))
     results = rows.select("value", function("value").alias("result")).toArrow().to_pylist()
     assert {row["value"]: row["result"] for row in results} == cases
 
 
+def assert_reads_records(spark, cases, loose=None):
+    def read(rows):
+        return with_json_record(rows, "value", record("a", b=record("c")), "read", loose)
+
+    assert_maps(spark, lambda _: F.col("read"), cases, prepare=read)
+
+
+def assert_finds_leaves(spark, cases):
+    described = F.expr("sort_array(nvl(transform(leaves, it -> concat_ws(' ', it.path, it.kind, it.value)), array()))")
+    assert_maps(spark, lambda _: described, cases, prepare=lambda rows: with_json_leaves(rows, "value", "leaves", "p"))
+
+
 def test_durations_neither_wrap_nor_lose_digits(spark):
     cases = {0: "00:00:00", 59: "00:00:59", 3600: "01:00:00", 90_061: "25:01:01", 360_000: "100:00:00", None: None}
     assert_maps(spark, times.format_duration, cases, BIGINT)
@@ -85,7 +98,7 @@ def test_only_one_standard_json_object_is_a_record(spark):
         '{"a": [{"Tipo": "Casa"}]}': {"a": '[{"Tipo":"Casa"}]', "b": None},
         '{"a": "\\ud83d"}': {"a": "?", "b": None},
     }
-    assert_maps(spark, lambda value: json_record(value, record("a", b=record("c"))), dict.fromkeys(broken) | sound)
+    assert_reads_records(spark, dict.fromkeys(broken) | sound)
 
 
 def test_json_leaves_reach_any_depth(spark):
@@ -96,9 +109,36 @@ def test_json_leaves_reach_any_depth(spark):
         '{"P": {"a": 1}, "p": "text"}': [],
         "{": [],
     }
+    assert_finds_leaves(spark, cases)
+
+
+def test_json_numbers_and_nesting_of_any_size_survive(spark):
+    numbers = ["5215512345678901234.5", "1e-999", "1e999", "7" * 5000]
+    lists = ["[1e999,0.10]", "[" * 100_000 + "]" * 100_000]
+    assert_reads_records(spark, {f'{{"a": {value}}}': {"a": value, "b": None} for value in numbers + lists})
+    kinds = dict.fromkeys(numbers, "number") | dict.fromkeys(lists, "array")
+    assert_finds_leaves(spark, {f'{{"p": {{"a": {value}}}}}': [f"a {kind} {value}"] for value, kind in kinds.items()})
+
+
+def test_text_after_the_object_cannot_pass_for_its_end(spark):
+    broken = ['{"a": "1", "p": {"a": 1}}' + rest for rest in (", {}", "]}", ', {}], "x": [{}', " {}", ",")]
+    assert_reads_records(spark, dict.fromkeys([*broken, "null", '"a"', "[]", " "]))
+    assert_finds_leaves(spark, {value: [] for value in [*broken, "null", '"a"', "[]", " "]})
+
+
+def test_ordinary_json_never_enters_python(spark, monkeypatch):
+    def refusing(read):
+        return lambda value, *rest: read(F.when(value.isNotNull(), F.raise_error(value)).cast("string"), *rest)
+
+    for name in ("exact_record", "exact_leaves"):
+        monkeypatch.setattr(json_values, name, refusing(getattr(json_values, name)))
+    ordinary = '{"a": ["x", 55], "b": {"c": "10:00:00.5 \\"Sí\\"\\n"}, "newKey": 0.5, "p": {"q": {"r": 0.5}}}'
+    assert_reads_records(spark, {ordinary: {"a": '["x",55]', "b": {"c": '10:00:00.5 "Sí"\n'}}})
+    assert_finds_leaves(spark, {ordinary: ["q.r number 0.5"]})
+    with pytest.raises(Exception, match="recased"):
+        assert_reads_records(spark, {'{"A": "recased"}': None})
 
-    def described(value):
-        leaves = json_leaves(value, below="p")
-        return F.sort_array(F.transform(leaves, lambda leaf: F.concat_ws(" ", leaf.path, leaf.kind, leaf.value)))
 
-    assert_maps(spark, described, cases)
+def test_a_loose_member_may_be_a_string_and_repeat_its_name(spark):
+    spellings = ['{"b": "{\\"C\\": \\"x\\"}"}', '{"b": {"b.c": "x"}}', '{"b": {"b": {"c": "x"}}}', '{"b": {"c": "x"}}']
+    assert_reads_records(spark, {spelling: {"a": None, "b": {"c": "x"}} for spelling in spellings}, loose="b")

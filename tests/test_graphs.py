@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support.session import setting
 from turnfold.operators.components import connected_components
 from turnfold.operators.markov import reach_probability
 from turnfold.operators.sequences import condense, frequent_patterns, weighted_sequences
@@ -16,6 +15,7 @@ from turnfold.operators.skew import SLICE_ROWS_SETTING
 from turnfold.operators.timeline import Timeline
 from turnfold.schema import BIGINT, TEXT, record
 from turnfold.sources.small_tables import local_table
+from turnfold.workspace import setting
 
 
 def groups_of(components):
@@ -43,22 +43,29 @@ def test_chains_stars_and_pairs_are_found_whole(spark, slice_rows):
         assert groups_of(connected_components(table)) == sorted(map(sorted, [chain, star, *pairs, ["alone"]]))
 
 
-@pytest.mark.parametrize("max_direct", [100, 2])
-def test_reach_probabilities_count_loops_of_any_length(spark, max_direct):
+def test_reach_probabilities_count_loops_of_any_length(spark):
     moves = [("a", "b", 1), ("a", "goal", 9), ("a", None, 10), ("b", "a", 1), ("b", "c", 9), ("c", "d", 5)]
     moves += [("d", "c", 4), ("d", None, 1), ("goal", "c", 9)]
     table = local_table(spark, moves, record("state", "following", times=BIGINT))
-    result = {state: rest for state, *rest in reach_probability(table, "goal", max_direct, tolerance=1e-7).collect()}
+    result = {state: rest for state, *rest in reach_probability(table, "goal").collect()}
     from_a = 0.45 / (1 - 0.05 * 0.1)
     assert result == {
-        "a": [20, pytest.approx(from_a, abs=1e-7)],
-        "b": [10, pytest.approx(from_a / 10, abs=1e-7)],
+        "a": [20, pytest.approx(from_a, abs=1e-12)],
+        "b": [10, pytest.approx(from_a / 10, abs=1e-12)],
         "c": [5, 0],
         "d": [5, 0],
         "goal": [9, 1],
     }
 
 
+def test_a_slowly_leaking_loop_among_many_moves_is_followed_to_its_end(spark):
+    moves = [("a", "b", 1000), ("b", "a", 999), ("b", "goal", 1), ("x", "y", 1), ("y", "x", 1)]
+    moves += [(f"start-{number}", following, 1) for number in range(2600) for following in ("a", "x")]
+    result = reach_probability(local_table(spark, moves, record("state", "following", times=BIGINT)), "goal")
+    chances = dict(result.drop("visits").collect())
+    assert [chances[state] for state in ("a", "start-7", "x")] == [pytest.approx(1), pytest.approx(0.5), 0]
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from("aaabbcd"), max_size=60), st.integers(1, 5))
 def test_condensing_keeps_exactly_the_short_subsequences(items, max_length):

@@ -13,10 +13,13 @@ from turnfold.ingest.lines import ingest_lines
 from turnfold.ingest.staged_files import load_staged_records
 from turnfold.ingest.wide_table import WideTable
 from turnfold.schema import LOG_SCHEMA, TARGET_COLUMNS, TIME_COLUMNS
+from turnfold.sessions.summaries import session_times
 from turnfold.sources.data_folder import read_table
-from turnfold.sources.log_lines import LINE_SCHEMA
+from turnfold.sources.log_lines import LINE_SCHEMA, read_log_files
+from turnfold.sources.logs import log_turns
 from turnfold.sources.small_tables import local_table
 from turnfold.sources.tables import FileTable
+from turnfold.workspace import setting
 
 
 def lines_of(spark, *documents, first_id=0):
@@ -91,15 +94,43 @@ def test_the_wide_table_gains_typed_columns_without_rewriting_files(spark, tmp_p
     assert records(quarantine.read(spark), "json_text") == [("{broken",)]
 
 
-def test_values_without_a_column_are_kept_aside(spark, tmp_path):
-    table = WideTable(str(tmp_path / "wide"), max_columns=1)
-    table.append(lines_of(spark, {"a": "1", "A": "2", "b": 3}, {"a": "4"}), FileTable(str(tmp_path / "quarantine")))
-    (first, others), second = records(table.read(spark), "a", "other_fields")
-    assert (first, second) == ("1", ("4", None))
-    assert json.loads(others) == [
-        {"path": "A", "kind": "string", "value": "2"},
-        {"path": "b", "kind": "number", "value": "3"},
-    ]
+def test_a_field_that_one_line_holds_twice_is_kept_aside(spark, tmp_path):
+    table, lines = WideTable(str(tmp_path / "wide")), lines_of(spark, {"a": "1", "A": "2", "b": 3}, {"a": "4"})
+    table.append(lines, FileTable(str(tmp_path / "quarantine")))
+    (first, number, others), second = records(table.read(spark), "a", "b", "other_fields")
+    assert (number, second) == (3, ("4", None, None))
+    assert {first, *[leaf["value"] for leaf in json.loads(others)]} == {"1", "2"}
+
+
+def test_every_field_gets_a_column_unless_the_batch_is_refused_whole(spark, tmp_path):
+    lines, quarantine = lines_of(spark, {f"f{n}": n for n in range(1001)}), FileTable(str(tmp_path / "quarantine"))
+    with pytest.raises(ValueError, match="more than 1000 columns"):
+        WideTable(str(tmp_path / "wide"), refuse_above=1000).append(lines, quarantine)
+    assert not list(tmp_path.iterdir())
+    table = WideTable(str(tmp_path / "wide"))
+    table.append(lines, quarantine)
+    (row,) = table.read(spark).collect()
+    assert [row[f"f{n}"] for n in range(1001)] == list(range(1001))
+
+
+def test_line_ids_are_stable_consecutive_and_differ_between_files(spark, tmp_path):
+    (tmp_path / "a.json").write_text("".join(f"line {number:04}\n" for number in range(300)))
+    (tmp_path / "b.json").write_text("line 0000\nline 0000\n")
+    whole = records(read_log_files(spark, str(tmp_path)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        assert records(read_log_files(spark, str(tmp_path))) == whole
+    assert len({line_id for line_id, _, _ in whole}) == 302
+    assert len({line_id - int(text[5:]) for line_id, name, text in whole if name.endswith("a.json")}) == 1
+
+
+def test_a_second_ingest_is_not_taken_for_a_copy_of_the_first(spark, tmp_path):
+    logs, export = FileTable(str(tmp_path / "logs")), tmp_path / "export.json"
+    for hour in (10, 11):
+        payload = {"session_attributes": {"sessionid": "s"}}
+        entries = [{"timestamp": f"2024-01-15T{hour}:0{minute}:00Z", "jsonPayload": payload} for minute in (0, 1)]
+        export.write_text("\n".join(map(json.dumps, entries)))
+        ingest_lines(read_log_files(spark, str(export)), logs, FileTable(str(tmp_path / "quarantine")))
+    assert records(session_times(log_turns(logs.read(spark))), "turns") == [(4,)]
 
 
 def test_the_wide_table_holds_every_value_of_every_batch(spark, sample_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_table
 from tests.support.rows import at, logs_of, records, turn
+from tests.support.session import executed_plans, scans_of
 from turnfold.plans import upkeep
 from turnfold.plans.backfill import backfill
 from turnfold.plans.loads import daily_load, reload_days, upsert_sessions
@@ -60,7 +61,7 @@ def test_each_daily_load_appends_its_own_batch(spark, source, tmp_path, caplog):
     target = FileTable(str(tmp_path / "target"))
     with caplog.at_level(logging.INFO, "turnfold"):
         results = [daily_load(spark, source, str(tmp_path / "staging"), target, SECOND) for _ in range(2)]
-    assert [result.status for result in results] == ["loaded"] * 2
+    assert [(result.status, result.sessions) for result in results] == [("loaded", 2)] * 2
     assert results[0].staged_at != results[1].staged_at
     assert records(target.read(spark), "sessionid") == [("",), ("",), ("a",), ("a",)]
     assert "2024-01-15: loaded" in caplog.text and "5550000001" not in caplog.text
@@ -125,13 +126,40 @@ def test_a_reversed_range_is_refused(spark, source, tmp_path):
 
 def test_merging_again_changes_only_the_action(spark, source, target):
     report = report_rows(log_turns(source.read(spark)))
-    first = upsert_sessions(report, target).toArrow()
-    second = upsert_sessions(report.where(F.col("load_date") == SECOND), target).toArrow()
+    first = upsert_sessions(report, target).marked(target.read(spark)).toArrow()
+    second = upsert_sessions(report.where(F.col("load_date") == SECOND), target).marked(target.read(spark)).toArrow()
     assert Counter(first["action"].to_pylist()) == {"kept": 4, "inserted": 3, "updated": 1}
     assert Counter(second["action"].to_pylist()) == {"kept": 6, "updated": 2}
     assert_same_table(first.drop_columns("action"), second.drop_columns("action"))
 
 
+def test_a_merge_reads_the_logs_once_and_leaves_one_schema(spark, source, target):
+    with executed_plans(spark) as plans:
+        merge = upsert_sessions(report_rows(log_turns(source.read(spark))), target)
+    assert scans_of(plans, "session_attributes") == 1
+    assert (merge.inserted, merge.updated) == (3, 1)
+    assert spark.read.parquet(target.path, mergeSchema=True).columns == target.schema.names
+
+
+def test_every_repeatable_load_fills_a_catalog_table_and_counts_its_rows(spark, source, target, tmp_path):
+    named = dated_target("table:repeatable_loads")
+    assert named.append(target.read(spark)) == 6
+    untouched = named.read(spark, [FIRST, EMPTY, None]).toArrow()
+    assert [reload_days(spark, source, SECOND, LAST, named) for _ in range(2)] == [3, 3]
+    assert reload_days(spark, source, EMPTY, EMPTY, named) == 0
+    assert_same_table(named.read(spark, [FIRST, EMPTY, None]), untouched)
+    backfill(spark, source, SECOND, LAST, named, str(tmp_path / "ledger"))
+    merge = upsert_sessions(report_rows(log_turns(source.read(spark))), named)
+    assert (merge.inserted, merge.updated, spark.table("repeatable_loads").count()) == (1, 3, 7)
+
+
+def test_days_are_not_replaced_in_a_table_that_is_not_stored_by_day(spark, source, target):
+    target.read(spark).write.saveAsTable("not_by_day")
+    with pytest.raises(ValueError, match="not partitioned by load_date"):
+        reload_days(spark, source, SECOND, LAST, dated_target("table:not_by_day"))
+    assert spark.table("not_by_day").count() == 6
+
+
 def test_a_merge_that_fails_halfway_through_its_swap_loses_no_row(spark, source, target, monkeypatch):
     overwrite = PartitionedTable._overwrite
 
@@ -143,7 +171,7 @@ def test_a_merge_that_fails_halfway_through_its_swap_loses_no_row(spark, source,
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(PartitionedTable, "_overwrite", lose_rows_then_fail)
         upsert_sessions(report, target)
-    merged = upsert_sessions(report, target)
+    merged = upsert_sessions(report, target).marked(target.read(spark))
     assert merged.count() == 8
     assert records(merged.where(F.col("load_date") == SECOND), "sessionid") == [(None,), ("",), ("a",)]
 

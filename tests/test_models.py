@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -16,13 +18,14 @@ from turnfold.models.forecast import forecast_week
 from turnfold.models.intents import suggest_intents, train_intent_model
 from turnfold.models.segments import TRAITS, segment_sessions
 from turnfold.models.topics import FAMILIAR, fallback_topics
-from turnfold.models.transfer_risk import score_risk
+from turnfold.models.transfer_risk import score_risk, train_risk_model
 from turnfold.operators.ranking import top_per_group
-from turnfold.schema import FALLBACK_INTENT, SESSION_KEYS, TURN_ORDER
+from turnfold.schema import FALLBACK_INTENT, SESSION_KEYS, TRANSFER_INTENT, TURN_ORDER
 from turnfold.sources.data_folder import read_entries, read_table, read_turns
 from turnfold.sources.logs import log_entries, log_turns
 
 IS_RECENT = f"load_date >= DATE '{queries.CUTOFF}'"
+MADE_UP_WORDS = list(map("".join, product(ascii_lowercase, repeat=3)))
 
 
 def test_the_saved_intent_model_is_accurate_on_later_days(spark, sample_dir, tmp_path):
@@ -48,6 +51,24 @@ def test_intents_are_suggested_from_one_label_but_not_from_none(spark, tmp_path)
     assert records(untrained, "predicted_intent", "confidence") == [(None, None)] * 2
 
 
+def test_the_rarest_of_thousands_of_intents_is_learnt_too(spark, tmp_path):
+    said = [*MADE_UP_WORDS[:2000] * 2, "zzzz yyyy xxxx"]
+    turns = [turn(number, "10:00:00", intent_name=words, inputTranscript=words) for number, words in enumerate(said)]
+    entries = log_entries(logs_of(spark, turns))
+    model = train_intent_model(entries, str(tmp_path / "model"), features=256)
+    assert records(suggest_intents(entries.where("row_id = 4000"), model), "predicted_intent") == [(said[-1],)]
+
+
+def test_a_telling_clue_counts_among_thousands_of_commoner_ones(spark, tmp_path):
+    chatter = " ".join(MADE_UP_WORDS[:4200])
+    turns = [turn(n, "10:00:00", f"calm-{n}", inputTranscript=f"{chatter} {MADE_UP_WORDS[-n]}") for n in range(1, 30)]
+    turns += [turn(100 + n, "10:00:00", f"{name}-{n}", intent_name=name) for n, name in enumerate(["saldo", "queja"] * 20)]
+    turns += [turn(200 + n, "10:01:00", f"queja-{n}", intent_name=TRANSFER_INTENT) for n in range(1, 40, 2)]
+    logs = log_turns(logs_of(spark, turns))
+    risks = dict(score_risk(logs, train_risk_model(logs, str(tmp_path / "model"))).select("sessionid", "risk").collect())
+    assert risks["queja-1"] > risks["saldo-0"] + 0.05
+
+
 def test_the_saved_risk_model_ranks_and_is_calibrated_and_sees_only_first_turns(spark, large_dir, tmp_path):
     path = str(tmp_path / "model")
     rated = queries.learn_transfer_risk(spark, large_dir, model_path=path).toArrow()

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_table
 from tests.support.rows import logs_of, records, turn
-from tests.support.session import plan_of
+from tests.support.session import executed_plans, plan_of, scans_of
 from turnfold.plans.loads import report_between
 from turnfold.schema import REPORT_SCHEMA
 from turnfold.sessions.report import report_rows, session_report
 from turnfold.sessions.summaries import session_times
+from turnfold.sessions.turns import rank_turns
 from turnfold.sources.data_folder import read_table, read_turns
 from turnfold.sources.tables import FileTable
 
@@ -161,6 +162,28 @@ def test_the_report_takes_one_scan_and_one_shuffle(spark, sample_dir):
     assert not [step for step in steps if re.search("Python|Join|Window", step)]
 
 
+def test_transcripts_are_read_once_although_a_session_is_heavy(spark, odd_dir, tiny_slices):
+    for job in (report_rows, rank_turns):
+        with executed_plans(spark) as plans:
+            job(read_turns(spark, odd_dir)).toArrow()
+        assert scans_of(plans, "sessionid") > 1
+        assert scans_of(plans, "conversation_log") == 1
+
+
+def test_records_held_as_json_text_give_the_same_report(spark, odd_dir):
+    logs = read_table(spark, odd_dir, "bot_logs")
+    as_text = logs.withColumns({name: F.to_json(name) for name in ("resource", "jsonPayload")})
+    assert_same_table(session_report(as_text), session_report(logs))
+
+
+def test_the_payloads_own_name_can_be_stripped_from_its_keys(spark):
+    payload = "named_struct('jsonPayload.session_attributes', named_struct('sessionid', 's'), 'slot_type', 'date')"
+    logs = logs_of(spark, [turn(1, "10:00:00")])
+    for form in (payload, f"to_json({payload})"):
+        (session,) = session_report(logs.withColumn("jsonPayload", F.expr(form)), strip_prefix=True).collect()
+        assert (session.sessionid, session.transacciondurantellamada) == ("s", "transactional")
+
+
 def test_a_day_filter_reaches_the_scan(spark, sample_dir):
     day = date(2024, 1, 15)
     plan = plan_of(report_between(read_table(spark, sample_dir, "bot_logs"), day, day))

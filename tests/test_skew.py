@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_table
 from tests.support.rows import records
-from tests.support.session import plan_of, setting
+from tests.support.session import plan_of
 from turnfold.operators import skew
 from turnfold.operators.figures import block_summaries, entry_count, least, row_count, summarize, tally, tally_summaries
-from turnfold.operators.joins import likely_matches, salted_join
+from turnfold.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, salted_join
 from turnfold.operators.ranking import numbered, top_per_group
 from turnfold.operators.timeline import (
     Timeline,
@@ -25,6 +25,7 @@ from turnfold.operators.timeline import (
 )
 from turnfold.schema import BIGINT, record
 from turnfold.sources.small_tables import local_table
+from turnfold.workspace import setting
 
 
 @pytest.fixture
@@ -108,9 +109,19 @@ def test_a_salted_join_spreads_a_heavy_key_over_tasks(spark, tiny_slices):
     assert len({row.task for row in joined if row.key == 0}) >= 4
 
 
-def test_the_sieve_keeps_every_match_and_few_others(spark):
-    kept = {row.id for row in likely_matches(spark.range(200_000), spark.range(0, 200_000, 20), ["id"]).collect()}
-    assert kept >= set(range(0, 200_000, 20)) and len(kept) < 10_100
+def test_millions_of_copies_in_a_tiny_file_are_heavy(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("'same' AS key").write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert sum(file.stat().st_size for file in (tmp_path / "copies").iterdir()) < 100_000
+    assert not skew.fits_one_task(copies)
+    assert skew.heavy_groups(copies, ["key"]).count() == 1
+
+
+def test_a_broadcast_is_judged_by_its_uncompressed_bytes(spark):
+    table = spark.range(10).selectExpr("id", "array(struct(repeat('a', 1000), NULL)) AS nested", "map(1, 2) AS pairs")
+    with setting(spark, BROADCAST_BYTES_SETTING, "10000"):
+        assert not fits_broadcast(table)
+        assert fits_broadcast(table.limit(8)) and fits_broadcast(table.limit(0))
 
 
 def test_a_tally_counts_each_entry_once(rows):

@@ -1,6 +1,8 @@
 """The streaming jobs under disorder, redelivery and failures. The single turns are made up for the tests."""
 
+import json
 import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,15 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_table, defined
 from tests.support.rows import at, logs_of, records, turn
-from turnfold.schema import FALLBACK_INTENT, TRANSFER_INTENT
+from turnfold.schema import CONTACT_FIELDS, FALLBACK_INTENT, TRANSFER_INTENT
 from turnfold.sources.data_folder import read_table
 from turnfold.sources.target import dated_target
-from turnfold.streaming import loads, profiles
+from turnfold.streaming import loads, profiles, warehouse
 from turnfold.streaming.feed import Feed
 from turnfold.streaming.live_tables import FallbackAlerts, HourlyTraffic, SessionState, TransferContext
 
 JOBS = {
-    "incremental_load": (loads.incremental_load, lambda spark, path: dated_target(path).read(spark)),
+    "incremental_load": (warehouse.incremental_load, lambda spark, path: dated_target(path).read(spark)),
     "stream_unique_entries": (
         loads.keep_unique_entries,
         lambda spark, path: loads.unique_entries_table(path).read(spark),
@@ -79,10 +81,10 @@ def test_disorder_redelivery_failure_and_compaction_do_not_change_the_result(spa
 def test_a_late_entry_revises_only_its_own_day(spark, feed, output):
     feed = replace(feed, format="json")
     deliver(logs_of(spark, [turn(1, "2023-01-15T10:00:00"), turn(2, "2024-01-15T10:00:00")]), feed)
-    loads.incremental_load(spark, feed, output)
+    warehouse.incremental_load(spark, feed, output)
     other_day = sorted(Path(output, "load_date=2024-01-15").iterdir())
     deliver(logs_of(spark, [turn(3, "2023-01-15T09:00:00", intent_name="saldo")]), feed)
-    loads.incremental_load(spark, feed, output)
+    warehouse.incremental_load(spark, feed, output)
     assert records(dated_target(output).read(spark), "timestamp", "motivoinicial") == [
         ("2023-01-15 09:00:00.000000", "saldo"),
         ("2024-01-15 10:00:00.000000", None),
@@ -105,6 +107,80 @@ def test_a_late_file_with_an_old_date_is_read_and_a_row_without_an_id_is_refused
         loads.keep_unique_entries(spark, feed, output)
 
 
+def test_the_load_remembers_one_transcript_per_session_and_no_contact(spark, feed):
+    talk = [turn(n, f"10:00:0{n}", conversation_log="x" * n, telefono="5550000001") for n in range(5)]
+    deliver(logs_of(spark, [*talk, turn(5, "11:00:00", "other")]), feed)
+    with pytest.raises(StreamingQueryException, match="the job was lost"):
+        warehouse.incremental_load(spark, FailingFeed(feed.source, feed.checkpoint), "table:streamed_sessions")
+    remembered = spark.read.parquet(f"{feed.checkpoint}/turns").toArrow()
+    warehouse.incremental_load(spark, feed, "table:streamed_sessions")
+    assert spark.read.parquet(f"{feed.checkpoint}/turns").count() == remembered.num_rows
+    assert len(remembered["transcript"].drop_null()) == spark.table("streamed_sessions").count() == 2
+    assert not set(CONTACT_FIELDS) & set(remembered.column_names)
+
+
+@pytest.mark.parametrize("job", [warehouse.incremental_load, warehouse.load_files])
+def test_logs_without_ids_and_with_a_text_payload_are_loaded(spark, feed, output, job):
+    logs = logs_of(spark, [turn(1, "10:00:00", intent_name="saldo"), *[turn(2, "10:00:05")] * 2])
+    deliver(logs.selectExpr("timestamp", "resource", "to_json(jsonPayload) AS jsonPayload"), feed)
+    job(spark, feed, output)
+    (session,) = spark.read.parquet(output).collect()
+    assert (session.motivoinicial, session.asDict().get("turns", 2)) == ("saldo", 2)
+
+
+def line(insert_id, second, payload):
+    return json.dumps({"insertId": insert_id, "timestamp": f"2024-01-15T10:00:0{second}Z", "jsonPayload": payload})
+
+
+def land(feed, name, *lines):
+    Path(feed.source).mkdir(exist_ok=True)
+    Path(feed.source, name).write_text("".join(f"{text}\n" for text in lines))
+
+
+def test_raw_files_are_ingested_once_across_a_restart(spark, feed, output):
+    feed = replace(feed, format="text")
+    land(feed, "10.json", line("a", 0, {}), line("a", 0, {}), "{broken")
+    with pytest.raises(StreamingQueryException, match="the job was lost"):
+        loads.ingest_log_files(spark, FailingFeed(feed.source, feed.checkpoint, "text"), output)
+    land(feed, "11.json", line("b", 1, {}), "{}")
+    loads.ingest_log_files(spark, feed, output)
+    assert records(loads.file_manifest(spark, output), "lines", "malformed", "accepted") == [(2, 0, 1), (3, 1, 2)]
+    assert loads.ingested_logs_table(output).read(spark).count() == 3
+    assert records(loads.quarantine_table(output).read(spark), "json_text") == [("{broken",), ("{}",)]
+
+
+def test_raw_files_reach_the_warehouse_with_row_counts(spark, feed):
+    def said(words):
+        return {"session_attributes": {"sessionid": "s", "inputtranscript": words}}
+
+    feed, first = replace(feed, format="text", compact_every=2), [line("b", 0, said("bbb")), "{broken"]
+    land(feed, "10.json", *first)
+    warehouse.load_files(spark, feed, "table:unattended")
+    land(feed, "10-again.json", *first)
+    prefixed = {"jsonPayload.session_attributes.sessionid": "s", "jsonPayload": {"slot_type": "date"}}
+    land(feed, "11.json", line("a", 0, json.dumps(said("aaa"))), line("c", 0, said("ccc")), line(None, 1, prefixed))
+    warehouse.load_files(spark, feed, "table:unattended")
+
+    sessions = warehouse.warehouse_table("table:unattended").read(spark)
+    assert records(sessions, "respuesta", "transacciondurantellamada", "turns") == [
+        (", user_say: aaa, bot_say: ", "transactional", 4)
+    ]
+    assert records(warehouse.delivery_report(feed).read(spark)) == [(0, 2, 1, 1), (1, 5, 1, 1)]
+    assert records(warehouse.rejects(feed).read(spark), "json_text", "reason") == [("{broken", "malformed")] * 2
+
+
+def test_a_clock_that_is_set_back_changes_nothing_and_old_days_are_compacted(spark, feed, output, monkeypatch):
+    sessions, feed = SessionState(), replace(feed, compact_every=3)
+    for number, day in enumerate(["2023-05-01", "2023-05-01", "2024-01-15"]):
+        monkeypatch.setattr(time, "time_ns", lambda now=time.time_ns() - 60 * 10**9: now)
+        deliver(logs_of(spark, [turn(number, f"{day}T10:00:00")]), feed)
+        sessions.maintain(spark, feed, output)
+    assert records(sessions.read(spark, output), "turns") == records(spark.read.parquet(f"{output}/rows"), "turns")
+    assert records(sessions.read(spark, output), "turns") == [(1,), (2,)]
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        sessions.maintain(spark, replace(feed, checkpoint=f"{feed.checkpoint}-new"), output)
+
+
 def test_later_entries_withdraw_an_alert(spark, feed, output):
     alerts, bot = FallbackAlerts(), {"configuration_name": "bot"}
     deliver(logs_of(spark, [turn(n, "23:50:00", intent_name=FALLBACK_INTENT, **bot) for n in range(3)]), feed)

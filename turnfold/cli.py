@@ -17,14 +17,16 @@ from turnfold.plans.loads import daily_load, reload_days, report_between, upsert
 from turnfold.sessions.report import session_report
 from turnfold.sources.log_lines import read_log_files
 from turnfold.sources.tables import CatalogTable, FileTable, Table
-from turnfold.sources.target import dated_target
+from turnfold.sources.target import CATALOG_PREFIX, dated_target
 from turnfold.streaming.feed import Feed
 from turnfold.streaming.live_tables import FallbackAlerts, HourlyTraffic, SessionState, TransferContext
-from turnfold.streaming.loads import incremental_load, ingest_log_files, keep_unique_entries
+from turnfold.streaming.loads import ingest_log_files, keep_unique_entries
 from turnfold.streaming.profiles import maintain_profiles
+from turnfold.streaming.warehouse import incremental_load, load_files
 
 STREAM_JOBS = {
     "load": incremental_load,
+    "files": load_files,
     "entries": keep_unique_entries,
     "lines": ingest_log_files,
     "sessions": SessionState().maintain,
@@ -59,28 +61,34 @@ def _run(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Store the full 28-column report of a log table."""
-    args.output.append(session_report(_source(args).read(_spark()), args.quarantine))
+    args.output.append(session_report(_source(args).read(_spark()), args.quarantine, args.strip_prefix))
 
 
 def _daily_load(args: argparse.Namespace) -> None:
     """Stage one day's report as CSV and append it to the target."""
     result = daily_load(_spark(), _source(args), args.staging_root, args.target, args.day)
-    print(f"{result.day}: {result.status}")
+    print(f"{result.day}: {result.status}, {result.sessions} sessions")
 
 
 def _reload(args: argparse.Namespace) -> None:
     """Replace a range of days in a target that is stored by day."""
-    reload_days(_spark(), _source(args), args.first_day, args.last_day, args.target)
+    sessions = reload_days(_spark(), _source(args), args.first_day, args.last_day, args.target)
+    print(f"{sessions} sessions written")
 
 
 def _upsert(args: argparse.Namespace) -> None:
     """Merge the sessions of a range of days into a target that is stored by day."""
-    upsert_sessions(report_between(_source(args).read(_spark()), args.first_day, args.last_day), args.target)
+    merge = upsert_sessions(report_between(_source(args).read(_spark()), args.first_day, args.last_day), args.target)
+    if args.actions:
+        args.actions.append(merge.actions)
+    print(f"{merge.inserted} sessions inserted, {merge.updated} updated")
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load a long range of days, going on where an earlier run stopped."""
-    backfill(_spark(), _source(args), args.first_day, args.last_day, args.target, args.ledger)
+    ledger = backfill(_spark(), _source(args), args.first_day, args.last_day, args.target, args.ledger)
+    for day in ledger.where(ledger["load_date"].between(args.first_day, args.last_day)).sort("load_date").collect():
+        print(f"{day.load_date}: {day.status}, {day.sessions} sessions")
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -90,7 +98,8 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have arrived in a folder."""
-    STREAM_JOBS[args.job](_spark(), Feed(args.source, args.checkpoint, args.format, args.interval), args.output)
+    file_format = args.format or ("text" if args.job in ("files", "lines") else "parquet")
+    STREAM_JOBS[args.job](_spark(), Feed(args.source, args.checkpoint, file_format, args.interval), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     days = argparse.ArgumentParser(add_help=False)
     days.add_argument("--first-day", required=True, type=date.fromisoformat)
     days.add_argument("--last-day", required=True, type=date.fromisoformat)
-    days.add_argument("--target", required=True, type=dated_target, metavar="PATH")
+    days.add_argument("--target", required=True, type=dated_target, metavar="TABLE")
 
     def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> Callable:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=shared)
@@ -120,12 +129,14 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("report", _report, source)
     argument("--output", required=True, **table)
     argument("--quarantine", help="takes the entries without a usable time", **table)
+    argument("--strip-prefix", action="store_true", help="also find fields whose keys repeat the payload's name")
     argument = command("daily-load", _daily_load, source)
     argument("--day", type=date.fromisoformat, help="today in UTC by default")
     argument("--staging-root", required=True)
     argument("--target", required=True, **table)
     command("reload", _reload, source, days)
-    command("upsert", _upsert, source, days)
+    argument = command("upsert", _upsert, source, days)
+    argument("--actions", help="takes the list of inserted and updated sessions", **table)
     argument = command("backfill", _backfill, source, days)
     argument("--ledger", required=True, metavar="PATH")
     argument = command("ingest", _ingest)
@@ -134,16 +145,17 @@ def _parser() -> argparse.ArgumentParser:
     argument("--quarantine", required=True, **table)
     argument = command("stream", _stream)
     argument("job", choices=STREAM_JOBS)
-    for name in ("--source", "--checkpoint", "--output"):
+    for name in ("--source", "--checkpoint"):
         argument(name, required=True, metavar="PATH")
-    argument("--format", default="parquet")
+    argument("--output", required=True, metavar="PATH", help="for load and files also table:NAME")
+    argument("--format", help="text for files and lines, else parquet")
     argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
     return parser
 
 
 def _table(name: str, file_format: str = "parquet", options: Sequence[str] = ()) -> Table:
-    if name.startswith("table:"):
-        return CatalogTable(name.removeprefix("table:"))
+    if name.startswith(CATALOG_PREFIX):
+        return CatalogTable(name.removeprefix(CATALOG_PREFIX))
     return FileTable(name, file_format, dict(option.split("=", 1) for option in options))
 
 

@@ -16,22 +16,25 @@ def names() -> set[str]:
 
 def sql(name: str) -> str:
     """The statement of this name together with all that it builds on."""
+    return expanded(f"-- uses: {name}\nSELECT * FROM {name}")
+
+
+def expanded(statement: str) -> str:
+    """Any statement without a ``WITH`` clause, behind all that it builds on."""
     steps: dict[str, str] = {}
-    _gather(name, name, steps)
+    _gather(statement, steps)
     tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
-
-
-def _gather(name: str, statement: str, steps: dict[str, str]) -> None:
-    if name in steps:
-        return
-    text = _files()[statement].read_text(encoding="utf-8")
-    for replaced, stand_in in re.findall(r"^-- with: (\w+) = (\w+)$", text, re.MULTILINE):
-        _gather(replaced, stand_in, steps)
-    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-        for used in line.split(", "):
-            _gather(used, used, steps)
-    steps[name] = text
+    return f"WITH {tables}\n{statement}"
+
+
+def _gather(statement: str, steps: dict[str, str]) -> None:
+    stand_ins = re.findall(r"^-- with: (\w+) = (\w+)$", statement, re.MULTILINE)
+    used = [name for line in re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE) for name in line.split(", ")]
+    for name, source in [*stand_ins, *zip(used, used, strict=True)]:
+        if name not in steps:
+            text = _files()[source].read_text(encoding="utf-8")
+            _gather(text, steps)
+            steps[name] = text
 
 
 @cache

@@ -1,119 +1,125 @@
-"""Expressions over JSON of unknown shape.
+"""Read JSON of unknown shape exactly, in the JVM wherever that is possible.
 
-Spark's own JSON functions match keys by case and overlook text after the first value. Working around that with
-higher-order functions is slower than an Arrow function that parses each text once.
+Spark's parsers match keys by case, pass long numbers through floats and limit the depth of nesting. So each text is
+parsed by Spark, and only one that Spark refuses, or that shows such an oddity, is handed to ``exact_json``.
 """
 
-import json
-import sys
-from collections.abc import Callable, Iterator
+import re
+import uuid
+from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from turnfold.functions.columns import ColumnOrName
-from turnfold.schema import record
+from turnfold.functions.exact_json import exact_leaves, exact_record
+from turnfold.schema import TEXT, record
 
-# Executors receive these functions with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Spark overlooks whatever follows the first value. So a text is parsed inside a list, before a mark that it cannot
+# know, and is one whole value only if that mark comes second.
+_MARK = f"end_{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", type(None): "null"}
+_OBJECT = "map<string, variant>"
+_LEVELS_IN_SPARK = 5
+_KINDS = {"STR": "string", "BIG": "number", "DEC": "number", "BOO": "boolean", "ARR": "array", "VOI": "null"}
 
 
-def json_record(text: ColumnOrName, layout: StructType) -> Column:
-    """A JSON object read against a layout of records and texts; null unless the text is exactly one object.
+def with_json_record(rows: DataFrame, text: str, layout: StructType, name: str, loose: str | None = None) -> DataFrame:
+    """Set column ``name`` to a text read against a layout of records and texts; null unless it is exactly one object.
 
-    Keys match without regard to case. A record is null where the JSON holds anything but an object, and a value
-    that is not a string counts as its compact JSON text.
+    Keys match without regard to case. A record is null where the JSON holds anything but an object, and a value that
+    is not a string counts as its compact JSON text. ``loose`` names a member, or else the object itself, whose fields
+    are matched by their dotted paths with that name removed. Such a member may also be a string that holds an object.
     """
-    members = _members_by_key(layout)
-    return per_document(text, lambda document: _fitted(document, members), layout)
-
-
-def json_leaves(text: ColumnOrName, below: str, with_values: bool = True) -> Column:
-    """Every non-object value under the member ``below`` of a JSON object, as ``path``, ``kind`` and ``value``.
-
-    Paths are dotted and keep their case. Lists are not opened, and of a repeated key the last counts.
+    parsed = F.from_json(_marked(text), record("refused", **{_MARK: ArrayType(record(*layout, _MARK))}), _STRICT)
+    listed = F.col(f"_parsed.{_MARK}")
+    is_whole = F.isnull("_parsed.refused") & F.get(listed, 1)[_MARK].isNotNull()
+    unusual = exact_record(F.when(~is_whole, F.make_valid_utf8(text)), layout, loose)
+    return (
+        rows.withColumn("_parsed", F.when(~F.col(text).rlike(_oddities(layout, loose)), parsed))
+        .withColumn(name, F.when(is_whole, listed[0].dropFields(_MARK)).otherwise(unusual))
+        .drop("_parsed")
+    )
+
+
+def with_json_leaves(rows: DataFrame, text: str, name: str, below: str | None = None) -> DataFrame:
+    """Set column ``name`` to every non-object value of a JSON object, or of its member ``below``.
+
+    A leaf has a dotted ``path`` that keeps its case, a ``kind`` and a ``value``: a string as it is, else compact JSON.
+    Lists are not opened, and of a repeated key the last counts. The column is null unless the text is one object.
     """
-
-    def leaves(document: object) -> list[tuple]:
-        root = document.get(below) if type(document) is dict else None
-        return [(path, KINDS[type(value)], as_json_text(value) if with_values else None) for path, value in walk(root)]
-
-    return per_document(text, leaves, ArrayType(record("path", "kind", "value")))
-
-
-def per_document(text: ColumnOrName, convert: Callable[[object], object], result: DataType) -> Column:
-    """Parse each text as standard JSON and convert it. ``convert`` gets ``None`` for a text that is not."""
-    arrow_type = to_arrow_type(result)
-
-    def read(texts: pa.Array) -> pa.Array:
-        values = list(_converted(texts, convert))
-        try:
-            return pa.array(values, arrow_type)
-        except UnicodeEncodeError:
-            return pa.array(_encodable(values), arrow_type)
-
-    # The optimizer would copy a deterministic function into every filter on its result.
-    return F.arrow_udf(read, result).asNondeterministic()(text)
-
-
-def walk(document: object) -> Iterator[tuple[str, object]]:
-    """The dotted path and the value of everything in a parsed object that is not itself an object."""
-    unopened = [("", document)] if type(document) is dict else []
-    for prefix, parent in unopened:
-        for key, value in parent.items():
-            if type(value) is dict:
-                unopened.append((f"{prefix}{key}.", value))
-            else:
-                yield prefix + key, value
-
-
-def as_json_text(value: object) -> str | None:
-    """A parsed string or null as it is, and any other value as compact JSON."""
-    if type(value) is str or value is None:
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-
-
-def _converted(texts: pa.Array, convert: Callable[[object], object]) -> Iterator[object]:
-    decode = json.JSONDecoder(parse_constant=_refuse).decode
-    for text in texts.to_numpy(zero_copy_only=False):
-        try:
-            yield convert(decode(text or ""))
-        except (ValueError, RecursionError):
-            yield convert(None)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
-
-
-def _members_by_key(layout: DataType) -> dict | None:
-    if not isinstance(layout, StructType):
-        return None
-    return {field.name.lower(): (field.name, _members_by_key(field.dataType)) for field in layout}
-
-
-def _fitted(value: object, members: dict) -> dict | None:
-    if type(value) is not dict:
-        return None
-    fitted = {}
-    for key, member in value.items():
-        if known := members.get(key.lower()):
-            name, inner = known
-            fitted[name] = _fitted(member, inner) if inner else as_json_text(member)
-    return fitted
-
-
-def _encodable(value: object) -> object:
-    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold. It becomes a question mark."""
-    if type(value) is dict:
-        return {key: _encodable(member) for key, member in value.items()}
-    if type(value) in (list, tuple):
-        return type(value)(map(_encodable, value))
-    return value.encode(errors="replace").decode() if type(value) is str else value
+    listed = F.try_variant_get(F.try_parse_json(_marked(text)), f"$.{_MARK}", f"array<{_OBJECT}>")
+    is_whole = F.map_contains_key(F.get("_listed", 1), _MARK)
+    root = F.col("_listed")[0][below].try_cast(_OBJECT) if below else F.col("_listed")[0]
+
+    def may_have_changed(leaf: Column) -> Column:
+        return leaf["kind"].isNull() | (leaf["kind"] == "array") & leaf["value"].rlike(r"\{|\\u|[\[,]-?(\d+\.|Inf)")
+
+    unusual = exact_leaves(F.when(~F.col("_exact"), F.make_valid_utf8(text)), below)
+    return (
+        rows.withColumn("_listed", listed)
+        .withColumn("_leaves", F.when(is_whole, _leaves(root, F.lit(""), _LEVELS_IN_SPARK)))
+        .withColumn("_exact", F.exists("_leaves", may_have_changed).eqNullSafe(False))
+        .withColumn(name, F.when(F.col("_exact"), F.col("_leaves")).otherwise(unusual))
+        .drop("_listed", "_leaves", "_exact")
+    )
+
+
+def infer_layout(rows: DataFrame, text: str) -> StructType:
+    """The layout that has room for every field of a column of JSON objects. Spellings of one key share a field."""
+    objects = rows.where(F.col(text).rlike(r"^\s*\{"))
+    described = objects.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
+    types = {"OBJECT": "STRUCT", "VOID": "STRING"}
+    in_sql = re.sub(r"`[^`]*`|\b(OBJECT|VOID)\b(?!:)", lambda found: types.get(found[1], found[0]), described)
+    return _folded([DataType.fromDDL(in_sql)])
+
+
+def _folded(spellings: list[DataType]) -> StructType:
+    fields: dict[str, list[StructField]] = {}
+    for field in (field for kind in spellings if isinstance(kind, StructType) for field in kind):
+        fields.setdefault(field.name.lower(), []).append(field)
+    return record(**{alike[-1].name: _folded([each.dataType for each in alike]) or TEXT for alike in fields.values()})
+
+
+def _marked(text: str) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+
+
+def _oddities(layout: StructType, loose: str | None) -> str:
+    """A pattern that finds a known key in another spelling, and a known field whose value Spark might respell."""
+    fields = list(_all_fields(layout))
+    keys = "|".join(re.escape(field.name) for field in fields)
+    recased = "|".join([r'[^"A-Z]*+[A-Z]', *[re.escape(each.name.lower()) for each in fields if not each.name.islower()]])
+    texts = "|".join(re.escape(field.name) for field in fields if field.dataType == TEXT)
+    plain_list = r'\[(?:[\s,\d]++|"[^"\\]*+")*+\]'
+    after_quote = [
+        rf'(?=[^"]*+"\s*:)(?={recased})(?!(?:{keys})")(?i:{keys})"',
+        rf'\w*+(?:\\u|[^\x00-\x7F]{r"|\." if loose else ""})[^"]*+"\s*:',
+        rf'(?=[^"]*+"\s*:\s*+(?:-?\d++[.eE]|-0|\{{|(?!{plain_list})\[))(?:{texts})"',
+    ]
+    if loose:
+        after_quote.append(f'{loose}"(?s:.*)"{loose}"' if loose in layout.names else f'{loose}"')
+    return f'"(?:{"|".join(after_quote)})'
+
+
+def _all_fields(layout: StructType) -> Iterator[StructField]:
+    for field in layout:
+        yield field
+        if isinstance(field.dataType, StructType):
+            yield from _all_fields(field.dataType)
+
+
+def _leaves(members: Column, prefix: Column, levels: int) -> Column:
+    """The leaves of an object, or null for anything else. What is too deep or was read as a float has no kind."""
+
+    def of_member(member: Column) -> Column:
+        path, value = F.concat(prefix, member["key"]), member["value"]
+        kinds = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
+        kind = kinds[F.left(F.schema_of_variant(value), F.lit(3))]
+        leaf = F.array(F.struct(path.alias("path"), kind.alias("kind"), value.cast("string").alias("value")))
+        if levels == 1:
+            return leaf
+        return F.coalesce(_leaves(value.try_cast(_OBJECT), F.concat(path, F.lit(".")), levels - 1), leaf)
+
+    return F.flatten(F.transform(F.map_entries(members), of_member))

@@ -8,6 +8,7 @@ from turnfold.functions.columns import ColumnOrName, as_column
 # The labels that introduce each speaker in a transcript.
 USER_LABEL = "user_say: "
 BOT_LABEL = "bot_say: "
+USER_MARK, BOT_MARK = f", {USER_LABEL}", f", {BOT_LABEL}"
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
@@ -22,7 +23,7 @@ def null_to_blank(text: ColumnOrName) -> Column:
 
 def exchange(utterance: ColumnOrName, response: ColumnOrName) -> Column:
     """One turn as ``user_say: <utterance>, bot_say: <response>``."""
-    return F.concat(F.lit(USER_LABEL), null_to_blank(utterance), F.lit(f", {BOT_LABEL}"), null_to_blank(response))
+    return F.concat(F.lit(USER_LABEL), null_to_blank(utterance), F.lit(BOT_MARK), null_to_blank(response))
 
 
 def transcript(history: ColumnOrName, utterance: ColumnOrName, response: ColumnOrName) -> Column:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnfold.functions.json_values import json_leaves
+from turnfold.functions.json_values import with_json_leaves
 from turnfold.operators.figures import entry_count, tally
-from turnfold.sources.log_lines import PAYLOAD_PREFIX
+from turnfold.schema import PAYLOAD, PAYLOAD_PREFIX
 
 
 def payload_leaves(lines: DataFrame) -> DataFrame:
     """One row per line and payload value, at any depth, with its dotted ``path`` and JSON ``kind``."""
-    return _leaves(lines, with_values=True).drop("file_name")
+    return _leaves(lines).drop("file_name")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     ``variants`` above 1 means that the field also occurs in another spelling or with another kind.
     """
-    leaves = _leaves(lines, with_values=False).withColumnRenamed("line_id", "row_id")
+    leaves = _leaves(lines).withColumnRenamed("line_id", "row_id")
     per_file = tally(leaves, ["path", "kind", "file_name"], lines=entry_count())
     fields = per_file.groupBy("path", "kind").agg(
         F.sum("lines").alias("lines"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file")
@@ -26,7 +26,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     return fields.withColumn("variants", F.count("*").over(Window.partitionBy(F.lower("path"))))
 
 
-def _leaves(lines: DataFrame, with_values: bool) -> DataFrame:
-    listed = lines.withColumn("leaves", json_leaves("json_text", "jsonPayload", with_values))
+def _leaves(lines: DataFrame) -> DataFrame:
+    listed = with_json_leaves(lines, "json_text", "leaves", below=PAYLOAD)
     leaves = listed.select("line_id", "file_name", F.inline("leaves"))
     return leaves.withColumn("path", F.replace("path", F.lit(PAYLOAD_PREFIX)))

@@ -1,30 +1,25 @@
 """A flat table of JSON lines that gains a typed column whenever a batch brings a new field.
 
-Spellings of a path that differ only in case share a column. A field that changes its JSON kind gets a second
-column, so stored files never need rewriting. Nothing is lost: a value without a column of its own, because the
-table is full or its line holds the field twice, is kept in ``other_fields`` as JSON.
+Spellings of a path that differ only in case share a column. A field that changes its JSON kind gets a second column,
+so stored files never need rewriting. A number that no numeric type can hold exactly is kept as text. If one line
+holds a field twice, the further values are kept in ``other_fields`` as JSON.
 """
 
 import re
-import sys
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, count
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import DataType
 
-from turnfold.functions.json_values import KINDS, as_json_text, per_document, walk
-from turnfold.schema import BIGINT, BOOLEAN, DOUBLE, TEXT, record
-from turnfold.sources.log_lines import LINE_SCHEMA, PAYLOAD_PREFIX
+from turnfold.functions.columns import literal, quoted
+from turnfold.functions.json_values import with_json_leaves
+from turnfold.schema import BIGINT, BOOLEAN, DOUBLE, PAYLOAD_PREFIX, TEXT, record
+from turnfold.sources.log_lines import LINE_SCHEMA
 from turnfold.sources.small_tables import local_table
 from turnfold.sources.tables import FileTable, Table
-from turnfold.workspace import cached
-
-# Executors receive the parsing functions with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from turnfold.workspace import materialize
 
 _FIXED_COLUMNS = record(line_id=BIGINT, file_name=TEXT, other_fields=TEXT)
 _CATALOG_SCHEMA = record("field", "name")
@@ -36,38 +31,51 @@ class WideTable:
     """The rows and, beside them, the list of their columns. A field is written as ``<kind>:<path>``."""
 
     path: str
-    max_columns: int = 1000
+    refuse_above: int = 100_000
+    """So many fields mean that data is being used as keys. Such a batch is an error, and nothing of it is stored."""
 
     def append(self, lines: DataFrame, quarantine: Table) -> None:
-        """Infer a batch's fields in one pass, add the columns that are missing, and append its rows in another."""
-        columns = self.columns(lines.sparkSession)
-        listed = lines.withColumn("fields", per_document("json_text", _fields, ArrayType(TEXT)))
-        with cached(listed.withColumn("json_text", F.expr("if(size(fields) = 0, json_text, NULL)"))) as inferred:
-            columns |= self._add_columns(inferred, columns)
-            unusable = inferred.where("size(fields) = 0")
-            quarantine.append(unusable.selectExpr(*LINE_SCHEMA.names, "'no_fields' AS reason"))
-        cells = per_document("json_text", partial(_cells, columns=columns), record("other_fields", *_typed(columns)))
-        rows = lines.withColumn("cells", cells).where("cells IS NOT NULL")
-        self._rows().append(rows.select("line_id", "file_name", "cells.*"))
+        """Parse a batch once, give each of its new fields a column, and append its rows."""
+        parsed = materialize(
+            with_json_leaves(lines, "json_text", "leaves")
+            .withColumn("leaves", F.expr("filter(nvl(leaves, array()), leaf -> leaf.kind != 'null')"))
+            .withColumn("fields", F.transform("leaves", _field))
+            .withColumn("json_text", F.expr("if(size(leaves) = 0, json_text, NULL)"))
+        )
+        columns = self._columns_for(parsed)
+        quarantine.append(parsed.where("size(fields) = 0").selectExpr(*LINE_SCHEMA.names, "'no_fields' AS reason"))
+        firsts = "transform(array_distinct(fields), field -> (field, leaves[array_position(fields, field) - 1].value))"
+        further = "filter(leaves, (leaf, place) -> array_position(fields, fields[place]) <= place)"
+        cells = [f"{_type(field).simpleString()}(cells[{literal(field)}]) AS {quoted(name)}" for field, name in columns]
+        rows = parsed.where("size(fields) > 0").withColumn("cells", F.expr(f"map_from_entries({firsts})"))
+        others = f"if(size(cells) < size(fields), to_json({further}), NULL) AS other_fields"
+        self._rows().append(rows.selectExpr("line_id", "file_name", others, *cells))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows under all columns. Rows from before a column was added are null in it."""
-        return spark.read.schema(record(*_FIXED_COLUMNS, *_typed(self.columns(spark)))).parquet(self._rows().path)
+        """All rows under all columns. A row is null in the columns of the fields that it lacks."""
+        types = {name: _type(field) for field, name in self.columns(spark).items()}
+        return spark.read.schema(record(*_FIXED_COLUMNS, **dict(sorted(types.items())))).parquet(self._rows().path)
 
     def columns(self, spark: SparkSession) -> dict[str, str]:
         """The column name of each field."""
         return dict(self._catalog().read_or_empty(spark).collect())
 
-    def _add_columns(self, inferred: DataFrame, known: dict[str, str]) -> dict[str, str]:
-        """Give the free columns to the batch's most frequent new fields."""
-        uses = inferred.select(F.explode("fields").alias("field")).groupBy("field").count()
-        new = uses.where(~F.col("field").isin(*known)).orderBy(F.desc("count"), "field")
-        added: dict[str, str] = {}
-        for field, _ in new.take(max(self.max_columns - len(known), 0)):
-            added[field] = _column_name(field, taken={*_FIXED_COLUMNS.names, *known.values(), *added.values()})
-        if added:
-            self._catalog().append(local_table(inferred.sparkSession, added.items(), _CATALOG_SCHEMA).coalesce(1))
-        return added
+    def _columns_for(self, parsed: DataFrame) -> list[tuple[str, str]]:
+        """Each field of a batch with its column. Of new fields that want one name, the most frequent gets it."""
+        uses = parsed.select(F.explode("fields").alias("field")).groupBy("field").count()
+        fields = [field for field, _ in uses.orderBy(F.desc("count"), "field").take(self.refuse_above + 1)]
+        names = self.columns(parsed.sparkSession)
+        new = [field for field in fields if field not in names]
+        if len(names) + len(new) > self.refuse_above:
+            raise ValueError(f"The table would get more than {self.refuse_above} columns, such as one for {new[-1]}")
+        taken = {*_FIXED_COLUMNS.names, *names.values()}
+        for field in new:
+            names[field] = _column_name(field, taken)
+            taken.add(names[field])
+        if new:
+            added = local_table(parsed.sparkSession, [(field, names[field]) for field in new], _CATALOG_SCHEMA)
+            self._catalog().append(added.coalesce(1))
+        return [(field, names[field]) for field in fields]
 
     def _rows(self) -> FileTable:
         return FileTable(f"{self.path}/rows")
@@ -76,33 +84,20 @@ class WideTable:
         return FileTable(f"{self.path}/columns", schema=_CATALOG_SCHEMA)
 
 
-def _fields(document: object) -> list[str]:
-    return [_field(path, value) for path, value in walk(document) if value is not None]
-
-
-def _cells(document: object, columns: dict[str, str]) -> dict | None:
-    cells, others = {}, []
-    for path, value in walk(document):
-        if value is None:
-            continue
-        name = columns.get(_field(path, value))
-        if name is None or name in cells:
-            others.append({"path": path, "kind": KINDS[type(value)], "value": as_json_text(value)})
-        else:
-            cells[name] = as_json_text(value) if type(value) is list or _is_huge(value) else value
-    if others:
-        cells["other_fields"] = as_json_text(others)
-    return cells or None
-
+def _field(leaf: Column) -> Column:
+    value = leaf["value"]
+    fits_double = value.rlike(r"^-?[\d.]{1,16}$") | (value.try_cast("double").cast("string") == value)
+    kind = (
+        F.when(leaf["kind"] != "number", leaf["kind"])
+        .when(value.try_cast("long").isNotNull(), "integer")
+        .when(fits_double, "number")
+        .otherwise("string")
+    )
+    return F.concat_ws(":", kind, F.lower(F.replace(leaf["path"], F.lit(PAYLOAD_PREFIX))))
 
-def _field(path: str, value: object) -> str:
-    kind = KINDS[type(value)] if type(value) is not int else "string" if _is_huge(value) else "integer"
-    return f"{kind}:{path.replace(PAYLOAD_PREFIX, '').lower()}"
 
-
-def _is_huge(value: object) -> bool:
-    """Whether it is a whole number that only text can hold exactly."""
-    return type(value) is int and value.bit_length() > 63
+def _type(field: str) -> DataType:
+    return _TYPES[field.partition(":")[0]]
 
 
 def _column_name(field: str, taken: set[str]) -> str:
@@ -110,8 +105,3 @@ def _column_name(field: str, taken: set[str]) -> str:
     plain = re.sub(r"[^a-z0-9]+", "_", path).strip("_") or "field"
     choices = chain([plain, f"{plain}_{kind}"], (f"{plain}_{kind}_{number}" for number in count(2)))
     return next(name for name in choices if name not in taken)
-
-
-def _typed(columns: dict[str, str]) -> StructType:
-    kinds = {name: field.partition(":")[0] for field, name in columns.items()}
-    return record(**{name: _TYPES[kinds[name]] for name in sorted(kinds)})

@@ -17,20 +17,18 @@ from turnfold.operators.figures import entry_count, tally
 from turnfold.workspace import materialize
 
 
-def train_intent_model(
-    entries: DataFrame, path: str, features: int = 1 << 13, max_intents: int = 2000
-) -> PipelineModel | None:
+def train_intent_model(entries: DataFrame, path: str, features: int = 1 << 13) -> PipelineModel | None:
     """Fit on the entries that the bots understood and save the model at ``path``; ``None`` if there are none.
 
-    Each distinct utterance is one weighted example. The model can suggest the ``max_intents`` commonest intents.
+    Each distinct utterance is one weighted example. Every intent is learnt, and takes ``features`` weights.
     """
     labelled = _with_utterance(entries).where(is_understood())
     examples = materialize(tally(labelled, ["inputTranscript", "intent_name"], weight=entry_count()))
     uses = examples.groupBy("intent_name").agg(F.sum("weight").alias("uses"))
-    labels = [row.intent_name for row in uses.orderBy(F.desc("uses"), "intent_name").take(max_intents)]
+    labels = [row.intent_name for row in uses.orderBy(F.desc("uses"), "intent_name").collect()]
     if not labels:
         return None
-    indexer = StringIndexerModel.from_labels(labels, inputCol="intent_name", outputCol="label", handleInvalid="skip")
+    indexer = StringIndexerModel.from_labels(labels, inputCol="intent_name", outputCol="label")
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     classifier = NaiveBayes(smoothing=0.03, weightCol="weight").fit(
         indexer.transform(hashing.transform(examples.withColumn("words", words("inputTranscript"))))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +15,24 @@ from turnfold.schema import SESSION_KEYS, TURN_ORDER
 from turnfold.workspace import materialize
 
 _CATEGORIES = ("intent_name", "configuration_name", "slot_type")
-# A clue that every session has, so that the vocabulary is never empty.
-_ANY = "*"
-# A clue counts once it has occurred in so many different openings.
-_MIN_OPENINGS = 20
-# The L2 penalty on the summed loss, which damps every effect until some thousand sessions have been seen.
-_PENALTY = 500
+# The L2 penalty on the summed loss. It damps a clue's effect until some hundred sessions have shown it.
+_PENALTY = 50
 
 
-def train_risk_model(turns: DataFrame, path: str, max_clues: int = 4096) -> PipelineModel:
+def train_risk_model(turns: DataFrame, path: str, features: int = 1 << 16) -> PipelineModel:
     """Fit a logistic regression and save it at ``path``.
 
-    Sessions that open alike become one weighted example, so the iterations stay cheap.
+    Sessions that open alike become one weighted example, so the iterations stay cheap. Every clue counts: it is
+    hashed to one of ``features`` weights.
     """
     openings = _openings(turns).select("clues", "transferred")
     # One clueless session of each kind keeps the model defined when there are no or only like examples.
-    prior = turns.sparkSession.sql(f"SELECT array('{_ANY}') AS clues, explode(array(true, false)) AS transferred")
+    prior = turns.sparkSession.sql("SELECT array('') AS clues, explode(array(true, false)) AS transferred")
     examples = materialize(openings.union(prior).groupBy("clues", F.expr("double(transferred) AS label")).count())
-    sessions, kinds = examples.agg(F.sum("count"), F.count("*")).first()
-    clues = CountVectorizer(inputCol="clues", outputCol="features", binary=True, vocabSize=max_clues)
-    regression = LogisticRegression(weightCol="count", regParam=_PENALTY / sessions, tol=1e-4)
-    return saved(Pipeline(stages=[clues.setMinDF(min(_MIN_OPENINGS, kinds)), regression]).fit(examples), path)
+    sessions = examples.agg(F.sum("count")).first()[0]
+    clues = HashingTF(inputCol="clues", outputCol="features", binary=True, numFeatures=features)
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY / sessions, standardization=False, tol=1e-5)
+    return saved(Pipeline(stages=[clues, regression]).fit(examples), path)
 
 
 def score_risk(turns: DataFrame, model: PipelineModel) -> DataFrame:
@@ -49,5 +46,5 @@ def _openings(turns: DataFrame) -> DataFrame:
     sessions = summarize(turns, SESSION_KEYS, first=first_turn, transferred=greatest(is_transfer()))
     categories = [F.concat_ws("=", F.lit(name), f"first.{name}") for name in _CATEGORIES]
     said = words(null_to_blank("first.inputTranscript"))
-    clues = F.concat(F.array(F.lit(_ANY), F.concat(F.lit("canal="), channel()), *categories), said)
+    clues = F.concat(F.array(F.concat(F.lit("canal="), channel()), *categories), said)
     return sessions.where(~is_transfer("first.intent_name")).select(*SESSION_KEYS, "transferred", clues.alias("clues"))

@@ -11,9 +11,6 @@ from turnfold.operators.skew import GROUP, fits_one_task, group_hash, heavy_grou
 BROADCAST_BYTES_SETTING = "spark.turnfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# The bit set of a lookup's keys has this many 64-bit words at most, which bounds its broadcast to 8 MB of bits.
-_SIEVE_WORDS = 1 << 20
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table's uncompressed bytes against the limit. That reads it, so a costly one should be stored."""
@@ -30,18 +27,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to few ``lookup`` rows per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    A lookup that is known to be small is broadcast. Otherwise the rows of a heavy key (null included) are dealt out
-    over several salts, and only that key's lookup rows are repeated for each salt. An inner or semi join also drops
-    most rows without a match before it shuffles, for which it reads the lookup twice.
+    A lookup that is measured to be small is broadcast. Otherwise the rows of a heavy key (null included) are dealt
+    out over several salts, and only that key's lookup rows are repeated for each salt.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
-    if fits_one_task(lookup):
+    if fits_one_task(rows):
+        return rows.join(lookup, list(keys), how)
+    if fits_one_task(lookup) and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     heavy = heavy_groups(rows, keys)
-    if how in ("inner", "semi"):
-        rows = likely_matches(rows, lookup, keys)
     if heavy is None:
         return rows.join(lookup, list(keys), how)
 
@@ -55,15 +51,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys occur in ``lookup`` and a few others, found by a bit set without shuffling the rows."""
-    word, bit = F.expr(f"pmod({GROUP} >> 6, {_SIEVE_WORDS})"), f"shiftleft(1L, int({GROUP} & 63))"
-    hashed = _key_hash(rows, keys)
-    placed, wanted = (side.withColumn(GROUP, hashed).withColumn("_word", word) for side in (rows, lookup))
-    sieve = wanted.groupBy("_word").agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return placed.join(F.broadcast(sieve), "_word").where(f"_bits & {bit} != 0").drop(GROUP, "_word", "_bits")
-
-
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash on which both sides agree, even if the lookup holds a key in another type."""
     return group_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])

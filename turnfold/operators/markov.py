@@ -1,61 +1,32 @@
 """The chance of ever reaching a goal state by following observed transitions."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnfold.operators.joins import salted_join
-from turnfold.schema import BIGINT, DOUBLE, TEXT, record
-from turnfold.sources.small_tables import local_table
 from turnfold.workspace import materialize
 
-_RESULT = record(state=TEXT, visits=BIGINT, probability=DOUBLE)
 
-
-def reach_probability(moves: DataFrame, goal: str, max_direct: int = 5000, tolerance: float = 1e-13) -> DataFrame:
+def reach_probability(moves: DataFrame, goal: str, tolerance: float = 1e-13) -> DataFrame:
     """Each ``state`` with its ``visits`` and the ``probability`` of getting from there to ``goal``.
 
-    ``moves`` holds a state, the following state (null for an end) and a count. Up to ``max_direct`` distinct moves
-    make a small linear system that is solved exactly. More are iterated on the cluster until no probability gains
-    as much as ``tolerance``.
+    ``moves`` holds a state, the following state (null for an end) and a count. The transition table is squared again
+    and again, so twenty rounds follow all walks of a million steps. Once a round adds less than the share
+    ``tolerance`` to every probability, all later rounds together add less than that too.
     """
-    moves = moves.toDF("state", "following", "times")
-    few = moves.limit(max_direct + 1).toArrow()
-    if few.num_rows > max_direct:
-        return _iterate(materialize(moves), goal, tolerance)
-    return local_table(moves.sparkSession, _solve(few.to_pandas(), goal), _RESULT)
-
-
-def _solve(moves: pd.DataFrame, goal: str) -> list[tuple[str, int, float]]:
-    visits = moves.groupby("state")["times"].sum()
-    onward = moves[moves["following"].isin(visits.index) & (moves["state"] != goal)]
-    sources, destinations = (visits.index.get_indexer(onward[end]) for end in ("state", "following"))
-    shares = np.zeros((len(visits), len(visits)))
-    shares[sources, destinations] = onward["times"].to_numpy() / visits.to_numpy()[sources]
-
-    # States without a way to the goal are left out, so that they get exactly 0 and the system has one solution.
-    is_goal = np.asarray(visits.index == goal)
-    leads_there, frontier = is_goal.copy(), is_goal
-    while frontier.any():
-        frontier = shares[:, frontier].any(axis=1) & ~leads_there
-        leads_there |= frontier
-    system = np.eye(leads_there.sum()) - shares[np.ix_(leads_there, leads_there)]
-    chances = np.zeros(len(visits))
-    chances[leads_there] = np.linalg.solve(system, is_goal[leads_there].astype(float))
-    chances[is_goal] = 1.0
-    return list(zip(visits.index, visits.tolist(), chances.clip(0, 1).tolist(), strict=True))
-
-
-def _iterate(moves: DataFrame, goal: str, tolerance: float) -> DataFrame:
-    visits = materialize(moves.groupBy("state").agg(F.sum("times").alias("visits")))
-    onward = moves.where((F.col("state") != goal) & F.isnotnull("following"))
-    at_goal = (F.col("state") == goal).cast("double")
-    chances = visits.withColumns({"probability": at_goal, "gain": at_goal})
-    while not chances.where(F.col("gain") >= tolerance).isEmpty():
-        gains = chances.where("gain > 0").selectExpr("state AS following", "gain")
-        reached = salted_join(onward, gains, ["following"], "inner")
-        inflow = reached.groupBy("state").agg(F.expr("sum(times * gain) AS inflow"))
-        gained = chances.join(inflow, "state", "left").withColumn("gain", F.expr("zeroifnull(inflow) / visits"))
-        chances = materialize(gained.withColumn("probability", F.expr("least(probability + gain, 1)")).drop("inflow"))
-    return chances.drop("gain")
+    moves = materialize(moves.toDF("state", "following", "times"))
+    visits = moves.groupBy("state").agg(F.sum("times").alias("visits"))
+    onward = moves.where((F.col("state") != goal) & F.isnotnull("following")).join(visits, "state")
+    walks = materialize(onward.selectExpr("state", "following", "times / visits AS chance", "times / visits AS gain"))
+    arrived = F.col("following") == goal
+    while not walks.where(arrived & (F.col("gain") > tolerance * F.col("chance"))).isEmpty():
+        second_half = walks.selectExpr("state AS following", "following AS last", "chance AS further")
+        doubled = walks.join(second_half, "following").selectExpr("state", "last", *["chance * further"] * 2)
+        walks = materialize(
+            walks.where(arrived)
+            .withColumn("gain", F.lit(0.0))
+            .union(doubled)
+            .groupBy("state", "following")
+            .agg(F.sum("chance").alias("chance"), F.sum("gain").alias("gain"))
+        )
+    probability = F.when(F.col("state") == goal, 1.0).otherwise(F.least(F.zeroifnull("chance"), F.lit(1.0)))
+    return visits.join(walks.where(arrived), "state", "left").select("state", "visits", probability.alias("probability"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from turnfold.functions.columns import literal, quoted
+from turnfold.functions.json_values import infer_layout, with_json_record
 
 FieldPath = tuple[str, ...]
 
@@ -37,6 +38,14 @@ def flatten(
     return _renamed(rows.selectExpr(*[quoted(*path) for path in paths]), [name(path) for path in paths])
 
 
+def open_json_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn those of the columns that hold JSON objects as text into records of all the fields that occur in them."""
+    for field in filter(None, (find_field(rows.schema, name) for name in columns)):
+        if field.dataType == _TEXT and (layout := infer_layout(rows, field.name)):
+            rows = with_json_record(rows, field.name, layout, field.name)
+    return rows
+
+
 def strip_from_names(rows: DataFrame, text: str) -> DataFrame:
     """Remove ``text`` wherever it occurs in a column name."""
     return _renamed(rows, [name.replace(text, "") for name in rows.columns])

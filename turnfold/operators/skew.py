@@ -6,9 +6,11 @@ called, unless the whole input would fit one task. The sample only steers where
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 from math import ceil
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ MAX_SLICES = 32_768
 GROUP = "_group"
 
 _SAMPLES_PER_SLICE = 32
-_COMPRESSED_SHARE = 2 / 3
+_SLICES_IN_ONE_TASK = 4
 _MAX_STORED_ROW_BYTES = 200
 _HEAVY_GROUPS = record(**dict.fromkeys([GROUP, "_sampled", "_slices"], BIGINT))
 
@@ -39,13 +41,16 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the tables behind ``rows`` are known to hold about one slice at most: under 10 MB by default."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    estimated_rows = 0.0
-    for table in map(tables.apply, range(tables.size())):
-        stored_row_bytes = min(table.schema().defaultSize() * _COMPRESSED_SHARE, _MAX_STORED_ROW_BYTES)
-        estimated_rows += int(str(table.stats().sizeInBytes())) / max(stored_row_bytes, 1)
-    return estimated_rows <= slice_rows(rows.sparkSession)
+    """Whether the tables behind ``rows`` hold four slices at most, which is 200,000 rows by default.
+
+    Many bytes rule that out. Few bytes prove nothing, as copies compress to almost none, so the rows are counted.
+    """
+    spark, limit = rows.sparkSession, _SLICES_IN_ONE_TASK * slice_rows(rows.sparkSession)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(index) for index in range(leaves.size())]
+    if sum(int(str(table.stats().sizeInBytes())) for table in tables) > limit * _MAX_STORED_ROW_BYTES:
+        return False
+    return sum(_row_count(spark, table) for table in tables) <= limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -114,6 +119,27 @@ def broadcast_bounded(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
 
+def _row_count(spark: SparkSession, leaf: JavaObject) -> int:
+    if leaf.maxRows().isDefined():
+        return leaf.maxRows().get()
+    table = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark)
+    files = tuple(table.inputFiles())
+    return _rows_in(_Files(files, str(leaf.stats().sizeInBytes()), table)) if files else table.count()
+
+
+@dataclass(frozen=True)
+class _Files:
+    names: tuple[str, ...]
+    size: str
+    table: DataFrame = field(compare=False)
+
+
+# One job asks about the same files several times.
+@lru_cache(maxsize=32)
+def _rows_in(files: _Files) -> int:
+    return files.table.count()
+
+
 def _samples_per_slice(spark: SparkSession) -> int:
     return min(_SAMPLES_PER_SLICE, slice_rows(spark))
 

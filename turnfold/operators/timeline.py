@@ -60,7 +60,11 @@ class Timeline:
         Rows that agree in keys and order are copies, and only one of them stays. ``rows`` is read more than once,
         so make it ``reusable`` first if it is costly.
         """
-        cuts = cut_points(rows, keys, order)
+        return cls.cut_at(rows, keys, order, cut_points(rows, keys, order))
+
+    @classmethod
+    def cut_at(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: CutPoints | None) -> Timeline:
+        """``of`` for rows whose cuts are known. With none, every group stays whole."""
         # No cut can part the copies of one row, so a flood of them is merged before the shuffle.
         thinned = rows.dropDuplicates([*keys, *order]) if cuts and cuts.repeated else rows
         sliced = _assign_slices(thinned.withColumn(GROUP, group_hash(keys)), cuts, order)

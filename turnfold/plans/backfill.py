@@ -11,7 +11,7 @@ from turnfold.plans.loads import report_between
 from turnfold.schema import BIGINT, DATE, TEXT, record
 from turnfold.sessions.report import target_form
 from turnfold.sources.small_tables import local_table
-from turnfold.sources.tables import FileTable, PartitionedTable, Table, days_of
+from turnfold.sources.tables import FileTable, Partitioned, Table, days_of
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def backfill(
     source: Table,
     first_day: date,
     last_day: date,
-    target: PartitionedTable,
+    target: Partitioned,
     ledger_path: str,
     days_per_step: int = 28,
     max_steps: int | None = None,

@@ -1,6 +1,7 @@
 """Three ways to bring session rows into the target: append a day, replace days, or merge by session."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.times import today
 from turnfold.operators.joins import salted_join
-from turnfold.schema import REPORT_SCHEMA, SESSION_KEYS, record
+from turnfold.schema import REPORT_SCHEMA, SESSION_KEYS
 from turnfold.sessions.report import report_rows, target_form
 from turnfold.sources.logs import log_turns, logs_between
 from turnfold.sources.staging import stage_batch, staging_table
-from turnfold.sources.tables import PartitionedTable, Table, days_of
+from turnfold.sources.tables import Partitioned, Table, days_of
+from turnfold.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +26,27 @@ class LoadResult:
 
     day: date
     staged_at: str | None
+    sessions: int
 
     @property
     def status(self) -> str:
         return "loaded" if self.staged_at else "no rows"
 
 
+@dataclass(frozen=True)
+class MergeResult:
+    """What a merge did. ``actions`` is a table of the merged sessions, each ``inserted`` or ``updated``."""
+
+    inserted: int
+    updated: int
+    actions: DataFrame
+
+    def marked(self, target_rows: DataFrame) -> DataFrame:
+        """Rows of the target with their ``action``, which is ``kept`` for those that the merge left alone."""
+        marked = salted_join(target_rows, self.actions, SESSION_KEYS).fillna({"action": "kept"})
+        return marked.select(*target_rows.columns, "action")
+
+
 def report_between(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The report rows of a range of days, with their ``load_date``. Only those days' logs are read."""
     return report_rows(log_turns(logs_between(logs, first_day, last_day)))
@@ -44,38 +61,39 @@ def daily_load(
     """
     day = day or today()
     staged_at = stage_batch(report_between(source.read(spark), day, day).drop("load_date"), staging_root)
-    if staged_at:
-        append_staged(spark, staged_at, target)
-    result = LoadResult(day, staged_at)
-    log.info("Daily load of %s: %s", day, result.status)
+    result = LoadResult(day, staged_at, append_staged(spark, staged_at, target) if staged_at else 0)
+    log.info("Daily load of %s: %s, %d sessions", day, result.status, result.sessions)
     return result
 
 
-def append_staged(spark: SparkSession, batch: str, target: Table) -> None:
-    """Append one staged report to the target, through a staging table of its own."""
+def append_staged(spark: SparkSession, batch: str, target: Table) -> int:
+    """Append one staged report to the target, through a staging table of its own, and count its rows."""
     with staging_table(spark, batch, REPORT_SCHEMA) as name:
-        target.append(target_form(spark.table(name)))
+        return target.append(target_form(spark.table(name)))
 
 
-def reload_days(spark: SparkSession, source: Table, first_day: date, last_day: date, target: PartitionedTable) -> None:
-    """Replace each day of the range that has sessions in the logs. The files of all other days are not touched."""
-    target.replace(target_form(report_between(source.read(spark), first_day, last_day)))
+def reload_days(spark: SparkSession, source: Table, first_day: date, last_day: date, target: Partitioned) -> int:
+    """Replace each day of the range that has sessions in the logs, and count those. No other file is touched."""
+    return target.replace(target_form(report_between(source.read(spark), first_day, last_day)))
 
 
-def upsert_sessions(report: DataFrame, target: PartitionedTable) -> DataFrame:
+def upsert_sessions(report: DataFrame, target: Partitioned) -> MergeResult:
     """Merge report rows into the target, where each takes the place of all rows of its session.
 
-    Only the report's days are rewritten. Returns the whole target with what this merge did to each row as
-    ``action``: ``inserted``, ``updated`` or ``kept``. A failed merge loses no row and can be run again.
+    The report is computed once, and only its days are rewritten. A failed merge loses no row and can be run again.
     """
-    spark, keys = report.sparkSession, list(SESSION_KEYS)
-    marked = PartitionedTable(target.path, record(*target.schema, "action"))
-    marked.recover(spark)
-    fresh, days = target_form(report), days_of(report)
-    stored = target.read(spark, days)
-    known = stored.select(*keys).distinct().withColumn("action", F.lit("updated"))
-    merged = fresh.join(known, keys, "left").fillna({"action": "inserted"})
-    kept = salted_join(stored, fresh.select(*keys), keys, "anti").withColumn("action", F.lit("kept"))
-    marked.rewrite(merged.unionByName(kept))
-    action = F.when(F.col("load_date").isin(days), F.col("action")).otherwise("kept")
-    return marked.read(spark).withColumn("action", action)
+    spark, fresh = report.sparkSession, materialize(target_form(report))
+    named, days = fresh.select(*SESSION_KEYS), days_of(fresh)
+    target.recover(spark)
+    known = target.read(spark, days).select(*SESSION_KEYS).distinct().withColumn("action", F.lit("updated"))
+    actions = materialize(named.join(known, list(SESSION_KEYS), "left").fillna({"action": "inserted"}))
+    replace_sessions(fresh, named, days, target)
+    counts = actions.agg(*[F.count_if(F.col("action") == action) for action in ("inserted", "updated")]).first()
+    return MergeResult(*counts, actions)
+
+
+def replace_sessions(rows: DataFrame, named: DataFrame, days: Sequence[date], target: Partitioned) -> None:
+    """Put ``rows`` in the place of the ``named`` sessions, which are theirs and lie on ``days``."""
+    target.recover(rows.sparkSession)
+    kept = salted_join(target.read(rows.sparkSession, days), named, SESSION_KEYS, "anti")
+    target.rewrite(rows.unionByName(kept))

@@ -4,14 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnfold.plans import loads, recovery, upkeep
+from turnfold.plans import history, loads, recovery, upkeep
 from turnfold.plans.backfill import backfill
 from turnfold.schema import REPORT_SCHEMA, TARGET_SCHEMA
 from turnfold.sessions.report import report_rows
-from turnfold.sources.data_folder import EXAMPLE_DAY, input_table, read_table, read_turns, scratch_table, stored
+from turnfold.sources.data_folder import (
+    EXAMPLE_DAY,
+    input_table,
+    read_table,
+    read_turns,
+    scratch_catalog_table,
+    scratch_table,
+    stored,
+)
 from turnfold.sources.small_tables import empty_table
 from turnfold.sources.staging import stage_batch, staging_table
-from turnfold.sources.tables import FileTable, PartitionedTable
+from turnfold.sources.tables import FileTable, Partitioned
 from turnfold.sources.target import dated_target, with_load_date
 from turnfold.workspace import scratch_folder
 
@@ -50,7 +58,8 @@ def reload_days(
 
 def upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after all sessions of the logs have been merged into it, with what happened to each row."""
-    return loads.upsert_sessions(report_rows(read_turns(spark, data_dir)), _copy_by_day(spark, data_dir))
+    target = _copy_by_day(spark, data_dir)
+    return loads.upsert_sessions(report_rows(read_turns(spark, data_dir)), target).marked(target.read(spark))
 
 
 def resumable_backfill(
@@ -87,13 +96,27 @@ def restore_target_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(restored, "target")
 
 
+def rebuild_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A named table that holds every session of the logs, the staged files and the old target once, with its origin."""
+    table = dated_target(scratch_catalog_table(spark, "history", history.HISTORY_SCHEMA), history.HISTORY_SCHEMA)
+    logs = {name: read_table(spark, data_dir, name) for name in ("bot_logs", "legacy_logs")}
+    records, old_target = (read_table(spark, data_dir, name) for name in ("staged_records", "loaded_sessions"))
+    history.rebuild_history(logs, records, old_target, table, scratch_table(spark, "quarantine"))
+    return table.read(spark)
+
+
+def split_stored_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single exchanges inside the target's transcripts, for studying sessions whose logs are gone."""
+    return stored(history.stored_exchanges(read_table(spark, data_dir, "loaded_sessions")), "exchanges")
+
+
 def _copy(spark: SparkSession, data_dir: str) -> FileTable:
     target = scratch_table(spark, "target", TARGET_SCHEMA)
     target.append(read_table(spark, data_dir, "loaded_sessions"))
     return target
 
 
-def _copy_by_day(spark: SparkSession, data_dir: str) -> PartitionedTable:
+def _copy_by_day(spark: SparkSession, data_dir: str) -> Partitioned:
     target = dated_target(scratch_folder(spark, "target"))
     target.append(with_load_date(read_table(spark, data_dir, "loaded_sessions")))
     return target

@@ -6,25 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.functions.text import null_to_blank
-from turnfold.operators.figures import least, summarize
+from turnfold.operators.figures import Figure, least, summarize
 from turnfold.operators.joins import salted_join
 from turnfold.schema import SESSION_KEYS, TARGET_COLUMNS
 from turnfold.sessions.summaries import session_bounds, time_columns
-from turnfold.sources.tables import PartitionedTable, Table
+from turnfold.sources.tables import Partitioned, Table
 from turnfold.sources.target import period_columns, session_rows, with_load_date
 
 
+def fullest(*preferred: str) -> Figure:
+    """The target row with the least ``preferred`` columns, then the longest transcript, and then the least values."""
+    longest_first = -F.coalesce(F.length("respuesta"), F.lit(-1))
+    return least(F.struct(*preferred, longest_first.alias("rank"), *TARGET_COLUMNS))
+
+
 def fullest_rows(target_rows: DataFrame) -> DataFrame:
     """Each session's row with the longest transcript. Ties go to the least row, so the choice is repeatable."""
-    longest_first = -F.coalesce(F.length("respuesta"), F.lit(-1))
-    fullest = least(F.struct(longest_first.alias("rank"), *TARGET_COLUMNS))
-    return summarize(session_rows(target_rows), SESSION_KEYS, row=fullest).select("row.*", "load_date").drop("rank")
+    return summarize(session_rows(target_rows), SESSION_KEYS, row=fullest()).select("row.*", "load_date").drop("rank")
+
+
+def damage() -> Column:
+    """Why a target row with its ``load_date`` names no session, or null if it names one."""
+    return F.when(F.isnull("load_date"), "bad_timestamp").when(F.isnull("sessionid"), "null_sessionid")
 
 
-def compact_target(target_rows: DataFrame, compacted: PartitionedTable, quarantine: Table) -> None:
+def compact_target(target_rows: DataFrame, compacted: Partitioned, quarantine: Table) -> None:
     """Store one row per session by day, and quarantine the rows that name no day or no session."""
-    reason = F.when(F.isnull("load_date"), "bad_timestamp").when(F.isnull("sessionid"), "null_sessionid")
-    quarantine.append(with_load_date(target_rows).withColumn("reason", reason).where("reason IS NOT NULL"))
+    quarantine.append(with_load_date(target_rows).withColumn("reason", damage()).where("reason IS NOT NULL"))
     compacted.replace(fullest_rows(target_rows))
 
 

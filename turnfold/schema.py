@@ -62,6 +62,10 @@ LOG_RECORDS = record(
     ),
 )
 
+# Some senders repeat the payload's own name inside its keys.
+PAYLOAD = "jsonPayload"
+PAYLOAD_PREFIX = f"{PAYLOAD}."
+
 LOG_SCHEMA = record(*record(row_id=BIGINT, timestamp=INSTANT, received_at=INSTANT), *LOG_RECORDS)
 
 # A nested log field is known by its last name, except for these.

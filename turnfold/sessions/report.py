@@ -4,7 +4,7 @@ The whole reduction is one aggregate. Every task combines the turns that it read
 session and task crosses the network, and a session that holds a third of the logs is combined like any other.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from turnfold.functions.columns import as_column
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
 from turnfold.functions.times import timestamp_text, without_zone
-from turnfold.operators.figures import Figure, greatest, summarize
+from turnfold.operators.figures import Figure, greatest, least, summarize
 from turnfold.operators.skew import GROUP, broadcast_bounded, group_hash, heavy_groups
 from turnfold.schema import CONTACT_FIELDS, REPORT_COLUMNS, SESSION_KEYS, TARGET_COLUMNS, TIME_COLUMNS, TURN_ORDER
 from turnfold.sessions.summaries import bound_figures, contact_columns, contact_figures, representative, time_columns
 from turnfold.sessions.turns import TOPIC_FIELDS, with_transcript
 from turnfold.sources.logs import log_turns, undated_logs
 from turnfold.sources.tables import Table
+from turnfold.workspace import materialize
 
 # The report columns that are the same in every row. Those without a value are placeholders that readers expect.
 CONSTANT_COLUMNS = {
@@ -48,12 +49,13 @@ FOLDED_FIELDS = (
 )
 
 
-def session_report(logs: DataFrame, quarantine: Table | None = None) -> DataFrame:
+def session_report(logs: DataFrame, quarantine: Table | None = None, strip_prefix: bool = False) -> DataFrame:
     """Reduce nested logs to the report, newest session first.
 
-    Entries without a usable time are left out, and appended to ``quarantine`` if one is given.
+    Entries without a usable time are left out, and appended to ``quarantine`` if one is given. ``strip_prefix``
+    also finds the fields whose keys repeat the payload's own name.
     """
-    turns = log_turns(logs)
+    turns = log_turns(logs, strip_prefix)
     if quarantine:
         quarantine.append(undated_logs(logs).withColumn("reason", F.lit("bad_timestamp")))
     return report_rows(turns).drop("load_date").orderBy(F.desc("timestamp"), "sessionid")
@@ -66,15 +68,29 @@ def report_rows(turns: DataFrame) -> DataFrame:
 
 def fold_turns(turns: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """A report row for each group of turns with transcripts, followed by those ``keys`` that it does not hold."""
-    turns, topics = _topic_figures(turns, keys)
-    sessions = summarize(turns, keys, **_report_figures(), **topics).selectExpr(
-        "*",
-        f"{_inherited('intent_name', topics)} AS motivoinicial",
-        f"{_inherited('knowledge_domain', topics)} AS intentprevio",
+    sessions = _sessions_with_topics(turns, keys).selectExpr(
+        "*", f"{_inherited('intent_name')} AS motivoinicial", f"{_inherited('knowledge_domain')} AS intentprevio"
     )
     return sessions.select(*_report_columns(), *[key for key in keys if key not in REPORT_COLUMNS])
 
 
+def condense_turns(turns: DataFrame) -> DataFrame:
+    """What must be kept of turns with transcripts to fold their sessions again with turns that come later.
+
+    That is a narrow row for each turn and one whole row for each session's representative, without contacts.
+    Condensed turns can be put together and condensed again.
+    """
+    narrow = turns.select(*SESSION_KEYS, *TURN_ORDER, *TOPIC_FIELDS, "slot_type")
+    chosen = summarize(turns, SESSION_KEYS, turn=representative(*_TURN_FIELDS, "knowledge_domain", "slot_type"))
+    whole = chosen.select(*SESSION_KEYS, "turn.*").drop("longest_first", "latest_first")
+    return whole.unionByName(narrow, allowMissingColumns=True)
+
+
+def fold_condensed(condensed: DataFrame) -> DataFrame:
+    """The report rows of condensed turns, but for the contacts."""
+    return fold_turns(condensed.withColumns(dict.fromkeys(CONTACT_FIELDS, F.lit(None).cast("string"))))
+
+
 def period_numbers() -> dict[str, Column]:
     return {"year": F.year("load_date"), "month": F.month("load_date")}
 
@@ -130,33 +146,33 @@ def _report_columns() -> tuple[Column, ...]:
     return tuple(as_column(columns.get(name, name)).alias(name) for name in REPORT_COLUMNS)
 
 
-def _topic_figures(turns: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Figure]]:
-    """The turns, and figures over them that list the topics which a session's representative turn may inherit.
+def _sessions_with_topics(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of each session, and a list of the ``topics`` that its representative turn may inherit.
 
-    Which turn that is becomes known only when the aggregate ends, so an ordinary session lists all its topics. For
-    a heavy session it is looked up beforehand. Only its transcript is then carried along, and only the first topic
-    and the last one up to it are listed.
+    Which turn that is becomes known only when the aggregate ends, so an ordinary session lists all its topics. A
+    heavy one lists none. A second scan, of no texts but the topics, finds its first and the last up to that turn.
     """
     topic = F.when(F.concat_ws("", *TOPIC_FIELDS) != "", F.struct(*TURN_ORDER, *TOPIC_FIELDS))
     heavy = heavy_groups(turns, keys)
     if heavy is None:
-        return turns, {"topics": Figure(topic, F.collect_list)}
+        return summarize(turns, keys, **_report_figures(), topics=Figure(topic, F.collect_list))
 
-    heavy_turns = turns.withColumn(GROUP, group_hash(keys)).join(heavy, GROUP, "semi")
+    marked, is_heavy = turns.withColumn(GROUP, group_hash(keys)).join(heavy, GROUP, "left"), F.isnotnull("_slices")
+    listed = Figure(F.when(~is_heavy, topic), F.collect_list)
+    sessions = materialize(summarize(marked, keys, **_report_figures(), topics=listed, heavy=greatest(is_heavy)))
     anchor = F.struct(*[f"turn.{name}" for name in TURN_ORDER]).alias("anchor")
-    anchors = broadcast_bounded(summarize(heavy_turns, keys, turn=representative()).select(*keys, anchor))
-    figures = {"topics": Figure(F.when(F.isnull("anchor"), topic), F.collect_list)}
+    heavy_turns = turns.join(broadcast_bounded(sessions.where("heavy").select(*keys, anchor)), list(keys))
+    ends = {}
     for field in TOPIC_FIELDS:
-        logged = F.when(F.isnotnull("anchor") & (F.col(field) != ""), topic)
-        up_to_anchor = F.when(F.struct(*TURN_ORDER) <= F.col("anchor"), logged)
-        figures[f"first_{field}"] = Figure(logged, lambda name: F.array(F.min(name)))
-        figures[f"last_{field}"] = Figure(up_to_anchor, lambda name: F.array(F.max(name)))
-    needed_transcript = F.expr("if(row_id != anchor.row_id, NULL, transcript)")
-    return turns.join(anchors, list(keys), "left").withColumn("transcript", needed_transcript), figures
+        logged = F.when(F.col(field) != "", topic)
+        ends[f"first_{field}"] = least(logged)
+        ends[f"last_{field}"] = greatest(F.when(F.struct(*TURN_ORDER) <= F.col("anchor"), logged))
+    found = broadcast_bounded(summarize(heavy_turns, keys, **ends).select(*keys, F.array(*ends).alias("ends")))
+    return sessions.join(found, list(keys), "left").withColumn("topics", F.coalesce("ends", "topics"))
 
 
-def _inherited(field: str, lists: Iterable[str]) -> str:
+def _inherited(field: str) -> str:
     """SQL for the field's last listed value up to the representative turn, else for its first."""
-    logged = f"filter(concat({', '.join(lists)}), topic -> topic.{field} != '')"
+    logged = f"filter(topics, topic -> topic.{field} != '')"
     so_far = f"filter({logged}, topic -> (topic.timestamp, topic.row_id) <= (turn.timestamp, turn.row_id))"
     return f"coalesce(array_max({so_far}), array_min({logged})).{field}"

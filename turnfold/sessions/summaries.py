@@ -29,7 +29,8 @@ def representative(*fields: str | Column) -> Figure:
 
     A transcript repeats the talk so far, so the longest is best. Ties go to the latest turn, then to the lowest id.
     """
-    return greatest(F.struct("transcript_length", "timestamp", F.expr("~row_id AS lowest_id"), "row_id", *fields))
+    rank = map(F.expr, ("-nvl(transcript_length, 0) AS longest_first", "-unix_micros(timestamp) AS latest_first"))
+    return least(F.struct(*rank, "row_id", "timestamp", "transcript_length", *fields))
 
 
 def bound_figures() -> dict[str, Figure]:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.labels import channel, fallback_flag, has_slot, transaction_label, transfer_flag
 from turnfold.functions.text import blank_to_null, transcript
+from turnfold.operators.skew import GROUP, group_hash, heavy_groups
 from turnfold.operators.timeline import Timeline, first_known, last_known, position
 from turnfold.schema import SESSION_KEYS, TURN_ORDER
+from turnfold.workspace import materialize
 
 # Bots log these only when the topic changes, so the turns between inherit them.
 TOPIC_FIELDS = ("intent_name", "knowledge_domain")
@@ -76,7 +78,8 @@ def number_turns(turns: DataFrame) -> DataFrame:
 def rank_turns(turns: DataFrame) -> DataFrame:
     """Each distinct turn numbered in time (``seq``) and by how well it represents its session (``preference``).
 
-    The longest transcript is preferred, then the latest turn, then the lowest id.
+    The longest transcript is preferred, then the latest turn, then the lowest id. Both numbers of an ordinary session
+    come from one shuffle. Only the turns of heavy sessions, which are cut anew for each order, are shuffled again.
     """
     lengths = with_transcript(turns).select(
         *SESSION_KEYS,
@@ -85,7 +88,17 @@ def rank_turns(turns: DataFrame) -> DataFrame:
         (-F.col("transcript_length")).alias("longest_first"),
         (-F.unix_micros("timestamp")).alias("latest_first"),
     )
-    in_time = Timeline.of(lengths).add(seq=position())
+    heavy = heavy_groups(turns, SESSION_KEYS)
+    if heavy is None:
+        return _ranked(Timeline.cut_at(lengths, SESSION_KEYS, TURN_ORDER, None))
+    # Storing these few numbers spares a second reading of the transcripts.
+    lengths = materialize(lengths).withColumn(GROUP, group_hash(SESSION_KEYS))
+    ordinary = Timeline.cut_at(lengths.join(heavy, GROUP, "anti"), SESSION_KEYS, TURN_ORDER, None)
+    return _ranked(ordinary).union(_ranked(Timeline.of(lengths.join(heavy, GROUP, "semi"))))
+
+
+def _ranked(lengths: Timeline) -> DataFrame:
+    in_time = lengths.add(seq=position())
     ranked = in_time.reorder(["longest_first", "latest_first", "row_id"]).add(preference=position()).rows()
     return ranked.select(
         *_TURN_ID, "seq", "transcript_length", "preference", (F.col("preference") == 1).alias("representative")

@@ -3,13 +3,16 @@
 A query never writes to its data folder. What it stores goes to scratch tables in the shared working folder.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from turnfold.functions.columns import literal
 from turnfold.sources.logs import log_entries, log_turns
 from turnfold.sources.tables import FileTable
+from turnfold.sources.target import CATALOG_PREFIX
 from turnfold.workspace import scratch_folder
 
 # The day that the one-day queries take unless they are given another.
@@ -37,6 +40,13 @@ def scratch_table(spark: SparkSession, purpose: str, schema: StructType | None =
     return FileTable(scratch_folder(spark, purpose), schema=schema)
 
 
+def scratch_catalog_table(spark: SparkSession, purpose: str, schema: StructType) -> str:
+    """A new, empty catalog table that is stored by day, as ``table:NAME``. Its files go when the application ends."""
+    name, folder = f"{purpose}_{uuid.uuid4().hex}", literal(scratch_folder(spark, purpose))
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet PARTITIONED BY (load_date) LOCATION {folder}")
+    return CATALOG_PREFIX + name
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a result to a new scratch table and return it as read back."""
     table = scratch_table(rows.sparkSession, purpose, rows.schema)

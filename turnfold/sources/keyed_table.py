@@ -1,6 +1,5 @@
 """A table whose rows can be updated at a cost that follows the rows changed, not the rows stored."""
 
-import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,34 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnfold.operators.ranking import top_per_group
-from turnfold.schema import BIGINT, record
-from turnfold.sources.tables import Partition, PartitionedTable
+from turnfold.sources.journal import Journal
+from turnfold.sources.tables import Partition
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Partitioned Parquet in which an update is a newer row for the same keys. One writer at a time."""
+    """A journal in which the row of the latest delivery counts for its keys."""
 
     path: str
     schema: StructType
     keys: Sequence[str]
     by: str = "load_date"
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, each in place of any stored row with its keys."""
-        self._versions().append(rows.withColumn("written_at", F.lit(time.time_ns())))
+    def upsert(self, rows: DataFrame, delivery: int, partitions: Iterable[Partition] | None = None) -> None:
+        """Insert rows, each in place of any row with its keys from an earlier delivery."""
+        self._versions().add(rows, delivery, partitions)
 
     def read(self, spark: SparkSession, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current row of each key."""
-        return self._newest(spark, partitions).select(*self.schema.names)
+        return self._newest(self._versions().read(spark, partitions))
 
-    def compact(self, spark: SparkSession, partitions: Iterable[Partition] | None = None) -> None:
-        """Drop the rows that have been replaced, which keeps reading cheap."""
-        self._versions().recover(spark)
-        self._versions().rewrite(self._newest(spark, partitions))
+    def compact(self, spark: SparkSession, delivery: int) -> None:
+        """Drop all rows that have been replaced up to this delivery, which keeps reading cheap."""
+        self._versions().compact(spark, delivery, self._newest)
 
-    def _newest(self, spark: SparkSession, partitions: Iterable[Partition] | None) -> DataFrame:
-        return top_per_group(self._versions().read(spark, partitions), self.keys, [F.desc("written_at")], 1)
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.keys, [F.desc("delivery")], 1).select(*self.schema.names)
 
-    def _versions(self) -> PartitionedTable:
-        return PartitionedTable(self.path, record(*self.schema, written_at=BIGINT), self.by)
+    def _versions(self) -> Journal:
+        return Journal(self.path, self.schema, self.by)

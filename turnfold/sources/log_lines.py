@@ -1,25 +1,54 @@
 """Exported log files: one JSON entry per line, with broken lines and keys that change over time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnfold.functions.json_values import json_record
+from turnfold.functions.json_values import with_json_record
+from turnfold.functions.text import digest
 from turnfold.functions.times import parse_log_time
-from turnfold.schema import BIGINT, LOG_RECORDS, TEXT, record
+from turnfold.operators.joins import broadcast_if_small
+from turnfold.schema import BIGINT, LOG_RECORDS, PAYLOAD, TEXT, record
+from turnfold.workspace import materialize
 
 LINE_SCHEMA = record(line_id=BIGINT, file_name=TEXT, json_text=TEXT)
 REJECTED_LINE_SCHEMA = record(*LINE_SCHEMA, "reason")
 
-# Some senders repeat the payload's own name inside its keys.
-PAYLOAD_PREFIX = "jsonPayload."
-
-_ENTRY_LAYOUT = record("timestamp", *LOG_RECORDS)
+_ENTRY_LAYOUT = record("insertId", "timestamp", *LOG_RECORDS)
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all text files under a folder. Their ids are unique within this reading only."""
-    files = spark.read.text(path, recursiveFileLookup=True)
-    return files.select(F.monotonically_increasing_id(), "_metadata.file_path", "value").toDF(*LINE_SCHEMA.names)
+    """The lines of all text files under a folder, with the ids of ``number_lines``."""
+    return number_lines(raw_lines(spark.read.text(path, recursiveFileLookup=True)))
+
+
+def raw_lines(files: DataFrame) -> DataFrame:
+    """The rows of Spark's text source as ``file_name``, ``json_text`` and the ``part`` of the file that was read."""
+    return files.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS part", "value AS json_text")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give ``raw_lines`` ids that count up from a hash of their file's path and content.
+
+    A line gets the same id in every run, however Spark splits its file, and lines of other files get other ids. The
+    lines are not shuffled: each part of a file is shifted by the sizes of the parts before it.
+    """
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    content = F.sum(F.hash("json_text")).alias("content")
+    parts = lines.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"), content)
+    file = Window.partitionBy("file_name")
+    origin = F.shiftright(F.xxhash64("file_name", F.sum("content").over(file)), 1)
+    shift = origin + F.sum("size").over(file.orderBy("part")) - F.col("size") - F.col("first")
+    shifts = broadcast_if_small(materialize(parts.select("file_name", "part", shift.alias("shift"))))
+    return lines.join(shifts, ["file_name", "part"]).selectExpr("place + shift AS line_id", "file_name", "json_text")
+
+
+def parse_raw_lines(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` for lines without ids, whose payload may be a JSON string or have dotted and prefixed keys.
+
+    Only equal lines share an ``entry_key``. It sorts by the entry's ``insertId``.
+    """
+    entries = with_json_record(lines, "json_text", _ENTRY_LAYOUT, "_entry", loose=PAYLOAD)
+    return _judged(entries.withColumn("entry_key", F.struct("_entry.insertId", digest("json_text").alias("digest"))))
 
 
 def parse_lines(lines: DataFrame, further_reason: Column | None = None) -> DataFrame:
@@ -28,17 +57,8 @@ def parse_lines(lines: DataFrame, further_reason: Column | None = None) -> DataF
     The reason is ``malformed`` or ``bad_timestamp``, else ``further_reason``, which may look at the entry. Only a
     rejected line keeps its ``json_text``, so the result is no larger than the input.
     """
-    entries = lines.withColumn("_entry", json_record("json_text", _ENTRY_LAYOUT)).withColumns(
-        {
-            "row_id": F.col("line_id"),
-            "timestamp": parse_log_time("_entry.timestamp"),
-            "received_at": F.lit(None).cast("timestamp"),
-            **{name: F.col("_entry")[name] for name in LOG_RECORDS.names},
-        }
-    )
-    reason = F.when(F.isnull("_entry"), "malformed").when(F.isnull("timestamp"), "bad_timestamp")
-    judged = entries.withColumn("reason", reason.otherwise(further_reason)).drop("_entry")
-    return judged.withColumn("json_text", F.when(F.isnotnull("reason"), F.col("json_text")))
+    entries = with_json_record(lines, "json_text", _ENTRY_LAYOUT, "_entry")
+    return _judged(entries.withColumn("row_id", F.col("line_id")), further_reason)
 
 
 def accepted_logs(parsed: DataFrame) -> DataFrame:
@@ -49,3 +69,16 @@ def accepted_logs(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines with their file name, text and reason."""
     return parsed.where("reason IS NOT NULL").select(*REJECTED_LINE_SCHEMA.names)
+
+
+def _judged(lines: DataFrame, further_reason: Column | None = None) -> DataFrame:
+    entries = lines.withColumns(
+        {
+            "timestamp": parse_log_time("_entry.timestamp"),
+            "received_at": F.lit(None).cast("timestamp"),
+            **{name: F.col("_entry")[name] for name in LOG_RECORDS.names},
+        }
+    )
+    reason = F.when(F.isnull("_entry"), "malformed").when(F.isnull("timestamp"), "bad_timestamp")
+    judged = entries.withColumn("reason", reason.otherwise(further_reason)).drop("_entry")
+    return judged.withColumn("json_text", F.when(F.isnotnull("reason"), F.col("json_text")))

@@ -5,13 +5,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegralType, StructType, TimestampNTZType
 
+from turnfold.functions.json_values import with_json_record
 from turnfold.functions.times import as_instant, midnight, utc_day
 from turnfold.operators.nested import FieldPath, field_or_null, find_field, leaf_paths, nest, resolve
-from turnfold.schema import FLAT_NAMES, LOG_RECORDS
+from turnfold.schema import FLAT_NAMES, LOG_RECORDS, PAYLOAD, PAYLOAD_PREFIX, TEXT
 
-REQUIRED_FIELDS = ("timestamp", "resource", "jsonPayload", "jsonPayload.session_attributes.sessionid")
+REQUIRED_COLUMNS = ("timestamp", "resource", PAYLOAD)
 
 # Only some deployments log how sure the bot was of the intent.
 _CONFIDENCE = ("jsonPayload", "intent_information", "confidence")
@@ -25,26 +26,35 @@ def flat_name(path: FieldPath) -> str:
 LOG_FIELDS = {flat_name(path): path for path in leaf_paths(LOG_RECORDS)}
 
 
-def log_entries(logs: DataFrame) -> DataFrame:
+def log_entries(logs: DataFrame, strip_prefix: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per log row with its id, times, UTC day (``load_date``) and every known field under its flat name.
 
     Names match without regard to case, absent fields are null, unknown fields are ignored and lists become JSON
-    text. An unusable time is null. Logs without a numeric ``row_id`` get a hash of their content, so ties are
-    still broken the same way in every run. Spark reads only the fields that a job goes on to use.
+    text. A record may also be held as JSON text. An unusable time is null. Logs without a numeric ``row_id`` get a
+    hash of their content, so ties are still broken the same way in every run. Spark reads only the fields that a job
+    goes on to use. With ``strip_prefix``, payload fields are also found under dotted keys and behind the payload's own
+    name. The columns that ``keep`` names are passed on.
     """
-    _check_required(logs)
-    stamps = {"row_id": _entry_id(logs), **{name: log_time(logs, name) for name in ("timestamp", "received_at")}}
-    entries = logs.withColumns(stamps).selectExpr(
+    _check_required(logs, [(name,) for name in REQUIRED_COLUMNS])
+    logs = _with_records(logs, strip_prefix)
+    places = {name: _places(logs, path) if strip_prefix else [path] for name, path in LOG_FIELDS.items()}
+    _check_required(logs, places["sessionid"][-1:])
+    values = {name: ", ".join(field_or_null(logs.schema, path) for path in paths) for name, paths in places.items()}
+    fields = {name: f"coalesce({sql})" if strip_prefix else sql for name, sql in values.items()}
+    stamps = {name: log_time(logs, name) for name in ("timestamp", "received_at")}
+    entries = logs.withColumns({"row_id": _entry_id(logs), **stamps}).selectExpr(
+        "row_id",
         *stamps,
-        *[f"{field_or_null(logs.schema, path)} AS {name}" for name, path in LOG_FIELDS.items()],
+        *[f"{sql} AS {name}" for name, sql in fields.items()],
         f"{field_or_null(logs.schema, _CONFIDENCE, DoubleType())} AS confidence",
+        *keep,
     )
     return entries.withColumn("load_date", utc_day("timestamp"))
 
 
-def log_turns(logs: DataFrame) -> DataFrame:
+def log_turns(logs: DataFrame, strip_prefix: bool = False) -> DataFrame:
     """The entries that belong to a session: those with a session id (``''`` is one) and a usable time."""
-    return log_entries(logs).where("sessionid IS NOT NULL AND timestamp IS NOT NULL")
+    return log_entries(logs, strip_prefix).where("sessionid IS NOT NULL AND timestamp IS NOT NULL")
 
 
 def undated_logs(logs: DataFrame) -> DataFrame:
@@ -57,7 +67,7 @@ def logs_between(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
     The filter reaches the scan as a plain range, and prunes partitions if the logs are stored by ``load_date``.
     """
-    _check_required(logs)
+    _check_required(logs, [(name,) for name in REQUIRED_COLUMNS])
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, lies after the last day, {last_day}")
     days = (first_day, last_day + timedelta(days=1))
@@ -83,15 +93,37 @@ def log_time(logs: DataFrame, name: str = "timestamp") -> Column:
     return as_instant(F.col(field.name), field.dataType) if field else F.lit(None).cast("timestamp")
 
 
-def _check_required(logs: DataFrame) -> None:
-    for path in REQUIRED_FIELDS:
-        if resolve(logs.schema, tuple(path.split("."))) is None:
-            raise ValueError(f"The logs lack the required field {path}")
+def content_id(logs: DataFrame) -> Column:
+    """An id for entries that have none: a hash of the time, the sender's own ids and the two records."""
+    content = [field_or_null(logs.schema, (name,)) for name in ("row_id", "insertId", *LOG_RECORDS.names)]
+    return F.xxhash64(log_time(logs), F.expr(f"to_json(array({', '.join(content)}))"))
+
+
+def _check_required(logs: DataFrame, paths: Sequence[FieldPath]) -> None:
+    for path in paths:
+        if resolve(logs.schema, path) is None:
+            raise ValueError(f"The logs lack the required field {'.'.join(path)}")
+
+
+def _with_records(logs: DataFrame, strip_prefix: bool) -> DataFrame:
+    for declared in LOG_RECORDS:
+        if (field := find_field(logs.schema, declared.name)).dataType == TEXT:
+            ignored = PAYLOAD if strip_prefix and declared.name == PAYLOAD else None
+            logs = with_json_record(logs, field.name, declared.dataType, field.name, ignored)
+    return logs
+
+
+def _places(logs: DataFrame, path: FieldPath) -> list[FieldPath]:
+    """A field's own path, and those of the payload that equal it once the payload's name is removed."""
+
+    def stripped(keys: FieldPath) -> str:
+        return ".".join(keys[1:]).replace(PAYLOAD_PREFIX, "").lower()
+
+    leaves = leaf_paths(StructType([find_field(logs.schema, PAYLOAD)])) if path[0] == PAYLOAD else ()
+    return [path, *[leaf for leaf in leaves if stripped(leaf) == stripped(path)]]
 
 
 def _entry_id(logs: DataFrame) -> Column:
     field = find_field(logs.schema, "row_id")
-    if field and isinstance(field.dataType, IntegralType):
-        return F.col(field.name).cast("long")
-    content = [F.expr(field_or_null(logs.schema, path)) for path in (("row_id",), *LOG_FIELDS.values())]
-    return F.xxhash64(log_time(logs), F.to_json(F.array(*content)))
+    is_numeric = field and isinstance(field.dataType, IntegralType)
+    return F.col(field.name).cast("long") if is_numeric else content_id(logs)

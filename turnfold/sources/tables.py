@@ -1,21 +1,31 @@
-"""The tables that jobs read and write: files of any format, catalog tables and partitioned Parquet."""
+"""The tables that jobs read and write: files of any format, catalog tables, and either of them stored by day.
 
+Every write returns the number of rows that it wrote, which is observed on the way and costs no second pass.
+"""
+
+import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnfold.functions.columns import quoted
 from turnfold.operators.skew import fits_one_task
 from turnfold.sources.folders import Folder
 from turnfold.sources.small_tables import empty_table
+from turnfold.workspace import setting, shared_root
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Whether an insert replaces some partitions or all is a setting of the session, which no other thread may reset.
+_OVERWRITING = threading.Lock()
+
 Partition = date | int | None
 
 
@@ -23,7 +33,7 @@ class Table(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table."""
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
         """Add rows, binding their columns by name."""
 
 
@@ -39,9 +49,9 @@ class FileTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(self.path, self.format, self.schema, **self.options)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
         rows = _by_name(rows, self.schema) if self.schema else rows
-        rows.write.options(**_own_attempt()).save(self.path, self.format, "append", **self.options)
+        return _counted(rows, lambda writer: writer.save(self.path, self.format, "append", **self.options))
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """The rows of a table with a declared schema, of which there are none before its first write."""
@@ -57,37 +67,29 @@ class CatalogTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        _by_name(rows, self.read(rows.sparkSession).schema).write.insertInto(self.name)
+    def append(self, rows: DataFrame) -> int:
+        rows = _by_name(rows, self.read(rows.sparkSession).schema)
+        return _counted(rows, lambda writer: writer.insertInto(self.name))
 
 
-@dataclass(frozen=True)
-class PartitionedTable:
-    """Parquet with one folder per day or number, so that a job touches only its own. One writer at a time."""
+class Partitioned(ABC):
+    """A table that is stored by day or number, so that a job touches only its own. One writer at a time."""
 
-    path: str
     schema: StructType
-    by: str = "load_date"
+    by: str
 
+    @abstractmethod
     def read(self, spark: SparkSession, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. The files of the others are not even listed."""
-        folders = [name for name in Folder(spark, self.path).names() if name.startswith(f"{self.by}=")]
-        if partitions is not None:
-            wanted = {f"{self.by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-            folders = [name for name in folders if name in wanted]
-        if not folders:
-            return empty_table(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.path)
-        return _by_name(reader.parquet(*[f"{self.path}/{name}" for name in folders]), self.schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
         self.recover(rows.sparkSession)
-        self._writer(rows).mode("append").parquet(self.path)
+        return self._write(self._spread(rows), overwrite=False)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the partitions they cover. Nothing changes unless every task succeeds."""
         self.recover(rows.sparkSession)
-        self._overwrite(rows)
+        return self._overwrite(rows)
 
     def rewrite(self, rows: DataFrame) -> None:
         """``replace`` for rows computed from this very table, which a rerun could not rebuild once it is hurt.
@@ -108,25 +110,90 @@ class PartitionedTable:
             if (saved / "_SAVED").exists() and not (saved / "_SWAPPED").exists():
                 self._swap_in(saved)
 
+    @abstractmethod
+    def _write(self, rows: DataFrame, overwrite: bool) -> int:
+        """Add the rows, or put them in the place of their partitions."""
+
+    @abstractmethod
     def _pending(self, spark: SparkSession) -> Folder:
-        return Folder(spark, f"{self.path}/_pending")
+        """Where a rewrite saves its rows."""
 
     def _swap_in(self, saved: Folder) -> None:
         self._overwrite(saved.spark.read.schema(self.schema).parquet(saved.path))
         saved.mark("_SWAPPED")
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _overwrite(self, rows: DataFrame) -> int:
+        return self._write(self._spread(rows), overwrite=True)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _spread(self, rows: DataFrame) -> DataFrame:
         rows = _by_name(rows, self.schema)
         if fits_one_task(rows):
             # Creating the files is all the work there is, so it is shared out.
-            spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.by)
-        else:
-            # Rebalancing splits a large partition over many tasks and gathers a small one into a single file.
-            spread = rows.hint("rebalance", self.by)
-        return spread.write.options(**_own_attempt()).partitionBy(self.by)
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.by)
+        # Rebalancing splits a large partition over many tasks and gathers a small one into a single file.
+        return rows.hint("rebalance", self.by)
+
+
+@dataclass(frozen=True)
+class PartitionedTable(Partitioned):
+    """Parquet under a path, with one folder per partition."""
+
+    path: str
+    schema: StructType
+    by: str = "load_date"
+
+    def read(self, spark: SparkSession, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        folders = [name for name in Folder(spark, self.path).names() if name.startswith(f"{self.by}=")]
+        if partitions is not None:
+            wanted = {f"{self.by}={_NULL_PARTITION if value is None else value}" for value in partitions}
+            folders = [name for name in folders if name in wanted]
+        if not folders:
+            return empty_table(spark, self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        return _by_name(reader.parquet(*[f"{self.path}/{name}" for name in folders]), self.schema)
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> int:
+        how = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"} if overwrite else {"mode": "append"}
+        return _counted(rows, lambda writer: writer.save(self.path, "parquet", partitionBy=self.by, **how))
+
+    def _pending(self, spark: SparkSession) -> Folder:
+        return Folder(spark, f"{self.path}/_pending")
+
+
+@dataclass(frozen=True)
+class PartitionedCatalogTable(Partitioned):
+    """A catalog table, which is created as Parquet if it is absent. One that is laid out otherwise is refused."""
+
+    name: str
+    schema: StructType
+    by: str = "load_date"
+
+    def read(self, spark: SparkSession, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        rows = _by_name(self._open(spark), self.schema)
+        if partitions is None:
+            return rows
+        wanted = list(partitions)
+        return rows.where(F.col(self.by).isin(wanted) | F.isnull(self.by) & F.lit(None in wanted))
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> int:
+        spark = rows.sparkSession
+        rows = _by_name(rows, self._open(spark).schema)
+        with _OVERWRITING, setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            if [column.name for column in spark.catalog.listColumns(self.name) if column.isPartition] != [self.by]:
+                raise ValueError(f"{self.name} is not partitioned by {self.by}, so its other rows would be lost")
+            return _counted(rows, lambda writer: writer.insertInto(self.name, overwrite))
+
+    def _open(self, spark: SparkSession) -> DataFrame:
+        layout = f"({self.schema.toNullable().toDDL()}) USING parquet PARTITIONED BY ({quoted(self.by)})"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {layout}", {"name": self.name})
+        # A stream writes through a session of its own, so the list of files that this one has may be outdated.
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name)
+
+    def _pending(self, spark: SparkSession) -> Folder:
+        self._open(spark)
+        table = spark.catalog.getTable(self.name)
+        return Folder(spark, "/".join([shared_root(spark), "turnfold/pending", table.catalog, *table.namespace, table.name]))
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -139,9 +206,12 @@ def run_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _own_attempt() -> dict[str, int]:
-    """Hadoop publishes all that it finds in a write's attempt folder, so none may share that with a crashed one."""
-    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+def _counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    written = Observation()
+    # Hadoop publishes all that it finds in a write's attempt folder, so none may share that with a crashed one.
+    own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+    save(rows.observe(written, F.count("*").alias("rows")).write.options(**own_attempt))
+    return written.get["rows"]
 
 
 def _by_name(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnfold.functions.times import leading_date
 from turnfold.schema import DATED_TARGET_SCHEMA, SESSION_KEYS
-from turnfold.sources.tables import PartitionedTable
+from turnfold.sources.tables import Partitioned, PartitionedCatalogTable, PartitionedTable
 
+CATALOG_PREFIX = "table:"
 
-def dated_target(path: str) -> PartitionedTable:
-    """A target that is stored by day, as the jobs that replace days need it."""
-    return PartitionedTable(path, DATED_TARGET_SCHEMA)
+
+def dated_target(location: str, schema: StructType = DATED_TARGET_SCHEMA) -> Partitioned:
+    """A target that is stored by day, as the jobs that replace days need it: a path, or ``table:NAME``."""
+    if location.startswith(CATALOG_PREFIX):
+        return PartitionedCatalogTable(location.removeprefix(CATALOG_PREFIX), schema)
+    return PartitionedTable(location, schema)
 
 
 def with_load_date(target_rows: DataFrame) -> DataFrame:

@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnfold.operators.nested import flatten, rename_present, select_or_null, select_present, strip_from_names
+from turnfold.operators.nested import (
+    flatten,
+    open_json_texts,
+    rename_present,
+    select_or_null,
+    select_present,
+    strip_from_names,
+)
+from turnfold.schema import LOG_RECORDS, PAYLOAD_PREFIX
 from turnfold.sources.data_folder import read_entries, read_table
-from turnfold.sources.log_lines import PAYLOAD_PREFIX
 from turnfold.sources.logs import LOG_FIELDS, flat_name
 
 
@@ -14,8 +21,8 @@ def scan_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of the logs as a column named by its whole path."""
-    return flatten(read_table(spark, data_dir, "bot_logs"), name="__".join)
+    """Every leaf of the logs as a column named by its whole path, also if a record is held as JSON text."""
+    return flatten(open_json_texts(read_table(spark, data_dir, "bot_logs"), LOG_RECORDS.names), name="__".join)
 
 
 def strip_column_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

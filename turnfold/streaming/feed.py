@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
-from turnfold.schema import LOG_SCHEMA
+from turnfold.operators.nested import find_field
+from turnfold.schema import LOG_SCHEMA, TEXT, record
+from turnfold.sources.log_lines import raw_lines
+from turnfold.sources.logs import content_id
 from turnfold.workspace import short_lived_steps
 
 
@@ -25,12 +28,33 @@ class Feed:
     compact_every: int = 50
     """After so many deliveries a live table drops its outdated rows and merges its small files."""
 
-    def read(self, spark: SparkSession, schema: StructType = LOG_SCHEMA) -> DataFrame:
-        """The arriving rows. One without an id, the schema's first column, could not be told from its copies."""
-        # Spark would otherwise pass over a late file that has kept its old modification time.
-        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": self.max_delivery_bytes, "recursiveFileLookup": True}
-        rows, row_id = spark.readStream.load(self.source, self.format, schema, **options), schema.names[0]
-        return rows.withColumn(row_id, F.coalesce(row_id, F.raise_error(f"A row arrived without a {row_id}")))
+    @property
+    def has_raw_lines(self) -> bool:
+        """Whether the files are text with one JSON entry per line."""
+        return self.format in ("text", "json")
+
+    def read(self, spark: SparkSession, with_file_name: bool = False) -> DataFrame:
+        """The arriving log rows under the declared schema, adapted to the oldest file.
+
+        That may hold a time, a record or the ``row_id`` as text, or lack the id. Entries without a numeric id are then
+        known by their content.
+        """
+        stored = self._oldest_schema(spark)
+        fields = [field.name if _type_of(stored, field.name) == TEXT else field for field in LOG_SCHEMA]
+        rows = self._load(spark, "json" if self.has_raw_lines else self.format, record(*fields, "insertId"))
+        if with_file_name:
+            rows = rows.withColumn("file_name", F.col("_metadata.file_path"))
+        if isinstance(_type_of(stored, "row_id"), IntegralType):
+            return _with_id_checked(rows)
+        return rows.withColumn("row_id", F.coalesce(F.col("row_id").try_cast("long"), content_id(rows)))
+
+    def read_rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The arriving rows of another table, whose first column is an id."""
+        return _with_id_checked(self._load(spark, self.format, schema))
+
+    def read_raw_lines(self, spark: SparkSession) -> DataFrame:
+        """The ``raw_lines`` of the arriving text files."""
+        return raw_lines(self._load(spark, "text", record("value")))
 
     def run(self, stream: DataFrame, absorb: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each delivery and its number to ``absorb``, going on from the checkpoint. Failures are raised."""
@@ -45,3 +69,26 @@ class Feed:
 
     def is_compaction_due(self, delivery: int) -> bool:
         return (delivery + 1) % self.compact_every == 0
+
+    def _load(self, spark: SparkSession, file_format: str, schema: StructType) -> DataFrame:
+        # Spark would otherwise pass over a late file that has kept its old modification time.
+        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": self.max_delivery_bytes, "recursiveFileLookup": True}
+        return spark.readStream.load(self.source, file_format, schema, **options)
+
+    def _oldest_schema(self, spark: SparkSession) -> StructType:
+        if self.has_raw_lines:
+            return StructType()
+        files = spark.read.load(self.source, "binaryFile", recursiveFileLookup=True)
+        oldest = files.orderBy("modificationTime", "path").select("path").first()
+        return spark.read.load(oldest.path, self.format).schema if oldest else StructType()
+
+
+def _type_of(schema: StructType, name: str) -> DataType | None:
+    field = find_field(schema, name)
+    return field and field.dataType
+
+
+def _with_id_checked(rows: DataFrame) -> DataFrame:
+    """In a table that numbers its rows, one without a number could not be told from its copies."""
+    name = rows.columns[0]
+    return rows.withColumn(name, F.coalesce(name, F.raise_error(f"A row arrived without a {name}")))

@@ -25,9 +25,10 @@ from turnfold.operators.skew import reusable
 from turnfold.operators.timeline import Timeline, last_known, running_total
 from turnfold.schema import BIGINT, BOOLEAN, DATE, INSTANT, SESSION_KEYS, TEXT, TURN_ORDER, record
 from turnfold.sessions.summaries import bound_figures
+from turnfold.sources.journal import Journal, without_copies
 from turnfold.sources.keyed_table import KeyedTable
 from turnfold.sources.logs import log_entries
-from turnfold.sources.tables import PartitionedTable, days_of
+from turnfold.sources.tables import days_of
 from turnfold.streaming.feed import Feed
 
 
@@ -57,17 +58,16 @@ class LiveTable(ABC):
         """Bring the table under ``output`` up to date with the feed."""
 
         def absorb(entries: DataFrame, delivery: int) -> None:
-            scope = reusable(self.scope(entries))
-            if not (days := days_of(scope)):
-                return
-            delivered = self.notes(entries)
-            notes = PartitionedTable(f"{output}/notes", delivered.schema)
-            notes.append(delivered)
-            shared = [name for name in scope.columns if name in delivered.columns]
-            self.table(output).upsert(self.derive(salted_join(notes.read(spark, days), scope, shared, "inner")))
+            scope, delivered = reusable(self.scope(entries)), self.notes(entries)
+            notes = Journal(f"{output}/notes", delivered.schema)
+            if days := days_of(scope):
+                notes.add(delivered, delivery, days)
+                shared = [name for name in scope.columns if name in delivered.columns]
+                in_scope = salted_join(notes.read(spark, days).drop("delivery"), scope, shared, "inner")
+                self.table(output).upsert(self.derive(in_scope), delivery, days)
             if feed.is_compaction_due(delivery):
-                notes.rewrite(notes.read(spark, days).distinct())
-                self.table(output).compact(spark, days)
+                notes.compact(spark, delivery, without_copies)
+                self.table(output).compact(spark, delivery)
 
         entries = log_entries(feed.read(spark)).dropna(subset=[self.fields[0], "timestamp"])
         feed.run(self.prepare(entries.select("load_date", *TURN_ORDER, *self.fields)), absorb)

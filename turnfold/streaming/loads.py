@@ -9,38 +9,23 @@ from pyspark.sql import functions as F
 
 from turnfold.functions.times import utc_day
 from turnfold.operators.figures import Figure, block_summaries, entry_count, greatest, least, tally_summaries
-from turnfold.operators.joins import likely_matches
-from turnfold.operators.skew import fits_one_task
 from turnfold.schema import BIGINT, DATE, INSTANT, LOG_SCHEMA, record
-from turnfold.sessions.report import FOLDED_FIELDS, fold_turns, target_form
-from turnfold.sessions.turns import with_transcript
-from turnfold.sources.log_lines import LINE_SCHEMA, REJECTED_LINE_SCHEMA, accepted_logs, parse_lines, rejected_lines
-from turnfold.sources.logs import log_entries, log_turns
+from turnfold.sources.log_lines import (
+    LINE_SCHEMA,
+    REJECTED_LINE_SCHEMA,
+    accepted_logs,
+    number_lines,
+    parse_lines,
+    rejected_lines,
+)
+from turnfold.sources.logs import log_entries
 from turnfold.sources.tables import FileTable, PartitionedTable, days_of
-from turnfold.sources.target import dated_target
 from turnfold.streaming.feed import Feed
 from turnfold.workspace import materialize
 
 ENTRY_FIELDS = ("sessionid", "configuration_name", "intent_name", "inputTranscript")
 
 
-def incremental_load(spark: SparkSession, feed: Feed, target: str) -> None:
-    """Keep the target current by replacing the days that each delivery touches.
-
-    The turns are kept by day beside the checkpoint, so a late entry does not send the job back through the source
-    folder. A replayed delivery stores copies there, which the report ignores.
-    """
-    stream = with_transcript(log_turns(feed.read(spark))).select(*FOLDED_FIELDS)
-    kept = PartitionedTable(f"{feed.checkpoint}/turns", stream.schema)
-
-    def absorb(turns: DataFrame, _: int) -> None:
-        if days := days_of(turns):
-            kept.append(turns)
-            dated_target(target).replace(target_form(fold_turns(kept.read(spark, days))))
-
-    feed.run(stream, absorb)
-
-
 def unique_entries_table(path: str) -> PartitionedTable:
     return PartitionedTable(path, record(*record(row_id=BIGINT, load_date=DATE, timestamp=INSTANT), *ENTRY_FIELDS))
 
@@ -64,11 +49,14 @@ def quarantine_table(output: str) -> FileTable:
 
 
 def ingest_log_files(spark: SparkSession, feed: Feed, output: str) -> None:
-    """Store each arriving JSON line once, as a log entry or in the quarantine, and note it for the manifest."""
+    """Store each arriving JSON line once, as a log entry or in the quarantine, and note it for the manifest.
+
+    The feed brings raw text files, or in any other format rows of ``line_id``, ``file_name`` and ``json_text``.
+    """
     logs, quarantine = ingested_logs_table(output), quarantine_table(output)
 
     def absorb(lines: DataFrame, _: int) -> None:
-        parsed = materialize(parse_lines(lines))
+        parsed = materialize(parse_lines(number_lines(lines) if feed.has_raw_lines else lines))
         reach = (F.collect_set(utc_day("timestamp")), F.min("line_id"), F.max("line_id"))
         days, lowest_id, highest_id = parsed.agg(*reach).first()
         entries = accepted_logs(parsed).withColumn("load_date", utc_day("timestamp"))
@@ -77,7 +65,7 @@ def ingest_log_files(spark: SparkSession, feed: Feed, output: str) -> None:
         quarantine.append(_unseen(rejected_lines(parsed), nearby, "line_id"))
         _manifest_notes(output).append(block_summaries(parsed, ["file_name"], **_manifest_figures()))
 
-    feed.run(feed.read(spark, LINE_SCHEMA), absorb)
+    feed.run(feed.read_raw_lines(spark) if feed.has_raw_lines else feed.read_rows(spark, LINE_SCHEMA), absorb)
 
 
 def file_manifest(spark: SparkSession, output: str) -> DataFrame:
@@ -102,5 +90,4 @@ def _manifest_figures() -> dict[str, Figure]:
 
 def _unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Each of the rows once, unless its key is stored already."""
-    candidates = stored if fits_one_task(stored) else likely_matches(stored, rows, [key])
-    return rows.dropDuplicates([key]).join(candidates.select(key), key, "anti")
+    return rows.dropDuplicates([key]).join(stored.select(key), key, "anti")

@@ -1,7 +1,7 @@
 """One current profile per customer, in which a late entry never overwrites a newer value.
 
 Every figure is a minimum or maximum that an entry's copies cannot change, and the state is one row per customer.
-So this is a plain streaming aggregate.
+So this is a plain streaming aggregate. No customer is ever forgotten, so the state lies in RocksDB, off the heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,11 @@ from turnfold.schema import BIGINT, INSTANT, TEXT, record
 from turnfold.sources.keyed_table import KeyedTable
 from turnfold.sources.logs import log_entries
 from turnfold.streaming.feed import Feed
+from turnfold.workspace import setting
 
 PROFILE_FIELDS = ("curp", "sucursal", "estado")
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHARDS = 8
 _SCHEMA = record(*record(clavecliente=TEXT, first_seen=INSTANT, last_seen=INSTANT), *PROFILE_FIELDS, shard=BIGINT)
 
@@ -25,9 +27,9 @@ def maintain_profiles(spark: SparkSession, feed: Feed, output: str) -> None:
     table = _table(output)
 
     def absorb(changed: DataFrame, delivery: int) -> None:
-        table.upsert(changed.withColumn("shard", F.pmod(F.xxhash64("clavecliente"), _SHARDS)))
+        table.upsert(changed.withColumn("shard", F.pmod(F.xxhash64("clavecliente"), _SHARDS)), delivery)
         if feed.is_compaction_due(delivery):
-            table.compact(spark)
+            table.compact(spark, delivery)
 
     profiles = (
         log_entries(feed.read(spark))
@@ -39,7 +41,8 @@ def maintain_profiles(spark: SparkSession, feed: Feed, output: str) -> None:
             *[F.max(stamped(blank_to_null(field)))["value"].alias(field) for field in PROFILE_FIELDS],
         )
     )
-    feed.run(profiles, absorb, mode="update")
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", _ROCKS_DB):
+        feed.run(profiles, absorb, mode="update")
 
 
 def read_profiles(spark: SparkSession, output: str) -> DataFrame:

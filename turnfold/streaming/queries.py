@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from turnfold.sources.data_folder import read_table
 from turnfold.sources.logs import prune_logs
 from turnfold.sources.target import dated_target
-from turnfold.streaming import loads, profiles
+from turnfold.streaming import loads, profiles, warehouse
 from turnfold.streaming.live_tables import FallbackAlerts, HourlyTraffic, LiveTable, SessionState, TransferContext
 from turnfold.streaming.replay import StreamJob, replay
 from turnfold.workspace import scratch_folder
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target, kept current by refreshing the days that each delivery touches."""
-    return dated_target(_replay_logs(spark, data_dir, loads.incremental_load)).read(spark)
+    """The target, kept current by refreshing the sessions that each delivery names."""
+    return dated_target(_replay_logs(spark, data_dir, warehouse.incremental_load)).read(spark)
 
 
 def stream_unique_entries(spark: SparkSession, data_dir: str) -> DataFrame:

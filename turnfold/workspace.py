@@ -66,5 +66,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, f"{shared_root(spark).rstrip('/')}/turnfold/{purpose}-{uuid.uuid4().hex}")

@@ -10,11 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 Size = Callable[[pa.Array], int]
 
-_COUNTS_IN_MEMORY = 2_000_000
+_COUNTS_IN_MEMORY = 1_000_000
 _own_bytes: Size = attrgetter("nbytes")
 
 
@@ -24,6 +24,7 @@ def slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES, size: Size = _
         parts = min(len(batch), round(size(batch) / limit))
         if parts <= 1:
             yield batch
+            pa.default_memory_pool().release_unused()
         else:
             bounds = np.linspace(0, len(batch), parts + 1).astype(int)
             yield from slices((batch[start:end] for start, end in pairwise(bounds)), limit, size)

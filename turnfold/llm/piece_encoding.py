@@ -12,6 +12,7 @@ is made. Other columns are never read.
 
 from collections.abc import Callable
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ HOT_WORD_BYTES = 8 << 20
 # that are longer than this, such as a megabyte of one letter, are handed whole to the library's own encoder.
 LATTICE_WORD_BYTES = 256
 
+_ENCODED = "ids array<int>, decoded_sha256 string, round_trip boolean"
 _IDS = pa.list_(pa.int32())
 _NO_MORE_MERGES = (1 << 63) - 1
 
@@ -41,8 +43,9 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, hot_word_bytes: int = HOT_WORD_BYTES) -> DataFrame:
-    """Each ``doc_id`` with the piece ``ids`` of its text and the text's XXH64 as ``text_digest``.
+    """Each ``doc_id`` with the piece ``ids`` of its text and the outcome of decoding them again in the same task.
 
+    That is the decoded text's ``decoded_sha256``, and whether it equals the text as ``round_trip``.
     ``hot_word_bytes`` bounds the total length of the words that are broadcast. It does not change the result.
     """
     context, words_of = docs.sparkSession.sparkContext, partial(split_words, prefix=model.prefix, cuts=model.cuts)
@@ -66,8 +69,10 @@ def encode_documents(docs: DataFrame, model: PieceModel, hot_word_bytes: int = H
     packed = per_slice(_compress, F.col("text").cast("binary"), "binary").alias("packed")
     parcels = texts.select("doc_id", "text_digest", F.octet_length("text").alias("n_bytes"), packed)
     assemble = partial(_assemble, words_of, hot_words, hot_ids, context.broadcast(model.without_prefix))
-    ids = per_slice(assemble, F.struct("n_bytes", "packed", "glossary"), "array<int>", size=_unpacked_bytes)
-    return parcels.join(glossaries, "text_digest", "left").select("doc_id", ids.alias("ids"), "text_digest")
+    verified = partial(_verified, assemble, _decoder(model))
+    encoded = per_slice(verified, F.struct("n_bytes", "packed", "glossary"), _ENCODED, size=_unpacked_bytes)
+    joined = parcels.join(glossaries, "text_digest", "left")
+    return joined.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -92,17 +97,21 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text of a list of ids. Null has the empty text, and so has an id that is null, a control or no piece's."""
-    surfaces = model.surfaces
+    return F.make_valid_utf8(per_slice(_decoder(model), ids, "binary").cast("string"))
 
-    def join_surfaces(lists: pa.Array) -> pa.Array:
+
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.BinaryArray]:
+    surfaces, prefix = model.surfaces, model.prefix
+
+    def join_surfaces(lists: pa.ListArray) -> pa.BinaryArray:
         numbers = lists.flatten()
         known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(surfaces)))
         parts = surfaces.take(pc.if_else(known, numbers, None)).fill_null(b"")
         bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+        return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts)
 
-    text = F.make_valid_utf8(per_slice(join_surfaces, ids, "binary").cast("string"))
-    return let(text, lambda whole: F.substr(whole, F.when(whole.startswith(model.prefix), len(model.prefix) + 1).otherwise(1)))
+    return join_surfaces
 
 
 def _viterbi(model: PieceModel) -> Column:
@@ -155,11 +164,19 @@ def _unpacked_bytes(parcels: pa.StructArray) -> int:
     return pc.sum(parcels.field("n_bytes"), min_count=0).as_py()
 
 
+def _verified(assemble: Callable, decoder: Callable, parcels: pa.StructArray) -> pa.StructArray:
+    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, parcels.field("packed").to_pylist()))
+    ids = assemble(texts, parcels.field("glossary").flatten())
+    decoded = decoder(ids)
+    digests = [sha256(text).hexdigest() for text in decoded.to_pylist()]
+    encoded = {"ids": ids, "decoded_sha256": digests, "round_trip": pc.equal(decoded, texts)}
+    return pa.record_batch(encoded).to_struct_array()
+
+
 def _assemble(
-    words_of: Splitter, hot_words: Broadcast, hot_ids: Broadcast, model_file: Broadcast, parcels: pa.StructArray
+    words_of: Splitter, hot_words: Broadcast, hot_ids: Broadcast, model_file: Broadcast, texts: pa.Array, cold: pa.Array
 ) -> pa.ListArray:
-    words = words_of(pa.array(map(zstandard.ZstdDecompressor().decompress, parcels.field("packed").to_pylist())))
-    entries = [(hot_words.value, hot_ids.value), parcels.field("glossary").flatten().flatten()]
+    words, entries = words_of(texts), [(hot_words.value, hot_ids.value), cold.flatten()]
     if len(long_words := words.values.filter(_is_long(words.values)).unique()):
         encoder = SentencePieceProcessor(model_proto=model_file.value)
         entries.append((long_words, pa.array(encoder.encode(long_words.to_pylist(), num_threads=1))))

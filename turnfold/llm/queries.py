@@ -8,7 +8,7 @@ from turnfold.llm.decontamination import benchmark_matches, contamination
 from turnfold.llm.expressions import joined_digest
 from turnfold.llm.license_scan import scan_licenses
 from turnfold.llm.perplexity import classify_by_perplexity, train_quality_model, trusted_documents
-from turnfold.llm.piece_encoding import decode, encode_documents
+from turnfold.llm.piece_encoding import encode_documents
 from turnfold.llm.piece_model import load_piece_model
 from turnfold.llm.quality_rules import judge_quality
 from turnfold.llm.reply_trees import DEFAULT_TEMPLATE, format_conversations, reply_chains
@@ -122,14 +122,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each ``doc_id`` with its ``ids``, ``n_tokens``, the digest of the decoded text and the verdict ``round_trip``."""
-    model = load_piece_model(model_path)
-    return encode_documents(docs, model).withColumn("decoded", decode(F.col("ids"), model)).select(
-        "doc_id",
-        "ids",
-        _count(F.col("ids")).alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.xxhash64("decoded") == F.col("text_digest")).alias("round_trip"),
-    )
+    return encode_documents(docs, load_piece_model(model_path)).withColumn("n_tokens", _count(F.col("ids")))
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:

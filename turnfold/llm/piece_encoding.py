@@ -37,6 +37,7 @@ LATTICE_WORD_BYTES = 256
 
 _ENCODED = "ids array<int>, decoded_sha256 string, round_trip boolean"
 _IDS = pa.list_(pa.int32())
+_WORDS_PER_TASK = 25_000
 _NO_MORE_MERGES = (1 << 63) - 1
 
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -59,7 +60,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, hot_word_bytes: int = H
     cold_words = per_slice(partial(_cold_words, words_of, hot_words), F.col("text"), "array<string>")
     needs = materialize(texts.select("text_digest", F.array_distinct(cold_words).alias("words")))
     needs = needs.select("text_digest", F.explode("words").alias("word"))
-    glossaries = (
+    glossaries = materialize(
         needs.join(materialize(encode_words(needs, model)), "word")
         .groupBy("text_digest")
         .agg(F.collect_set(F.struct("word", "ids")).alias("glossary"))
@@ -80,9 +81,12 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     start, end, length = F.col("start"), F.col("end"), F.length("word")
-    # The edges stay in their word's partition and order, so grouping them takes no shuffle.
+    # A word grows into dozens of edges, so tasks are sized by words. The edges stay in their word's partition and
+    # order, so grouping them takes no shuffle.
+    tasks = words.agg(F.approx_count_distinct("word")).first()[0] // _WORDS_PER_TASK + 1
     lattices = (
         words.select("word")
+        .repartition(max(tasks, words.sparkSession.sparkContext.defaultParallelism), "word")
         .distinct()
         .sortWithinPartitions("word")
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
@@ -117,22 +121,29 @@ def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.BinaryArray]:
 def _viterbi(model: PieceModel) -> Column:
     """The ids of the cheapest path over a word's ``edges``. A character without a piece shows as minus its place."""
     no_cost = F.array(F.lit(_NO_MORE_MERGES)) if model.by_merges else F.lit(0.0)
-    paths = f"array<struct<cost: {'array<long>' if model.by_merges else 'double'}, ids: array<int>>>"
+    steps = f"array<struct<cost: {'array<long>' if model.by_merges else 'double'}, start: int, id: int>>"
 
-    def extend(path: Column, edge: Column) -> Column:
+    def extend(best: Column, edge: Column) -> Column:
+        so_far = best[edge["start"]]["cost"]
         if model.by_merges:
-            merges = F.concat(path["cost"], F.transform(edge["cost"], lambda merge: merge + edge["start"]))
-            cost = F.when(edge["end"] == edge["start"] + 1, path["cost"]).otherwise(F.sort_array(merges))
+            merges = F.flatten(F.array(so_far, F.transform(edge["cost"], lambda merge: merge + edge["start"])))
+            cost = F.when(F.size(edge["cost"]) > 0, F.sort_array(merges)).otherwise(so_far)
         else:
-            cost = path["cost"] + F.coalesce(edge["cost"], F.lit(model.unknown_cost))
-        return F.struct(cost.alias("cost"), F.concat(path["ids"], F.array(edge["id"])).alias("ids"))
+            cost = so_far + F.coalesce(edge["cost"], F.lit(model.unknown_cost))
+        return F.struct(cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id"))
 
     def reach(best: Column, place: Column) -> Column:
         arriving = F.filter("edges", lambda edge: edge["end"] == place)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, lambda edge: extend(best[edge["start"]], edge)))))
+        return F.array_append(best, F.array_min(F.transform(arriving, lambda edge: extend(best, edge))))
 
-    at_start = F.array(F.struct(no_cost, F.array())).cast(paths)
-    return F.aggregate(F.sequence(F.lit(1), F.length("word")), at_start, reach, lambda best: F.element_at(best, -1)["ids"])
+    def walk_back(best: Column) -> Column:
+        def earlier(path: Column, _: Column) -> Column:
+            return F.when(path[0]["start"] > 0, F.array_prepend(path, best[path[0]["start"]])).otherwise(path)
+
+        return F.aggregate(best, F.array(F.element_at(best, -1)), earlier)["id"]
+
+    at_start = F.array(F.struct(no_cost, F.lit(0), F.lit(0))).cast(steps)
+    return F.aggregate(F.sequence(F.lit(1), F.length("word")), at_start, reach, walk_back)
 
 
 def _spell_unknown(path: Column, model: PieceModel) -> Column:

@@ -37,11 +37,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared table and continue from there.
 
-    This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    This cuts the lineage, survives the loss of executors and tells the optimizer the true size. Nothing can need the
+    shuffle files of the computation again, so Spark is told to free their disk space at once.
     """
     spark = rows.sparkSession
     path = f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

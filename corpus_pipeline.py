@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnfold.llm.decontamination import drop_contaminated
+from turnfold.llm.piece_encoding import encode_documents
+from turnfold.llm.piece_model import load_piece_model
 from turnfold.llm.quality_rules import filter_quality
-from turnfold.llm.queries import encode_and_verify
 from turnfold.llm.secret_scan import redact_secrets
 from turnfold.llm.simhash import drop_near_duplicates
 from turnfold.sources.data_folder import read_table
@@ -42,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_and_verify(docs)
+    return encode_documents(docs, load_piece_model())
 
 
 STAGES = [

@@ -51,13 +51,17 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     label = uuid.uuid4().hex
     spark.sparkContext.setJobDescription(label)
     try:
-        with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.maxMetadataStringLength", "9999"):
+        with (
+            setting(spark, "spark.sql.adaptive.enabled", "false"),
+            setting(spark, "spark.sql.maxMetadataStringLength", "9999"),
+        ):
             yield plans
     finally:
         spark.sparkContext.setJobDescription(None)
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     recent = queries.executionsList().takeRight(100)
-    plans += [run.physicalPlanDescription() for run in map(recent.apply, range(recent.size())) if run.description() == label]
+    runs = map(recent.apply, range(recent.size()))
+    plans += [run.physicalPlanDescription() for run in runs if run.description() == label]
 
 
 def scans_of(plans: list[str], field: str) -> int:

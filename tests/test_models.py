@@ -62,10 +62,12 @@ def test_the_rarest_of_thousands_of_intents_is_learnt_too(spark, tmp_path):
 def test_a_telling_clue_counts_among_thousands_of_commoner_ones(spark, tmp_path):
     chatter = " ".join(MADE_UP_WORDS[:4200])
     turns = [turn(n, "10:00:00", f"calm-{n}", inputTranscript=f"{chatter} {MADE_UP_WORDS[-n]}") for n in range(1, 30)]
-    turns += [turn(100 + n, "10:00:00", f"{name}-{n}", intent_name=name) for n, name in enumerate(["saldo", "queja"] * 20)]
+    openings = enumerate(["saldo", "queja"] * 20)
+    turns += [turn(100 + n, "10:00:00", f"{intent}-{n}", intent_name=intent) for n, intent in openings]
     turns += [turn(200 + n, "10:01:00", f"queja-{n}", intent_name=TRANSFER_INTENT) for n in range(1, 40, 2)]
     logs = log_turns(logs_of(spark, turns))
-    risks = dict(score_risk(logs, train_risk_model(logs, str(tmp_path / "model"))).select("sessionid", "risk").collect())
+    model = train_risk_model(logs, str(tmp_path / "model"))
+    risks = dict(score_risk(logs, model).select("sessionid", "risk").collect())
     assert risks["queja-1"] > risks["saldo-0"] + 0.05
 
 

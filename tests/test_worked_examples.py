@@ -131,7 +131,8 @@ def test_a_phone_that_returns_starts_a_new_period(run):
 
 
 def test_a_transfer_outranks_how_the_last_turn_ended(run):
-    talks = {"a": ["saldo", TRANSFER_INTENT, FALLBACK_INTENT], "b": [FALLBACK_INTENT], "c": ["cita"], "d": [FALLBACK_INTENT, ""]}
+    talks = {"a": ["saldo", TRANSFER_INTENT, FALLBACK_INTENT], "b": [FALLBACK_INTENT]}
+    talks |= {"c": ["cita"], "d": [FALLBACK_INTENT, ""]}
     steps = [(name, intent) for name, intents in talks.items() for intent in intents]
     turns = [turn(n, "10:00:00", name, intent_name=intent) for n, (name, intent) in enumerate(steps)]
     turns.append(turn(9, "10:00:00", "c", slot_type="date"))
@@ -145,7 +146,8 @@ def test_a_transfer_outranks_how_the_last_turn_ended(run):
 
 def test_transcripts_split_at_every_mark_and_lose_nothing(spark):
     transcript = "nd, bot_say: a, user_say: , user_say:  hi\n, bot_say: b, bot_say: c"
-    rows = target_rows(spark, *[(str(DAY), name, text) for name, text in [("a", transcript), ("a", "x"), ("b", ""), ("c", None)]])
+    stored = [("a", transcript), ("a", "x"), ("b", ""), ("c", None)]
+    rows = target_rows(spark, *[(str(DAY), *row) for row in stored])
     assert records(stored_exchanges(rows), "position", "user_text", "bot_text") == [
         (0, "nd", "a"),
         (1, "", None),
@@ -161,7 +163,8 @@ def test_the_history_takes_each_session_from_its_best_origin(spark, tmp_path):
         "current": logs_of(spark, [turn(9, "10:00:00", "a", inputTranscript="new"), turn(8, "10:00:00", None)]),
         "older": logs_of(spark, [turn(1, "10:00:00", "a", inputTranscript="old"), turn(9, "09:00:00", "a")]),
     }
-    lines = [",".join(TARGET_COLUMNS), csv_line(str(DAY), "a", "s"), csv_line(str(DAY), "b", "s"), csv_line("", "c", ""), "cut"]
+    lines = [",".join(TARGET_COLUMNS), csv_line(str(DAY), "a", "s"), csv_line(str(DAY), "b", "s")]
+    lines += [csv_line("", "c", ""), "cut"]
     layout = record(record_id=BIGINT, file_id=BIGINT, record_no=BIGINT, csv_text=TEXT)
     staged = local_table(spark, [(n, 0, n, line) for n, line in enumerate(lines)], layout)
     old = target_rows(spark, (str(DAY), "b", "longer"), (str(DAY), "", "t"), (str(DAY), "", "tt"), (str(DAY), None, ""))

@@ -90,7 +90,8 @@ def _oddities(layout: StructType, loose: str | None) -> str:
     """A pattern that finds a known key in another spelling, and a known field whose value Spark might respell."""
     fields = list(_all_fields(layout))
     keys = "|".join(re.escape(field.name) for field in fields)
-    recased = "|".join([r'[^"A-Z]*+[A-Z]', *[re.escape(each.name.lower()) for each in fields if not each.name.islower()]])
+    lowered = [re.escape(field.name.lower()) for field in fields if not field.name.islower()]
+    recased = "|".join(['[^"A-Z]*+[A-Z]', *lowered])
     texts = "|".join(re.escape(field.name) for field in fields if field.dataType == TEXT)
     plain_list = r'\[(?:[\s,\d]++|"[^"\\]*+")*+\]'
     after_quote = [

@@ -29,4 +29,5 @@ def reach_probability(moves: DataFrame, goal: str, tolerance: float = 1e-13) ->
             .agg(F.sum("chance").alias("chance"), F.sum("gain").alias("gain"))
         )
     probability = F.when(F.col("state") == goal, 1.0).otherwise(F.least(F.zeroifnull("chance"), F.lit(1.0)))
-    return visits.join(walks.where(arrived), "state", "left").select("state", "visits", probability.alias("probability"))
+    reached = visits.join(walks.where(arrived), "state", "left")
+    return reached.select("state", "visits", probability.alias("probability"))

@@ -52,8 +52,8 @@ def rebuild_history(
     offers = (target_form(report_rows(_union(turns))), sound_records(parsed), repair_slipped_columns(old_target))
     candidates = _union([rows.select(*TARGET_COLUMNS, F.lit(n).alias("origin")) for n, rows in enumerate(offers)])
     chosen = summarize(session_rows(candidates), SESSION_KEYS, row=fullest("origin"), candidates=row_count())
-    sessions = chosen.select("row.*", "load_date", "candidates").withColumn("origin", F.get(text_list(ORIGINS), "origin"))
-    sessions = materialize(sessions)
+    origin = F.get(text_list(ORIGINS), "origin")
+    sessions = materialize(chosen.select("row.*", "load_date", "candidates").withColumn("origin", origin))
     history.replace(sessions)
 
     unusable = {name: _unusable_entries(table) for name, table in logs.items()}
@@ -71,7 +71,7 @@ def rebuild_history(
 def stored_exchanges(target_rows: DataFrame) -> DataFrame:
     """What the user and the bot said at each ``position`` of a session's fullest stored transcript, unchanged.
 
-    Position 0 is the remnant of an exchange whose start was cut off. ``bot_text`` is null where the bot's mark is absent.
+    Position 0 is the remnant of an exchange whose start was cut off. Without the bot's mark, ``bot_text`` is null.
     """
     pieces = F.posexplode(F.split("respuesta", USER_MARK)).alias("position", "piece")
     halves = F.split("piece", BOT_MARK, 2)

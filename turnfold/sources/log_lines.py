@@ -13,6 +13,7 @@ from turnfold.workspace import materialize
 LINE_SCHEMA = record(line_id=BIGINT, file_name=TEXT, json_text=TEXT)
 REJECTED_LINE_SCHEMA = record(*LINE_SCHEMA, "reason")
 
+_RAW_COLUMNS = ("file_name", "part", "json_text")
 _ENTRY_LAYOUT = record("insertId", "timestamp", *LOG_RECORDS)
 
 
@@ -23,7 +24,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 def raw_lines(files: DataFrame) -> DataFrame:
     """The rows of Spark's text source as ``file_name``, ``json_text`` and the ``part`` of the file that was read."""
-    return files.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS part", "value AS json_text")
+    return files.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_RAW_COLUMNS)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -193,7 +193,8 @@ class PartitionedCatalogTable(Partitioned):
     def _pending(self, spark: SparkSession) -> Folder:
         self._open(spark)
         table = spark.catalog.getTable(self.name)
-        return Folder(spark, "/".join([shared_root(spark), "turnfold/pending", table.catalog, *table.namespace, table.name]))
+        full_name = ".".join([table.catalog, *table.namespace, table.name])
+        return Folder(spark, f"{shared_root(spark)}/turnfold/pending/{full_name}")
 
 
 def days_of(rows: DataFrame) -> list[date]:

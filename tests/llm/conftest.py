@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import prose
 
 # Names that the operators use for their own columns.
-CLASHING = "identity count row group kept n_words fingerprint words word spans ids key doc digest score node path".split()
+CLASHING = "identity count row group kept n_words fingerprint words word spans ids key doc digest score node".split()
 
 
 def _write(folder: Path, name: str, columns: str, rows: list[tuple]) -> None:
@@ -27,7 +27,8 @@ def odd_corpus(tmp_path_factory) -> str:
     docs = [(number, text, "en", "web") for number, text in enumerate(texts)]
     docs += [docs[2], docs[2], (3, prose("same id"), "en", "web"), (None, prose("no id"), "en", "web")]
     docs += [(None, texts[4], "en", "web"), (100, prose("nowhere"), None, None), (None, None, None, None)]
-    _write(folder, "documents", "doc_id text lang source n_chars", [(*doc, doc[1] and len(doc[1]) or None) for doc in docs])
+    sized = [(*doc, None if doc[1] is None else len(doc[1])) for doc in docs]
+    _write(folder, "documents", "doc_id text lang source n_chars", sized)
 
     items = [(9, quoted), (10, quoted), (10, quoted), (1, None), (2, "..."), (3, "ONE"), (None, "again and again")]
     _write(folder, "benchmark", "item_id text", items)

@@ -27,8 +27,9 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark):
     draw = random.Random(5)
     texts, phrases = ([draw.choices("aaaabbbccde", k=draw.randint(1, most)) for _ in range(40)] for most in (60, 7))
     docs = documents(spark, [", ".join(words).upper() for words in texts])
-    wanted = spark.createDataFrame([(phrase,) for phrase in [*phrases, ["a", "absent"], [], None]], "phrase array<string>")
-    found = find_phrases(docs, materialize(postings(docs)), wanted, slop=2).select("identity.doc_id", "phrase", "start", "end")
+    wanted = spark.createDataFrame(zip([*phrases, ["a", "absent"], [], None]), "phrase array<string>")
+    matches = find_phrases(docs, materialize(postings(docs)), wanted, slop=2)
+    found = matches.select("identity.doc_id", "phrase", "start", "end")
     assert sorted((doc_id, tuple(phrase), *span) for doc_id, phrase, *span in found.collect()) == sorted(
         (doc_id, phrase, *span)
         for doc_id, words in enumerate(texts)

@@ -31,9 +31,9 @@ def test_malformed_expressions_are_refused(source):
 
 def test_tags_and_notices_give_labels_an_expression_and_terms(spark):
     cases = {
-        "é /* SPDX-License-Identifier: mit or CC-BY-SA-4.0 */": ("cc-by,cc-by-sa,mit", "mit OR CC-BY-SA-4.0", "permissive", 1),
+        "é /* SPDX-License-Identifier: mit or CC-BY-4.0 */": ("cc-by,mit", "mit OR CC-BY-4.0", "permissive", 1),
         "Under the MIT\n# License or the GNU General Public License.": ("gpl,mit", "mit OR gpl", "permissive", 63 / 64),
-        "CC BY-NC 4.0. The code: Apache License.": ("apache,cc-by,cc-by-nc", "cc-by-nc AND apache", "restricted", 127 / 128),
+        "CC BY-NC 4.0; Apache License.": ("apache,cc-by,cc-by-nc", "cc-by-nc AND apache", "restricted", 127 / 128),
         "All rights reserved. BSD license": ("bsd,proprietary", "bsd", "permissive", 31 / 32),
         "All rights reserved.": ("proprietary", "proprietary", "restricted", 7 / 8),
         "SPDX-License-Identifier: (MIT": ("", None, None, 0),

@@ -12,7 +12,7 @@ from tests.llm.corpus import by_id, documents
 from turnfold.llm.piece_encoding import decode, encode_documents
 from turnfold.llm.piece_model import load_piece_model
 
-ODD_TEXTS = ["", " ", "aaaaaaa", "a" * 5000, "<s>x</s>", "日本語のテキスト😀\U0010ffff", "\x00\r\n\t;\r", "﻿é é"]
+ODD_TEXTS = ["", " ", "aaaaaaa", "a" * 5000, "<s>x</s>", "日本語のテキスト😀\U0010ffff", "\x00\r\n\t;\r", "\ufeffé é"]
 
 
 def write_unigram_model(path, byte_fallback=True):
@@ -42,7 +42,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, sample_dir):
 
 def test_a_unigram_model_gets_its_most_probable_path(spark, tmp_path):
     path, draw = write_unigram_model(tmp_path / "unigram.model"), random.Random(6)
-    library, texts = SentencePieceProcessor(model_file=path), ["".join(draw.choices("aabbcc é", k=25)) for _ in range(100)]
+    library = SentencePieceProcessor(model_file=path)
+    texts = ["".join(draw.choices("aabbcc é", k=25)) for _ in range(100)]
     found = by_id(encode_documents(documents(spark, texts), load_piece_model(path), hot_word_bytes=0), "ids")
     assert library.decode(found) == texts
     best = [sum(map(library.get_score, ids)) for ids in library.encode(texts)]
@@ -52,7 +53,7 @@ def test_a_unigram_model_gets_its_most_probable_path(spark, tmp_path):
 def test_ids_that_stand_for_no_text_decode_to_nothing(spark, tmp_path):
     model = load_piece_model(write_unigram_model(tmp_path / "unigram.model"))
     lists = spark.createDataFrame([(None,), ([0, None, -5, 10**6, 1 + ord("x")],), ([1 + 0xFF],)], "ids array<int>")
-    assert [text for (text,) in lists.select(decode(lists["ids"], model)).collect()] == ["", "x", "�"]
+    assert [text for (text,) in lists.select(decode(lists["ids"], model)).collect()] == ["", "x", "\ufffd"]
 
 
 def test_a_model_that_would_lose_text_is_refused(tmp_path):

@@ -22,7 +22,8 @@ def markup(seed):
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     draw = random.Random(3)
     values = [0.0] * 200 + [draw.lognormvariate(0, 3) for _ in range(1800)]
-    rows = local_table(spark, [(1, n % 3, value) for n, value in enumerate(values)], record(k=BIGINT, part=BIGINT, v=DOUBLE))
+    dealt = [(1, number % 3, value) for number, value in enumerate(values)]
+    rows = local_table(spark, dealt, record(k=BIGINT, part=BIGINT, v=DOUBLE))
     by_part = sketch(rows, ["k", "part"], "v")
     assert_same_table(merge(by_part, ["k"]), sketch(rows, ["k"], "v"))
     (found,) = quantiles(by_part, ["k"], {"low": 0.05, "middle": 0.5, "high": 0.99}).collect()
@@ -33,10 +34,12 @@ def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
 def test_the_same_text_is_an_outlier_in_one_source_and_normal_in_another(spark):
     stutter = " ".join(word for word in prose("stutter", 12).split() for _ in range(4))
     news = documents(spark, [markup(0), stutter, prose(1).replace(" ", "", 30), *map(prose, range(150))], source="news")
-    forum = documents(spark, list(map(markup, range(40))), source="forum").selectExpr("doc_id + 1000", *news.columns[1:])
+    forum = documents(spark, list(map(markup, range(40))), source="forum")
+    forum = forum.selectExpr("doc_id + 1000", *news.columns[1:])
     lone = documents(spark, [markup(0)], source="lone").selectExpr("doc_id + 2000", *news.columns[1:])
     with executed_plans(spark) as plans:
-        rejected = judge_quality(news.union(forum).union(lone)).where("NOT kept").select("doc_id", "broken_rules").collect()
+        judged = judge_quality(news.union(forum).union(lone))
+        rejected = judged.where("NOT kept").select("doc_id", "broken_rules").collect()
     assert dict(rejected) == {0: ["symbols"], 1: ["stutters"], 2: ["word_length"], 2000: ["symbols"]}
     assert not re.search("Python|Arrow|Pandas", "".join(plans))
 
@@ -49,6 +52,7 @@ def test_a_flood_of_copies_does_not_become_the_norm_and_limits_carry_over(spark)
 
 def test_the_fixed_rules_are_exact_at_their_limits(spark):
     passage, filler = " ".join("abcdefghi"), [f"w{number}" for number in range(42)]
-    texts = [" ".join(filler[:19]), " ".join(filler[:20]), *[" ".join([passage, *filler[skip:], passage]) for skip in (0, 1)]]
+    texts = [" ".join(filler[:19]), " ".join(filler[:20])]
+    texts += [" ".join([passage, *filler[skip:], passage]) for skip in (0, 1)]
     judged = judge_quality(documents(spark, texts)).selectExpr("doc_id", "(n_repeat_words, base_failed) AS verdict")
     assert by_id(judged, "verdict") == [(0, True), (0, False), (18, False), (18, True)]

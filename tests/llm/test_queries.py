@@ -83,7 +83,8 @@ def test_every_input_row_gets_one_result(results, folders, name, data):
 
 @pytest.mark.parametrize("doc_id", [30, 31])
 def test_null_and_empty_texts_get_the_stated_results(results, doc_id):
-    of = {name: row_of(results[name, "odd"].result(), doc_id) for name in [*WITHOUT_SQL, "quality_rules", "license_scan"]}
+    names = [*WITHOUT_SQL, "quality_rules", "license_scan"]
+    of = {name: row_of(results[name, "odd"].result(), doc_id) for name in names}
     assert (of["perplexity_quality"]["perplexity"], of["perplexity_quality"]["kept"]) == (None, False)
     assert (of["simhash_dedup"]["fingerprint"], of["simhash_dedup"]["component_id"]) == ("0" * 16, 30)
     assert (of["piece_round_trip"]["ids"], of["secret_scan"]["spans"], of["quality_rules"]["kept"]) == ([], "", False)

@@ -50,7 +50,7 @@ def test_orphans_are_roots_cycles_are_left_out_and_repeated_ids_count_once(spark
 @pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, ChatTemplate("<|start|>", "<|sep|>", "<|end|>")])
 def test_no_text_can_forge_a_turn_and_the_mask_covers_only_replies(spark, template):
     draw = random.Random(9)
-    parts = [*template.controls, *"<|>/s\\\n$😀﻿"]
+    parts = [*template.controls, *"<|>/s\\\n$😀\ufeff"]
     said = [["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3)] for _ in range(200)]
     messages = [(tree, 0, None, role, question, 0) for tree, (role, question, _) in enumerate(said)]
     messages += [(tree, 1, 0, "assistant", answer, 0) for tree, (_, _, answer) in enumerate(said)]
@@ -63,7 +63,8 @@ def test_no_text_can_forge_a_turn_and_the_mask_covers_only_replies(spark, templa
 
 
 def test_odd_rows_of_conversations_are_all_kept_in_a_stated_order(spark):
-    in_order = [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "é" * 200_000), (None, None, "z")]
+    in_order = [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "a")]
+    in_order += [(1, "user", "é" * 200_000), (None, None, "z")]
     turns = local_table(spark, [(conv, *turn) for conv in (None, 1) for turn in reversed(in_order)], TURNS)
     turns = turns.withColumns({name: F.lit(name) for name in CLASHING})
     lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 4 << 20
 
@@ -30,7 +31,9 @@ def slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES, size: Size = _
             yield from slices((batch[start:end] for start, end in pairwise(bounds)), limit, size)
 
 
-def per_slice(function: Callable[[pa.Array], pa.Array], values: Column, result: str, size: Size = _own_bytes) -> Column:
+def per_slice(
+    function: Callable[[pa.Array], pa.Array], values: Column, result: DataType | str, size: Size = _own_bytes
+) -> Column:
     """Apply an Arrow function, which gives one value of type ``result`` for each that it gets, to a column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,6 +7,7 @@ just before, a walk over the keyboard or a span of brute force. The time taken i
 import re
 from collections.abc import Iterable, Iterator
 from math import inf, log2
+from operator import ne
 from string import ascii_lowercase, ascii_uppercase
 
 import ahocorasick
@@ -19,11 +20,18 @@ COMMON_WORDS = """
 """.split()
 
 # The rows of a QWERTY keyboard, plain and shifted, and the letters that digits and signs commonly stand in for.
-_KEY_ROWS = (("1234567890-=", "!@#$%^&*()_+"), ("qwertyuiop[]", "QWERTYUIOP{}"), ("asdfghjkl;'", 'ASDFGHJKL:"'), ("zxcvbnm,./", "ZXCVBNM<>?"))
+_KEY_ROWS = (
+    ("1234567890-=", "!@#$%^&*()_+"),
+    ("qwertyuiop[]", "QWERTYUIOP{}"),
+    ("asdfghjkl;'", 'ASDFGHJKL:"'),
+    ("zxcvbnm,./", "ZXCVBNM<>?"),
+)
 _LOOKALIKES = str.maketrans("4@31!05$7", "aaeiiosst")
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
-_KEY_PLACES = {key: (row, column) for row, layers in enumerate(_KEY_ROWS) for keys in layers for column, key in enumerate(keys)}
+_KEY_PLACES = {
+    key: (row, column) for row, layers in enumerate(_KEY_ROWS) for keys in layers for column, key in enumerate(keys)
+}
 _KEY_STEPS = {(0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1)}
 _ALPHABETS = {"[a-z]": 26, "[A-Z]": 26, "[0-9]": 10, "[^a-zA-Z0-9]": 33}
 
@@ -34,6 +42,7 @@ _YEARS = 200
 
 _LONGEST_UNIT = 16
 _LONGEST_WALK = 16
+_LONGEST_SEGMENT = 1 << 16
 _CHOICE_OF_KIND = log2(5)
 
 Segment = tuple[int, int, float, str]
@@ -50,7 +59,16 @@ def build_dictionary(ranked_words: Iterable[str]) -> ahocorasick.Automaton:
 
 
 def guess_cost(value: str, dictionary: ahocorasick.Automaton) -> tuple[float, list[str]]:
-    """The bits that the cheapest segmentation costs, and the kinds of its segments in order."""
+    """The bits that the cheapest segmentation costs, and the kinds of its segments in order.
+
+    A new segment starts every 65,536 characters at the latest, which bounds the memory that a huge value takes.
+    """
+    stretches = (value[start : start + _LONGEST_SEGMENT] for start in range(0, len(value), _LONGEST_SEGMENT))
+    parts = [_cheapest(stretch, dictionary) for stretch in stretches]
+    return sum(bits for bits, _ in parts), [kind for _, kinds in parts for kind in kinds]
+
+
+def _cheapest(value: str, dictionary: ahocorasick.Automaton) -> tuple[float, list[str]]:
     ending = [[] for _ in range(len(value) + 1)]
     for start, end, bits, kind in (*_words(value, dictionary), *_dates(value), *_repeats(value), *_walks(value)):
         ending[end].append((start, bits, kind))
@@ -75,8 +93,9 @@ def _words(value: str, dictionary: ahocorasick.Automaton) -> Iterator[Segment]:
     for reading in {lower, lower.translate(_LOOKALIKES)}:
         for last, (length, bits) in dictionary.iter(reading):
             start, end = last + 1 - length, last + 1
-            changes = sum(typed != read for typed, read in zip(value[start:end], reading[start:end], strict=True))
-            yield start, end, bits + (min(changes, 1) if value[start:end] == reading[start:end].upper() else changes), "word"
+            typed, word = value[start:end], reading[start:end]
+            changes = sum(map(ne, typed, word))
+            yield start, end, bits + (min(changes, 1) if typed == word.upper() else changes), "word"
 
 
 def _dates(value: str) -> Iterator[Segment]:

@@ -16,10 +16,13 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from turnfold.llm.batches import per_slice
 from turnfold.llm.expressions import whole_text
 from turnfold.llm.license_expressions import Expression, read_expression, stricter
+from turnfold.schema import BIGINT, TEXT, record
 
 # The names of licences and the sentences that only their notices have, each with its family.
 NOTICES = {
@@ -57,9 +60,8 @@ _WORDS_BETWEEN_CHOICES = 8
 _FOLDED = bytes(byte if byte > 127 or bytes([byte]).isalnum() else 32 for byte in range(256)).lower()
 _AFTER_TAG = re.compile(rb"""["']?[ \t]*[:=]?[ \t]*["']?""")
 
-_RESULT = "n_words long, findings array<struct<word: long, phrase: string, label: string>>, expression string, terms string"
-_FINDING = pa.struct({"word": pa.int64(), "phrase": pa.string(), "label": pa.string()})
-_FIELDS = {"n_words": pa.int64(), "findings": pa.list_(_FINDING), "expression": pa.string(), "terms": pa.string()}
+_FINDING = record(word=BIGINT, phrase=TEXT, label=TEXT)
+_RESULT = record(n_words=BIGINT, findings=ArrayType(_FINDING), expression=TEXT, terms=TEXT)
 
 Place = tuple[int, str]
 
@@ -76,10 +78,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     phrases.make_automaton()
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_scan(text, phrases) for text in texts.to_pylist()], pa.struct(_FIELDS))
+        return pa.array([_scan(text, phrases) for text in texts.to_pylist()], to_arrow_type(_RESULT))
 
     found = F.array_distinct("findings.phrase")
-    doubt = F.when(F.array_contains(found, TAG), 0.0).otherwise(F.pow(0.5, F.regexp_count(F.array_join(found, " "), F.lit(r"\S+"))))
+    matched_words = F.regexp_count(F.array_join(found, " "), F.lit(r"\S+"))
+    doubt = F.when(F.array_contains(found, TAG), 0.0).otherwise(F.pow(0.5, matched_words))
     return (
         docs.select("doc_id", per_slice(scan, whole_text().cast("binary"), _RESULT).alias("scan"))
         .select("doc_id", "scan.*")

@@ -52,10 +52,11 @@ def train_models(corpora: Mapping[str, DataFrame], vocabulary: Vocabulary, order
     each = [train(docs, vocabulary, order).select("key", "seen", units.alias(name)) for name, docs in corpora.items()]
     # Ids rank tokens by frequency, so of two n-grams that were seen as often, that with lower ids will recur sooner.
     rarity = sum(F.log2(F.shiftright("key", ID_BITS * place).bitwiseAND(suffix_mask(1)) + 1) for place in range(order))
+    heat = (64 * F.log2(F.max("seen")) - rarity).cast("int")
     terms = (
         reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), each)
         .groupBy("key")
-        .agg((64 * F.log2(F.max("seen")) - rarity).cast("int").alias("heat"), *[F.sum(name).alias(name) for name in corpora])
+        .agg(heat.alias("heat"), *[F.sum(name).alias(name) for name in corpora])
     )
     return Models(vocabulary, order, materialize(terms.fillna(0)))
 

@@ -67,7 +67,8 @@ def _anchors(index: DataFrame, phrases: DataFrame, rarest: int) -> DataFrame:
     terms = terms.withColumn("term", F.xxhash64("word"))
     lengths = index.join(lookup(terms.select("term").distinct()), "term", "semi").groupBy("term").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
-    anchored = terms.join(lengths, "term", "left").groupBy("phrase_id").agg(F.slice(by_rarity, 1, rarest).alias("anchors"))
+    anchors = F.slice(by_rarity, 1, rarest).alias("anchors")
+    anchored = terms.join(lengths, "term", "left").groupBy("phrase_id").agg(anchors)
     return anchored.where(F.col("anchors")[0]["count"].isNotNull())
 
 
@@ -83,7 +84,7 @@ def _intersect(index: DataFrame, anchored: DataFrame, slop: int, rarest: int) ->
         # Extra words push a term away from the leading one, never towards it.
         nearest = F.col("base") + anchor["offset"]
         farthest = nearest + slop * F.signum(anchor["offset"] - lead["offset"]).cast("int")
-        probes = places.withColumn("term", anchor["term"]).withColumn("position", F.explode(F.sequence(nearest, farthest)))
+        probes = places.withColumns({"term": anchor["term"], "position": F.explode(F.sequence(nearest, farthest))})
         places = probes.join(lists, ["doc", "position", "term"], "semi").drop("term", "position")
     return places.drop("anchors")
 

@@ -117,12 +117,8 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
-    return encode_and_verify(read_table(spark, data_dir, "documents"), model_path)
-
-
-def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Each ``doc_id`` with its ``ids``, ``n_tokens``, the digest of the decoded text and the verdict ``round_trip``."""
-    return encode_documents(docs, load_piece_model(model_path)).withColumn("n_tokens", _count(F.col("ids")))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), load_piece_model(model_path))
+    return encoded.withColumn("n_tokens", _count(F.col("ids")))
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +131,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the fixed rules and those of its language and source keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     broken = F.array_join("broken_rules", ",").alias("broken_rules")
-    return judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", broken)
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
 def _count(items: Column) -> Column:

@@ -59,25 +59,27 @@ def format_conversations(
     """
     content = F.min(F.struct("parent_id", _score(), whole_text("role").alias("role"), whole_text().alias("text")))
     heading = F.concat(F.lit(template.before_role), template.escape(F.col("content.role")), F.lit(template.after_role))
+    body = template.escape(F.col("content.text"))
     turns = (
         messages.groupBy(_node("message_id").alias("node"))
         .agg(content.alias("content"))
         .join(best_paths(messages, branches), "node")
-        .select("path", "steps", "content.role", heading.alias("heading"), template.escape(F.col("content.text")).alias("body"))
+        .select("path", "steps", "content.role", heading.alias("heading"), body.alias("body"))
         .withColumn("turn", F.concat("heading", "body", F.lit(template.after_text)))
     )
-    body_end = F.sum(F.length("turn")).over(Window.partitionBy("path").orderBy(F.desc("steps"))) - len(template.after_text)
+    from_root = Window.partitionBy("path").orderBy(F.desc("steps"))
+    body_end = F.sum(F.length("turn")).over(from_root) - len(template.after_text)
     span = F.struct((body_end - F.length("body")).cast("int").alias("start"), body_end.cast("int").alias("end"))
     return (
         turns.withColumn("span", F.when(F.col("role").isin(*template.trained_roles), span))
         .groupBy("path")
         .agg(F.sort_array(F.collect_list(F.struct("steps", "turn", "span")), asc=False).alias("turns"))
-        .select("path.*", F.array_join("turns.turn", "").alias("text"), F.array_compact("turns.span").alias("loss_spans"))
+        .selectExpr("path.*", "array_join(turns.turn, '') AS text", "array_compact(turns.span) AS loss_spans")
     )
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each message's ``depth`` and ``total`` score from its root, and tables of the nodes 1, 2, 4... steps ``above``."""
+    """Each message's ``depth`` and ``total`` score, and tables of the nodes 1, 2, 4... steps ``above``."""
     above = F.when(F.col("own.parent_id").isNotNull(), F.struct("node.tree", F.col("own.parent_id").alias("id")))
     latest = materialize(
         messages.groupBy(_node("message_id").alias("node"))

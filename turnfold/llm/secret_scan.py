@@ -18,33 +18,41 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, IntegerType
 
 from turnfold.llm.batches import per_slice
 from turnfold.llm.expressions import excerpts, let, whole_text
 from turnfold.llm.guess_cost import build_dictionary, guess_cost
 from turnfold.llm.vocabulary import Vocabulary, learn_vocabulary
+from turnfold.schema import DOUBLE, TEXT, record
 
 FORM_KINDS = ("assign", "access", "hex")
 MIN_GUESS_BITS = 30.0
 REDACTED = "[REDACTED]"
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
+_ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
 # Each form's pattern, whose only group is the span, and the least length of that group.
 _FORMS = {
-    "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", _ANY_CASE), 6),
+    "assign": (re.compile(_ASSIGNMENT, _ANY_CASE), 6),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
 
-_FIELD = "pass(?:word|wd|wort|phrase)|pwd|secret|token|credentials?|contraseña|mot de passe|(?:api|access|private|secret)[_ -]?key"
+_FIELD = (
+    "pass(?:word|wd|wort|phrase)|pwd|contraseña|mot de passe|secret|token|credentials?"
+    "|(?:api|access|private|secret)[_ -]?key"
+)
+# A value runs up to a space or quote, leaves closing punctuation behind and is no variable or template slot.
 _VALUE = r"""(?![<\[{]|[$%][({A-Z])([^\s"'`]*[^\s"'`,;.)])"""
 _CONTEXTS = [
     re.compile(pattern, _ANY_CASE)
     for pattern in (
         rf"""(?:{_FIELD})["']?(?:[ \t]*+(?:=>|:=|[:=])| is )[ \t]*+["'`]?{_VALUE}""",
         rf"""--(?:{_FIELD}) ["']?{_VALUE}""",
-        r"(?:bearer|authorization: basic) ([a-z0-9+/_.=-]*[a-z0-9=])",
+        r"(?:authorization: (?:basic|bearer) |bearer (?=[a-z]*+\d))([a-z0-9+/_.=-]*[a-z0-9=])",
         r"://[^\s/:@]*+:(?![<\[{$])([^\s/@]++)@",
     )
 ]
@@ -52,14 +60,7 @@ _CONTEXTS = [
 # A superset of all the patterns, for Arrow's linear-time matcher. Python sees only the texts that pass it.
 _SCREEN = rf"(?i:{_FIELD}|bearer |: basic )|://[^\s/:@]*:[^\s/@]+@|AKIA|[0-9a-f]{{24}}"
 
-_SPANS = "array<struct<kind: string, start: int, end: int, guess_bits: double, segments: array<string>>>"
-_SPAN_FIELDS = {
-    "kind": pa.string(),
-    "start": pa.int32(),
-    "end": pa.int32(),
-    "guess_bits": pa.float64(),
-    "segments": pa.list_(pa.string()),
-}
+_SPANS = ArrayType(record("kind", start=IntegerType(), end=IntegerType(), guess_bits=DOUBLE, segments=ArrayType(TEXT)))
 
 
 def guessing_dictionary(docs: DataFrame, min_share: float = 1e-5) -> Vocabulary:
@@ -102,7 +103,7 @@ class _Scanner:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         suspects = pc.if_else(pc.match_substring_regex(texts, _SCREEN), texts, None).to_pylist()
-        return pa.array([self.scan(text) if text else [] for text in suspects], pa.list_(pa.struct(_SPAN_FIELDS)))
+        return pa.array([self.scan(text) if text else [] for text in suspects], to_arrow_type(_SPANS))
 
     def scan(self, text: str) -> list[tuple]:
         by_form = [
@@ -113,6 +114,6 @@ class _Scanner:
         ]
         in_context = {match.span(1) for pattern in _CONTEXTS for match in pattern.finditer(text)}
         further = [("credential", *span) for span in sorted(in_context - {span[1:] for span in by_form})]
-        rated = [(kind, start, end, *guess_cost(text[start:end], self.dictionary)) for kind, start, end in by_form + further]
+        rated = [(*span, *guess_cost(text[span[1] : span[2]], self.dictionary)) for span in by_form + further]
         kept = [span for span in rated if span[0] in FORM_KINDS or span[3] >= self.min_bits]
         return sorted(kept, key=lambda span: span[1])

@@ -62,7 +62,8 @@ def read_pages(spark: SparkSession, path: str, content: Column | None = None) ->
     responses = read_warc(spark, path, [*own, "record_id", "payload"], "record_type = 'response'")
     content = (F.col("payload") if content is None else content).alias("content")
     responses = materialize(responses.select(*own, "record_id", content))
-    revisits = materialize(read_warc(spark, path, [*own, "refers_to"], "record_type = 'revisit'")).toDF(*own, "record_id")
+    revisits = read_warc(spark, path, [*own, "refers_to"], "record_type = 'revisit'")
+    revisits = materialize(revisits.withColumnRenamed("refers_to", "record_id"))
     originals = (
         responses.join(lookup(revisits.select("record_id").distinct()), "record_id", "semi")
         .selectExpr("record_id", "content", "page_id AS refers_to")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,11 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size. Nothing can need the
     shuffle files of the computation again, so Spark is told to free their disk space at once.
     """
-    spark = rows.sparkSession
-    path = f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _step_path(rows.sparkSession))
+
+
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of some steps, and remove all that they materialized on the way to it."""
+    path = _step_path(spark)
+    with short_lived_steps(spark):
+        return _store(steps(), path)
 
 
 @contextmanager
@@ -82,5 +85,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def _step_path(spark: SparkSession) -> str:
+    return f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, f"{shared_root(spark).rstrip('/')}/turnfold/{purpose}-{uuid.uuid4().hex}")

@@ -8,6 +8,8 @@ and of rows that are repeated exactly, deduplication keeps one. Texts of any len
 table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from turnfold.llm.quality_rules import filter_quality
 from turnfold.llm.secret_scan import redact_secrets
 from turnfold.llm.simhash import drop_near_duplicates
 from turnfold.sources.data_folder import read_table
-from turnfold.workspace import materialize
+from turnfold.workspace import materialize_last
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet, and the next stage reads that."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_last(spark, partial(stage, spark, docs, sf_dir))
     return docs

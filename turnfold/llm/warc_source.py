@@ -67,6 +67,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format known to the session, and let Spark push predicates into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks a Python source up in the calling thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (), where: Column | str = "true") -> DataFrame:

@@ -18,13 +18,18 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples) -> str:
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from turnfold.sources.folders import Folder
-from turnfold.workspace import SHARED_ROOT_SETTING, materialize, shared_root, short_lived_steps
+from turnfold.workspace import SHARED_ROOT_SETTING, materialize, materialize_last, shared_root, short_lived_steps
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -20,6 +20,12 @@ def test_short_lived_steps_are_removed_and_others_stay(spark):
     assert lasting.count() == materialize(lasting).count() == 3
 
 
+def test_only_the_last_of_some_steps_stays(spark):
+    steps = []
+    result = materialize_last(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0].where("id > 0"))
+    assert result.count() == 2 and not any(Folder(spark, path).exists() for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_ROOT_SETTING):

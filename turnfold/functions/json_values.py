@@ -7,6 +7,7 @@ parsed by Spark, and only one that Spark refuses, or that shows such an oddity,
 import re
 import uuid
 from collections.abc import Iterator
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,21 +88,25 @@ def _marked(text: str) -> Column:
 
 
 def _oddities(layout: StructType, loose: str | None) -> str:
-    """A pattern that finds a known key in another spelling, and a known field whose value Spark might respell."""
+    """A pattern that finds a known key in another spelling, and a known field whose value Spark might respell.
+
+    It runs at every quote, so cheap tests come first, and only a suspect key is compared with the known ones.
+    """
     fields = list(_all_fields(layout))
     keys = "|".join(re.escape(field.name) for field in fields)
-    lowered = [re.escape(field.name.lower()) for field in fields if not field.name.islower()]
-    recased = "|".join(['[^"A-Z]*+[A-Z]', *lowered])
     texts = "|".join(re.escape(field.name) for field in fields if field.dataType == TEXT)
-    plain_list = r'\[(?:[\s,\d]++|"[^"\\]*+")*+\]'
-    after_quote = [
-        rf'(?=[^"]*+"\s*:)(?={recased})(?!(?:{keys})")(?i:{keys})"',
-        rf'\w*+(?:\\u|[^\x00-\x7F]{r"|\." if loose else ""})[^"]*+"\s*:',
-        rf'(?=[^"]*+"\s*:\s*+(?:-?\d++[.eE]|-0|\{{|(?!{plain_list})\[))(?:{texts})"',
+    lowered = "".join(f"|{re.escape(field.name.lower())}" for field in fields if not field.name.islower())
+    plain, colon = f"(?>[{ascii_lowercase}{digits}_]*)", r'"(?>\s*):(?>\s*)'
+    no_plain_value = r'(?:-?\d++[.eE]|-0|\{|\[(?!(?:[\s,\d]++|"[ !#-\[\]-~]*+")*+\]))'
+    suspect = rf'(?![,:}}])(?={plain}(?:{colon}[-\d{{\[]|(?>[^"\s]+)"\s*:){lowered})'
+    oddities = [
+        rf'(?!(?:{keys})")(?i:{keys})"',
+        rf'[^"]*(?:\\u|[^\x00-\x7F]{r"|\." if loose else ""})',
+        f"(?:{texts}){colon}{no_plain_value}",
     ]
     if loose:
-        after_quote.append(f'{loose}"(?s:.*)"{loose}"' if loose in layout.names else f'{loose}"')
-    return f'"(?:{"|".join(after_quote)})'
+        oddities.append(f'{loose}"(?s:.*)"{loose}"' if loose in layout.names else f'{loose}"')
+    return f'"{suspect}(?:{"|".join(oddities)})'
 
 
 def _all_fields(layout: StructType) -> Iterator[StructField]:

@@ -46,8 +46,8 @@ def test_groups_match_brute_force(spark, sample_dir, tmp_path, tiny_slices):
     assert len(set(group_of.values())) < len(set(prints.values())) < len(prints)
 
 
-@pytest.mark.parametrize(("max_bits", "tile_side"), [(2, 512), (2, 3), (4, 16)])
-def test_no_link_is_lost_in_crowded_cells_or_long_chains(spark, max_bits, tile_side):
+@pytest.mark.parametrize(("max_bits", "cell_members"), [(2, 1024), (2, 3), (4, 16)])
+def test_no_link_is_lost_in_crowded_cells_or_long_chains(spark, max_bits, cell_members):
     draw, prints = random.Random(max_bits), set()
     for copies, most_flips in [(400, 7), *[(2, max_bits)] * 300]:
         centre = draw.getrandbits(64)
@@ -56,4 +56,4 @@ def test_no_link_is_lost_in_crowded_cells_or_long_chains(spark, max_bits, tile_s
     prints |= {(1 << length) - 1 for length in range(0, 64, 2)}
     table = local_table(spark, [(value,) for value in prints] * 2, record(fingerprint=BIGINT))
     close = [pair for pair in combinations(prints, 2) if distance(*pair) <= max_bits]
-    assert groups_of(prints, link_fingerprints(table, max_bits, tile_side).collect()) == groups_of(prints, close)
+    assert groups_of(prints, link_fingerprints(table, max_bits, cell_members).collect()) == groups_of(prints, close)

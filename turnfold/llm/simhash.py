@@ -9,7 +9,8 @@ inside it. A fingerprint's distances to a family, less its distance to the first
 A close pair leaves three blocks untouched, so it agrees in three whole families, and those coordinates are a cell.
 No pair is missed. For r = 2 a fingerprint lies in ten cells, each one of about 2^36.
 
-Copies are searched as one fingerprint, crowded cells are tiled over many tasks, and a task returns a spanning forest
+Copies are searched as one fingerprint. A cell that near copies crowd is divided again in the same way, by families
+over the bits in which its members may still differ, so the work stays linear. A task returns a spanning forest
 instead of pairs.
 
 Odd input: a null text has no words, and a text without words has fingerprint zero, which links like any other. Every
@@ -17,8 +18,7 @@ input row gets a result. Null ids take part but never name a component, so one o
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, product, repeat
 from random import Random
 
 import numpy as np
@@ -26,22 +26,28 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from turnfold.llm.batches import per_slice, slices
 from turnfold.llm.documents import identity, lookup, without
 from turnfold.llm.expressions import whole_text
 from turnfold.operators.components import connected_components, lowest_connected
 from turnfold.operators.joins import salted_join
+from turnfold.schema import BIGINT, record
+from turnfold.sources.small_tables import local_table
 from turnfold.workspace import materialize
 
 BITS = 64
 HASH_SEED = 42
 
 _AGREEING_FAMILIES = 3
-_PIVOTS_PER_FAMILY = 8
-_FREE_PIVOTS = 23
 _MEMBER_BYTES_AT_ONCE = 1 << 18
 
+# Arbitrary, fixed bits: the first pivot, the flips that make a family out of it, and further pivots for the table.
+_RANDOM_BITS = np.frombuffer(Random(0).randbytes(32 * 8), "<i8").tolist()
+_FIRST_PIVOT, _FAMILY_FLIPS, _FURTHER_PIVOTS = _RANDOM_BITS[0], _RANDOM_BITS[1:9], _RANDOM_BITS[9:]
+_ALL_BITS = -1
+
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash of a text: a bit is set if it is set in the XXH64 of over half of the shingles, repeats included.
@@ -77,58 +83,68 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     return without(docs, surplus).union(once)
 
 
-def choose_pivots(max_bits: int) -> tuple[int, list[list[int]], list[int]]:
-    """The first pivot, a family of pivots for each block of bits, and pivots that are free in all bits."""
-    if not 0 <= max_bits <= BITS - _AGREEING_FAMILIES:
-        raise ValueError(f"Fingerprints cannot be linked at a distance of {max_bits} bits")
-    draw = partial(Random(0).getrandbits, BITS)
-    blocks, first = max_bits + _AGREEING_FAMILIES, draw()
-    masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    families = [[_signed(first ^ draw() & mask) for _ in range(_PIVOTS_PER_FAMILY)] for mask in masks]
-    return _signed(first), families, [_signed(draw()) for _ in range(_FREE_PIVOTS)]
-
-
-def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2, tile_side: int = 512) -> DataFrame:
+def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2, cell_members: int = 1024) -> DataFrame:
     """Pairs that connect the same values of a ``fingerprint`` column as all pairs within ``max_bits`` would.
 
-    A cell of more than ``tile_side`` members is dealt into parts, and every two parts meet in a tile of their own.
+    Cells are divided until they have ``cell_members`` at most, or too few free bits to hold many more.
     """
-    first, families, free = choose_pivots(max_bits)
-    relative = f"bit_count(fingerprint ^ {{}}L) - bit_count(fingerprint ^ {first}L)"
-    signatures = [f"xxhash64({', '.join(map(relative.format, family))})" for family in families]
-    cells = [
-        F.xxhash64(F.lit(number), *[F.col("signatures")[family] for family in agreeing])
-        for number, agreeing in enumerate(combinations(range(len(families)), _AGREEING_FAMILIES))
-    ]
-    parts = F.ceil(F.col("crowd") / tile_side)
-    tiles = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .withColumn("signatures", F.array(*map(F.expr, signatures)))
-        .select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
-        .withColumn("crowd", F.count("*").over(Window.partitionBy("cell")))
-        .where("crowd > 1")
-        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .where((F.col("part") != F.col("other")) | (parts == 1))
-        .groupBy(F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    pivots = np.array([*free, first, *[pivot for family in families for pivot in family]]).view(np.uint64)
+    families = max_bits + _AGREEING_FAMILIES
+    if not _AGREEING_FAMILIES <= families <= BITS:
+        raise ValueError(f"Fingerprints cannot be linked at a distance of {max_bits} bits")
+    crowded = fingerprints.select("fingerprint").distinct().selectExpr("*", "0L AS cell", f"{_ALL_BITS}L AS free")
+    crowd = F.count("*").over(Window.partitionBy("cell"))
+    is_crowded = (F.col("crowd") > cell_members) & (F.bit_count("free") > families)
+    settled, free_masks = crowded.limit(0), [_ALL_BITS]
+    while free_masks:
+        divided = _divide_cells(crowded, free_masks, families)
+        members = materialize(divided.withColumn("crowd", crowd).where("crowd > 1"))
+        settled, crowded = settled.union(members.where(~is_crowded).drop("crowd")), members.where(is_crowded)
+        free_masks = [row.free for row in crowded.select("free").distinct().collect()]
+
+    kin = [_FIRST_PIVOT ^ flips & block for block, flips in product(_blocks(_ALL_BITS, families), _FAMILY_FLIPS)]
+    pivots = np.array([_FIRST_PIVOT, *kin, *_FURTHER_PIVOTS]).view(np.uint64)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some_tiles in slices((batch["members"] for batch in batches), _MEMBER_BYTES_AT_ONCE):
-            yield _link_within_tiles(some_tiles, pivots, max_bits)
+        for some_cells in slices((batch["members"] for batch in batches), _MEMBER_BYTES_AT_ONCE):
+            yield _link_within_cells(some_cells, pivots, max_bits)
+
+    cells = settled.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
+    return cells.select("members").mapInArrow(link, "fingerprint long, other long")
+
+
+def _blocks(free: int, count: int) -> list[int]:
+    """The set bits of a mask, dealt out into ``count`` masks."""
+    bits = [_signed(1 << place) for place in range(BITS) if free >> place & 1]
+    return [sum(bits[first::count]) for first in range(count)]
+
+
+def _divide_cells(members: DataFrame, free_masks: list[int], families: int) -> DataFrame:
+    """Put each member into one smaller ``cell`` per choice of agreeing families. The other blocks stay ``free``."""
+    layouts = [(free, _blocks(free, families)) for free in free_masks]
+    layouts = F.broadcast(local_table(members.sparkSession, layouts, record(free=BIGINT, blocks=ArrayType(BIGINT))))
+    from_first = f"fingerprint ^ {_FIRST_PIVOT}L"
+
+    def coordinates(family: int) -> Column:
+        distances = [f"bit_count({from_first} ^ ({flips}L & blocks[{family}]))" for flips in _FAMILY_FLIPS]
+        return F.xxhash64(*[F.expr(f"{distance} - bit_count({from_first})") for distance in distances])
+
+    def smaller_cell(agreeing: tuple[int, ...]) -> Column:
+        free = F.expr(" ^ ".join(["free", *[f"blocks[{family}]" for family in agreeing]]))
+        cell = F.xxhash64("cell", free, *[F.col("coordinates")[family] for family in agreeing])
+        return F.struct(cell.alias("cell"), free.alias("free"))
 
-    return tiles.select("members").mapInArrow(link, "fingerprint long, other long")
+    placed = members.join(layouts, "free").withColumn("coordinates", F.array(*map(coordinates, range(families))))
+    choices = combinations(range(families), _AGREEING_FAMILIES)
+    return placed.select("fingerprint", F.inline(F.array(*map(smaller_cell, choices))))
 
 
-def _link_within_tiles(tiles: pa.ListArray, pivots: np.ndarray, max_bits: int) -> pa.RecordBatch:
-    members, tile = tiles.flatten().to_numpy(), np.append(tiles.value_parent_indices(), -1)
+def _link_within_cells(cells: pa.ListArray, pivots: np.ndarray, max_bits: int) -> pa.RecordBatch:
+    """Compare each member with the one ``step`` places on in its cell, for all cells at once."""
+    members, cell = cells.flatten().to_numpy(), np.append(cells.value_parent_indices(), -1)
     bits = members.view(np.uint64)
     table = np.bitwise_count(bits[:, None] ^ pivots).astype(np.int8)
     links, left, step = [np.empty((2, 0), int)], np.arange(len(members)), 1
-    while len(left := left[tile[left + step] == tile[left]]):
+    while len(left := left[cell[left + step] == cell[left]]):
         survivors = left[np.abs(table[left] - table[left + step]).max(axis=1) <= max_bits]
         close = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + step]) <= max_bits]
         links.append(np.stack([close, close + step]))

@@ -17,7 +17,7 @@ from turnfold.llm.decontamination import drop_contaminated
 from turnfold.llm.piece_encoding import encode_documents
 from turnfold.llm.piece_model import load_piece_model
 from turnfold.llm.quality_rules import filter_quality
-from turnfold.llm.secret_scan import redact_secrets
+from turnfold.llm.secret_scan import REDACTED, redact_secrets
 from turnfold.llm.simhash import drop_near_duplicates
 from turnfold.sources.data_folder import read_table
 from turnfold.workspace import materialize_last
@@ -39,8 +39,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a mark and its length counted again."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with its secrets replaced by a mark. A redacted one has its length counted again."""
+    length = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ def reach_probability(moves: DataFrame, goal: str, tolerance: float = 1e-13) ->
     """Each ``state`` with its ``visits`` and the ``probability`` of getting from there to ``goal``.
 
     ``moves`` holds a state, the following state (null for an end) and a count. The transition table is squared again
-    and again, so twenty rounds follow all walks of a million steps. Once a round adds less than the share
-    ``tolerance`` to every probability, all later rounds together add less than that too.
+    and again, so twenty passes follow all walks of a million steps. Once a pass adds less than the share
+    ``tolerance`` to every probability, all later passes together add less than that too.
     """
     moves = materialize(moves.toDF("state", "following", "times"))
     visits = moves.groupBy("state").agg(F.sum("times").alias("visits"))

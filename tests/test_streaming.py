@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import assert_same_table, defined
 from tests.support.rows import at, logs_of, records, turn
 from turnfold.schema import CONTACT_FIELDS, FALLBACK_INTENT, TRANSFER_INTENT
+from turnfold.sessions.report import report_rows, target_form
 from turnfold.sources.data_folder import read_table
+from turnfold.sources.logs import log_turns
 from turnfold.sources.target import dated_target
 from turnfold.streaming import loads, profiles, warehouse
 from turnfold.streaming.feed import Feed
@@ -128,6 +130,13 @@ def test_logs_without_ids_and_with_a_text_payload_are_loaded(spark, feed, output
     assert (session.motivoinicial, session.asDict().get("turns", 2)) == ("saldo", 2)
 
 
+def test_logs_of_an_older_deployment_stream_to_the_rows_of_their_batch_report(spark, odd_dir, feed, output):
+    logs = read_table(spark, odd_dir, "legacy_logs")
+    deliver(logs, feed)
+    warehouse.incremental_load(spark, feed, output)
+    assert_same_table(dated_target(output).read(spark), target_form(report_rows(log_turns(logs))))
+
+
 def line(insert_id, second, payload):
     return json.dumps({"insertId": insert_id, "timestamp": f"2024-01-15T10:00:0{second}Z", "jsonPayload": payload})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from turnfold.operators.nested import find_field
-from turnfold.schema import LOG_SCHEMA, TEXT, record
+from turnfold.schema import BIGINT, LOG_SCHEMA, record
 from turnfold.sources.log_lines import raw_lines
 from turnfold.sources.logs import content_id
 from turnfold.workspace import short_lived_steps
@@ -36,12 +36,12 @@ class Feed:
     def read(self, spark: SparkSession, with_file_name: bool = False) -> DataFrame:
         """The arriving log rows under the declared schema, adapted to the oldest file.
 
-        That may hold a time, a record or the ``row_id`` as text, or lack the id. Entries without a numeric id are then
-        known by their content.
+        That may have further fields and other types, such as a time or a record held as text. If it has no numeric
+        ``row_id``, entries without one are known by their content.
         """
-        stored = self._oldest_schema(spark)
-        fields = [field.name if _type_of(stored, field.name) == TEXT else field for field in LOG_SCHEMA]
-        rows = self._load(spark, "json" if self.has_raw_lines else self.format, record(*fields, "insertId"))
+        stored, declared = self._oldest_schema(spark), record(*LOG_SCHEMA, "insertId")
+        schema = _adapted(declared, stored)[: len(declared)]
+        rows = self._load(spark, "json" if self.has_raw_lines else self.format, schema)
         if with_file_name:
             rows = rows.withColumn("file_name", F.col("_metadata.file_path"))
         if isinstance(_type_of(stored, "row_id"), IntegralType):
@@ -83,6 +83,14 @@ class Feed:
         return spark.read.load(oldest.path, self.format).schema if oldest else StructType()
 
 
+def _adapted(declared: DataType, stored: DataType | None) -> DataType:
+    """The stored type, with room for all declared fields and for the widest integers."""
+    if not (isinstance(declared, StructType) and isinstance(stored, StructType)):
+        return declared if stored is None or declared == BIGINT and isinstance(stored, IntegralType) else stored
+    known = {field.name: _adapted(field.dataType, _type_of(stored, field.name)) for field in declared}
+    return record(*record(**known), *[field for field in stored if not find_field(declared, field.name)])
+
+
 def _type_of(schema: StructType, name: str) -> DataType | None:
     field = find_field(schema, name)
     return field and field.dataType

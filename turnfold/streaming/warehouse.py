@@ -19,7 +19,7 @@ from turnfold.sources.journal import Journal
 from turnfold.sources.log_lines import parse_raw_lines
 from turnfold.sources.logs import log_entries, log_turns
 from turnfold.sources.small_tables import local_table
-from turnfold.sources.tables import Partitioned, PartitionedTable, days_of
+from turnfold.sources.tables import Partitioned, PartitionedTable
 from turnfold.sources.target import dated_target
 from turnfold.streaming.feed import Feed
 from turnfold.workspace import materialize
@@ -88,17 +88,17 @@ def _entries_of_logs(logs: DataFrame) -> DataFrame:
 def _refresh(turns: DataFrame, delivery: int, feed: Feed, target: Partitioned) -> int:
     """Remember a delivery's turns, write their sessions to the target and count those."""
     spark, delivered = turns.sparkSession, materialize(condense_turns(with_transcript(turns)))
-    memory, written = Journal(f"{feed.checkpoint}/turns", delivered.schema), 0
-    if days := days_of(delivered):
+    memory = Journal(f"{feed.checkpoint}/turns", delivered.schema)
+    named = delivered.where("transcript_length IS NOT NULL").select(*SESSION_KEYS)
+    per_day = dict(named.groupBy("load_date").count().collect())
+    if days := sorted(per_day):
         memory.add(delivered, delivery, days)
-        named = delivered.where("transcript_length IS NOT NULL").select(*SESSION_KEYS)
         remembered = salted_join(memory.read(spark, days), named, SESSION_KEYS, "semi")
         sessions = target_form(fold_condensed(remembered))
         if "turns" in target.schema.names:
             sizes = remembered.groupBy(*SESSION_KEYS).agg(F.count_distinct("row_id").alias("turns"))
             sessions = sessions.join(sizes, list(SESSION_KEYS))
         replace_sessions(sessions, named, days, target)
-        written = named.count()
     if feed.is_compaction_due(delivery):
         memory.compact(spark, delivery, lambda rows: condense_turns(rows).distinct())
-    return written
+    return sum(per_day.values())

@@ -6,7 +6,7 @@ import re
 from tests.llm.corpus import documents
 from tests.support.rows import records
 from tests.support.session import executed_plans
-from turnfold.llm.decontamination import benchmark_matches, contamination
+from turnfold.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from turnfold.llm.phrase_index import find_phrases, postings
 from turnfold.schema import BIGINT, TEXT, record
 from turnfold.sources.small_tables import local_table
@@ -55,3 +55,8 @@ def test_one_word_in_twenty_contaminates(spark):
         (6, 2, 2, [8], [], True),
     ]
     assert not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
+def test_an_empty_benchmark_contaminates_nothing(spark):
+    docs, items = documents(spark, ["some words", None]), local_table(spark, [], record(item_id=BIGINT, text=TEXT))
+    assert records(drop_contaminated(docs, items)) == records(docs)

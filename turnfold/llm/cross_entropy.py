@@ -5,7 +5,8 @@ what makes a token cheap or costly in any text cancels out, and what remains say
 
 Odd input: a null or empty text is scored by its end mark alone. Every input row gets a result and counts towards the
 background, whatever its id, and equal texts get equal scores. An empty target has no model: its loss is zero
-everywhere. Other columns are never read.
+everywhere. Texts of any length are processed whole. An empty table gives an empty result. Other columns play no role,
+whatever their names.
 """
 
 from pyspark.sql import DataFrame

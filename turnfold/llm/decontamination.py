@@ -4,9 +4,10 @@ A *window* is a run of 13 words of an item, or all words of a shorter item. A wo
 in an exact occurrence of a window, and a document is *contaminated* if at least one word in twenty is hit. Windows
 that occur with a few words slipped in are reported beside that, for review. Only built-in functions are used.
 
-Odd input: a null text has no words, so such a document is clean and such an item has no window. Every input row gets
-a result of its own, also if its id is null or repeated. Items that share an id count once. An item without an id
-hits words but is not listed. Other columns are never read.
+Odd input: a null text has no words, so such a document is clean and such an item has no window. Every input row gets a
+result of its own, also if its id is null or repeated. Items that share an id count once. An item without an id hits
+words but is not listed. Texts of any length are processed whole. An empty table gives an empty result. Other columns
+play no role, whatever their names.
 """
 
 from pyspark.sql import Column, DataFrame

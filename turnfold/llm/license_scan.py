@@ -6,7 +6,8 @@ become one too, and a document is bound by all its expressions at once. Nothing
 
 Odd input: a null text has no words and no findings, so its expression and terms are null and its score is zero. Every
 input row gets a result, whatever its id. All phrases that start at one word are findings, but only the longest counts
-for the terms. A malformed tag is no finding. Other columns are never read.
+for the terms. A malformed tag is no finding. Texts of any length are processed whole. An empty table gives an empty
+result. Other columns play no role, whatever their names.
 """
 
 import re

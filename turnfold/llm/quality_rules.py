@@ -6,8 +6,9 @@ is a fence that is drawn from the quartiles of the document's group. The quartil
 no group is ever gathered in one task. Only built-in functions are used.
 
 Odd input: a null text has no words and fails the fixed rules. A null language or source is a group like any other.
-Every input row gets a verdict, whatever its id, but the copies of a text count once in their group's sketch, so
-that a flood of them cannot become the norm. A value on a fence passes. Other columns are never read.
+Every input row gets a verdict, whatever its id, but the copies of a text count once in their group's sketch, so that a
+flood of them cannot become the norm. A value on a fence passes. Texts of any length are processed whole. An empty
+table gives an empty result. Other columns play no role, whatever their names.
 """
 
 from collections.abc import Callable, Sequence
@@ -51,7 +52,8 @@ RULES = (
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, limits: DataFrame | None = None) -> DataFrame:
     """Each document's ``doc_id``, ``COUNTS``, ``base_failed``, ``kept`` and the names of its ``broken_rules``.
 
-    The limits are learnt from ``docs`` unless some from ``adaptive_limits`` are given.
+    The limits are learnt from ``docs`` unless some from ``adaptive_limits`` are given. A group that those do not know
+    is held to the fixed rules only.
     """
     return _judge(docs, F.col("doc_id"), rules, limits).withColumnRenamed("carried", "doc_id")
 

@@ -5,9 +5,10 @@ key (``assign``), cloud access key ids (``access``) and long hexadecimal numbers
 other field names, URLs, command lines and "my password is", also hold placeholders and plain words. A value there
 becomes a ``credential`` span only if it is costly to guess with a dictionary that is learnt from the corpus itself.
 
-Odd input: a null text has no spans and stays null when redacted. Every input row gets a result, whatever its id.
-Spans of different kinds may overlap; they are ordered by start and then by kind, and are redacted as one. Texts and
-values of any length are scanned whole. Other columns are never read.
+Odd input: a null text has no spans and stays null when redacted. Every input row gets a result, whatever its id. Spans
+of different kinds may overlap; they are ordered by start and then by kind, and are redacted as one. Texts and values
+of any length are scanned whole. An empty table gives an empty result. Other columns play no role, whatever their
+names.
 """
 
 import re

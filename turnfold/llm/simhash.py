@@ -14,7 +14,8 @@ over the bits in which its members may still differ, so the work stays linear. A
 instead of pairs.
 
 Odd input: a null text has no words, and a text without words has fingerprint zero, which links like any other. Every
-input row gets a result. Null ids take part but never name a component, so one of nothing else has a null id.
+input row gets a result. Null ids take part but never name a component, so one of nothing else has a null id. Texts of
+any length are processed whole. An empty table gives an empty result. Other columns play no role, whatever their names.
 """
 
 from collections.abc import Iterator

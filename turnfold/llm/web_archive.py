@@ -5,7 +5,8 @@ records that point to it. A payload under 100 bytes is smaller than such a point
 
 Odd input: null HTML is an empty payload, and a null URL is ``about:blank``. White space and control characters in a
 URL are percent-encoded. Null ids rank last. Pages that tie in id and payload rank by URL, and a row that is repeated
-exactly is written again under the same record id. An empty table gives an empty folder. Other columns are never read.
+exactly is written again under the same record id. An empty table gives an empty folder. Texts of any length are
+processed whole. Other columns play no role, whatever their names.
 """
 
 from datetime import UTC, datetime

@@ -1,4 +1,4 @@
-"""Work on batches of texts inside a task, with memory that does not depend on how Spark sized the batch."""
+"""Work on batches of texts inside a task, with little memory however long the texts are."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -7,7 +7,7 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,6 +15,7 @@ SLICE_BYTES = 4 << 20
 
 Size = Callable[[pa.Array], int]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COUNTS_IN_MEMORY = 1_000_000
 _own_bytes: Size = attrgetter("nbytes")
 
@@ -39,6 +40,7 @@ def per_slice(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(function, slices(batches, size=size))
 
+    _ask_for_small_batches(SparkSession.active())
     # This keeps the optimizer from copying the call into each filter and projection that uses its result.
     return F.arrow_udf(apply, result).asNondeterministic()(values)
 
@@ -66,7 +68,10 @@ def count_items(
                 parts = []
         if parts:
             yield from added_up(parts)
+        parts.clear()
+        pa.default_memory_pool().release_unused()
 
+    _ask_for_small_batches(texts.sparkSession)
     return texts.mapInArrow(count, f"item {kind}, count long").groupBy("item").agg(F.sum("count").alias("count"))
 
 
@@ -87,3 +92,9 @@ def cut_texts(texts: pa.Array, cuts: np.ndarray) -> pa.ListArray:
 def grouped(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
     """One list for each of ``rows``, given the ascending number of the row that owns each value."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Spark holds several copies of a batch outside the heap, and its default is 10,000 texts. A chosen limit stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)

@@ -11,11 +11,14 @@ from turnfold.operators.skew import GROUP, fits_one_task, group_hash, heavy_grou
 BROADCAST_BYTES_SETTING = "spark.turnfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_HASH_ENTRY_BYTES = 64
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's uncompressed bytes against the limit. That reads it, so a costly one should be stored."""
+    """Measure the table as a hash table in memory. That reads it, so a costly one should be stored first."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.select(F.struct("*").alias("row")).agg(F.sum(_bytes_of(F.col("row"), table.schema))).first()[0]
+    row_bytes = _HASH_ENTRY_BYTES + _bytes_of(F.col("row"), table.schema)
+    size = table.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).first()[0]
     return (size or 0) <= limit
 
 

@@ -17,8 +17,9 @@ from turnfold.llm.expressions import whole_text
 from turnfold.operators.joins import broadcast_if_small
 from turnfold.workspace import materialize
 
-# All but the ASCII characters that are neither letters nor digits.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All but the ASCII characters that are neither letters nor digits. Java looks listed characters up in a table, but
+# would test ranges one after the other.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def words_of(text: Column) -> Column:
@@ -68,14 +69,14 @@ def _anchors(index: DataFrame, phrases: DataFrame, rarest: int) -> DataFrame:
     lengths = index.join(lookup(terms.select("term").distinct()), "term", "semi").groupBy("term").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
     anchors = F.slice(by_rarity, 1, rarest).alias("anchors")
-    anchored = terms.join(lengths, "term", "left").groupBy("phrase_id").agg(anchors)
+    anchored = terms.join(lookup(lengths), "term", "left").groupBy("phrase_id").agg(anchors)
     return anchored.where(F.col("anchors")[0]["count"].isNotNull())
 
 
 def _intersect(index: DataFrame, anchored: DataFrame, slop: int, rarest: int) -> DataFrame:
     """Each ``base`` position at which a phrase would start, judged by its rarest term, if the others fit in too."""
     wanted = anchored.select(F.explode("anchors.term").alias("term")).distinct()
-    lists = materialize(index.join(lookup(wanted), "term", "semi").distinct())
+    lists = materialize(index.join(lookup(wanted), "term", "semi"))
     lead = F.col("anchors")[0]
     places = lists.join(broadcast_if_small(anchored), F.col("term") == lead["term"])
     places = places.select("phrase_id", "anchors", "doc", (F.col("position") - lead["offset"]).alias("base"))

@@ -27,7 +27,7 @@ from turnfold.llm.batches import count_items, grouped, per_slice
 from turnfold.llm.expressions import let, whole_text
 from turnfold.llm.hot_keys import columns_of, is_hot
 from turnfold.llm.piece_model import PieceModel, split_words
-from turnfold.workspace import materialize
+from turnfold.workspace import materialize, materialize_last
 
 HOT_WORD_BYTES = 8 << 20
 
@@ -49,27 +49,16 @@ def encode_documents(docs: DataFrame, model: PieceModel, hot_word_bytes: int = H
     That is the decoded text's ``decoded_sha256``, and whether it equals the text as ``round_trip``.
     ``hot_word_bytes`` bounds the total length of the words that are broadcast. It does not change the result.
     """
-    context, words_of = docs.sparkSession.sparkContext, partial(split_words, prefix=model.prefix, cuts=model.cuts)
+    spark, words_of = docs.sparkSession, partial(split_words, prefix=model.prefix, cuts=model.cuts)
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_digest", F.xxhash64("text"))
-
-    counts = count_items(texts.select("text"), lambda batch: words_of(batch).values, "string", least_per_task=2)
-    counts = materialize(counts.toDF("word", "count").where(F.octet_length("word") <= LATTICE_WORD_BYTES))
-    hot = counts.where(is_hot(counts, 8 * F.log2("count"), F.octet_length("word"), hot_word_bytes))
-    hot_words, hot_ids = map(context.broadcast, columns_of(encode_words(hot, model)))
-
-    cold_words = per_slice(partial(_cold_words, words_of, hot_words), F.col("text"), "array<string>")
-    needs = materialize(texts.select("text_digest", F.array_distinct(cold_words).alias("words")))
-    needs = needs.select("text_digest", F.explode("words").alias("word"))
-    glossaries = materialize(
-        needs.join(materialize(encode_words(needs, model)), "word")
-        .groupBy("text_digest")
-        .agg(F.collect_set(F.struct("word", "ids")).alias("glossary"))
-    )
+    hot = materialize_last(spark, lambda: encode_words(_hot_words(texts, words_of, hot_word_bytes), model))
+    hot_words, hot_ids, model_file = map(spark.sparkContext.broadcast, [*columns_of(hot), model.without_prefix])
+    glossaries = materialize_last(spark, lambda: _glossaries(texts, words_of, hot_words, model))
 
     # The texts must cross the network once to meet their glossaries, so they travel compressed.
     packed = per_slice(_compress, F.col("text").cast("binary"), "binary").alias("packed")
     parcels = texts.select("doc_id", "text_digest", F.octet_length("text").alias("n_bytes"), packed)
-    assemble = partial(_assemble, words_of, hot_words, hot_ids, context.broadcast(model.without_prefix))
+    assemble = partial(_assemble, words_of, hot_words, hot_ids, model_file)
     verified = partial(_verified, assemble, _decoder(model))
     encoded = per_slice(verified, F.struct("n_bytes", "packed", "glossary"), _ENCODED, size=_unpacked_bytes)
     joined = parcels.join(glossaries, "text_digest", "left")
@@ -104,6 +93,22 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.make_valid_utf8(per_slice(_decoder(model), ids, "binary").cast("string"))
 
 
+def _hot_words(texts: DataFrame, words_of: Splitter, limit: int) -> DataFrame:
+    """The most frequent words, up to ``limit`` bytes. A word that no task sees twice is no candidate."""
+    counts = count_items(texts.select("text"), lambda batch: words_of(batch).values, "string", least_per_task=2)
+    counts = materialize(counts.toDF("word", "count").where(F.octet_length("word") <= LATTICE_WORD_BYTES))
+    return counts.where(is_hot(counts, 8 * F.log2("count"), F.octet_length("word"), limit))
+
+
+def _glossaries(texts: DataFrame, words_of: Splitter, hot_words: Broadcast, model: PieceModel) -> DataFrame:
+    """For each ``text_digest``, the ids of the words that are not hot. A digest that collides only adds some."""
+    cold_words = per_slice(partial(_cold_words, words_of, hot_words), F.col("text"), "array<string>")
+    needs = materialize(texts.select("text_digest", F.array_distinct(cold_words).alias("words")))
+    needs = needs.select("text_digest", F.explode("words").alias("word"))
+    known = needs.join(materialize(encode_words(needs, model)), "word")
+    return known.groupBy("text_digest").agg(F.collect_set(F.struct("word", "ids")).alias("glossary"))
+
+
 def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.BinaryArray]:
     surfaces, prefix = model.surfaces, model.prefix
 

@@ -166,9 +166,15 @@ def _is_long(words: pa.Array) -> pa.BooleanArray:
     return pc.greater(pc.binary_length(words), LATTICE_WORD_BYTES)
 
 
+def _occurs(hot_words: Broadcast, words: pa.ListArray) -> pa.BooleanArray:
+    """Which hot words a slice has. A hash table of its own words is far smaller than one of all hot words."""
+    return pc.is_in(hot_words.value, words.values.unique())
+
+
 def _cold_words(words_of: Splitter, hot_words: Broadcast, texts: pa.Array) -> pa.ListArray:
     words = words_of(texts)
-    is_cold = pc.invert(pc.or_(pc.is_in(words.values, hot_words.value), _is_long(words.values)))
+    hot = hot_words.value.filter(_occurs(hot_words, words))
+    is_cold = pc.invert(pc.or_(pc.is_in(words.values, hot), _is_long(words.values)))
     return grouped(words.values.filter(is_cold), words.value_parent_indices().filter(is_cold).to_numpy(), len(texts))
 
 
@@ -192,7 +198,9 @@ def _verified(assemble: Callable, decoder: Callable, parcels: pa.StructArray) ->
 def _assemble(
     words_of: Splitter, hot_words: Broadcast, hot_ids: Broadcast, model_file: Broadcast, texts: pa.Array, cold: pa.Array
 ) -> pa.ListArray:
-    words, entries = words_of(texts), [(hot_words.value, hot_ids.value), cold.flatten()]
+    words = words_of(texts)
+    occurs = _occurs(hot_words, words)
+    entries = [(hot_words.value.filter(occurs), hot_ids.value.filter(occurs)), cold.flatten()]
     if len(long_words := words.values.filter(_is_long(words.values)).unique()):
         encoder = SentencePieceProcessor(model_proto=model_file.value)
         entries.append((long_words, pa.array(encoder.encode(long_words.to_pylist(), num_threads=1))))

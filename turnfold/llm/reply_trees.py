@@ -20,6 +20,8 @@ from turnfold.workspace import materialize
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
+_PATH = ("tree_id", "leaf_id")
+
 
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each message answers the one before.
@@ -34,7 +36,7 @@ def reply_chains(turns: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on the ``branches`` paths of each tree with the highest mean score, or on all paths.
 
-    A row has the ``path`` (``tree_id``, ``leaf_id``, ``score``), the message's ``node`` and its steps from the leaf.
+    A row has the path's ``tree_id``, ``leaf_id`` and ``score``, the message's ``node`` and its ``steps`` to the leaf.
     """
     reached, jumps = _climb(messages)
     parents = messages.select(_node("parent_id").alias("node")).where(F.col("node.id").isNotNull()).distinct()
@@ -43,10 +45,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("node.tree").orderBy(F.desc("score"), F.desc("depth"), "node.id"))
         leaves = leaves.withColumn("rank", rank).where(F.col("rank") <= branches)
 
-    paths = leaves.selectExpr("struct(node.tree AS tree_id, node.id AS leaf_id, score) AS path", "node", "0L AS steps")
+    paths = leaves.selectExpr("node.tree AS tree_id", "node.id AS leaf_id", "score", "node", "0L AS steps")
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"inline(array(struct(node, steps), struct(above AS node, steps + {2**power} AS steps)))"
-        paths = paths.join(jump, "node", "left").selectExpr("path", both).where("node IS NOT NULL")
+        paths = paths.join(jump, "node", "left").selectExpr(*_PATH, "score", both).where("node IS NOT NULL")
     return paths
 
 
@@ -64,17 +66,18 @@ def format_conversations(
         messages.groupBy(_node("message_id").alias("node"))
         .agg(content.alias("content"))
         .join(best_paths(messages, branches), "node")
-        .select("path", "steps", "content.role", heading.alias("heading"), body.alias("body"))
+        .select(*_PATH, "score", "steps", "content.role", heading.alias("heading"), body.alias("body"))
         .withColumn("turn", F.concat("heading", "body", F.lit(template.after_text)))
     )
-    from_root = Window.partitionBy("path").orderBy(F.desc("steps"))
+    from_root = Window.partitionBy(*_PATH).orderBy(F.desc("steps"))
     body_end = F.sum(F.length("turn")).over(from_root) - len(template.after_text)
     span = F.struct((body_end - F.length("body")).cast("int").alias("start"), body_end.cast("int").alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("steps", "turn", "span")), asc=False)
     return (
         turns.withColumn("span", F.when(F.col("role").isin(*template.trained_roles), span))
-        .groupBy("path")
-        .agg(F.sort_array(F.collect_list(F.struct("steps", "turn", "span")), asc=False).alias("turns"))
-        .selectExpr("path.*", "array_join(turns.turn, '') AS text", "array_compact(turns.span) AS loss_spans")
+        .groupBy(*_PATH)
+        .agg(F.max("score").alias("score"), in_order.alias("turns"))
+        .selectExpr(*_PATH, "score", "array_join(turns.turn, '') AS text", "array_compact(turns.span) AS loss_spans")
     )
 
 

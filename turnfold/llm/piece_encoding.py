@@ -6,8 +6,9 @@ frequent words are broadcast. Those of all other words are joined back to the do
 those of the SentencePiece library.
 
 Odd input: a null text is empty and has no ids. Every input row gets a result, whatever its id. As in the library, a
-U+2581 in a text reads as a space; all other valid text survives the round trip. Of equally good merges the leftmost
-is made. Other columns are never read.
+U+2581 in a text reads as a space; all other valid text survives the round trip. Of equally good merges the leftmost is
+made. Texts of any length are processed whole. An empty table gives an empty result. Other columns play no role,
+whatever their names.
 """
 
 from collections.abc import Callable

@@ -1,14 +1,15 @@
 """Turn trees of replies into training conversations: the best paths from a root to a leaf, formatted with a loss mask.
 
 A message has a ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Each self-join doubles
-how far every message sees towards its root, so a depth of 1,000 takes ten rounds, and no row ever lists a whole path
-before it has been chosen. The rounds move only ids. A tree with very many branches is spread over all tasks; only a
+how far every message sees towards its root, so a depth of 1,000 takes ten passes, and no row ever lists a whole path
+before it has been chosen. The passes move only ids. A tree with very many branches is spread over all tasks; only a
 single chosen path meets in one, as it becomes one text. Only built-in functions are used.
 
-Odd input: a null role or text is empty and a null score is zero. Null is a tree id and a message id like any other.
-A message whose parent is null or missing is a root. Messages in or below a cycle are on no path from a root and are
-left out. Of messages with the same ids, the least by parent, score, role and text counts. Equal branches rank by
-length and then by their leaf's id. Other columns are never read.
+Odd input: a null role or text is empty and a null score is zero. Null is a tree id and a message id like any other. A
+message whose parent is null or missing is a root. Messages in or below a cycle are on no path from a root and are left
+out. Of messages with the same ids, the least by parent, score, role and text counts. Equal branches rank by length and
+then by their leaf's id. Texts of any length are processed whole. An empty table gives an empty result. Other columns
+play no role, whatever their names.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,7 +91,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         .select("node", above.alias("above"), F.lit(1).cast("long").alias("depth"), F.col("own.score").alias("total"))
     )
     reached, jumps, before = latest.where("above IS NULL"), [], None
-    # A round in which no message reaches its root leaves only those that never will.
+    # A pass in which no message reaches its root leaves only those that never will.
     while (left := (climbing := latest.where("above IS NOT NULL")).count()) not in (0, before):
         jumps.append(climbing.select("node", "above"))
         upper = reached.union(climbing).toDF("above", "further", "upper_depth", "upper_total")

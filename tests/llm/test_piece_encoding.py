@@ -2,7 +2,9 @@
 
 import os
 import random
+from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -10,7 +12,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.corpus import by_id, documents
 from turnfold.llm.piece_encoding import decode, encode_documents
-from turnfold.llm.piece_model import load_piece_model
+from turnfold.llm.piece_model import lattice_nodes, load_piece_model
 
 ODD_TEXTS = ["", " ", "aaaaaaa", "a" * 5000, "<s>x</s>", "日本語のテキスト😀\U0010ffff", "\x00\r\n\t;\r", "\ufeffé é"]
 
@@ -40,6 +42,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, sample_dir):
     assert [text for _, _, text in rows] == texts
 
 
+def test_the_lattice_leaves_out_only_places_at_which_the_library_never_cuts():
+    model, draw = load_piece_model(), random.Random(5)
+    library, pieces = SentencePieceProcessor(model_proto=model.without_prefix), model.pieces["piece"].to_pylist()
+    words = ["".join(draw.choices(pieces, k=3)) for _ in range(20_000)]
+    words += ["".join(draw.choices(" etahinrsé", k=draw.randint(1, 12))) for _ in range(20_000)]
+    found = lattice_nodes(pa.array(["skipped", *words])[1:], model.pair_ranks).to_pylist()
+    for word, nodes, encoded in zip(words, found, library.encode(words, out_type=str), strict=True):
+        assert set(accumulate(map(len, encoded), initial=0)) <= set(nodes) and nodes[-1] == len(word)
+    assert sum(map(len, found)) < 0.9 * sum(map(len, words))
+
+
 def test_a_unigram_model_gets_its_most_probable_path(spark, tmp_path):
     path, draw = write_unigram_model(tmp_path / "unigram.model"), random.Random(6)
     library = SentencePieceProcessor(model_file=path)

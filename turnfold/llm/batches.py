@@ -75,14 +75,23 @@ def count_items(
     return texts.mapInArrow(count, f"item {kind}, count long").groupBy("item").agg(F.sum("count").alias("count"))
 
 
-def cut_texts(texts: pa.Array, cuts: np.ndarray) -> pa.ListArray:
-    """Split each text, which is not null, wherever ``cuts[byte before, byte after]`` holds. No byte is lost."""
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, which are not null, in a row, and the places at which the texts start and end."""
     texts = texts.cast(pa.string())
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each two neighbouring bytes as one number."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def cut_texts(texts: pa.Array, cuts: np.ndarray) -> pa.ListArray:
+    """Split each text, which is not null, wherever ``cuts[byte before, byte after]`` holds. No byte is lost."""
+    data, bounds = bytes_of(texts)
     is_start = np.empty(len(data) + 1, bool)
-    is_start[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_start[1:-1] = cuts.ravel()[byte_pairs(data)]
     is_start[bounds] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))

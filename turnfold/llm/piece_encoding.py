@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from turnfold.llm.batches import count_items, grouped, per_slice
 from turnfold.llm.expressions import let, whole_text
 from turnfold.llm.hot_keys import columns_of, is_hot
-from turnfold.llm.piece_model import PieceModel, split_words
+from turnfold.llm.piece_model import FIRST_MARK, ID_BITS, NO_PIECE, PLACE_UNIT, PieceModel, lattice_nodes, split_words
 from turnfold.workspace import materialize, materialize_last
 
 HOT_WORD_BYTES = 8 << 20
@@ -39,7 +39,6 @@ LATTICE_WORD_BYTES = 256
 _ENCODED = "ids array<int>, decoded_sha256 string, round_trip boolean"
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_TASK = 25_000
-_NO_MORE_MERGES = (1 << 63) - 1
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -67,26 +66,34 @@ def encode_documents(docs: DataFrame, model: PieceModel, hot_word_bytes: int = H
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each distinct ``word``, which is not empty, with the ``ids`` along the best path through its lattice."""
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
+    """Each distinct ``word``, of 1 to ``LATTICE_WORD_BYTES`` bytes, with the ``ids`` on its lattice's best path.
+
+    The lattice's ``nodes`` are the places in the word at which a piece may start or end.
+    """
+    spark = words.sparkSession
+    pieces = F.broadcast(spark.createDataFrame(model.pieces))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    start, end, length = F.col("start"), F.col("end"), F.length("word")
-    # A word grows into dozens of edges, so tasks are sized by words. The edges stay in their word's partition and
+    unknown_cost = F.lit(model.unknown_cost).cast("array<long>")
+    nodes = per_slice(partial(lattice_nodes, pair_ranks=model.pair_ranks), F.col("word"), "array<int>")
+    words = materialize(words.select("word").distinct().withColumn("nodes", nodes))
+    start, end, last = F.col("start"), F.col("end"), F.size("nodes") - 1
+    place, length = F.col("nodes")[start], F.col("nodes")[end] - F.col("nodes")[start]
+    shift, cost = place.cast("long") * PLACE_UNIT, F.coalesce("cost", unknown_cost)
+    # A word grows into a dozen edges, so tasks are sized by words. The edges stay in their word's partition and
     # order, so grouping them takes no shuffle.
-    tasks = words.agg(F.approx_count_distinct("word")).first()[0] // _WORDS_PER_TASK + 1
     lattices = (
-        words.select("word")
-        .repartition(max(tasks, words.sparkSession.sparkContext.defaultParallelism), "word")
-        .distinct()
+        words.repartition(max(words.count() // _WORDS_PER_TASK + 1, spark.sparkContext.defaultParallelism), "word")
         .sortWithinPartitions("word")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
-        .join(pieces, F.substring("word", start + 1, end - start) == F.col("piece"), "left")
-        .where(F.col("id").isNotNull() | (end == start + 1))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last - 1)))
+        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, last))))
+        .where(length <= longest)
+        .join(pieces, F.substring("word", place + 1, length) == F.col("piece"), "left")
+        .where(F.col("cost").isNotNull() | (end == start + 1))
+        .select("word", F.struct("start", "end", shift.alias("shift"), cost.alias("cost")).alias("edge"))
         .groupBy("word")
-        .agg(F.collect_list(F.struct("start", "end", F.coalesce("id", -end).alias("id"), "cost")).alias("edges"))
+        .agg(F.collect_list("edge").alias("edges"))
     )
-    return lattices.select("word", let(_viterbi(model), lambda path: _spell_unknown(path, model)).alias("ids"))
+    return lattices.select("word", let(_viterbi(model), lambda marks: _ids_of(marks, model)).alias("ids"))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -125,42 +132,39 @@ def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.BinaryArray]:
 
 
 def _viterbi(model: PieceModel) -> Column:
-    """The ids of the cheapest path over a word's ``edges``. A character without a piece shows as minus its place."""
-    no_cost = F.array(F.lit(_NO_MORE_MERGES)) if model.by_merges else F.lit(0.0)
-    steps = f"array<struct<cost: {'array<long>' if model.by_merges else 'double'}, start: int, id: int>>"
+    """The marks of the pieces on the cheapest path over a word's ``edges``, from left to right."""
 
-    def extend(best: Column, edge: Column) -> Column:
-        so_far = best[edge["start"]]["cost"]
+    def extend(so_far: Column, edge: Column) -> Column:
+        cost, shift = edge["cost"], edge["shift"]
         if model.by_merges:
-            merges = F.flatten(F.array(so_far, F.transform(edge["cost"], lambda merge: merge + edge["start"])))
-            cost = F.when(F.size(edge["cost"]) > 0, F.sort_array(merges)).otherwise(so_far)
-        else:
-            cost = so_far + F.coalesce(edge["cost"], F.lit(model.unknown_cost))
-        return F.struct(cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id"))
+            return F.sort_array(F.flatten(F.array(so_far, F.transform(cost, lambda entry: entry + shift))))
+        return F.concat(F.array(so_far[0] + cost[0]), F.slice(so_far, 2, F.size(so_far)), F.array(cost[1] + shift))
 
     def reach(best: Column, place: Column) -> Column:
         arriving = F.filter("edges", lambda edge: edge["end"] == place)
-        return F.array_append(best, F.array_min(F.transform(arriving, lambda edge: extend(best, edge))))
+        return F.array_append(best, F.array_min(F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))))
 
-    def walk_back(best: Column) -> Column:
-        def earlier(path: Column, _: Column) -> Column:
-            return F.when(path[0]["start"] > 0, F.array_prepend(path, best[path[0]["start"]])).otherwise(path)
+    def marks(best: Column) -> Column:
+        return F.filter(F.element_at(best, -1), lambda entry: entry >= FIRST_MARK)
 
-        return F.aggregate(best, F.array(F.element_at(best, -1)), earlier)["id"]
+    at_start = F.array(F.array() if model.by_merges else F.array(F.lit(0))).cast("array<array<long>>")
+    return F.aggregate(F.sequence(F.lit(1), F.array_max("edges.end")), at_start, reach, marks)
 
-    at_start = F.array(F.struct(no_cost, F.lit(0), F.lit(0))).cast(steps)
-    return F.aggregate(F.sequence(F.lit(1), F.length("word")), at_start, reach, walk_back)
 
-
-def _spell_unknown(path: Column, model: PieceModel) -> Column:
+def _ids_of(marks: Column, model: PieceModel) -> Column:
+    """The ids that the marks stand for. A character without a piece is spelled in bytes."""
     byte_ids = F.expr(f"array({', '.join(map(str, model.byte_ids))})")
 
-    def spelled(piece: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(F.substring("word", -piece, 1)), F.lit(".."), 0)
+    def spelled(piece: Column, mark: Column) -> Column:
+        character = F.substring("word", F.shiftright(mark - FIRST_MARK, ID_BITS).cast("int") + 1, 1)
+        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         in_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-        return F.when(piece < 0, in_bytes).otherwise(F.array(piece))
+        return F.when(piece == NO_PIECE, in_bytes).otherwise(F.array(piece))
+
+    def with_bytes(ids: Column) -> Column:
+        return F.when(F.array_max(ids) == NO_PIECE, F.flatten(F.zip_with(ids, marks, spelled))).otherwise(ids)
 
-    return F.when(F.array_min(path) < 0, F.flatten(F.transform(path, spelled))).otherwise(path)
+    return let(F.transform(marks, lambda mark: (mark % PLACE_UNIT).cast("int")), with_bytes)
 
 
 def _is_long(words: pa.Array) -> pa.BooleanArray:

@@ -5,6 +5,9 @@ and the path with their best sum is not the one that BPE takes. There a piece co
 each a number that orders by rank and then by place. BPE always makes the best merge that is open, so of all paths its
 own has the first sorted list in dictionary order. That order survives adding the same merges to both sides, which is
 all that Viterbi needs.
+
+Either cost is a list of integers that ends in the piece's *mark*, which holds its place and its id. Marks sort after
+all merges, so a path's cost spells the path as well, and the fold keeps no pointers to walk back along.
 """
 
 import os
@@ -17,26 +20,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from turnfold.llm.batches import cut_texts
+from turnfold.llm.batches import byte_pairs, bytes_of, cut_texts
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_PLACE_BITS = 32
+# From its lowest bits up, a mark has an id and a place, and a merge has zeros, a place and a rank.
+ID_BITS = 24
+PLACE_UNIT = 1 << ID_BITS
+NO_PIECE = PLACE_UNIT - 1
+FIRST_MARK = 1 << 62
+
+_RANK_UNIT = PLACE_UNIT << 16
+_NEVER = np.iinfo(np.int32).max
+_UNITS_PER_SCORE = 1 << 24
 _UNKNOWN_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
 class PieceModel:
     pieces: pa.Table
-    """Each ``piece``, with plain spaces, its ``id`` and its ``cost``."""
+    """Each ``piece``, with plain spaces, and its ``cost`` at the start of a word."""
     by_merges: bool
-    unknown_cost: float
-    """What a unigram model charges for a character that it must spell in bytes."""
+    unknown_cost: list[int]
+    """The cost of a character that must be spelled in bytes."""
     byte_ids: list[int]
     surfaces: pa.BinaryArray
     """The bytes that each id stands for. Control pieces have none."""
     cuts: np.ndarray
     """For any two bytes, whether no piece can span the place between them."""
+    pair_ranks: np.ndarray
+    """For any two bytes, the rank of the merge of just those two, and the best rank of any merge that holds them."""
     prefix: str
     """What the model puts before a text that is not empty."""
     without_prefix: bytes
@@ -69,16 +82,18 @@ def load_piece_model(path: str | None = None) -> PieceModel:
             surfaces.append(b"")
 
     by_merges = training.model_type == TrainerSpec.BPE
-    costs = _merge_costs(scores) if by_merges else {piece: -score for piece, score in scores.items()}
-    table = {"piece": list(costs), "id": pa.array(map(ids.get, costs), pa.int32()), "cost": list(costs.values())}
+    costs = _merge_costs(scores) if by_merges else {piece: _score_cost(score) for piece, score in scores.items()}
+    unknown_cost = [] if by_merges else _score_cost(min(scores.values()) - _UNKNOWN_PENALTY)
+    table = {"piece": list(costs), "cost": [[*cost, FIRST_MARK + ids[piece]] for piece, cost in costs.items()]}
     prefix, rules.add_dummy_prefix = " " if rules.add_dummy_prefix else "", False
     return PieceModel(
         pieces=pa.table(table),
         by_merges=by_merges,
-        unknown_cost=_UNKNOWN_PENALTY - min(scores.values()),
+        unknown_cost=[*unknown_cost, FIRST_MARK + NO_PIECE],
         byte_ids=byte_ids,
         surfaces=pa.array(surfaces),
         cuts=_safe_cuts(list(costs)),
+        pair_ranks=_pair_ranks(costs if by_merges else {}),
         prefix=prefix,
         without_prefix=model.SerializeToString(),
     )
@@ -90,6 +105,32 @@ def split_words(texts: pa.Array, prefix: str, cuts: np.ndarray) -> pa.ListArray:
     return cut_texts(pc.binary_join_element_wise(pc.if_else(pc.equal(spaced, ""), "", prefix), spaced, ""), cuts)
 
 
+def lattice_nodes(words: pa.Array, pair_ranks: np.ndarray) -> pa.ListArray:
+    """The places in each word, in code points from zero to its length, at which the best path may change pieces.
+
+    Two letters whose merge ranks before every merge that could take one of them away are sure to end up in one piece.
+    Leaving out the places between such letters spares half of the edges.
+    """
+    data, bounds = bytes_of(words)
+    ranks = np.full((2, len(data) + 1), _NEVER, np.int32)
+    ranks[:, 1:-1] = pair_ranks.reshape(2, -1)[:, byte_pairs(data)]
+    ranks[:, bounds] = _NEVER
+    own, best = ranks
+    starts_character = data & 0xC0 != 0x80
+    is_node = starts_character.copy()
+    is_node[1:] &= own[1:-1] >= np.minimum(best[:-2], best[2:])
+    characters = np.append(0, np.cumsum(starts_character))
+    starts = np.flatnonzero(is_node)
+    offsets = np.searchsorted(starts, bounds)
+    places = characters[starts] - np.repeat(characters[bounds[:-1]], np.diff(offsets))
+    nodes = np.insert(places, offsets[1:], np.diff(characters[bounds]))
+    return pa.ListArray.from_arrays((offsets + np.arange(len(offsets))).astype(np.int32), nodes.astype(np.int32))
+
+
+def _score_cost(score: float) -> list[int]:
+    return [round(-score * _UNITS_PER_SCORE)]
+
+
 def _merge_costs(scores: dict[str, float]) -> dict[str, list[int]]:
     """The merges that build each piece from its characters. A piece that merging never arrives at is left out."""
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
@@ -97,7 +138,7 @@ def _merge_costs(scores: dict[str, float]) -> dict[str, list[int]]:
     for piece in scores:
         bounds, merges = list(range(len(piece) + 1)), []
         while open_merges := [
-            (rank_of[scores[piece[start:end]]] << _PLACE_BITS | start, middle)
+            (rank_of[scores[piece[start:end]]] * _RANK_UNIT + start * PLACE_UNIT, middle)
             for start, middle, end in zip(bounds, bounds[1:], bounds[2:], strict=False)
             if piece[start:end] in scores
         ]:
@@ -115,3 +156,14 @@ def _safe_cuts(pieces: list[str]) -> np.ndarray:
     for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
         cuts[pair] = False
     return cuts
+
+
+def _pair_ranks(merges_of: dict[str, list[int]]) -> np.ndarray:
+    own, best = ranks = np.full((2, 256, 256), _NEVER, np.int32)
+    for piece, merges in merges_of.items():
+        rank, encoded = merges[-1] // _RANK_UNIT if merges else _NEVER, piece.encode()
+        for pair in pairwise(encoded):
+            best[pair] = min(best[pair], rank)
+            if len(encoded) == 2:
+                own[pair] = rank
+    return ranks

@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.llm.ngram_scoring import HOT_NGRAMS, cross_entropies, train_models
-from turnfold.llm.vocabulary import learn_vocabulary
+from turnfold.llm.vocabulary import HOT_WORD_BYTES, count_tokens, look_up_tokens, whole_vocabulary
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, order: int = 2, min_share: float = 1e-5, hot_ngrams: int = HOT_NGRAMS
+    docs: DataFrame, target: DataFrame, order: int = 2, hot_bytes: int = HOT_WORD_BYTES, hot_ngrams: int = HOT_NGRAMS
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_tokens``, ``n_unknown``, both mean losses in bits and their difference as ``score``.
 
-    The lower the score, the closer to the target. The vocabulary holds the tokens that make up ``min_share`` of the
-    target. Both models count every n-gram of all their documents.
+    The lower the score, the closer to the target. The vocabulary holds every token that occurs twice or more in the
+    target. Both models count every n-gram of all their documents. ``hot_bytes`` of words and ``hot_ngrams`` are copied
+    to every task and the others are joined, so neither number changes a result.
     """
-    corpora = {"target_bits": target, "background_bits": docs}
-    models = train_models(corpora, learn_vocabulary(target, min_share), order)
+    vocabulary = whole_vocabulary(count_tokens(target), hot_bytes)
+    target, docs = look_up_tokens(target, vocabulary), look_up_tokens(docs, vocabulary, ["doc_id"])
+    models = train_models({"target_bits": target, "background_bits": docs}, vocabulary, order)
     losses = cross_entropies(docs, models, ["doc_id"], hot_ngrams, sieve=False)
     return losses.withColumn("score", F.col("target_bits") - F.col("background_bits"))

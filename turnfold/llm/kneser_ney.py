@@ -12,17 +12,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.llm.batches import count_items
-from turnfold.llm.expressions import whole_text
-from turnfold.llm.vocabulary import Vocabulary, tokens_of
+from turnfold.llm.vocabulary import UNLISTED, Vocabulary, token_ranks
 from turnfold.operators.joins import broadcast_if_small
 from turnfold.workspace import materialize
 
-ID_BITS = 21
+KEY_BITS = 63
 MAX_ORDER = 3
 UNKNOWN, START, END, FIRST_WORD = 1, 2, 3, 4
 
@@ -30,48 +28,55 @@ UNKNOWN, START, END, FIRST_WORD = 1, 2, 3, 4
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def suffix_mask(tokens: int) -> int:
-    return (1 << ID_BITS * tokens) - 1
+def id_bits(vocabulary: Vocabulary) -> int:
+    """How wide an id is in a key. Ids widen with the vocabulary, to 31 bits in a model of bigrams."""
+    return max(KEY_BITS // MAX_ORDER, (FIRST_WORD + vocabulary.size).bit_length())
 
 
-def ngram_keys(texts: pa.Array, words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_mask(tokens: int, width: int) -> int:
+    return (1 << width * tokens) - 1
+
+
+def ngram_keys(texts: pa.Array, words: pa.Array, order: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The key of the n-gram that ends at each token and end mark, and the place where each text's keys begin."""
-    tokens = tokens_of(texts)
-    bounds = tokens.offsets.to_numpy()
-    ids = pc.add(pc.index_in(tokens.values, words).cast(pa.int64()), FIRST_WORD).fill_null(UNKNOWN).to_numpy()
+    ranks, bounds = token_ranks(texts, words)
+    ids = np.where(ranks == UNLISTED, UNKNOWN, ranks.astype(np.int64) + FIRST_WORD)
     keys = earlier = np.insert(ids, bounds[1:], END)
     firsts = bounds[:-1] + np.arange(len(texts))
     for distance in range(1, order):
         earlier = np.roll(earlier, 1)
         earlier[firsts] = START
-        keys = keys | earlier << ID_BITS * distance
+        keys = keys | earlier << width * distance
     return keys, firsts
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """The model's terms: an n-gram's ``key``, how often it was ``seen`` and the ``bits`` that it adds to a cost."""
-    if not 1 <= order <= MAX_ORDER or FIRST_WORD + vocabulary.size > suffix_mask(1):
-        raise ValueError(f"A key holds up to {MAX_ORDER} ids of {ID_BITS} bits")
-    words = vocabulary.words
-    counts = count_items(docs.select(whole_text()), lambda texts: ngram_keys(texts, words.value, order)[0], "long")
+    """The model's terms: an n-gram's ``key``, how often it was ``seen`` and the ``bits`` that it adds to a cost.
+
+    ``docs`` comes from ``look_up_tokens``.
+    """
+    words, width = vocabulary.words, id_bits(vocabulary)
+    if not 1 <= order <= MAX_ORDER or order * width > KEY_BITS:
+        raise ValueError(f"A key holds up to {MAX_ORDER} ids in {KEY_BITS} bits, not {order} of {width} bits each")
+    counts = count_items(docs.select("tokens"), lambda texts: ngram_keys(texts, words.value, order, width)[0], "long")
     levels = [materialize(counts.selectExpr("item AS key", "count", "count AS seen"))]
     # Below the highest order, an n-gram's count is the number of different tokens that it has followed.
     for tokens in range(order - 1, 0, -1):
-        by_suffix = levels[0].groupBy(_suffix(tokens).alias("key"))
+        by_suffix = levels[0].groupBy(_suffix(tokens, width).alias("key"))
         levels.insert(0, materialize(by_suffix.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))))
 
     uniform = 1 / (vocabulary.size + 2)
     terms, shorter = [], None
     for tokens, level in enumerate(levels, start=1):
         discount = F.lit(list(discounts(level)))[F.least("count", F.lit(3)).cast("int") - 1]
-        grams = level.withColumns({"context": F.shiftright("key", ID_BITS), "discount": discount})
+        grams = level.withColumns({"context": F.shiftright("key", width), "discount": discount})
         sums = [F.sum("count").alias("total"), F.sum("discount").alias("spared"), F.sum("seen").alias("seen")]
         contexts = materialize(grams.groupBy("context").agg(*sums))
         grams = grams.join(broadcast_if_small(contexts.drop("seen")), "context")
         if shorter is None:
             grams = grams.withColumn("p_shorter", F.lit(uniform))
         else:
-            grams = grams.withColumn("suffix", _suffix(tokens - 1)).join(broadcast_if_small(shorter), "suffix")
+            grams = grams.withColumn("suffix", _suffix(tokens - 1, width)).join(broadcast_if_small(shorter), "suffix")
         backoff = F.col("spared") / F.col("total")
         backed_off = backoff * F.col("p_shorter")
         p = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
@@ -94,5 +99,5 @@ def discounts(level: DataFrame) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _suffix(tokens: int) -> Column:
-    return F.col("key").bitwiseAND(suffix_mask(tokens))
+def _suffix(tokens: int, width: int) -> Column:
+    return F.col("key").bitwiseAND(suffix_mask(tokens, width))

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnfold.llm.batches import grouped, per_slice
-from turnfold.llm.expressions import whole_text
 from turnfold.llm.hot_keys import columns_of, is_hot
-from turnfold.llm.kneser_ney import ID_BITS, UNKNOWN, ngram_keys, suffix_mask, train
+from turnfold.llm.kneser_ney import UNKNOWN, id_bits, ngram_keys, suffix_mask, train
 from turnfold.llm.vocabulary import Vocabulary
-from turnfold.workspace import materialize
+from turnfold.workspace import materialize, materialize_last
 
 HOT_NGRAMS = 1_000_000
 
@@ -47,18 +46,25 @@ class Models:
 
 
 def train_models(corpora: Mapping[str, DataFrame], vocabulary: Vocabulary, order: int) -> Models:
-    """One Kneser-Ney model for each named table of documents."""
+    """One Kneser-Ney model for each named table from ``look_up_tokens``."""
+    spark = next(iter(corpora.values())).sparkSession
+    return Models(vocabulary, order, materialize_last(spark, lambda: _terms(corpora, vocabulary, order)))
+
+
+def _terms(corpora: Mapping[str, DataFrame], vocabulary: Vocabulary, order: int) -> DataFrame:
+    width = id_bits(vocabulary)
     units = F.round(F.col("bits") * _UNITS_PER_BIT).cast("long")
     each = [train(docs, vocabulary, order).select("key", "seen", units.alias(name)) for name, docs in corpora.items()]
     # Ids rank tokens by frequency, so of two n-grams that were seen as often, that with lower ids will recur sooner.
-    rarity = sum(F.log2(F.shiftright("key", ID_BITS * place).bitwiseAND(suffix_mask(1)) + 1) for place in range(order))
+    ids = [F.shiftright("key", width * place).bitwiseAND(suffix_mask(1, width)) for place in range(order)]
+    rarity = sum(F.log2(token + 1) for token in ids)
     heat = (64 * F.log2(F.max("seen")) - rarity).cast("int")
     terms = (
         reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), each)
         .groupBy("key")
         .agg(heat.alias("heat"), *[F.sum(name).alias(name) for name in corpora])
     )
-    return Models(vocabulary, order, materialize(terms.fillna(0)))
+    return terms.fillna(0)
 
 
 def cross_entropies(
@@ -68,15 +74,16 @@ def cross_entropies(
 
     The end mark counts as a token in the mean, so a null or empty text has a score too. With ``sieve``, a bit set
     holds back the n-grams that no model has. That gains nothing if a model was trained on these very documents.
+    ``docs`` comes from ``look_up_tokens``.
     """
     names, context = models.names, docs.sparkSession.sparkContext
     hot = is_hot(models.terms, F.col("heat"), F.lit(1), hot_ngrams)
     cold_terms = models.terms.where(~hot)
     keys, *costs = (column.to_numpy() for column in columns_of(models.terms.where(hot).select("key", *names)))
     tables = context.broadcast((pd.Index(keys), np.array(costs), _sieve(cold_terms) if sieve else None))
-    summarize = _summarizer(models.vocabulary.words, models.order, tables)
+    summarize = _summarizer(models.vocabulary.words, models.order, id_bits(models.vocabulary), tables)
 
-    summary = per_slice(summarize, whole_text(), "n_tokens long, n_unknown long, hot array<long>, cold array<long>")
+    summary = per_slice(summarize, F.col("tokens"), "n_tokens long, n_unknown long, hot array<long>, cold array<long>")
     summaries = docs.select(F.struct(*carried).alias("carried"), summary.alias("summary"))
     summaries = materialize(summaries.select(F.monotonically_increasing_id().alias("row"), "carried", "summary.*"))
     cold_costs = (
@@ -105,19 +112,19 @@ def _sieve(terms: DataFrame) -> np.ndarray | None:
     return sieve
 
 
-def _summarizer(words: Broadcast, order: int, tables: Broadcast) -> Callable[[pa.Array], pa.StructArray]:
+def _summarizer(words: Broadcast, order: int, width: int, tables: Broadcast) -> Callable[[pa.Array], pa.StructArray]:
     def summarize(texts: pa.Array) -> pa.StructArray:
         hot_keys, hot_costs, sieve = tables.value
-        longest, firsts = ngram_keys(texts, words.value, order)
+        longest, firsts = ngram_keys(texts, words.value, order, width)
         rows, lengths = np.arange(len(texts)), np.diff(firsts, append=len(longest))
         owners = np.repeat(rows, lengths)
         # The contexts of later tokens are n-grams of the text, but those of the first one lie in the padding.
         sources = [(longest, owners, tokens) for tokens in range(order + 1)]
-        sources += [(longest[firsts] >> ID_BITS, rows, tokens) for tokens in range(1, order)]
+        sources += [(longest[firsts] >> width, rows, tokens) for tokens in range(1, order)]
 
         sums, cold = np.zeros((len(hot_costs), len(texts)), np.int64), []
         for whole, owner, tokens in sources:
-            keys = whole & suffix_mask(tokens)
+            keys = whole & suffix_mask(tokens, width)
             places = hot_keys.get_indexer(keys)
             known = places >= 0
             for model_sums, costs in zip(sums, hot_costs, strict=True):
@@ -130,7 +137,7 @@ def _summarizer(words: Broadcast, order: int, tables: Broadcast) -> Callable[[pa
         cold = np.hstack(cold)
         summary = {
             "n_tokens": lengths - 1,
-            "n_unknown": np.bincount(owners[longest & suffix_mask(1) == UNKNOWN], minlength=len(texts)),
+            "n_unknown": np.bincount(owners[longest & suffix_mask(1, width) == UNKNOWN], minlength=len(texts)),
             "hot": pa.array(sums.T.tolist(), pa.list_(pa.int64())),
             "cold": grouped(*cold[:, np.argsort(cold[1], kind="stable")], len(texts)),
         }

@@ -1,5 +1,6 @@
-"""Cut texts into lower-cased words and punctuation marks, and learn which of those are common."""
+"""Cut texts into lower-cased words and punctuation marks, and rank those by how common they are."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +10,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnfold.llm.batches import count_items, cut_texts
+from turnfold.llm.batches import bytes_of, count_items, cut_texts, per_slice
 from turnfold.llm.expressions import whole_text
-from turnfold.workspace import materialize
+from turnfold.llm.hot_keys import is_hot
+from turnfold.operators.ranking import numbered
+from turnfold.workspace import materialize, materialize_last
 
 LONGEST_WORD_BYTES = 64
+HOT_WORD_BYTES = 16 << 20
+
+# The rank of a token that is not in the vocabulary.
+UNLISTED = -1
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IN_WORD = np.array([bytes([byte]).isalnum() or byte > 127 for byte in range(256)])
@@ -23,10 +30,12 @@ _TOKEN_STARTS = ~_IS_SPACE & ~np.outer(_IN_WORD, _IN_WORD)
 @dataclass(frozen=True)
 class Vocabulary:
     words: Broadcast[pa.StringArray]
-    """The common tokens, most frequent first."""
+    """The hot tokens, which every task gets, most frequent first. A token's place is its rank."""
     size: int
     rare_types: int
     """How many different tokens were too rare or too long to be listed."""
+    cold: DataFrame | None = None
+    """The other listed tokens, if there are any: each ``item`` with its ``rank``."""
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
@@ -35,17 +44,104 @@ def tokens_of(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(parts.offsets, pc.ascii_rtrim_whitespace(parts.values))
 
 
-def learn_vocabulary(docs: DataFrame, min_share: float, unless: str | None = None) -> Vocabulary:
-    """The tokens that occur twice or more and make up ``min_share`` of all. There are ``1 / min_share`` at most.
-
-    Texts in which the RE2 pattern ``unless`` is found are not counted.
-    """
+def count_tokens(docs: DataFrame, unless: str | None = None) -> DataFrame:
+    """Each token as ``item`` with its ``count``. Texts in which the RE2 pattern ``unless`` is found are not counted."""
 
     def counted(texts: pa.Array) -> pa.Array:
         return tokens_of(texts.filter(pc.invert(pc.match_substring_regex(texts, unless))) if unless else texts).values
 
-    counts = materialize(count_items(docs.select(whole_text()), counted, "string"))
+    return materialize(count_items(docs.select(whole_text()), counted, "string"))
+
+
+def learn_vocabulary(docs: DataFrame, min_share: float, unless: str | None = None) -> Vocabulary:
+    """The tokens that occur twice or more and make up ``min_share`` of all. There are ``1 / min_share`` at most."""
+    counts = count_tokens(docs, unless)
     tokens, types = counts.agg(F.sum("count"), F.count("*")).first()
     is_common = (F.col("count") >= max(2, (tokens or 0) * min_share)) & (F.octet_length("item") <= LONGEST_WORD_BYTES)
     words = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("item", "ascending")])["item"]
     return Vocabulary(docs.sparkSession.sparkContext.broadcast(words.combine_chunks()), len(words), types - len(words))
+
+
+def whole_vocabulary(counts: DataFrame, hot_bytes: int = HOT_WORD_BYTES) -> Vocabulary:
+    """Every token that was counted twice or more. The most frequent are hot, up to ``hot_bytes``, and the rest cold."""
+    repeated = counts.where("count >= 2")
+    hot = is_hot(repeated, 8 * F.log2("count"), F.octet_length("item") + 4, hot_bytes)
+    words = repeated.where(hot).toArrow().sort_by([("count", "descending"), ("item", "ascending")])["item"]
+    size, types = counts.agg(F.count_if(F.col("count") >= 2), F.count("*")).first()
+    cold = _ranked(repeated.where(~hot), len(words)) if size > len(words) else None
+    return Vocabulary(counts.sparkSession.sparkContext.broadcast(words.combine_chunks()), size, types - size, cold)
+
+
+def look_up_tokens(docs: DataFrame, vocabulary: Vocabulary, carried: Sequence[str] = ()) -> DataFrame:
+    """The ``carried`` columns, and as ``tokens`` all that ``token_ranks`` needs to know about each text.
+
+    That is the text itself if all words are hot. Otherwise the tokens that are not hot are joined with the cold words,
+    and the ranks of each text are stored as packed 32-bit integers.
+    """
+    if vocabulary.cold is None:
+        return docs.select(*carried, whole_text().alias("tokens"))
+    if vocabulary.size > np.iinfo(np.int32).max:
+        raise ValueError("A rank has 31 bits")
+    words = vocabulary.words
+
+    def ranked() -> DataFrame:
+        split = per_slice(lambda texts: _split(texts, words.value), whole_text(), "ranks binary, rest array<string>")
+        parts = materialize(docs.select(*carried, F.monotonically_increasing_id().alias("row"), split.alias("split")))
+        found = (
+            parts.select("row", F.posexplode("split.rest").alias("gap", "item"))
+            .join(vocabulary.cold, "item")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("gap", "rank")).alias("found"))
+        )
+        filled = per_slice(_fill, F.struct("split.ranks", "found"), "binary")
+        return parts.join(found, "row", "left").select(*carried, filled.alias("tokens"))
+
+    return materialize_last(docs.sparkSession, ranked)
+
+
+def token_ranks(tokens: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For ``tokens`` from ``look_up_tokens``, all ranks in a row and the places at which the texts start and end."""
+    if tokens.type in (pa.binary(), pa.large_binary()):
+        return _unpacked(tokens)
+    cut = tokens_of(tokens)
+    return _hot_ranks(cut.values, words), cut.offsets.to_numpy()
+
+
+def _ranked(counts: DataFrame, first: int) -> DataFrame:
+    return numbered(counts, [F.desc("count"), "item"]).select("item", (F.col("position") + first - 1).alias("rank"))
+
+
+def _hot_ranks(tokens: pa.Array, words: pa.Array) -> np.ndarray:
+    # A hash table of the slice's own words takes less memory than one of all hot words.
+    own = pc.dictionary_encode(tokens)
+    places = pc.index_in(words, own.dictionary)
+    ranks = np.full(len(own.dictionary), UNLISTED, np.int32)
+    ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    return ranks[own.indices.to_numpy()]
+
+
+def _split(texts: pa.Array, words: pa.Array) -> pa.StructArray:
+    tokens = tokens_of(texts)
+    ranks, bounds = _hot_ranks(tokens.values, words), tokens.offsets.to_numpy()
+    gaps = np.flatnonzero(ranks == UNLISTED)
+    rest = pa.ListArray.from_arrays(np.searchsorted(gaps, bounds).astype(np.int32), tokens.values.take(gaps))
+    return pa.StructArray.from_arrays([_packed(ranks, bounds), rest], ["ranks", "rest"])
+
+
+def _fill(rows: pa.StructArray) -> pa.Array:
+    ranks, bounds = _unpacked(rows.field("ranks"))
+    ranks, found, gaps = ranks.copy(), rows.field("found"), np.flatnonzero(ranks == UNLISTED)
+    first_gaps = np.repeat(np.searchsorted(gaps, bounds[:-1]), found.value_lengths().fill_null(0).to_numpy())
+    gap, rank = (field.to_numpy() for field in found.flatten().flatten())
+    ranks[gaps[first_gaps + gap]] = rank
+    return _packed(ranks, bounds)
+
+
+def _packed(ranks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ranks)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = bytes_of(packed.cast(pa.binary()).view(pa.string()))
+    return data.view(np.int32), bounds // 4

@@ -72,3 +72,21 @@ def test_only_values_that_are_hard_to_guess_are_redacted_in_loose_contexts(spark
     copied = ["pwd: vkqzjxwmpl"] * 50
     redacted = by_id(redact_secrets(documents(spark, [*unchanged, *changed, *copied]), mark="*"), "text")
     assert redacted == [*unchanged, *changed.values(), *["pwd: *"] * 50]
+
+
+def test_a_rare_word_of_a_large_corpus_is_not_redacted(spark):
+    # Made-up texts: 240,000 common tokens, a word that occurs twice, and one credential.
+    clean = ["ka lo mi " * 1000] * 80 + ["flumberwick " * 2, "the secret is flumberwick."]
+    redacted = by_id(redact_secrets(documents(spark, [*clean, "the secret is vkqzjxwmpl."]), mark="*"), "text")
+    assert redacted == [*clean, "the secret is *."]
+
+
+def test_guess_costs_are_the_same_wherever_the_words_are_held(spark):
+    # Made-up words, the most frequent first, and made-up credentials that are built from them.
+    words = ["zor", "admin", "flumberwick", "flumberwock", "grünzelbär", "n".join(map(str, range(100, 130)))]
+    values = ["Flumb3rw1ck", "zorflumberwock!admin", "x9grünzelbär", words[-1], "vkqzjxwmpl", "zor"]
+    texts = [f"pwd: {value}" for value in values] + [f"{word} " * (9 - place) for place, word in enumerate(words)]
+    expected = [guess_cost(value, build_dictionary(words)) for value in values]
+    for hot_bytes in (0, 25, 10**6):
+        found = by_id(scan_secrets(documents(spark, [*texts, None]), min_bits=0, hot_bytes=hot_bytes), "spans")
+        assert [span[3:] for spans in found for span in spans] == expected

@@ -5,7 +5,7 @@ just before, a walk over the keyboard or a span of brute force. The time taken i
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from math import inf, log2
 from operator import ne
 from string import ascii_lowercase, ascii_uppercase
@@ -19,6 +19,9 @@ COMMON_WORDS = """
     string value required optional hidden insert replace enter with the summer winter sunshine football princess
 """.split()
 
+# A word is looked up by this many of its first characters, its stem.
+STEM_LENGTH = 8
+
 # The rows of a QWERTY keyboard, plain and shifted, and the letters that digits and signs commonly stand in for.
 _KEY_ROWS = (
     ("1234567890-=", "!@#$%^&*()_+"),
@@ -40,6 +43,7 @@ _DATE_ORDERS = ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YE
 _DATE = re.compile("|".join([r"(?:19|20)\d\d", *map("[-/._]?".join, _DATE_ORDERS)]), re.ASCII)
 _YEARS = 200
 
+_SHORTEST_WORD = 3
 _LONGEST_UNIT = 16
 _LONGEST_WALK = 16
 _LONGEST_SEGMENT = 1 << 16
@@ -50,27 +54,49 @@ Segment = tuple[int, int, float, str]
 
 def build_dictionary(ranked_words: Iterable[str]) -> ahocorasick.Automaton:
     """Find the common words, and after them the given ones, with each one's length and the bits of its rank."""
+    return dictionary_of(enumerate(dict.fromkeys([*COMMON_WORDS, *ranked_words]), start=1))
+
+
+def dictionary_of(words: Iterable[tuple[int, str]]) -> ahocorasick.Automaton:
+    """Find only the given words, each of which comes behind its rank from one."""
     dictionary = ahocorasick.Automaton()
-    for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *ranked_words]), start=1):
-        if len(word) >= 3:
+    for rank, word in words:
+        if len(word) >= _SHORTEST_WORD:
             dictionary.add_word(word, (len(word), log2(rank)))
     dictionary.make_automaton()
     return dictionary
 
 
-def guess_cost(value: str, dictionary: ahocorasick.Automaton) -> tuple[float, list[str]]:
+def stems(value: str) -> Iterator[set[str]]:
+    """The stem of every word that the value may hold, in sets of bounded size."""
+    lengths = range(_SHORTEST_WORD, STEM_LENGTH + 1)
+    for stretch in _stretches(value):
+        for reading in _readings(stretch):
+            yield {reading[start : start + length] for length in lengths for start in range(len(reading) - length + 1)}
+
+
+def guess_cost(value: str, *dictionaries: ahocorasick.Automaton) -> tuple[float, list[str]]:
     """The bits that the cheapest segmentation costs, and the kinds of its segments in order.
 
     A new segment starts every 65,536 characters at the latest, which bounds the memory that a huge value takes.
     """
-    stretches = (value[start : start + _LONGEST_SEGMENT] for start in range(0, len(value), _LONGEST_SEGMENT))
-    parts = [_cheapest(stretch, dictionary) for stretch in stretches]
+    parts = [_cheapest(stretch, dictionaries) for stretch in _stretches(value)]
     return sum(bits for bits, _ in parts), [kind for _, kinds in parts for kind in kinds]
 
 
-def _cheapest(value: str, dictionary: ahocorasick.Automaton) -> tuple[float, list[str]]:
+def _stretches(value: str) -> Iterator[str]:
+    return (value[start : start + _LONGEST_SEGMENT] for start in range(0, len(value), _LONGEST_SEGMENT))
+
+
+def _readings(value: str) -> set[str]:
+    lower = value.translate(_LOWER)
+    return {lower, lower.translate(_LOOKALIKES)}
+
+
+def _cheapest(value: str, dictionaries: Sequence[ahocorasick.Automaton]) -> tuple[float, list[str]]:
+    words = [word for dictionary in dictionaries if len(dictionary) for word in _words(value, dictionary)]
     ending = [[] for _ in range(len(value) + 1)]
-    for start, end, bits, kind in (*_words(value, dictionary), *_dates(value), *_repeats(value), *_walks(value)):
+    for start, end, bits, kind in (*words, *_dates(value), *_repeats(value), *_walks(value)):
         ending[end].append((start, bits, kind))
     per_character = log2(sum(size for letters, size in _ALPHABETS.items() if re.search(letters, value)) or 1)
 
@@ -89,8 +115,7 @@ def _cheapest(value: str, dictionary: ahocorasick.Automaton) -> tuple[float, lis
 
 
 def _words(value: str, dictionary: ahocorasick.Automaton) -> Iterator[Segment]:
-    lower = value.translate(_LOWER)
-    for reading in {lower, lower.translate(_LOOKALIKES)}:
+    for reading in _readings(value):
         for last, (length, bits) in dictionary.iter(reading):
             start, end = last + 1 - length, last + 1
             typed, word = value[start:end], reading[start:end]

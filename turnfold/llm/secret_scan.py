@@ -12,7 +12,9 @@ names.
 """
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,15 +25,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType
 
 from turnfold.llm.batches import per_slice
+from turnfold.llm.documents import lookup
 from turnfold.llm.expressions import excerpts, let, whole_text
-from turnfold.llm.guess_cost import build_dictionary, guess_cost
-from turnfold.llm.vocabulary import Vocabulary, learn_vocabulary
+from turnfold.llm.guess_cost import COMMON_WORDS, STEM_LENGTH, build_dictionary, dictionary_of, guess_cost, stems
+from turnfold.llm.vocabulary import Vocabulary, count_tokens, whole_vocabulary
 from turnfold.schema import DOUBLE, TEXT, record
 
 FORM_KINDS = ("assign", "access", "hex")
 MIN_GUESS_BITS = 30.0
 REDACTED = "[REDACTED]"
 
+# Every task builds an automaton of the hot words, which is many times their size.
+HOT_WORD_BYTES = 256 << 10
+
+_STEMS_IN_MEMORY = 100_000
+
 _ANY_CASE = re.ASCII | re.IGNORECASE
 _ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
@@ -64,24 +72,26 @@ _SCREEN = rf"(?i:{_FIELD}|bearer |: basic )|://[^\s/:@]*:[^\s/@]+@|AKIA|[0-9a-f]
 _SPANS = ArrayType(record("kind", start=IntegerType(), end=IntegerType(), guess_bits=DOUBLE, segments=ArrayType(TEXT)))
 
 
-def guessing_dictionary(docs: DataFrame, min_share: float = 1e-5) -> Vocabulary:
-    """The common words of the documents that cannot hold a secret. A much copied secret never becomes a word."""
-    return learn_vocabulary(docs, min_share, unless=_SCREEN)
+def guessing_dictionary(docs: DataFrame, hot_bytes: int = HOT_WORD_BYTES) -> Vocabulary:
+    """All repeated words of the documents that cannot hold a secret. A much copied secret never becomes a word.
 
+    They rank behind the ``COMMON_WORDS``, which are not listed again.
+    """
+    return whole_vocabulary(count_tokens(docs, unless=_SCREEN).where(~F.col("item").isin(COMMON_WORDS)), hot_bytes)
 
-def secret_spans(text: Column, dictionary: Vocabulary, min_bits: float = MIN_GUESS_BITS) -> Column:
-    """The spans of a text: ``kind``, ``start`` and ``end`` in code points, ``guess_bits`` and ``segments``."""
-    return per_slice(_Scanner(dictionary.words, min_bits), text, _SPANS)
 
+def scan_secrets(docs: DataFrame, min_bits: float = MIN_GUESS_BITS, hot_bytes: int = HOT_WORD_BYTES) -> DataFrame:
+    """Each ``doc_id`` with the ``spans`` of its secrets.
 
-def scan_secrets(docs: DataFrame, min_bits: float = MIN_GUESS_BITS) -> DataFrame:
-    """Each ``doc_id`` with the ``spans`` of its secrets."""
-    return docs.select("doc_id", secret_spans(whole_text(), guessing_dictionary(docs), min_bits).alias("spans"))
+    ``hot_bytes`` of the dictionary are copied to every task and the rest is joined, so that number changes no result.
+    """
+    return _with_spans(docs.select("doc_id", "text"), min_bits, hot_bytes).select("doc.doc_id", "spans")
 
 
-def redact_secrets(docs: DataFrame, min_bits: float = MIN_GUESS_BITS, mark: str = REDACTED) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, min_bits: float = MIN_GUESS_BITS, mark: str = REDACTED, hot_bytes: int = HOT_WORD_BYTES
+) -> DataFrame:
     """All rows and columns, with ``mark`` in place of each secret in ``text``."""
-    spans = secret_spans(whole_text(), guessing_dictionary(docs), min_bits)
 
     def redacted(found: Column) -> Column:
         # With starts and ends sorted apart, the text between an end and the next start is outside of every span.
@@ -91,7 +101,58 @@ def redact_secrets(docs: DataFrame, min_bits: float = MIN_GUESS_BITS, mark: str
         kept = F.filter(gaps, lambda gap, place: (gap["start"] < gap["end"]) | (place == 0) | (place == F.size(found)))
         return F.when(F.size(found) > 0, F.array_join(excerpts(whole_text(), kept), mark)).otherwise(F.col("text"))
 
-    return docs.withColumn("text", let(spans, redacted))
+    doc = F.col("doc").withField("text", let(F.col("spans"), redacted))
+    return _with_spans(docs, min_bits, hot_bytes).select(F.inline(F.array(doc)))
+
+
+def _with_spans(docs: DataFrame, min_bits: float, hot_bytes: int) -> DataFrame:
+    """Each row's ``text``, its other columns as ``doc``, and its ``spans``.
+
+    A span has a ``kind``, ``start`` and ``end`` in code points, ``guess_bits`` and ``segments``.
+    """
+    dictionary = guessing_dictionary(docs, hot_bytes)
+    rows = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("doc"))
+    if dictionary.cold is None:
+        rows = rows.withColumn("cold", F.lit(None).cast("array<struct<rank: long, item: string>>"))
+    else:
+        cold = lookup(_cold_words(docs, dictionary.cold))
+        rows = rows.withColumn("digest", F.xxhash64("text")).join(cold, "digest", "left")
+    inputs = F.struct(whole_text().alias("text"), "cold")
+    return rows.select("text", "doc", per_slice(_Scanner(dictionary.words, min_bits), inputs, _SPANS).alias("spans"))
+
+
+def _cold_words(docs: DataFrame, cold: DataFrame) -> DataFrame:
+    """By the ``digest`` of a text, the ``cold`` words whose stems are in its values. A word too many does no harm."""
+    texts = docs.select(F.xxhash64("text").alias("digest"), whole_text().alias("text"))
+    wanted = texts.mapInArrow(_value_stems, "digest long, stem string").distinct()
+    found = wanted.join(cold.withColumn("stem", F.substring("item", 1, STEM_LENGTH)), "stem")
+    return found.groupBy("digest").agg(F.collect_list(F.struct("rank", "item")).alias("cold"))
+
+
+def _value_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"digest": pa.int64(), "stem": pa.string()})
+    for batch in batches:
+        digests, wanted = [], []
+        for row in batch.filter(pc.match_substring_regex(batch["text"], _SCREEN)).to_pylist():
+            values = {row["text"][start:end] for _, start, end in _candidates(row["text"])}
+            for some in chain.from_iterable(map(stems, values)):
+                digests += [row["digest"]] * len(some)
+                wanted += some
+                if len(wanted) >= _STEMS_IN_MEMORY:
+                    yield pa.record_batch([digests, wanted], schema=schema)
+                    digests, wanted = [], []
+        yield pa.record_batch([digests, wanted], schema=schema)
+
+
+def _candidates(text: str) -> list[tuple[str, int, int]]:
+    by_form = [
+        (kind, *match.span(1))
+        for kind, (pattern, shortest) in _FORMS.items()
+        for match in pattern.finditer(text)
+        if len(match[1]) >= shortest
+    ]
+    in_context = {match.span(1) for pattern in _CONTEXTS for match in pattern.finditer(text)}
+    return by_form + [("credential", *span) for span in sorted(in_context - {span[1:] for span in by_form})]
 
 
 class _Scanner:
@@ -102,19 +163,14 @@ class _Scanner:
     def dictionary(self):
         return build_dictionary(self.words.value.to_pylist())
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
+    def __call__(self, rows: pa.StructArray) -> pa.Array:
+        texts, cold = rows.flatten()
         suspects = pc.if_else(pc.match_substring_regex(texts, _SCREEN), texts, None).to_pylist()
-        return pa.array([self.scan(text) if text else [] for text in suspects], to_arrow_type(_SPANS))
-
-    def scan(self, text: str) -> list[tuple]:
-        by_form = [
-            (kind, *match.span(1))
-            for kind, (pattern, shortest) in _FORMS.items()
-            for match in pattern.finditer(text)
-            if len(match[1]) >= shortest
-        ]
-        in_context = {match.span(1) for pattern in _CONTEXTS for match in pattern.finditer(text)}
-        further = [("credential", *span) for span in sorted(in_context - {span[1:] for span in by_form})]
-        rated = [(*span, *guess_cost(text[span[1] : span[2]], self.dictionary)) for span in by_form + further]
+        spans = [self.scan(text, cold[row].as_py() or []) if text else [] for row, text in enumerate(suspects)]
+        return pa.array(spans, to_arrow_type(_SPANS))
+
+    def scan(self, text: str, cold_words: list[dict]) -> list[tuple]:
+        cold = dictionary_of((len(COMMON_WORDS) + word["rank"] + 1, word["item"]) for word in cold_words)
+        rated = [(*span, *guess_cost(text[span[1] : span[2]], self.dictionary, cold)) for span in _candidates(text)]
         kept = [span for span in rated if span[0] in FORM_KINDS or span[3] >= self.min_bits]
         return sorted(kept, key=lambda span: span[1])

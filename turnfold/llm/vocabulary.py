@@ -53,9 +53,9 @@ def count_tokens(docs: DataFrame, unless: str | None = None) -> DataFrame:
     return materialize(count_items(docs.select(whole_text()), counted, "string"))
 
 
-def learn_vocabulary(docs: DataFrame, min_share: float, unless: str | None = None) -> Vocabulary:
+def learn_vocabulary(docs: DataFrame, min_share: float) -> Vocabulary:
     """The tokens that occur twice or more and make up ``min_share`` of all. There are ``1 / min_share`` at most."""
-    counts = count_tokens(docs, unless)
+    counts = count_tokens(docs)
     tokens, types = counts.agg(F.sum("count"), F.count("*")).first()
     is_common = (F.col("count") >= max(2, (tokens or 0) * min_share)) & (F.octet_length("item") <= LONGEST_WORD_BYTES)
     words = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("item", "ascending")])["item"]

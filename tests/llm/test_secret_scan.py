@@ -90,3 +90,11 @@ def test_guess_costs_are_the_same_wherever_the_words_are_held(spark):
     for hot_bytes in (0, 25, 10**6):
         found = by_id(scan_secrets(documents(spark, [*texts, None]), min_bits=0, hot_bytes=hot_bytes), "spans")
         assert [span[3:] for spans in found for span in spans] == expected
+
+
+def test_spans_are_found_in_every_slice_of_a_large_batch(spark):
+    # Made-up credentials. The last text is so long that its batch is cut into slices.
+    leaks = [f"{'é ' * number}token=k9Vzq2Lm AKIA{'Q7' * 8} {'0a' * 12}" for number in range(6)]
+    texts = [*leaks, "nothing here", f"{'ka lo mi ' * 800_000}{leaks[0]}"]
+    found = by_id(scan_secrets(documents(spark, texts).coalesce(1)), "spans")
+    assert [[span[:3] for span in spans] for spans in found] == list(map(plain_spans, texts))

@@ -14,6 +14,7 @@ from tests.llm.corpus import by_id, documents, prose
 from turnfold.llm.cross_entropy import cross_entropy_difference
 from turnfold.llm.kneser_ney import END, FIRST_WORD, START, id_bits, ngram_keys
 from turnfold.llm.perplexity import classify_by_perplexity, perplexities, train_quality_model, trusted_documents
+from turnfold.llm.queries import perplexity_quality
 from turnfold.llm.vocabulary import Vocabulary
 from turnfold.sources.data_folder import read_table
 
@@ -129,3 +130,13 @@ def test_held_out_noise_is_rejected_and_good_documents_are_kept(spark, sample_di
     judged = classify_by_perplexity(docs, model).join(held_out, "doc_id").collect()
     assert mean(row.kept for row in judged if row.quality) > 0.95
     assert mean(row.kept for row in judged if not row.quality and "###" in row.text) < 0.1
+
+
+def test_the_quality_model_learns_from_every_trusted_document(spark, tmp_path):
+    # Made-up texts: 2.4 million tokens, and in each text a word of its own that occurs twice.
+    docs = documents(spark, [f"own{number} {'ka lo mi ' * 250}own{number}" for number in range(3_200)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    judged = perplexity_quality(spark, str(tmp_path))
+    assert Counter(by_id(judged, "n_unknown")) == {0: 3_200}
+    assert len(set(by_id(judged, "perplexity"))) == 1

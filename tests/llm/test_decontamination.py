@@ -3,9 +3,11 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import documents
 from tests.support.rows import records
-from tests.support.session import executed_plans
+from tests.support.session import executed_plans, plan_of
 from turnfold.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from turnfold.llm.phrase_index import find_phrases, postings
 from turnfold.schema import BIGINT, TEXT, record
@@ -60,3 +62,25 @@ def test_one_word_in_twenty_contaminates(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs, items = documents(spark, ["some words", None]), local_table(spark, [], record(item_id=BIGINT, text=TEXT))
     assert records(drop_contaminated(docs, items)) == records(docs)
+
+
+def test_every_word_is_indexed_without_being_held_for_a_sort_or_shuffled(spark):
+    index = postings(documents(spark, ["to be or not to be", None, "", "Be"]))
+    assert not re.search("Sort|Exchange|Aggregate", plan_of(index))
+    lists = index.groupBy("term").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    assert records(lists, "positions") == [([0, 1, 5],), ([0, 4],), ([2],), ([3],)]
+
+
+def test_null_and_repeated_rows_each_get_their_own_result(spark):
+    quote = "two quoted words"
+    rows = [(None, quote), (1, None), (2, ""), (3, quote), (3, quote), (3, "words quoted two")]
+    docs = local_table(spark, rows, record(doc_id=BIGINT, text=TEXT))
+    items = local_table(spark, [(7, "quoted words")] * 2 + [(8, None)], record(item_id=BIGINT, text=TEXT))
+    assert records(contamination(docs, benchmark_matches(docs, items)), "doc_id", "n_words", "n_hit", "items") == [
+        (None, 3, 2, [7]),
+        (1, 0, 0, []),
+        (2, 0, 0, []),
+        (3, 3, 0, []),
+        (3, 3, 2, [7]),
+        (3, 3, 2, [7]),
+    ]

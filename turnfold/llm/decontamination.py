decontamination: write the word index without sorting it

Symptom: Building the positional index spilled to disk, 890 MB for 0.51 GB of documents.
Evidence: All of it came from the stage that sorts each task's postings by term (133 million rows, 302 MB in one task, 170 of 239 CPU seconds); the search picks terms by join and never needs that order.
Fix: Postings are written as they are found, with Zstandard because unsorted hashes compress less; every word is still indexed and stored indexes stay valid.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 647 -> 487 s, shuffle 0.10 -> 0.10 GB, spill 1.33 -> 0.00 GB, read 2.55 -> 3.24 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 3531 -> 2605 s, shuffle 0.99 -> 1.00 GB, spill 16.05 -> 0.00 GB, read 25.57 -> 32.52 GB, longest task 78 -> 38 s, peak JVM execution memory of a task 906 -> 404 MB; with hot keys, at 0.6 GB of input CPU 409 -> 362 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.92 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 470 -> 404 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from turnfold.llm.documents import identity, lookup, without
 from turnfold.llm.expressions import let, whole_text
 from turnfold.llm.phrase_index import WORD, find_phrases, postings, words_of
-from turnfold.workspace import materialize
+from turnfold.workspace import materialize, setting
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
@@ -36,7 +36,7 @@ def benchmark_matches(
 
     windows = items.select("item_id", F.explode(let(words_of(whole_text()), windows_of)).alias("phrase"))
     windows = lookup(windows.withColumn("phrase", F.array_compact("phrase")).distinct())
-    found = find_phrases(docs, materialize(postings(docs)) if index is None else index, windows, slop)
+    found = find_phrases(docs, _stored_index(docs) if index is None else index, windows, slop)
     return found.join(windows, "phrase").select("identity", "item_id", "start", "end", "extra_words")
 
 
@@ -62,6 +62,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WIN
     return without(docs, _with_hits(docs, matches, "inner").where("contaminated"))
 
 
+def _stored_index(docs: DataFrame) -> DataFrame:
+    # This is by far the largest table of the job, and Snappy does little for hashes that come in the order of a text.
+    with setting(docs.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        return materialize(postings(docs))
+
+
 def _with_hits(docs: DataFrame, matches: DataFrame, how: str) -> DataFrame:
     exact = F.col("extra_words") == 0
     hit_words = F.array_distinct(F.flatten(F.collect_set(F.when(exact, F.sequence("start", F.col("end") - 1)))))

@@ -1,7 +1,8 @@
 """A positional inverted index over documents, with phrase and proximity search. Only built-in functions are used.
 
-The index is sharded by document, as a search engine's is: each task sorts its own postings by term, so building it
-shuffles nothing and no stop word becomes a hot key. A search starts from the rarest word of each phrase and
+The index is sharded by document, as a search engine's is, so building it shuffles nothing and no stop word becomes a
+hot key. A term's list is picked out by a join, which needs no order, so each task writes its postings as it finds them
+and holds the words of one document at a time. A search starts from the rarest word of each phrase and
 intersects its list with those of the next rarest, each shifted by the word's offset in the phrase. The long lists of
 common words never leave their scan. The few places that remain are checked against the document's own words, so the
 hashes in the index cannot make a result wrong.
@@ -31,7 +32,7 @@ def postings(docs: DataFrame) -> DataFrame:
     """The index, to be stored once and searched often: the ``term``, ``doc`` and ``position`` of every word."""
     keyed = docs.select(F.xxhash64(identity()).alias("doc"), whole_text().alias("text"))
     words = keyed.select("doc", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-    return words.select(F.xxhash64("word").alias("term"), "doc", "position").sortWithinPartitions("term")
+    return words.select(F.xxhash64("word").alias("term"), "doc", "position")
 
 
 def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: int = 0, rarest: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from turnfold.llm.decontamination import benchmark_matches, contamination, drop_
 from turnfold.llm.phrase_index import find_phrases, postings
 from turnfold.schema import BIGINT, TEXT, record
 from turnfold.sources.small_tables import local_table
-from turnfold.workspace import materialize
+from turnfold.workspace import materialize, setting
 
 
 def plain_matches(words, phrase, slop):
@@ -71,6 +71,16 @@ def test_every_word_is_indexed_without_being_held_for_a_sort_or_shuffled(spark):
     assert records(lists, "positions") == [([0, 1, 5],), ([0, 4],), ([2],), ([3],)]
 
 
+def test_places_are_shuffled_without_their_anchors(spark):
+    docs = documents(spark, ["one two three four", "four two", "one two and three four"])
+    wanted = spark.createDataFrame(zip([["one", "two", "three", "four"]]), "phrase array<string>")
+    with executed_plans(spark) as plans, setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        matches = find_phrases(docs, materialize(postings(docs)), wanted, slop=1)
+    assert records(matches, "identity.doc_id", "extra_words") == [(0, 0), (2, 1)]
+    shuffled = re.findall(r"Input .*\nArguments: hashpartitioning\(doc#\w+, position", "".join(plans))
+    assert shuffled and "anchors" not in "".join(shuffled)
+
+
 def test_null_and_repeated_rows_each_get_their_own_result(spark):
     quote = "two quoted words"
     rows = [(None, quote), (1, None), (2, ""), (3, quote), (3, quote), (3, "words quoted two")]

decontamination: shuffle candidate places as narrow rows

Symptom: Intersecting the word lists made up most of the search's shuffle, and those rows are what its join tasks hold and sort.
Evidence: On 0.51 GB one stage wrote 203 of 375 MB, because each of 4.0 million probes carried its phrase's whole array of anchor words with their counts.
Fix: A probe carries only the term, offset and leeway of the lists that it has yet to meet, as plain columns.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 647 -> 487 s, shuffle 0.10 -> 0.10 GB, spill 1.33 -> 0.00 GB, read 2.55 -> 3.24 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 3531 -> 2605 s, shuffle 0.99 -> 1.00 GB, spill 16.05 -> 0.00 GB, read 25.57 -> 32.52 GB, longest task 78 -> 38 s, peak JVM execution memory of a task 906 -> 404 MB; with hot keys, at 0.6 GB of input CPU 409 -> 362 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.92 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 470 -> 404 MB.

@@ -2,10 +2,10 @@
 
 The index is sharded by document, as a search engine's is, so building it shuffles nothing and no stop word becomes a
 hot key. A term's list is picked out by a join, which needs no order, so each task writes its postings as it finds them
-and holds the words of one document at a time. A search starts from the rarest word of each phrase and
-intersects its list with those of the next rarest, each shifted by the word's offset in the phrase. The long lists of
-common words never leave their scan. The few places that remain are checked against the document's own words, so the
-hashes in the index cannot make a result wrong.
+and holds the words of one document at a time. A search starts from the rarest word of each phrase and intersects its
+list with those of the next rarest, each shifted by the word's offset in the phrase. The long lists of common words
+never leave their scan. The few places that remain are checked against the document's own words, so the hashes in the
+index cannot make a result wrong.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -80,15 +80,20 @@ def _intersect(index: DataFrame, anchored: DataFrame, slop: int, rarest: int) ->
     lists = materialize(index.join(lookup(wanted), "term", "semi"))
     lead = F.col("anchors")[0]
     places = lists.join(broadcast_if_small(anchored), F.col("term") == lead["term"])
-    places = places.select("phrase_id", "anchors", "doc", (F.col("position") - lead["offset"]).alias("base"))
+    # The places are shuffled and sorted for each list, so they carry a few numbers instead of all their anchors.
+    carried = {"base": F.col("position") - lead["offset"]}
     for rank in range(1, rarest):
         anchor = F.coalesce(F.get("anchors", rank), lead)
         # Extra words push a term away from the leading one, never towards it.
-        nearest = F.col("base") + anchor["offset"]
-        farthest = nearest + slop * F.signum(anchor["offset"] - lead["offset"]).cast("int")
-        probes = places.withColumns({"term": anchor["term"], "position": F.explode(F.sequence(nearest, farthest))})
+        leeway = slop * F.signum(anchor["offset"] - lead["offset"]).cast("int")
+        carried |= {f"term_{rank}": anchor["term"], f"offset_{rank}": anchor["offset"], f"leeway_{rank}": leeway}
+    places = places.withColumns(carried).select("phrase_id", "doc", *carried)
+    for rank in range(1, rarest):
+        nearest = F.col("base") + F.col(f"offset_{rank}")
+        positions = F.sequence(nearest, nearest + F.col(f"leeway_{rank}"))
+        probes = places.withColumns({"term": F.col(f"term_{rank}"), "position": F.explode(positions)})
         places = probes.join(lists, ["doc", "position", "term"], "semi").drop("term", "position")
-    return places.drop("anchors")
+    return places.select("phrase_id", "doc", "base")
 
 
 def _match(words: Column, place: Column, slop: int) -> Column:
